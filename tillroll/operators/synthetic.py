@@ -1,0 +1,208 @@
+"""Invented but plausible shop data, for demos, load tests and copies that are safe to share.
+
+Every value is drawn from the seed and the row's own key, so any number of rows is generated in
+parallel and comes out the same on any cluster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.draws import DEFAULT_SEED, choice, integer_between, uniform, weighted_choice
+from tillroll.functions.money import PRICE, discounted_price, percent_text
+from tillroll.operators.cleaning import with_products
+from tillroll.operators.joins import lookup
+from tillroll.operators.ranking import dense_ids
+from tillroll.operators.sales import CATEGORIES
+from tillroll.operators.sampling import sample_exact, seasonal_thinning
+from tillroll.sources.defaults import INDIAN_CITIES, REVIEW_PHRASES, US_CITIES
+from tillroll.sources.schemas import REVIEWS, SCHEMAS, TRANSACTIONS
+from tillroll.sources.scratch import materialize
+
+# Customers: the age range, and the chances of each gender and, by age group, of each persona.
+AGES = (18, 69)
+GENDERS = {"Male": 0.48, "Female": 0.48, "Other": 0.04}
+YOUNG_BELOW = 30
+YOUNG_PERSONAS = {"Trend_Setter": 0.6, "Bargain_Hunter": 0.4}
+OLDER_PERSONAS = {"Premium_Loyalist": 0.7, "Practical_Buyer": 0.3}
+
+# Products: the styles, the price range of each category, and the mark-up on dearer styles.
+STYLES = ("Casual", "Formal", "Sport", "Vintage", "Streetwear", "Athleisure")
+PRICE_BANDS = {"Jacket": (6600, 20700), "Sneakers": (4150, 16600), "Accessories": (830, 3700)}
+USUAL_PRICE_BAND = (1200, 8300)
+PREMIUM_STYLES = ("Streetwear", "Formal")
+PREMIUM_MARKUP_PCT = 30
+
+# Orders: equally likely discounts in percent by persona, opening hours and quantities.
+DISCOUNTS = {"Bargain_Hunter": (15, 25, 40), "Premium_Loyalist": (0,)}
+USUAL_DISCOUNTS = (0, 0, 10, 20)
+FIRST_DAY = date(2025, 1, 1)
+HOURS = (8, 23)
+QUANTITIES = (1, 3)
+
+# Reviews: the chance of each rating, and a remark that half of some jacket complaints add.
+RATINGS = {1: 0.05, 2: 0.10, 3: 0.15, 4: 0.40, 5: 0.30}
+JACKET_REMARK = " The pockets sit in an odd place too."
+
+
+def assign_persona(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw a ``persona`` by age where there is an age but no persona; ``was_drawn`` marks those."""
+    draw = uniform(seed, "persona", "customer_id")
+    age = F.col("age")
+    drawn = F.when(age < YOUNG_BELOW, weighted_choice(draw, YOUNG_PERSONAS)).when(
+        age >= YOUNG_BELOW, weighted_choice(draw, OLDER_PERSONAS)
+    )
+    was_drawn = F.isnull("persona") & age.isNotNull()
+    return customers.withColumns({"persona": F.coalesce("persona", drawn), "was_drawn": was_drawn})
+
+
+def assign_discount(
+    rows: DataFrame,
+    keys: Sequence[str],
+    by_persona: Mapping[str, Sequence[int]] = DISCOUNTS,
+    otherwise: Sequence[int] = USUAL_DISCOUNTS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Draw an ``offer_discount`` for each row's persona and take it off ``base_price``."""
+    draw = uniform(seed, "discount", *keys)
+    special = [
+        F.when(F.col("persona") == persona, choice(draw, percents))
+        for persona, percents in by_persona.items()
+    ]
+    percent = F.coalesce(*special, choice(draw, otherwise))
+    price = discounted_price(F.col("base_price"), percent).cast(PRICE)
+    return rows.withColumns({"offer_discount": percent_text(percent), "offer_price": price})
+
+
+def assign_order_time(
+    rows: DataFrame,
+    key: str,
+    first_day: date = FIRST_DAY,
+    n_days: int = 366,
+    weekday_weight: float = 0.7,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Draw a ``sale_date``, with weekend days weighted 1, and a ``txn_time`` in opening hours."""
+    week = {
+        offset: weekday_weight if (first_day + timedelta(offset)).weekday() < 5 else 1.0
+        for offset in range(7)
+    }
+    n_weeks = sum(week[offset % 7] for offset in range(n_days)) / sum(week.values())
+    # The draw's whole part picks the week, and its fraction picks the day within that week.
+    point = uniform(seed, "day", key) * n_weeks
+    offset = F.floor(point) * 7 + weighted_choice(point - F.floor(point), week)
+    hour = integer_between(uniform(seed, "hour", key), *HOURS)
+    minute = integer_between(uniform(seed, "minute", key), 0, 59)
+    two_digits = [F.lpad(part.cast("string"), 2, "0") for part in (hour, minute, F.lit(0))]
+    return rows.withColumns(
+        {
+            "sale_date": F.date_add(F.lit(first_day), offset.cast("int")),
+            "txn_time": F.concat_ws(":", *two_digits),
+        }
+    )
+
+
+def gen_customers(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """An invented age, gender, city and persona for each ``customer_id``."""
+
+    def draw(purpose: str) -> Column:
+        return uniform(seed, purpose, "customer_id")
+
+    people = ids.select(
+        "customer_id",
+        integer_between(draw("age"), *AGES).cast("int").alias("age"),
+        weighted_choice(draw("gender"), GENDERS).alias("gender"),
+        choice(draw("city"), US_CITIES + INDIAN_CITIES).alias("city"),
+        F.lit(None).cast("string").alias("persona"),
+    )
+    return assign_persona(people, seed).drop("was_drawn")
+
+
+def gen_products(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """An invented category, style and list price for each ``product_id``."""
+
+    def draw(purpose: str) -> Column:
+        return uniform(seed, purpose, "product_id")
+
+    def within(low: int, high: int) -> Column:
+        return (draw("price") * (high - low) + low).cast(PRICE)
+
+    banded = [F.when(F.col("category") == name, within(*band)) for name, band in PRICE_BANDS.items()]
+    price = F.coalesce(*banded, within(*USUAL_PRICE_BAND))
+    markup = F.when(F.col("style_tag").isin(*PREMIUM_STYLES), PREMIUM_MARKUP_PCT).otherwise(0)
+    return ids.select(
+        "product_id",
+        choice(draw("category"), CATEGORIES).alias("category"),
+        choice(draw("style"), STYLES).alias("style_tag"),
+    ).withColumn("base_price", discounted_price(price, -markup).cast(PRICE))
+
+
+def gen_transactions(
+    customers: DataFrame,
+    products: DataFrame,
+    season_rules: DataFrame,
+    n_attempts: int,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """A year of order lines: random customers and products, less the out-of-season attempts."""
+    attempts = customers.sparkSession.range(n_attempts).toDF("attempt")
+    buyers = customers.select("customer_id", "city", "persona")
+    orders = _pick_one(_pick_one(attempts, buyers, "customer_id", seed), products, "product_id", seed)
+    orders = assign_order_time(assign_discount(orders, ["attempt"], seed=seed), "attempt", seed=seed)
+    sold_at = F.to_timestamp_ntz(F.concat_ws(" ", "sale_date", F.substring("txn_time", 1, 2)))
+    kept = seasonal_thinning(orders, season_rules, ["attempt"], seed).select(
+        "attempt",
+        "customer_id",
+        "product_id",
+        F.col("sale_date").cast("string").alias("txn_date"),
+        "txn_time",
+        integer_between(uniform(seed, "quantity", "attempt"), *QUANTITIES).cast("int").alias("quantity"),
+        F.col("offer_price").alias("total_amount_paid"),
+        F.col("offer_discount").alias("discount_applied"),
+        (sold_at + F.expr("INTERVAL 1 HOUR")).alias("loaded_at"),
+    )
+    numbered = dense_ids(materialize(kept), ["attempt"], "transaction_id")
+    return numbered.select(SCHEMAS[TRANSACTIONS].names)
+
+
+def gen_reviews(
+    lines: DataFrame,
+    products: DataFrame,
+    phrases: Mapping[str, Sequence[str]] = REVIEW_PHRASES,
+    fraction: float = 0.35,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """A rating and a matching text for exactly ``fraction`` of the distinct order ``lines``."""
+
+    def draw(purpose: str) -> Column:
+        return uniform(seed, purpose, "transaction_id")
+
+    def phrase(mood: str) -> Column:
+        return choice(draw("phrase"), phrases[mood])
+
+    complaint = F.when(draw("fault") < 0.5, phrase("fit")).otherwise(phrase("quality"))
+    has_remark = (F.col("category") == "Jacket") & ~complaint.contains("Zipper")
+    remark = F.when(has_remark & (draw("remark") < 0.5), JACKET_REMARK).otherwise("")
+    text = (
+        F.when(F.col("rating") >= 4, phrase("praise"))
+        .when(F.col("rating") == 3, phrase("indifferent"))
+        .otherwise(F.concat(complaint, remark))
+    )
+    known = with_products(lines.select("transaction_id", "product_id"), products, "category")
+    return (
+        dense_ids(sample_exact(known, "transaction_id", fraction, seed), ["transaction_id"], "review_id")
+        .withColumn("rating", weighted_choice(draw("rating"), RATINGS))
+        .withColumn("review_text", text)
+        .select(SCHEMAS[REVIEWS].names)
+    )
+
+
+def _pick_one(attempts: DataFrame, table: DataFrame, key: str, seed: int) -> DataFrame:
+    """Give each attempt an evenly drawn row of ``table``, whose keys need not be consecutive."""
+    pick = integer_between(uniform(seed, key, "attempt"), 1, table.count())
+    picked = attempts.withColumn("_pick", pick)
+    return lookup(picked, dense_ids(table, [key], "_pick"), "_pick").drop("_pick")

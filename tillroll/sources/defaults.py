@@ -1,0 +1,98 @@
+"""Built-in lookup tables: a sentiment lexicon, and the rules and phrases for generated data."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.operators.joins import small_table
+from tillroll.sources.schemas import LEXICON, SCHEMAS, SEASON_RULES
+
+# The cities of generated customers, by country.
+US_CITIES = (
+    "New York", "Los Angeles", "Chicago", "Houston", "Miami", "Seattle", "Denver", "Boston",
+)
+INDIAN_CITIES = (
+    "Mumbai", "Delhi", "Bangalore", "Chennai", "Kolkata", "Hyderabad", "Pune", "Ahmedabad",
+)
+
+# What sells poorly where and when: category, style, cities, first and last month, share kept.
+OFF_SEASONS = (
+    ("Jacket", None, ("Miami", "Chennai"), 1, 12, "0.05"),
+    ("Jacket", None, US_CITIES, 6, 8, "0.10"),
+    ("Jacket", None, INDIAN_CITIES, 4, 7, "0.10"),
+    ("Dress", "Casual", ("Chicago", "Denver"), 10, 4, "0.20"),
+)
+
+# Invented review sentences, by the mood that they express.
+REVIEW_PHRASES = {
+    "praise": (
+        "Wonderful cut, I wear it every week.",
+        "Really comfortable from the first day.",
+        "Excellent cloth and neat seams.",
+        "Lovely colour, even better in daylight.",
+        "Very happy, I ordered a second one.",
+    ),
+    "indifferent": (
+        "It does what it should.",
+        "Much as I expected.",
+        "Arrived on Tuesday in a paper bag.",
+        "An everyday piece at an everyday price.",
+        "I will keep it for now.",
+    ),
+    "fit": (
+        "Far too tight across the shoulders.",
+        "The size chart is useless.",
+        "Uncomfortable and baggy after one wash.",
+    ),
+    "quality": (
+        "Zipper was faulty out of the box.",
+        "Flimsy cloth that ripped within a week.",
+        "The dye ran, very disappointing.",
+        "Poor seams with loose threads all over.",
+    ),
+}
+
+# General English opinion words by weight, intensifiers by factor, and negators.
+POLAR_WORDS = {
+    "1.00": "awesome best excellent flawless outstanding perfect perfectly superb wonderful",
+    "0.80": "amazing beautiful brilliant delighted fantastic gorgeous great happy stunning",
+    "0.60": "elegant flattering good impressed love loved lovely nice pleased recommend stylish",
+    "0.40": "better comfortable comfy cosy cozy durable fine smooth soft sturdy warm worth",
+    "0.20": "acceptable decent fair neat ok okay quick reasonable",
+    "-0.20": "baggy late loose odd slow small stiff thin",
+    "-0.40": "cheap faded itchy overpriced rough scratchy shrank shrinks tight undone weird",
+    "-0.60": "bad broke broken damaged faulty flimsy poor ripped stained torn uncomfortable wrong",
+    "-0.80": "defective disappointed disappointing hate hated shoddy ugly useless waste",
+    "-1.00": "awful disgusting dreadful horrible terrible unwearable worst",
+}
+INTENSIFIERS = {
+    "1.50": "absolutely completely extremely incredibly totally utterly",
+    "1.30": "highly really so super too very",
+    "0.70": "bit fairly slightly somewhat",
+}
+NEGATORS = "arent cannot cant didnt doesnt dont hardly isnt never no not wasnt wont wouldnt"
+
+
+def default_lexicon(spark: SparkSession) -> DataFrame:
+    """A small general lexicon, for shops that have none of their own yet."""
+    entries = [
+        (word, kind, Decimal(weight))
+        for kind, by_weight in (("polar", POLAR_WORDS), ("intensifier", INTENSIFIERS))
+        for weight, words in by_weight.items()
+        for word in words.split()
+    ]
+    entries += [(word, "negator", None) for word in NEGATORS.split()]
+    return small_table(spark, entries, SCHEMAS[LEXICON].toDDL())
+
+
+def default_season_rules(spark: SparkSession) -> DataFrame:
+    """``OFF_SEASONS`` with one rule per city."""
+    rules = [
+        (category, style, city, first_month, last_month, Decimal(rate))
+        for category, style, cities, first_month, last_month, rate in OFF_SEASONS
+        for city in cities
+    ]
+    numbered = [(number, *rule) for number, rule in enumerate(rules, start=1)]
+    return small_table(spark, numbered, SCHEMAS[SEASON_RULES].toDDL())
