@@ -10,8 +10,6 @@ likelihood means minimizing the squared errors (Box and Jenkins, 1970).
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 
 BOUND = 0.999
@@ -19,10 +17,11 @@ MAX_STEPS = 200
 MIN_GAIN = 1e-7
 MAX_DAMPING = 1e6
 
-# The likelihood has several peaks where an autoregressive and a moving-average factor nearly
-# cancel, so both the daily and the seasonal pair start from each of these places.
-PAIR_STARTS = ((0.0, -0.9), (0.0, 0.0), (0.8, -0.9), (-0.8, 0.7))
-STARTS = np.array([daily + seasonal for daily, seasonal in product(PAIR_STARTS, repeat=2)])
+# The likelihood can have several peaks. The search starts from a steady level and weekly pattern,
+# from a fixed one, from a random walk, and from both ends of the ridge where the factors cancel.
+STARTS = np.array(
+    [pair * 2 for pair in ((0.0, -0.9), (0.0, -BOUND), (0.0, 0.0), (0.8, -0.9), (-0.8, 0.7))]
+)
 
 
 def fit(series: np.ndarray, period: int) -> tuple[np.ndarray, float]:
