@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space; Java's \s alone covers only ASCII.
-WHITE_SPACE = r"\s\x{1C}-\x{1F}\x{85}\p{Z}"
-PUNCTUATION = rf"[^\p{{L}}\p{{N}}_{WHITE_SPACE}]+"
-WORD = rf"[^{WHITE_SPACE}]+"
+# These patterns mean the same to Spark and to Arrow. In both, \s alone covers only ASCII.
+WHITE_SPACE = r"\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}"
+PUNCTUATION = rf"[^\p{{L}}\p{{N}}_{WHITE_SPACE}]"
+# Java tests listed characters against a bitmap, several times faster than Unicode classes.
+PLAIN = f"{ascii_lowercase}{digits} "
 
 
 def product_label(category: Column | str = "category", style: Column | str = "style_tag") -> Column:
@@ -21,8 +24,11 @@ def tokens(text: Column | str) -> Column:
 
     Punctuation is deleted rather than replaced, so ``'Well-made'`` gives ``'wellmade'``.
     """
-    cleaned = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), PUNCTUATION, "")
-    return F.regexp_extract_all(cleaned, F.lit(WORD), 0)
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    cleaned = F.regexp_replace(lowered, f"[[^{PLAIN}]&&{PUNCTUATION}]", "")
+    is_plain = cleaned.rlike(rf"^[{PLAIN}]*\z")
+    spaced = F.when(is_plain, cleaned).otherwise(F.regexp_replace(cleaned, f"[{WHITE_SPACE}]", " "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def bigrams(words: Column) -> Column:

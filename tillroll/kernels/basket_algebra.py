@@ -74,14 +74,10 @@ def multiply(
         shifts = right_starts[slice_rows] - (np.cumsum(sizes) - sizes)
         partners = right.items[np.arange(sizes.sum()) + np.repeat(shifts, sizes)]
         cells = np.repeat(slice_items * width, sizes) + partners
-        by_cell = np.argsort(cells)
-        cells, sources = cells[by_cell], np.repeat(slice_rows, sizes)[by_cell]
-        starts = run_starts(cells)
-        yield Cells(
-            *np.divmod(cells[starts], width),
-            np.add.reduceat(weights[sources], starts),
-            np.minimum.reduceat(owners[sources], starts),
-        )
+        terms = np.repeat(weights[slice_rows], sizes), np.repeat(owners[slice_rows], sizes)
+        if len(cells):
+            filled, weight, first_owner = _add_up(cells, *terms)
+            yield Cells(*np.divmod(filled, width), weight, first_owner)
 
 
 def count_supersets(matrix: np.ndarray, item_sets: np.ndarray) -> np.ndarray:
@@ -94,3 +90,19 @@ def count_supersets(matrix: np.ndarray, item_sets: np.ndarray) -> np.ndarray:
         for sets in np.array_split(item_sets, n_slices)
     ]
     return np.concatenate(counts)
+
+
+def _add_up(cells: np.ndarray, weights: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each distinct cell with its total weight and lowest owner: by sorting only if it is sparse."""
+    low, span = cells.min(), np.ptp(cells) + 1
+    if span > 4 * len(cells):
+        order = np.argsort(cells)
+        starts = run_starts(cells[order])
+        totals = np.add.reduceat(weights[order], starts)
+        return cells[order[starts]], totals, np.minimum.reduceat(owners[order], starts)
+    places = cells - low
+    totals, lowest = np.zeros(span, dtype=np.int64), np.full(span, owners.max())
+    np.add.at(totals, places, weights)
+    np.minimum.at(lowest, places, owners)
+    filled = np.flatnonzero(np.bincount(places))
+    return filled + low, totals[filled], lowest[filled]

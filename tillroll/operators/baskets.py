@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.kernels.basket_algebra import Baskets, multiply, vocabulary_of
+from tillroll.operators.cleaning import dated
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.scratch import materialize
 
@@ -166,8 +167,8 @@ def next_purchase_transitions(sales: DataFrame) -> DataFrame:
     is no longer than the calendar.
     """
     visits = (
-        sales.where(F.isnotnull("customer_id") & F.isnotnull("product_name"))
-        .where(F.isnotnull("sale_date"))
+        dated(sales)
+        .where(F.isnotnull("customer_id") & F.isnotnull("product_name"))
         .groupBy("customer_id", "sale_date")
         .agg(F.collect_set("product_name").alias("labels"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillroll.functions.evaluation import computed_once
 from tillroll.functions.money import line_revenue
 from tillroll.functions.parsing import parse_date, parse_percent
 from tillroll.functions.text import product_label
@@ -49,7 +50,8 @@ def clean_transactions(transactions: DataFrame, strict: bool = False) -> DataFra
 
 def dated(transactions: DataFrame) -> DataFrame:
     """The cleaned rows whose day of sale could be read."""
-    return transactions.where(F.isnotnull("sale_date"))
+    parsed = transactions.withColumn("sale_date", computed_once("sale_date"))
+    return parsed.where(F.isnotnull("sale_date"))
 
 
 def latest_day(transactions: DataFrame) -> date | None:

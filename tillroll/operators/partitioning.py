@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
+SMALL_INPUT_BYTES_PER_CORE = 4 * 2**20
 TINY_INPUT_BYTES = 128 * 2**10
 
 

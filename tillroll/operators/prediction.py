@@ -205,21 +205,35 @@ def predict_rating(reviews: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     terms = (
         reviews.select("review_id", "rating", "review_text")
         .distinct()
-        .withColumn("held_out", is_rated & held_out("review_id", seed=seed))
         .withColumn("words", tokens("review_text"))
-        .withColumn("terms", F.concat("words", bigrams(F.col("words"))))
+        .withColumn("terms", F.array_distinct(F.concat("words", bigrams(F.col("words")))))
+    )
+    hasher = HashingTF(numFeatures=TEXT_FEATURES, inputCol="terms", outputCol="features")
+    texts = materialize(
+        hasher.transform(terms).select(
+            "review_id",
+            "rating",
+            (is_rated & held_out("review_id", seed=seed)).alias("held_out"),
+            F.size("terms").alias("n_terms"),
+            "features",
+        )
     )
-    hasher = HashingTF(numFeatures=TEXT_FEATURES, binary=True, inputCol="terms", outputCol="features")
-    texts = materialize(hasher.transform(terms).select("review_id", "rating", "held_out", "features"))
 
     training = texts.where(is_rated & ~F.col("held_out"))
     stars = sorted(row.rating for row in training.select("rating").distinct().collect())
     expected = F.lit(MIDDLE_RATING)
     if stars:
         label = F.array_position(F.lit(stars), F.col("rating")) - 1
-        model = NaiveBayes(smoothing=0.3).fit(training.withColumn("label", label))
-        texts = model.transform(texts).withColumn("chances", vector_to_array("probability"))
-        expected = _array_sum(F.zip_with("chances", F.lit(stars), lambda chance, n: chance * n))
+        learner = NaiveBayes(smoothing=0.1, probabilityCol="", predictionCol="")
+        texts = learner.fit(training.withColumn("label", label)).transform(texts)
+        texts = texts.withColumn("evidence", vector_to_array("rawPrediction"))
+        # Terms overlap, so naive Bayes is too sure of itself, the more so the longer the text.
+        doubt = F.sqrt(F.greatest("n_terms", F.lit(1)))
+        odds = [
+            F.exp((F.col("evidence")[i] - F.array_max("evidence")) / doubt)
+            for i in range(len(stars))
+        ]
+        expected = sum(chance * n for chance, n in zip(odds, stars)) / sum(odds)
     predicted = F.least(F.greatest(expected, F.lit(1.0)), F.lit(5.0))
     return texts.select("review_id", "rating", "held_out", predicted.alias("predicted_rating"))
 

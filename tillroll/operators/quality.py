@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from tillroll.functions.evaluation import computed_once
 from tillroll.functions.money import MONEY, discounted_price
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.functions.parsing import percent_digits
@@ -81,10 +82,12 @@ def price_mismatches(transactions: DataFrame, products: DataFrame) -> DataFrame:
     percent = discount * 100 if is_numeric else percent_digits(discount)
     return (
         with_products(transactions, products, "base_price")
-        .withColumn("expected_price", discounted_price(F.col("base_price"), percent))
+        .withColumn("percent", computed_once(percent))
+        .withColumn("expected_price", discounted_price(F.col("base_price"), F.col("percent")))
         .withColumn("price_gap", (F.col("total_amount_paid") - F.col("expected_price")).cast(MONEY))
         .where(F.col("price_gap") != 0)
         .withColumn("revenue_gap", (F.col("quantity") * F.col("price_gap")).cast(MONEY))
+        .drop("percent")
     )
 
 

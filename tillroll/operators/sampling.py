@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED, random_bits, uniform
+from tillroll.functions.evaluation import computed_once
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 
@@ -79,7 +80,7 @@ def seasonal_thinning(
     dated = sales.withColumn("_month", F.month("sale_date"))
     return (
         lookup(dated, monthly_rules, ["category", "_month"], "left")
-        .select(*sales.columns, keep_chance.alias("keep_chance"))
+        .select(*sales.columns, computed_once(keep_chance).alias("keep_chance"))
         .where(uniform(seed, "thinning", *keys) < F.col("keep_chance"))
     )
 

@@ -7,15 +7,17 @@ the mean of its polar words. Values are whole hundred-thousandths, so the thresh
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.evaluation import computed_once
 from tillroll.functions.numbers import denoise, ratio
 from tillroll.functions.parsing import month_label, month_start
 from tillroll.functions.text import tokens
+from tillroll.kernels import polarity
 from tillroll.operators.cleaning import dated, latest_values
 from tillroll.operators.joins import lookup, small_table
 from tillroll.operators.partitioning import spread
@@ -23,27 +25,27 @@ from tillroll.operators.partitioning import spread
 POSITIVE, NEUTRAL, NEGATIVE = LABELS = ("Positive", "Neutral", "Negative")
 RATINGS = range(1, 6)
 NEUTRAL_BAND = 0.1
-FULL_VALUE = 100_000
-MAX_INLINE_WORDS = 1000
+MAX_BROADCAST_WORDS = 50_000
 
 
 def score_reviews(
-    reviews: DataFrame, lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
+    reviews: DataFrame, lexicon: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS
 ) -> DataFrame:
     """Add ``n_polar``, ``sentiment_score`` and ``sentiment_label`` to each review.
 
-    A lexicon of up to ``max_inline_words`` becomes part of the expression, and reviews are scored
-    where they are read. A larger one is joined to the reviews' words.
+    A lexicon of up to ``max_broadcast_words`` goes to every task, and reviews are scored in Arrow
+    batches where they are read: no shuffle, and about three times the speed of Spark's
+    interpreted array functions. A larger lexicon is joined to the reviews' words.
     """
     entries = lexicon.where((F.col("kind") == "negator") | F.isnotnull("weight")).select(
         "word", "kind", F.round(F.col("weight") * 100).cast("bigint").alias("hundredths")
     )
-    first_entries = entries.limit(max_inline_words + 1).collect()
-    if len(first_entries) <= max_inline_words:
-        summed = _sum_inline(reviews, first_entries)
+    first_entries = entries.limit(max_broadcast_words + 1).toArrow()
+    if len(first_entries) <= max_broadcast_words:
+        summed = _sum_in_place(reviews, first_entries)
     else:
         summed = _sum_by_join(reviews, entries)
-    mean = ratio(F.col("_total"), F.col("n_polar").cast("bigint") * FULL_VALUE)
+    mean = ratio(F.col("_total"), F.col("n_polar").cast("bigint") * polarity.FULL_VALUE)
     return summed.select(
         *reviews.columns,
         F.coalesce("n_polar", F.lit(0)).alias("n_polar"),
@@ -150,40 +152,14 @@ def monthly_satisfaction(scored: DataFrame) -> DataFrame:
     )
 
 
-def _word_value(weight: Column, intensity: Column, is_negated: Column) -> Column:
-    """Hundredths times hundredths times tenths, limited to a full value either way."""
-    value = weight * F.coalesce(intensity, F.lit(100)) * F.when(is_negated, -5).otherwise(10)
-    return F.greatest(F.least(value, F.lit(FULL_VALUE)), F.lit(-FULL_VALUE))
+def _sum_in_place(reviews: DataFrame, entries: pa.Table) -> DataFrame:
+    @F.arrow_udf("n_polar int, _total bigint")
+    def sum_polar_words(lowered: pa.Array) -> pa.Array:
+        sums = polarity.sum_polar_words(lowered, entries)
+        return pa.StructArray.from_arrays(sums, ["n_polar", "_total"])
 
-
-def _sum_inline(reviews: DataFrame, entries: Sequence[Row]) -> DataFrame:
-    def of_kind(kind: str) -> dict[str, int]:
-        return {entry.word: entry.hundredths for entry in entries if entry.kind == kind}
-
-    def is_a(kind: str, word: Column) -> Column:
-        return word.isin(list(of_kind(kind)))
-
-    def weight(kind: str, word: Column) -> Column:
-        weights = F.from_json(F.lit(json.dumps(of_kind(kind))), "map<string,bigint>")
-        return F.try_element_at(weights, word)
-
-    def value(word: Column, position: Column) -> Column:
-        previous, second_previous = F.get("_words", position - 1), F.get("_words", position - 2)
-        negator_place = F.when(is_a("intensifier", previous), second_previous).otherwise(previous)
-        worth = _word_value(
-            weight("polar", word), weight("intensifier", previous), is_a("negator", negator_place)
-        )
-        return F.when(is_a("polar", word), worth)
-
-    total = F.aggregate("_values", F.lit(0).cast("bigint"), lambda so_far, one: so_far + one)
-    summary = F.struct(F.size("_values").alias("n_polar"), total.alias("_total"))
-    # A filter cannot pass a generator, so filtering on the score does not tokenize again.
-    return (
-        spread(reviews)
-        .withColumn("_words", tokens("review_text"))
-        .withColumn("_values", F.array_compact(F.transform("_words", value)))
-        .select(*reviews.columns, F.inline(F.array(summary)))
-    )
+    sums = computed_once(sum_polar_words(F.lower("review_text")))
+    return spread(reviews).withColumn("_sums", sums).select(*reviews.columns, "_sums.*")
 
 
 def _sum_by_join(reviews: DataFrame, entries: DataFrame) -> DataFrame:
@@ -196,10 +172,15 @@ def _sum_by_join(reviews: DataFrame, entries: DataFrame) -> DataFrame:
 
     is_intensified = earlier(1, "kind") == "intensifier"
     negator_place = F.when(is_intensified, earlier(2, "kind")).otherwise(earlier(1, "kind"))
-    intensity = F.when(is_intensified, earlier(1, "hundredths"))
+    value = (
+        F.col("hundredths")
+        * F.when(is_intensified, earlier(1, "hundredths")).otherwise(polarity.NO_INTENSITY)
+        * F.when(negator_place == "negator", polarity.NEGATED).otherwise(polarity.NOT_NEGATED)
+    )
+    limit = F.lit(polarity.FULL_VALUE)
     sums = (
         lookup(words, entries, "word")
-        .withColumn("value", _word_value(F.col("hundredths"), intensity, negator_place == "negator"))
+        .withColumn("value", F.greatest(F.least(value, limit), -limit))
         .where(F.col("kind") == "polar")
         .groupBy("review_id")
         .agg(F.count("*").cast("int").alias("n_polar"), F.sum("value").alias("_total"))

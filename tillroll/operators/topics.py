@@ -1,74 +1,116 @@
-"""Complaint themes, learned from negative reviews by latent Dirichlet allocation."""
+"""Complaint themes: negative reviews clustered by the words that set complaints apart."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import math
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.functions.text import tokens
 from tillroll.operators.joins import small_table
-from tillroll.operators.sentiment import negative_reviews
+from tillroll.operators.sentiment import NEGATIVE
 from tillroll.sources.scratch import materialize
 
 NO_THEME = -1
-VOCABULARY_SIZE = 10_000
-MIN_WORD_REVIEWS = 2
+VOCABULARY_SIZE = 2000
+MIN_COMPLAINTS = 2
+MIN_LIFT = 2
 
 
 def complaint_topics(
-    scored: DataFrame, n_topics: int = 6, n_words: int = 8, seed: int = DEFAULT_SEED
+    scored: DataFrame,
+    lexicon: DataFrame,
+    n_topics: int = 8,
+    n_words: int = 8,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Per category and theme: its typical words, and the number and share of complaints about it.
 
-    Each distinct negative review counts once, under its likeliest theme. One without any word
-    of the learned vocabulary counts under ``topic_id`` -1, so a category's shares add up to 1.
+    Only words at least twice as common in complaints as in other reviews are used, so themes are
+    about what went wrong and not about garments or small talk. Each distinct negative review
+    counts once. One without any such word counts under ``topic_id`` -1, so shares add up to 1.
     """
-    complaints = (
-        negative_reviews(scored)
-        .where(F.isnotnull("category"))
-        .select("review_id", "category", "review_text")
-        .distinct()
-        .withColumn("tokens", F.array_distinct(tokens("review_text")))
-    )
-    remover = StopWordsRemover(inputCol="tokens", outputCol="words", caseSensitive=True)
-    documents = materialize(remover.transform(complaints).select("category", "words"))
-
-    vocabulary = _common_words(documents)
-    topic_id, themes = F.lit(NO_THEME), [(NO_THEME, "")]
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        documents = counter.transform(documents)
-        learner = LDA(k=n_topics, maxIter=20, subsamplingRate=0.25, learningOffset=1.0, seed=seed)
-        model = learner.fit(documents)
-        themes += [
-            (topic.topic, " ".join(vocabulary[index] for index in topic.termIndices))
-            for topic in model.describeTopics(n_words).collect()
-        ]
-        documents = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
-        likeliest = F.array_position("mix", F.array_max("mix")) - 1
-        topic_id = F.when(F.array_max("mix") > 0, likeliest).otherwise(NO_THEME)
-
-    words = small_table(scored.sparkSession, themes, "topic_id int, top_words string")
-    count = F.col("count")
-    return (
-        documents.groupBy("category", topic_id.cast("int").alias("topic_id"))
-        .count()
-        .join(words, "topic_id")
+    negators = lexicon.where(F.col("kind") == "negator").agg(F.collect_list("word")).scalar()
+
+    def with_negation(word: Column, place: Column) -> Column:
+        is_negated = F.array_contains("negators", F.get("words", place - 1))
+        return F.when(is_negated, F.concat(F.lit("not "), word)).otherwise(word)
+
+    reviews = materialize(
+        scored.where(F.isnotnull("category"))
+        .withColumns({"words": tokens("review_text"), "negators": negators})
         .select(
+            "review_id",
             "category",
-            "topic_id",
-            "top_words",
-            count.alias("n_reviews"),
-            (count / F.sum(count).over(Window.partitionBy("category"))).alias("topic_share"),
+            (F.col("sentiment_label") == NEGATIVE).alias("is_complaint"),
+            F.array_distinct(F.transform("words", with_negation)).alias("words"),
         )
+        .distinct()
+    )
+    rarities = _complaint_words(reviews, lexicon)
+    telling = F.filter("words", lambda word: word.isin(list(rarities)))
+    wordings = materialize(
+        reviews.where("is_complaint")
+        .groupBy("category", F.sort_array(telling).alias("words"))
+        .agg(F.count("*").alias("n_reviews"))
     )
 
+    assigned = wordings.where(F.size("words") == 0).withColumn("topic_id", F.lit(NO_THEME))
+    themes = [(NO_THEME, "")]
+    if rarities:
+        clustered, centres = _cluster(wordings.where(F.size("words") > 0), rarities, n_topics, seed)
+        assigned = assigned.union(clustered.select(assigned.columns))
+        vocabulary = list(rarities)
+        for topic_id, centre in enumerate(centres):
+            typical = [i for i in np.argsort(-centre)[:n_words] if centre[i] > 0]
+            themes.append((topic_id, ", ".join(vocabulary[i] for i in typical)))
 
-def _common_words(documents: DataFrame) -> list[str]:
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= MIN_WORD_REVIEWS).orderBy(F.desc("count"), "word")
-    return [row.word for row in common.take(VOCABULARY_SIZE)]
+    n_reviews = F.col("n_reviews")
+    share = n_reviews / F.sum(n_reviews).over(Window.partitionBy("category"))
+    return (
+        assigned.groupBy("category", "topic_id")
+        .agg(F.sum(n_reviews).alias("n_reviews"))
+        .join(small_table(scored.sparkSession, themes, "topic_id int, top_words string"), "topic_id")
+        .select("category", "topic_id", "top_words", n_reviews, share.alias("topic_share"))
+    )
+
+
+def _complaint_words(reviews: DataFrame, lexicon: DataFrame) -> dict[str, float]:
+    """The commonest words that are typical of complaints, with their inverse document frequency."""
+    is_complaint = F.col("is_complaint")
+    sides = F.count_if(is_complaint).alias("in_complaints"), F.count_if(~is_complaint).alias("in_rest")
+    n_complaints, n_rest = reviews.agg(*sides).first()
+    usual = F.col("in_rest") * (n_complaints / max(n_rest, 1))
+    words = (
+        reviews.withColumn("word", F.explode("words"))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .groupBy("word")
+        .agg(*sides)
+        .where(F.col("in_complaints") >= F.greatest(usual * MIN_LIFT, F.lit(MIN_COMPLAINTS)))
+        .join(lexicon.where(F.col("kind") != "polar"), "word", "left_anti")
+        .orderBy(F.desc("in_complaints"), "word")
+    )
+    return {
+        row.word: math.log(1 + n_complaints / row.in_complaints)
+        for row in words.take(VOCABULARY_SIZE)
+    }
+
+
+def _cluster(
+    wordings: DataFrame, rarities: dict[str, float], k: int, seed: int
+) -> tuple[DataFrame, list[np.ndarray]]:
+    """Spherical k-means on the TF-IDF vectors, each weighted by the reviews that share it."""
+    counter = CountVectorizerModel.from_vocabulary(list(rarities), "words", "present")
+    weigher = ElementwiseProduct(
+        scalingVec=list(rarities.values()), inputCol="present", outputCol="features"
+    )
+    vectors = weigher.transform(counter.transform(wordings))
+    model = KMeans(
+        k=k, distanceMeasure="cosine", weightCol="n_reviews", predictionCol="topic_id", seed=seed
+    ).fit(vectors)
+    return model.transform(vectors), model.clusterCenters()

@@ -20,13 +20,18 @@ from tillroll.sources.schemas import (
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_table, read_tables
 
+# The size of a generated shop, unless another is asked for.
+N_CUSTOMERS = 2000
+N_PRODUCTS = 150
+N_ATTEMPTS = 10_000
+
 
 def generate_shop(
     spark: SparkSession,
     output_dir: str,
-    n_customers: int = 2000,
-    n_products: int = 150,
-    n_attempts: int = 10_000,
+    n_customers: int = N_CUSTOMERS,
+    n_products: int = N_PRODUCTS,
+    n_attempts: int = N_ATTEMPTS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Store a whole invented shop that the other jobs can run on, and count its rows."""

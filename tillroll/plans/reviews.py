@@ -76,7 +76,8 @@ def product_complaint_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the themes of negative reviews, and give each theme's share in every category."""
-    return topics.complaint_topics(_scored_with_products(spark, data_dir))
+    scored = _scored_with_products(spark, data_dir)
+    return topics.complaint_topics(scored, read_table(spark, data_dir, LEXICON))
 
 
 def sentiment_rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import sales, scorecards
-from tillroll.operators.cleaning import sales_master
+from tillroll.operators.cleaning import sales_master, with_products
 from tillroll.operators.sentiment import score_reviews
 from tillroll.plans.inputs import all_transactions, known_sales, read_shop
 from tillroll.sources.schemas import CUSTOMERS, LEXICON, PRODUCTS, REVIEWS, TRANSACTIONS
@@ -69,7 +69,10 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the key figures for any filter on city, persona, category and month."""
-    return sales.revenue_cube(known_sales(spark, data_dir))
+    transactions, customers, products = read_shop(
+        spark, data_dir, TRANSACTIONS, CUSTOMERS, PRODUCTS
+    )
+    return sales.revenue_cube(with_products(transactions, products, "category"), customers)
 
 
 def seasonal_demand_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from tillroll.sources import files
 from tillroll.sources.schemas import SCHEMAS
@@ -28,7 +30,10 @@ def locate(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The declared columns of each table. All that are absent or mistyped are named together."""
-    tables = [spark.read.parquet(path) for path in locate(spark, data_dir, *names)]
+    tables = [
+        spark.read.schema(_stored_schema(spark, path, files.modified_at(spark, path))).parquet(path)
+        for path in locate(spark, data_dir, *names)
+    ]
     problems = [line for name, table in zip(names, tables) for line in _mismatches(name, table)]
     if problems:
         raise InputError(f"Unusable tables in {data_dir}: {'; '.join(problems)}")
@@ -47,6 +52,12 @@ def _find(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next(iter(Store(spark, data_dir).table(name).folders()), None)
 
 
+@lru_cache(maxsize=64)
+def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    """Reading a footer takes a Spark job, so it is done again only when the path has changed."""
+    return spark.read.parquet(path).schema
+
+
 def _mismatches(name: str, table: DataFrame) -> list[str]:
     found = {column.name: column.dataType for column in table.schema}
     problems = []
