@@ -106,7 +106,7 @@ def awkward_tables(seed: int, n_lines: int = 400) -> dict[str, list[tuple]]:
             number,
             pick(0, 18, 29, 30, 59, 69, 118, None),
             pick("Male", "female", "", None),
-            pick("Alby", "alby", "Alby ", "Zé", "Zé", "", "NA", 'a,"b"', "￿", "😀", None),
+            pick("Alby", "alby", "Alby ", "Zé", "Ze\u0301", "", "NA", 'a,"b"', "\uffff", "😀", None),
             pick("Bargain_Hunter", "Premium_Loyalist", "Trend_Setter", "", None),
         )
         for number in range(-2, 40)
@@ -140,11 +140,11 @@ def awkward_tables(seed: int, n_lines: int = 400) -> dict[str, list[tuple]]:
     ]
 
     words = "good", "GOOD!", "bad", "very", "not", "isn't", "ok", "meh", "Well-made", "zip", "flat"
-    gaps = " ", " ", " ", ", ", " - ", " ", "\t", "\r\n", "\x1f", " 😀 ", ' "', "\\ "
+    gaps = " ", " ", " ", ", ", " - ", "\u00a0", "\t", "\r\n", "\x1f", " 😀 ", ' "', "\\ "
 
     def text() -> str | None:
         written = "".join(pick(*words, "Été", "so") + pick(*gaps) for _ in range(rng.randrange(7)))
-        return pick(written, written, written, written, "bad zip", "NA", "null", None)
+        return pick(*[written] * 4, "bad zip", f"Very bad. {written}", "NA", "null", None)
 
     reviews = [
         (

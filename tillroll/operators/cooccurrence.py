@@ -81,8 +81,18 @@ def shared_buyers(
         wanted = (min_shared, top_n) if is_whole else (1, None)
         return _count_tiles(tiles, np.array(giants, dtype=np.int64), *wanted)
 
+    entries = entries.withColumn("shard", shard)
+    is_blocked = load.largest > limits.block_items
+    tiles = _blocked_tiles(entries, limits.block_items) if is_blocked else _whole_basket_tiles(entries)
     counts = (
-        _tiles(entries, shard, limits.block_items, load.largest)
+        tiles.select(
+            "shard",
+            "customer_id",
+            F.col("targets.item").alias("targets"),
+            F.col("targets.giants").alias("target_masks"),
+            F.col("partners.item").alias("partners"),
+            F.col("partners.giants").alias("partner_masks"),
+        )
         .groupBy("shard")
         .applyInArrow(count_shard, ", ".join(f"{name} bigint" for name in SHARD_COLUMNS))
     )
@@ -146,39 +156,33 @@ def _mask_giants(
     )
 
 
-def _tiles(entries: DataFrame, shard: Column, block_items: int, largest: int) -> DataFrame:
-    """Per shard and basket: the basket's ``targets`` in that shard, and its ``partners``."""
-    target = F.struct("item", "giants", shard.alias("shard"))
-    partner = F.when(F.col("is_partner"), F.struct("item", "giants"))
-    lists = F.collect_list(target).alias("targets"), F.collect_list(partner).alias("partners")
-    if largest <= block_items:
-        tiles = entries.groupBy("customer_id").agg(*lists)
-    else:
-        large = _basket_sizes(entries).where(F.col("size") > block_items)
-        blocks = (
-            lookup(entries, materialize(large), "customer_id", "left")
-            .withColumn("n_blocks", F.ceil(F.coalesce("size", F.lit(1)) / block_items))
-            .withColumn("block", F.pmod(F.hash("item"), F.col("n_blocks")))
-            .groupBy("customer_id", "n_blocks", "block")
-            .agg(*lists)
-        )
-        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-        partners = blocks.select("customer_id", every_block, "partners").hint("merge")
-        tiles = blocks.drop("partners").join(partners, ["customer_id", "block"])
-
-    here = F.filter("targets", lambda entry: entry.shard == F.col("shard"))
+def _whole_basket_tiles(entries: DataFrame) -> DataFrame:
+    """Per basket and shard: its ``targets`` in that shard, and all its products as ``partners``."""
+    entry = F.struct("item", "giants", "shard")
     return (
-        tiles.withColumn("shard", F.explode(F.array_distinct("targets.shard")))
-        .withColumn("targets", here)
-        .select(
-            "shard",
-            "customer_id",
-            F.col("targets.item").alias("targets"),
-            F.col("targets.giants").alias("target_masks"),
-            F.col("partners.item").alias("partners"),
-            F.col("partners.giants").alias("partner_masks"),
-        )
+        entries.groupBy("customer_id")
+        .agg(F.collect_list(entry).alias("partners"))
+        .withColumn("shard", F.explode(F.array_distinct("partners.shard")))
+        .withColumn("targets", F.filter("partners", lambda one: one.shard == F.col("shard")))
+    )
+
+
+def _blocked_tiles(entries: DataFrame, block_items: int) -> DataFrame:
+    """Like ``_whole_basket_tiles``, but with one row for each block of a large basket's partners."""
+    large = materialize(_basket_sizes(entries).where(F.col("size") > block_items))
+    sized = lookup(entries, large, "customer_id", "left").fillna(1, ["size", "n_partners"])
+    n_lanes, n_blocks = (F.floor(F.col(name) / block_items) + 1 for name in ("size", "n_partners"))
+    products = F.collect_list(F.struct("item", "giants"))
+    # A large basket's shards are spread over lanes, so that it is not joined by a single task.
+    lane = (F.col("shard") % n_lanes).alias("lane")
+    targets = sized.groupBy("customer_id", "shard", lane).agg(products.alias("targets"))
+    partners = (
+        sized.where("is_partner")
+        .groupBy("customer_id", n_lanes.alias("n_lanes"), F.pmod(F.hash("item"), n_blocks))
+        .agg(products.alias("partners"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     )
+    return targets.join(partners.hint("merge"), ["customer_id", "lane"])
 
 
 def _count_tiles(

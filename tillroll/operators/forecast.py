@@ -57,17 +57,8 @@ def sarima_forecast(
     series = _one_row_per_series(daily, keys).where(F.col("n_days") >= _min_days(period))
     if coefficients is None:
         series = series.withColumn("model", _fitted_model(period))
-    elif isinstance(coefficients, DataFrame):
-        models = coefficients.where(F.col("status") == "ok").select(
-            *keys, F.struct(*Coefficients._fields).alias("model")
-        )
-        if keys:
-            series = series.join(models, list(keys))
-        else:
-            series = series.withColumn("model", models.scalar()).where(F.isnotnull("model"))
     else:
-        terms = [F.lit(float(value)).alias(name) for name, value in coefficients._asdict().items()]
-        series = series.withColumn("model", F.struct(*terms))
+        series = _with_given_model(series, keys, coefficients)
 
     @F.pandas_udf("mean array<double>, error array<double>")
     def project(days: pd.Series, revenues: pd.Series, models: pd.DataFrame) -> pd.DataFrame:
@@ -184,6 +175,22 @@ def _one_row_per_series(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     return series.select(*keys, "last_date", "n_days", "observed.days", "observed.revenues")
 
 
+def _with_given_model(
+    series: DataFrame, keys: Sequence[str], coefficients: Coefficients | DataFrame
+) -> DataFrame:
+    if isinstance(coefficients, Coefficients):
+        terms = [F.lit(float(value)).alias(name) for name, value in coefficients._asdict().items()]
+        return series.withColumn("model", F.struct(*terms))
+    fitted = coefficients.where(F.col("status") == "ok")
+    models = fitted.select(*keys, F.struct(*Coefficients._fields).alias("model"))
+    if keys:
+        return series.join(models, list(keys))
+    only = models.first()
+    if only is None:
+        raise ValueError("The coefficient table holds no fitted model")
+    return _with_given_model(series, keys, Coefficients(*only.model))
+
+
 def _fitted_model(period: int) -> Column:
     names, min_days = [*Coefficients._fields, "sigma2"], _min_days(period)
 
