@@ -24,7 +24,7 @@ from tillroll.kernels.arrays import first_per_group
 from tillroll.kernels.basket_algebra import Baskets, multiply, vocabulary_of
 from tillroll.operators.baskets import companion_order
 from tillroll.operators.joins import lookup
-from tillroll.operators.partitioning import cores
+from tillroll.operators.partitioning import cores, task_count
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.scratch import materialize
 
@@ -67,7 +67,8 @@ def shared_buyers(
         entries = materialize(_mask_giants(purchases, giants, min_shared, top_n))
         load = _workload(entries)
 
-    n_shards = max(cores(purchases.sparkSession), int(load.terms) // limits.shard_terms)
+    spark = purchases.sparkSession
+    n_shards = max(cores(spark), int(load.terms) // limits.shard_terms)
     has_popular = load.n_baskets > limits.popular_buyers
     shard = F.pmod(F.xxhash64("item"), F.lit(n_shards))
     if has_popular:
@@ -81,7 +82,7 @@ def shared_buyers(
         wanted = (min_shared, top_n) if is_whole else (1, None)
         return _count_tiles(tiles, np.array(giants, dtype=np.int64), *wanted)
 
-    entries = entries.withColumn("shard", shard)
+    entries = entries.withColumn("shard", shard.cast("int"))
     is_blocked = load.largest > limits.block_items
     tiles = _blocked_tiles(entries, limits.block_items) if is_blocked else _whole_basket_tiles(entries)
     counts = (
@@ -93,6 +94,7 @@ def shared_buyers(
             F.col("partners.item").alias("partners"),
             F.col("partners.giants").alias("partner_masks"),
         )
+        .repartitionById(task_count(spark), "shard")
         .groupBy("shard")
         .applyInArrow(count_shard, ", ".join(f"{name} bigint" for name in SHARD_COLUMNS))
     )

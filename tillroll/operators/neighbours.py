@@ -14,12 +14,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED, uniform
 from tillroll.kernels.kdtree import KdTree, build_tree, nearest
-from tillroll.operators.partitioning import cores
+from tillroll.operators.partitioning import cores, task_count
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.scratch import materialize
 
@@ -28,7 +28,8 @@ SAMPLED_PER_CELL = 64
 MAX_SAMPLE = 2**21
 NUDGE = 1e-9
 
-MATCH_COLUMNS = "neighbour_ids array<bigint>, distances array<double>"
+POINT_COLUMNS = "id bigint, true_place array<double>, place array<double>"
+MATCH_COLUMNS = "reach double, neighbour_ids array<bigint>, distances array<double>"
 
 
 def nearest_neighbours(
@@ -49,11 +50,11 @@ def nearest_neighbours(
         F.array(*nudged).alias("place"),
     )
     tree = _cell_tree(points, points_per_cell)
-    point_columns = "id bigint, true_place array<double>, place array<double>"
 
     def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("cell", pa.array(tree.home_leaves(_matrix(batch["place"]))))
+            cell = tree.home_leaves(_matrix(batch["place"]))
+            yield batch.append_column("cell", pa.array(cell, pa.int32()))
 
     def search_home(residents: pa.Table) -> pa.Table:
         matches = _matches(residents, residents, np.full(len(residents), np.inf), n)
@@ -66,23 +67,23 @@ def nearest_neighbours(
             places = _matrix(batch["place"])
             row, cell = tree.leaves_within(places, batch["reach"].to_numpy(), np.zeros_like(places))
             away = cell != tree.home_leaves(places)[row]
-            yield batch.take(row[away]).append_column("cell", pa.array(cell[away]))
+            yield batch.take(row[away]).append_column("cell", pa.array(cell[away], pa.int32()))
 
     def search_away(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _matches(visitors, residents, visitors["reach"].to_numpy(), n)
 
+    def by_cell(routed: DataFrame) -> GroupedData:
+        return routed.repartitionById(task_count(rows.sparkSession), "cell").groupBy("cell")
+
+    housed = by_cell(points.mapInArrow(send_home, f"{POINT_COLUMNS}, cell int"))
     at_home = materialize(
-        points.mapInArrow(send_home, f"{point_columns}, cell bigint")
-        .groupBy("cell")
-        .applyInArrow(search_home, f"{point_columns}, cell bigint, reach double, {MATCH_COLUMNS}")
+        housed.applyInArrow(search_home, f"{POINT_COLUMNS}, cell int, {MATCH_COLUMNS}")
     )
-    away = (
-        at_home.select(*points.columns, "reach")
-        .mapInArrow(send_visiting, f"{point_columns}, reach double, cell bigint")
-        .groupBy("cell")
-        .cogroup(at_home.select(*points.columns, "cell").groupBy("cell"))
-        .applyInArrow(search_away, f"id bigint, reach double, {MATCH_COLUMNS}")
+    visitors = at_home.select(*points.columns, "reach").mapInArrow(
+        send_visiting, f"{POINT_COLUMNS}, reach double, cell int"
     )
+    meetings = by_cell(visitors).cogroup(by_cell(at_home.select(*points.columns, "cell")))
+    away = meetings.applyInArrow(search_away, f"id bigint, {MATCH_COLUMNS}")
     candidates = (
         away.unionByName(at_home.select(away.columns))
         .select("id", F.inline(F.arrays_zip("neighbour_ids", "distances")))

@@ -73,6 +73,8 @@ def frequent_phrases(
             F.expr(f"approx_top_k_accumulate(bigram, {n_tracked})").alias("sketch"),
             F.count("*").alias("n"),
         )
+        # Combining no sketches at all is an error, which a constant group avoids.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch"),
             F.sum("n").alias("n_total"),
