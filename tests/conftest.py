@@ -46,7 +46,7 @@ def small_shop() -> str:
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    """About forty thousand realistic order lines: enough to judge a model by."""
+    """About forty thousand realistic order lines: enough to measure a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

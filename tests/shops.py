@@ -194,7 +194,8 @@ def _awkward_csv_lines(rng: random.Random) -> list[tuple]:
     files += [(".", "products.csv"), (".", "customers.csv"), ("data", "Products.csv")]
 
     lines = [("old", "headless.csv", ""), ("old", "headless.csv", "1"), ("old", "bare.csv", "a,,b")]
-    lines += [("old", "broken.csv", 'a,"b'), ("old", "plain.csv", "n,x"), ("old", "plain.csv", "1,.5")]
+    lines += [("old", "plain.csv", "n,x"), ("old", "plain.csv", "1,.5")]
+    lines += [("old", "broken.csv", 'a,"b')]
     for folder, name in files:
         header = LAYOUTS[name.lower()].header
         lines.append((folder, name, header + "\r"))

@@ -67,7 +67,9 @@ def series_by(data_dir: str, keys: list[str], source: str) -> dict[tuple, pd.Ser
     return {key: rows.y.asfreq("D", fill_value=0) for key, rows in days.groupby(keys)}
 
 
-@pytest.mark.parametrize("model", [(0.3, -0.8, 0.1, -0.9), (-0.5, -0.3, 0.6, 0.3), (0.8, 0.4, -0.5, -0.4)])
+@pytest.mark.parametrize(
+    "model", [(0.3, -0.8, 0.1, -0.9), (-0.5, -0.3, 0.6, 0.3), (0.8, 0.4, -0.5, -0.4)]
+)
 def test_known_coefficients_are_recovered(model):
     y = driven_by(np.random.default_rng(0).normal(scale=20, size=4000), model)
     estimates, variance = sarima.fit(y, 7)
@@ -180,6 +182,7 @@ def test_backtests_see_only_the_days_up_to_their_cutoff(spark, awkward_shop):
             mean, lower, upper = clipped_band(past, sarima.fit(past, 7)[0]).T
             errors = [np.abs(actual - guess).mean() for guess in (np.resize(past[-7:], 30), mean)]
             n_covered = ((lower <= actual) & (actual <= upper)).sum()
-            expected.append((category, y.index[n_known - 1].date(), actual.sum(), *errors, n_covered))
+            cutoff = y.index[n_known - 1].date()
+            expected.append((category, cutoff, actual.sum(), *errors, n_covered))
     result = forecasts.forecast_backtest(spark, awkward_shop)
     assert_rows(result.withColumn("actual_total", result.actual_total.cast("double")), expected)

@@ -8,7 +8,6 @@ from itertools import permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows, query, rows_of
 from tillroll.operators import baskets, graph, itemsets, recommend
@@ -26,7 +25,7 @@ def skewed_purchases() -> list[tuple[int, int]]:
     """Many small baskets that mostly hold product 0, and four that hold most of the range."""
     rng = random.Random(3)
     small = {(customer, rng.randrange(-5, 55)) for customer in range(70) for _ in range(2)}
-    giant = {(customer, item) for customer in (-4, 20, 50, 99) for item in rng.sample(range(60), 40)}
+    giant = {(buyer, item) for buyer in (-4, 20, 50, 99) for item in rng.sample(range(60), 40)}
     return sorted(small | giant | {(customer, 0) for customer in range(0, 70, 2)})
 
 
@@ -66,7 +65,7 @@ def test_shared_buyers_are_exact_however_the_work_is_divided(spark, limits, min_
 
 def test_a_basket_of_the_whole_catalogue_is_not_paired_out(spark):
     n_items = 200_000
-    purchases = spark.range(n_items).select(F.lit(1).cast("bigint"), "id").toDF("customer_id", "item")
+    purchases = spark.range(n_items).selectExpr("1L AS customer_id", "id AS item")
     companions = shared_buyers(purchases, top_n=2).groupBy("item").count()
     assert_rows(companions, [(0, n_items - 1), (1, n_items - 1), (2, 2)])
 

@@ -96,7 +96,8 @@ def test_all_buyers_are_clustered_and_summed_up_by_profile(spark, medium_shop, t
 
 def test_identical_buyers_form_one_cluster_that_noise_does_not_rename(spark, tmp_path):
     lines = [shops.line(number, number % 7, discount="15%") for number in range(77)]
-    result = customers.dashboard_segments(spark, shops.write_shop(tmp_path, shop_transactions=lines))
+    shop = shops.write_shop(tmp_path, shop_transactions=lines)
+    result = customers.dashboard_segments(spark, shop)
     assert_rows(result.select("cluster_id", "profile_name"), [(0, "Standard Shoppers")] * 7)
 
 
@@ -152,8 +153,9 @@ def test_the_sweep_stops_at_the_number_of_distinct_points(spark, corner_shop):
 def test_each_cluster_is_compared_with_its_commonest_persona(spark, awkward_shop):
     result = customers.segment_persona_agreement(spark, awkward_shop).collect()
     assert len(result) == len(query(awkward_shop, customers_sql.STANDARDIZED_FEATURES))
+    labelled = [row for row in result if row.persona is not None]
     for row in result:
-        mates = [r.persona for r in result if r.cluster_id == row.cluster_id and r.persona is not None]
+        mates = [mate.persona for mate in labelled if mate.cluster_id == row.cluster_id]
         commonest = max(sorted(mates), key=mates.count, default=None)
         assert row.cluster_persona == commonest
         assert row.cluster_purity == (mates.count(commonest) / len(mates) if mates else None)

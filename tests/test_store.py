@@ -56,7 +56,8 @@ def test_upserts_merges_and_removals_survive_replays_and_folding(spark, tmp_path
     reopened().upsert("second", counts(spark, a=10, b=0), keep=F.col("n") > 0)
     assert_rows(reopened().read(), [("a", 10), ("c", 3)])
     for _ in range(2):
-        assert_rows(reopened().merge("third", counts(spark, a=1, b=5), total), [("a", 11), ("b", 5)])
+        changed = reopened().merge("third", counts(spark, a=1, b=5), total)
+        assert_rows(changed, [("a", 11), ("b", 5)])
     assert len(reopened().folders()) == 1
     assert reopened().batches() == ["first", "second", "third"]
     assert_rows(reopened().read(), [("a", 11), ("b", 5), ("c", 3)])

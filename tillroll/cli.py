@@ -116,7 +116,14 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the jobs and what they do")
 
     run = commands.add_parser("run", help="run a job and store its result")
-    run.add_argument("job", nargs="?", default="full_analytics_run", choices=all_jobs(), metavar="job")
+    run.add_argument(
+        "job",
+        nargs="?",
+        default="full_analytics_run",
+        choices=all_jobs(),
+        metavar="job",
+        help="one of those listed by 'jobs' (default: %(default)s)",
+    )
     run.add_argument("--input", required=True, help="the data folder")
     run.add_argument("--output", required=True, help="the folder for stored tables")
     for name, settings in JOB_OPTIONS.items():

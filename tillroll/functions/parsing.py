@@ -40,3 +40,8 @@ def month_start(day: Column | str) -> Column:
 def month_label(day: Column | str) -> Column:
     """A date's month as ``yyyy-MM``."""
     return F.date_format(day, "yyyy-MM")
+
+
+def month_number(day: Column | str) -> Column:
+    """A number that rises by 1 with each calendar month."""
+    return F.year(day) * 12 + F.month(day)

@@ -93,7 +93,7 @@ def count_supersets(matrix: np.ndarray, item_sets: np.ndarray) -> np.ndarray:
 
 
 def _add_up(cells: np.ndarray, weights: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each distinct cell with its total weight and lowest owner: by sorting only if it is sparse."""
+    """Each distinct cell with its total weight and lowest owner. Only sparse cells are sorted."""
     low, span = cells.min(), np.ptp(cells) + 1
     if span > 4 * len(cells):
         order = np.argsort(cells)

@@ -92,8 +92,9 @@ def item_pair_counts(matrix: DataFrame) -> DataFrame:
 def grow_baskets(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The baskets to which ``arrived`` adds something: all their ``labels``, and ``new_labels``."""
     known = F.coalesce("known", F.array().cast("array<string>"))
+    stored = earlier.select("customer_id", F.col("labels").alias("known"))
     return (
-        arrived.join(earlier.select("customer_id", F.col("labels").alias("known")), "customer_id", "left")
+        arrived.join(stored, "customer_id", "left")
         .select(
             "customer_id",
             F.array_union(known, "labels").alias("labels"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
@@ -85,14 +84,16 @@ def load_batches(lines: DataFrame, n_batches: int) -> dict[str, DataFrame]:
     return batches
 
 
-def with_products(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+def with_products(
+    rows: DataFrame, products: DataFrame, *columns: str, sample_from: DataFrame | None = None
+) -> DataFrame:
     """The transactions or reviews of known products, with the named product columns or all.
 
     Besides the table's own columns there is ``product_name``, the product's label.
     """
     labelled = products.withColumn("product_name", product_label())
     wanted = labelled.select("product_id", *columns) if columns else labelled
-    return lookup(rows, wanted, "product_id")
+    return lookup(rows, wanted, "product_id", sample_from=sample_from)
 
 
 def sales_master(

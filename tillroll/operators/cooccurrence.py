@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.kernels.arrays import first_per_group
@@ -83,8 +83,10 @@ def shared_buyers(
         return _count_tiles(tiles, np.array(giants, dtype=np.int64), *wanted)
 
     entries = entries.withColumn("shard", shard.cast("int"))
-    is_blocked = load.largest > limits.block_items
-    tiles = _blocked_tiles(entries, limits.block_items) if is_blocked else _whole_basket_tiles(entries)
+    if load.largest > limits.block_items:
+        tiles = _blocked_tiles(entries, limits.block_items)
+    else:
+        tiles = _whole_basket_tiles(entries)
     counts = (
         tiles.select(
             "shard",
@@ -170,7 +172,7 @@ def _whole_basket_tiles(entries: DataFrame) -> DataFrame:
 
 
 def _blocked_tiles(entries: DataFrame, block_items: int) -> DataFrame:
-    """Like ``_whole_basket_tiles``, but with one row for each block of a large basket's partners."""
+    """Like ``_whole_basket_tiles``, but with one row per block of a large basket's partners."""
     large = materialize(_basket_sizes(entries).where(F.col("size") > block_items))
     sized = lookup(entries, large, "customer_id", "left").fillna(1, ["size", "n_partners"])
     n_lanes, n_blocks = (F.floor(F.col(name) / block_items) + 1 for name in ("size", "n_partners"))

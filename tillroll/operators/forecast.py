@@ -162,7 +162,8 @@ def _min_days(period: int) -> int:
 
 def _one_row_per_series(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     observation = F.struct(
-        F.unix_date("sale_date").alias("days"), F.col("total_revenue").cast("double").alias("revenues")
+        F.unix_date("sale_date").alias("days"),
+        F.col("total_revenue").cast("double").alias("revenues"),
     )
     series = daily.groupBy(*keys).agg(
         F.max("sale_date").alias("last_date"),

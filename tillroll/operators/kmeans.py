@@ -78,10 +78,7 @@ def nearest_centre(coordinates: Sequence[Column], centres: Sequence[Sequence[flo
     if not len(centres):
         return F.lit(None).cast("int")
     distances = F.array(
-        *[
-            sum((x - float(at)) ** 2 for x, at in zip(coordinates, centre))
-            for centre in centres
-        ]
+        *[sum((x - float(at)) ** 2 for x, at in zip(coordinates, centre)) for centre in centres]
     )
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
@@ -166,7 +163,9 @@ def _cluster_totals(points: DataFrame, runs: list[np.ndarray]) -> list[Row]:
     )
 
 
-def _advance(k: int, centres: np.ndarray, totals: list[Row]) -> tuple[Clustering, np.ndarray | None]:
+def _advance(
+    k: int, centres: np.ndarray, totals: list[Row]
+) -> tuple[Clustering, np.ndarray | None]:
     """The clustering that ``centres`` produced, and the next centres unless it has settled."""
     totals = sorted(totals, key=lambda total: total.mean)
     means = np.array([total.mean for total in totals])

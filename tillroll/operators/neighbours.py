@@ -114,7 +114,8 @@ def _matches(seekers: pa.Table, residents: pa.Table, reach: np.ndarray, n: int)
     np.maximum.at(farthest, seeker, squared)
     has_enough = np.bincount(seeker, minlength=len(seekers)) > n
 
-    is_other = seekers["id"].to_numpy()[seeker] != residents["id"].to_numpy()[resident]
+    resident_ids = residents["id"].to_numpy()
+    is_other = seekers["id"].to_numpy()[seeker] != resident_ids[resident]
     seeker, resident = seeker[is_other], resident[is_other]
     here, there = seekers["true_place"].take(seeker), residents["true_place"].take(resident)
     distances = np.linalg.norm(_matrix(here) - _matrix(there), axis=1)
@@ -123,7 +124,7 @@ def _matches(seekers: pa.Table, residents: pa.Table, reach: np.ndarray, n: int)
         {
             "id": seekers["id"],
             "reach": np.where(has_enough, farthest, reach),
-            "neighbour_ids": pa.ListArray.from_arrays(offsets, residents["id"].to_numpy()[resident]),
+            "neighbour_ids": pa.ListArray.from_arrays(offsets, resident_ids[resident]),
             "distances": pa.ListArray.from_arrays(offsets, distances),
         }
     )

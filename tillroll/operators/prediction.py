@@ -24,6 +24,8 @@ from tillroll.operators.sampling import held_out
 from tillroll.operators.segments import CHURN_DAYS
 from tillroll.sources.scratch import materialize
 
+# Keeps the ordering rate of a brand-new buyer from looking huge.
+TENURE_PRIOR_DAYS = 30
 DEMAND_DAYS = 30
 DEMAND_LOOKBACKS = (1, 3, 12)
 DEMAND_REPLAYS = 4
@@ -141,7 +143,7 @@ def persona_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def predict_demand(transactions: DataFrame, cutoff: Column, days: int = DEMAND_DAYS) -> DataFrame:
-    """Each product's units in the ``days`` before and after ``cutoff``, and a forecast of the latter.
+    """Each product's units in the ``days`` before and after ``cutoff``, the latter predicted too.
 
     One linear model for all products blends the selling rates over short and long lookbacks, so
     slow sellers borrow strength from the rest. Sales vary more the higher they are, so replays
@@ -255,7 +257,7 @@ def _habits(as_of: Column) -> Column:
     age = F.datediff(as_of, "sale_date")
     days_ago = F.when(age >= 0, age)
     recency, tenure, n_orders = F.min(days_ago), F.max(days_ago), F.count(days_ago)
-    orders_missed = recency * n_orders / (tenure + DEMAND_DAYS)
+    orders_missed = recency * n_orders / (tenure + TENURE_PRIOR_DAYS)
     habits = [F.sqrt(recency), F.log1p(n_orders), F.log1p(orders_missed), recency / (tenure + 1)]
     return F.when(n_orders > 0, F.array(*habits))
 

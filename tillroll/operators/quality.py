@@ -22,7 +22,8 @@ def rule_failures(rows: DataFrame, **rules: Column) -> DataFrame:
         F.count_if(~F.coalesce(rule, F.lit(False))).alias(name) for name, rule in rules.items()
     ]
     counts = rows.agg(F.count("*").alias("n_rows"), *failures)
-    return counts.unpivot("n_rows", list(rules), "check_name", "n_failed")
+    checks = counts.unpivot("n_rows", list(rules), "check_name", "n_failed")
+    return checks.select("check_name", "n_rows", "n_failed")
 
 
 def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
@@ -59,6 +60,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         F.col("id").cast("int"), F.lit(None).cast("string"), F.lit(0)
     )
     is_text = F.lit([isinstance(column.dataType, StringType) for column in rows.schema])
+    n_chars = F.when(F.get(is_text, column_no), sum_or_zero(F.length(value) * count))
     return (
         values.groupBy(column_no, value)
         .count()
@@ -69,7 +71,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.sum(count).alias("n_rows"),
             sum_or_zero(F.when(value.isNotNull(), count)).alias("n_filled"),
             F.count(value).alias("n_distinct"),
-            F.when(F.get(is_text, column_no), sum_or_zero(F.length(value) * count)).alias("n_chars"),
+            n_chars.alias("n_chars"),
         )
         .drop("column_no")
     )

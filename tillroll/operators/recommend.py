@@ -16,11 +16,13 @@ from tillroll.kernels.basket_algebra import Baskets
 from tillroll.operators.baskets import label_buyers, label_matrix
 from tillroll.operators.cooccurrence import item_buyers, shared_buyers
 from tillroll.operators.joins import lookup
+from tillroll.operators.partitioning import task_count
 from tillroll.operators.ranking import dense_ids, top_per_group
 from tillroll.sources.scratch import materialize
 
 MAX_MATRIX_LABELS = 512
 POPULARITY_WEIGHT = 1e-3
+CHART_PAGE = 10_000
 
 
 def recommend_labels(
@@ -78,11 +80,18 @@ def backtest_label_offers(sales: DataFrame, cutoff: Column, top_n: int = 3) -> D
 def best_sellers(purchases: DataFrame, top_n: int = 10) -> DataFrame:
     """Each customer's unbought products with the most buyers; ``score`` is 1 over the chart place.
 
-    A customer who owns ``b`` products finds theirs within the first ``b + top_n`` places.
+    A customer who owns ``b`` products finds theirs within the first ``b + top_n`` places. Those
+    are listed a page at a time, so that a giant basket's are not all listed by one task.
     """
     chart = dense_ids(item_buyers(purchases), [F.desc("n_buyers"), "item"], "place")
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + top_n)).alias("place")
-    wanted = purchases.groupBy("customer_id").count().select("customer_id", places)
+    page_end = F.least("last_place", F.col("page") + CHART_PAGE - 1)
+    wanted = (
+        purchases.groupBy("customer_id")
+        .agg((F.count("*") + top_n).alias("last_place"))
+        .withColumn("page", F.explode(F.sequence(F.lit(1), "last_place", F.lit(CHART_PAGE))))
+        .repartition(task_count(purchases.sparkSession), "customer_id", "page")
+        .select("customer_id", F.explode(F.sequence("page", page_end)).alias("place"))
+    )
     offers = lookup(wanted, materialize(chart.select("place", "item")), "place")
     scored = offers.select("customer_id", "item", (1 / F.col("place")).alias("score"))
     return _best_unowned(scored, purchases, F.max("score"), top_n)

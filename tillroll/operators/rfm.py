@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY, money_or_zero, money_sum
 from tillroll.functions.numbers import ratio
-from tillroll.functions.parsing import month_label, month_start
+from tillroll.functions.parsing import month_label, month_number, month_start
 from tillroll.operators.cleaning import dated
 from tillroll.operators.ranking import value_positions
 from tillroll.sources.scratch import materialize
@@ -118,7 +118,8 @@ def quintile_scores(features: DataFrame) -> DataFrame:
         "m_score": F.col("monetary"),
     }
     named = buyers.select(*[merit.cast(MONEY).alias(name) for name, merit in merits.items()])
-    positions = value_positions(named.unpivot([], list(merits), "score", "merit"), ["score"], "merit")
+    stacked = named.unpivot([], list(merits), "score", "merit")
+    positions = value_positions(stacked, ["score"], "merit")
 
     n_buyers = buyers.count()
     n_up_to = F.col("n_below") + F.col("n_equal")
@@ -150,5 +151,5 @@ def _customer_months(transactions: DataFrame) -> DataFrame:
 
 
 def _months_from(first: Column, last: Column) -> Column:
-    """0, 1, ... up to the number of months between two first days of a month."""
-    return F.sequence(F.lit(0), (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first))
+    """0, 1, ... up to the number of calendar months between two dates."""
+    return F.sequence(F.lit(0), month_number(last) - month_number(first))

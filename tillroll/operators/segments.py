@@ -59,7 +59,8 @@ def fit_segments(
     """Cluster the stored customers that have all ``features``, outliers included."""
     complete = customers.dropna(subset=list(features))
     scales = fit_scales(complete, features)
-    fits = fit_kmeans(complete, "customer_id", [scale.z_score() for scale in scales], [k], seed=seed)
+    coordinates = [scale.z_score() for scale in scales]
+    fits = fit_kmeans(complete, "customer_id", coordinates, [k], seed=seed)
     return SegmentModel(scales, fits[k].centres.tolist() if fits else [])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.evaluation import computed_once
 from tillroll.functions.numbers import denoise, ratio
-from tillroll.functions.parsing import month_label, month_start
+from tillroll.functions.parsing import month_label, month_number, month_start
 from tillroll.functions.text import tokens
 from tillroll.kernels import polarity
 from tillroll.operators.cleaning import dated, latest_values
@@ -125,11 +125,13 @@ def rating_agreement(scored: DataFrame) -> DataFrame:
     )
 
 
-def with_purchase_month(reviews: DataFrame, transactions: DataFrame) -> DataFrame:
+def with_purchase_month(
+    reviews: DataFrame, transactions: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
     """The reviews whose order line, as last loaded, has a day, with its ``sale_month``."""
     purchases = dated(latest_values(transactions, "sale_date"))
     months = purchases.select("transaction_id", month_start("sale_date").alias("sale_month"))
-    return lookup(reviews, months, "transaction_id")
+    return lookup(reviews, months, "transaction_id", sample_from=sample_from)
 
 
 def monthly_satisfaction(scored: DataFrame) -> DataFrame:
@@ -140,8 +142,8 @@ def monthly_satisfaction(scored: DataFrame) -> DataFrame:
         .agg(*mood_measures())
         .withColumn("satisfaction_pct", satisfaction_pct(mean_score()))
     )
-    month_number = F.year("sale_month") * 12 + F.month("sale_month")
-    month_before = Window.partitionBy("category").orderBy(month_number).rangeBetween(-1, -1)
+    in_order = Window.partitionBy("category").orderBy(month_number("sale_month"))
+    month_before = in_order.rangeBetween(-1, -1)
     return months.select(
         "category",
         month_label("sale_month").alias("sale_month"),

@@ -27,7 +27,9 @@ def daily_revenue(transactions: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
-def fill_gaps(daily: DataFrame, keys: Sequence[str] = (), last_days: int | None = None) -> DataFrame:
+def fill_gaps(
+    daily: DataFrame, keys: Sequence[str] = (), last_days: int | None = None
+) -> DataFrame:
     """Every day from each series' first to its last, with 0 and ``is_filled`` on the added days.
 
     With ``last_days``, only that many days at the end of each series are produced.
@@ -53,7 +55,9 @@ def fill_gaps(daily: DataFrame, keys: Sequence[str] = (), last_days: int | None
     )
 
 
-def recent_history(daily: DataFrame, keys: Sequence[str] = (), days: int = RECENT_DAYS) -> DataFrame:
+def recent_history(
+    daily: DataFrame, keys: Sequence[str] = (), days: int = RECENT_DAYS
+) -> DataFrame:
     """The last ``days`` days of each gap-filled series."""
     return fill_gaps(daily, keys, days).drop("is_filled")
 

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED, choice, integer_between, uniform, weighted_choice
 from tillroll.functions.money import PRICE, discounted_price, percent_text
+from tillroll.functions.parsing import parse_hour
 from tillroll.operators.cleaning import with_products
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import dense_ids
 from tillroll.operators.sales import CATEGORIES
 from tillroll.operators.sampling import sample_exact, seasonal_thinning
+from tillroll.session import run_together
 from tillroll.sources.defaults import INDIAN_CITIES, REVIEW_PHRASES, US_CITIES
-from tillroll.sources.schemas import REVIEWS, SCHEMAS, TRANSACTIONS
+from tillroll.sources.schemas import REVIEWS, SCHEMAS
 from tillroll.sources.scratch import materialize
 
 # Customers: the age range, and the chances of each gender and, by age group, of each persona.
@@ -131,7 +133,8 @@ def gen_products(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     def within(low: int, high: int) -> Column:
         return (draw("price") * (high - low) + low).cast(PRICE)
 
-    banded = [F.when(F.col("category") == name, within(*band)) for name, band in PRICE_BANDS.items()]
+    category = F.col("category")
+    banded = [F.when(category == name, within(*band)) for name, band in PRICE_BANDS.items()]
     price = F.coalesce(*banded, within(*USUAL_PRICE_BAND))
     markup = F.when(F.col("style_tag").isin(*PREMIUM_STYLES), PREMIUM_MARKUP_PCT).otherwise(0)
     return ids.select(
@@ -148,25 +151,39 @@ def gen_transactions(
     n_attempts: int,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """A year of order lines: random customers and products, less the out-of-season attempts."""
-    attempts = customers.sparkSession.range(n_attempts).toDF("attempt")
-    buyers = customers.select("customer_id", "city", "persona")
-    orders = _pick_one(_pick_one(attempts, buyers, "customer_id", seed), products, "product_id", seed)
-    orders = assign_order_time(assign_discount(orders, ["attempt"], seed=seed), "attempt", seed=seed)
-    sold_at = F.to_timestamp_ntz(F.concat_ws(" ", "sale_date", F.substring("txn_time", 1, 2)))
-    kept = seasonal_thinning(orders, season_rules, ["attempt"], seed).select(
-        "attempt",
+    """A year of order lines, numbered in order of sale.
+
+    Each attempt draws a customer, a product and a time; the season rules then drop some attempts.
+    """
+    spark = customers.sparkSession
+    buyers, catalogue = run_together(
+        spark,
+        lambda: dense_ids(customers.drop("age", "gender"), ["customer_id"], "customer_no"),
+        lambda: dense_ids(products, ["product_id"], "product_no"),
+    )
+    attempts = spark.range(n_attempts).toDF("attempt")
+    for table, number in ((buyers, "customer_no"), (catalogue, "product_no")):
+        pick = integer_between(uniform(seed, number, "attempt"), 1, table.count())
+        attempts = lookup(attempts.withColumn(number, pick), table, number)
+    timed = assign_order_time(attempts, "attempt", seed=seed)
+    kept = seasonal_thinning(timed, season_rules, ["attempt"], seed).select(
+        "attempt", "customer_id", "product_id", "persona", "base_price", "sale_date", "txn_time"
+    )
+
+    orders = dense_ids(materialize(kept), ["sale_date", "txn_time", "attempt"], "transaction_id")
+    quantity = integer_between(uniform(seed, "quantity", "attempt"), *QUANTITIES)
+    next_hour = F.make_dt_interval(hours=parse_hour(F.col("txn_time")) + 1)
+    return assign_discount(orders, ["attempt"], seed=seed).select(
+        "transaction_id",
         "customer_id",
         "product_id",
         F.col("sale_date").cast("string").alias("txn_date"),
         "txn_time",
-        integer_between(uniform(seed, "quantity", "attempt"), *QUANTITIES).cast("int").alias("quantity"),
+        quantity.cast("int").alias("quantity"),
         F.col("offer_price").alias("total_amount_paid"),
         F.col("offer_discount").alias("discount_applied"),
-        (sold_at + F.expr("INTERVAL 1 HOUR")).alias("loaded_at"),
+        (F.col("sale_date").cast("timestamp_ntz") + next_hour).alias("loaded_at"),
     )
-    numbered = dense_ids(materialize(kept), ["attempt"], "transaction_id")
-    return numbered.select(SCHEMAS[TRANSACTIONS].names)
 
 
 def gen_reviews(
@@ -193,16 +210,10 @@ def gen_reviews(
         .otherwise(F.concat(complaint, remark))
     )
     known = with_products(lines.select("transaction_id", "product_id"), products, "category")
+    reviewed = sample_exact(known, "transaction_id", fraction, seed)
     return (
-        dense_ids(sample_exact(known, "transaction_id", fraction, seed), ["transaction_id"], "review_id")
+        dense_ids(reviewed, ["transaction_id"], "review_id")
         .withColumn("rating", weighted_choice(draw("rating"), RATINGS))
         .withColumn("review_text", text)
         .select(SCHEMAS[REVIEWS].names)
     )
-
-
-def _pick_one(attempts: DataFrame, table: DataFrame, key: str, seed: int) -> DataFrame:
-    """Give each attempt an evenly drawn row of ``table``, whose keys need not be consecutive."""
-    pick = integer_between(uniform(seed, key, "attempt"), 1, table.count())
-    picked = attempts.withColumn("_pick", pick)
-    return lookup(picked, dense_ids(table, [key], "_pick"), "_pick").drop("_pick")

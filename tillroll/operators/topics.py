@@ -70,12 +70,13 @@ def complaint_topics(
             typical = [i for i in np.argsort(-centre)[:n_words] if centre[i] > 0]
             themes.append((topic_id, ", ".join(vocabulary[i] for i in typical)))
 
+    top_words = small_table(scored.sparkSession, themes, "topic_id int, top_words string")
     n_reviews = F.col("n_reviews")
     share = n_reviews / F.sum(n_reviews).over(Window.partitionBy("category"))
     return (
         assigned.groupBy("category", "topic_id")
         .agg(F.sum(n_reviews).alias("n_reviews"))
-        .join(small_table(scored.sparkSession, themes, "topic_id int, top_words string"), "topic_id")
+        .join(top_words, "topic_id")
         .select("category", "topic_id", "top_words", n_reviews, share.alias("topic_share"))
     )
 
@@ -83,7 +84,10 @@ def complaint_topics(
 def _complaint_words(reviews: DataFrame, lexicon: DataFrame) -> dict[str, float]:
     """The commonest words that are typical of complaints, with their inverse document frequency."""
     is_complaint = F.col("is_complaint")
-    sides = F.count_if(is_complaint).alias("in_complaints"), F.count_if(~is_complaint).alias("in_rest")
+    sides = [
+        F.count_if(is_complaint).alias("in_complaints"),
+        F.count_if(~is_complaint).alias("in_rest"),
+    ]
     n_complaints, n_rest = reviews.agg(*sides).first()
     usual = F.col("in_rest") * (n_complaints / max(n_rest, 1))
     words = (

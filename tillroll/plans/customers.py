@@ -69,7 +69,8 @@ def customer_segments(
     """Cluster the known buyers on purchases and age; store them and the named clusters."""
     store = Store(spark, output_dir)
     clustered = segments.cluster_customers(_known_buyers(spark, data_dir), CUSTOMER_FEATURES)
-    names = store.publish("cluster_summary", _named_clusters(clustered, CUSTOMER_FEATURES, digits=2))
+    summary = _named_clusters(clustered, CUSTOMER_FEATURES, digits=2)
+    names = store.publish("cluster_summary", summary)
     return store.publish("customer_segments", segments.customer_profiles(clustered, names))
 
 

@@ -10,6 +10,7 @@ from tillroll.plans.inputs import all_transactions, known_sales, product_sales
 from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Store
 
+BY_PRODUCT = ("product_id",)
 BY_CATEGORY = ("category",)
 BY_CITY_AND_CATEGORY = ("city", "category")
 TYPICAL_COEFFICIENTS = Coefficients(ar=0.3, ma=-0.8, sar=0.1, sma=-0.9)
@@ -37,8 +38,8 @@ def daily_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product its last 90 days of units and revenue, for trend charts."""
-    keys = ["product_id"]
-    return series.recent_history(series.daily_revenue(all_transactions(spark, data_dir), keys), keys)
+    daily = series.daily_revenue(all_transactions(spark, data_dir), BY_PRODUCT)
+    return series.recent_history(daily, BY_PRODUCT)
 
 
 def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,9 @@ def city_category_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_from_coefficients(
-    spark: SparkSession, data_dir: str, coefficients: Coefficients | DataFrame = TYPICAL_COEFFICIENTS
+    spark: SparkSession,
+    data_dir: str,
+    coefficients: Coefficients | DataFrame = TYPICAL_COEFFICIENTS,
 ) -> DataFrame:
     """Refresh each category's forecast from given coefficients, without fitting again."""
     daily = _category_days(spark, data_dir)

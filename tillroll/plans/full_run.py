@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillroll.plans.forecasts import revenue_forecast
 from tillroll.plans.recommendations import bought_together_recommendations
 from tillroll.plans.reviews import review_analysis_report
 from tillroll.plans.sales import sales_overview_report
+from tillroll.session import run_together
 from tillroll.sources.schemas import LEXICON, SHOP_TABLES
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_tables
@@ -36,17 +38,20 @@ def full_analytics_run(
 ) -> DataFrame:
     """Run the analyses that the output folder lacks, and count the rows of inputs and results.
 
-    With ``refresh``, finished results are replaced too. All inputs are checked before any work.
+    All inputs are checked before any work. The analyses run side by side, and one that fails does
+    not stop the others. With ``refresh``, finished results are replaced too.
     """
     inputs = dict(zip(INPUTS, read_tables(spark, data_dir, *INPUTS)))
     store = Store(spark, output_dir)
-    outputs = {}
-    for name, analysis in ANALYSES.items():
+
+    def result_of(name: str) -> DataFrame:
         if store.table(name).exists() and not refresh:
             log.info("Keeping the finished %s", name)
-            outputs[name] = store.read(name)
-        else:
-            log.info("Running %s", name)
-            outputs[name] = analysis(spark, data_dir, store.root)
+            return store.read(name)
+        log.info("Running %s", name)
+        return ANALYSES[name](spark, data_dir, store.root)
+
+    results = run_together(spark, *[partial(result_of, name) for name in ANALYSES])
+    outputs = dict(zip(ANALYSES, results))
     side = F.when(F.col("table_name").isin(*INPUTS), "input").otherwise("output")
     return table_row_counts(inputs | outputs).select("table_name", side.alias("side"), "n_rows")

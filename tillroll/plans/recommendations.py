@@ -138,9 +138,8 @@ def collaborative_recommendations(
     stored = store.publish(
         "collaborative_recommendations", offers.withColumnRenamed("item", "product_id")
     )
-    later = transactions.where(~is_training).select("customer_id", F.col("product_id").alias("item"))
     hits = recommend.count_hits(
-        later.distinct(),
+        product_purchases(transactions.where(~is_training)),
         collaborative=stored.withColumnRenamed("product_id", "item"),
         best_sellers=popular,
     )

@@ -11,7 +11,6 @@ from tillroll.operators.cleaning import with_products
 from tillroll.operators.partitioning import spread
 from tillroll.plans.inputs import read_shop
 from tillroll.sources.schemas import LEXICON, PRODUCTS, REVIEWS, TRANSACTIONS
-from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_table, read_tables
 
@@ -46,7 +45,8 @@ def negative_reviews(
     spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None
 ) -> DataFrame:
     """List the negative reviews of known products in full, for all categories or those given."""
-    return sentiment.negative_reviews(_scored_with_products(spark, data_dir), categories).select(
+    negative = _scored_with_products(spark, data_dir, only_negative=True)
+    return sentiment.negative_reviews(negative, categories).select(
         "review_id",
         "product_id",
         "category",
@@ -66,7 +66,8 @@ def top_complaints(
     spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None
 ) -> DataFrame:
     """List the five commonest word pairs in each category's negative reviews."""
-    return complaints.top_complaints(_scored_with_products(spark, data_dir), categories)
+    negative = _scored_with_products(spark, data_dir, only_negative=True)
+    return complaints.top_complaints(negative, categories)
 
 
 def product_complaint_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,18 +91,22 @@ def monthly_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews, transactions, products, lexicon = read_shop(
         spark, data_dir, REVIEWS, TRANSACTIONS, PRODUCTS, LEXICON
     )
-    scored = sentiment.score_reviews(with_products(reviews, products, "category"), lexicon)
-    moods = materialize(
-        scored.select("transaction_id", "category", "sentiment_score", "sentiment_label")
-    )
-    return sentiment.monthly_satisfaction(sentiment.with_purchase_month(moods, transactions))
+    scored = sentiment.score_reviews(reviews, lexicon)
+    known = with_products(scored, products, "category", sample_from=reviews)
+    bought = sentiment.with_purchase_month(known, transactions, sample_from=reviews)
+    return sentiment.monthly_satisfaction(bought)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.score_reviews(*read_tables(spark, data_dir, REVIEWS, LEXICON))
 
 
-def _scored_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_with_products(
+    spark: SparkSession, data_dir: str, only_negative: bool = False
+) -> DataFrame:
+    """Scoring comes before the join, so that only the texts that a job needs are ever shuffled."""
     reviews, products, lexicon = read_tables(spark, data_dir, REVIEWS, PRODUCTS, LEXICON)
-    known = with_products(reviews, products, "category", "style_tag")
-    return sentiment.score_reviews(known, lexicon)
+    scored = sentiment.score_reviews(reviews, lexicon)
+    if only_negative:
+        scored = sentiment.negative_reviews(scored)
+    return with_products(scored, products, "category", "style_tag", sample_from=reviews)

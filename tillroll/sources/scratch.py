@@ -41,3 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = fresh_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint, for steps that repeat with every batch.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark removes it when it is no
+    longer used, so a stream that runs for months leaves nothing behind.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.session import run_together
 from tillroll.sources import files
-from tillroll.sources.scratch import fresh_folder, materialize
+from tillroll.sources.scratch import checkpoint, fresh_folder
 
 FULL, CHANGES = "full", "changes"
 VERSION, LIVE = "_version", "_live"
@@ -158,7 +158,7 @@ class KeyedTable(StoredTable):
     def merge(self, batch: str, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Upsert one row per key, after ``aggregates`` have combined it with the stored one."""
         if self.exists() and batch not in self.batches():
-            rows, keys = materialize(rows), list(self.keys)
+            rows, keys = checkpoint(rows), list(self.keys)
             stored = self.read_span(rows, keys[0]).join(rows, keys, "left_semi")
             rows = stored.unionByName(rows).groupBy(keys).agg(*aggregates).select(rows.columns)
         return self.upsert(batch, rows)

@@ -11,8 +11,9 @@ from tillroll.sources import files
 from tillroll.sources.store import Store
 from tillroll.sources.tables import locate, read_table
 
-MIN_BATCHES = 3
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
+MAX_PART_ROWS = 50_000
 
 
 def open_feed(spark: SparkSession, data_dir: str, name: str, store: Store) -> DataFrame:
@@ -24,12 +25,12 @@ def open_feed(spark: SparkSession, data_dir: str, name: str, store: Store) -> Da
     table = read_table(spark, data_dir, name)
     (folder,) = locate(spark, data_dir, name)
     if not files.is_folder(spark, folder):
-        part_rows = math.ceil(table.count() / MIN_BATCHES)
+        part_rows = min(math.ceil(table.count() / BACKLOG_BATCHES), MAX_PART_ROWS)
         parts = store.table(f"feed_{name}", options={"maxRecordsPerFile": str(part_rows)})
         table = parts.read() if parts.exists() else parts.replace(table)
         (folder,) = parts.folders()
-    per_batch = min(max(1, len(table.inputFiles()) // MIN_BATCHES), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    per_batch = min(math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+    return spark.readStream.load(folder, "parquet", table.schema, maxFilesPerTrigger=per_batch)
 
 
 def run_feed(

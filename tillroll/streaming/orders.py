@@ -15,7 +15,7 @@ from tillroll.operators import baskets, rfm, sales
 from tillroll.operators.cleaning import clean_transactions, dated, sales_master, with_products
 from tillroll.session import run_together
 from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import checkpoint
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_tables
 from tillroll.streaming.feeds import open_feed, run_feed
@@ -47,7 +47,7 @@ def stream_transaction_ingest(
     )
 
     def append_new_lines(rows: DataFrame, batch: str) -> None:
-        arrived, keys = materialize(rows.distinct()), ["loaded_at", "transaction_id"]
+        arrived, keys = checkpoint(rows.distinct()), ["transaction_id", "loaded_at"]
         is_ok = F.col("status") == "ok"
         run_together(
             spark,

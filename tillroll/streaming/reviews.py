@@ -10,7 +10,7 @@ from tillroll.operators.cleaning import as_last_loaded, clean_transactions, with
 from tillroll.operators.joins import lookup
 from tillroll.session import run_together
 from tillroll.sources.schemas import LEXICON, PRODUCTS, REVIEWS, TRANSACTIONS
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import checkpoint
 from tillroll.sources.store import Store
 from tillroll.sources.tables import locate, read_tables
 from tillroll.streaming.feeds import open_feed, run_feed
@@ -34,7 +34,7 @@ def stream_complaint_alerts(
     category = F.max("category").alias("category")
 
     def add_batch(rows: DataFrame, batch: str) -> None:
-        known = with_products(materialize(rows.distinct()), products, "category")
+        known = with_products(checkpoint(rows.distinct()), products, "category")
         scored = sentiment.score_reviews(known, lexicon).drop("review_text")
         new = scores.append_unseen(batch, scored, ["review_id"])
         added = new.groupBy("product_id").agg(category, *sentiment.mood_measures())
@@ -79,7 +79,7 @@ def stream_verified_reviews(
         arrived_lines = rows.where(~is_review).groupBy(keys).agg(*latest)
         new_claims, changed_lines = run_together(
             spark,
-            lambda: claims.append_unseen(batch, materialize(arrived_claims), ["review_id"]),
+            lambda: claims.append_unseen(batch, checkpoint(arrived_claims), ["review_id"]),
             lambda: purchases.merge(batch, arrived_lines, *latest),
         )
         matches = lookup(new_claims, purchases.read_span(new_claims, keys[0]), keys)
