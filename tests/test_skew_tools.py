@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, rows_of
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import dense_ids, rank_descending, top_per_group
+from tillroll.sources.scratch import materialize
 
 N_ROWS = 48_000
 
@@ -42,6 +43,13 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, facts, fixed_partitions):
     assert max(size for _, size in sizes) < N_ROWS / 3
 
 
+def test_copies_that_lie_together_in_one_file_are_split_too(spark, fixed_partitions):
+    copies = materialize(spark.range(0, N_ROWS, numPartitions=1).selectExpr("7L AS key"))
+    joined = lookup(copies, spark.range(500).toDF("key"), "key")
+    sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == N_ROWS and len(sizes) > 2
+
+
 def test_a_small_table_is_broadcast_and_the_facts_stay_put(spark, facts):
     joined = lookup(facts, spark.range(500).toDF("key"), "key")
     plan = joined._jdf.queryExecution().executedPlan().toString()

@@ -14,7 +14,7 @@ from tillroll.functions.evaluation import computed_once
 from tillroll.functions.money import line_revenue
 from tillroll.functions.parsing import parse_date, parse_percent
 from tillroll.functions.text import product_label
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, star_join
 
 
 def clean_transactions(transactions: DataFrame, strict: bool = False) -> DataFrame:
@@ -100,6 +100,5 @@ def sales_master(
     transactions: DataFrame, customers: DataFrame, products: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Each transaction with its customer and product; ``how='left'`` keeps the unknown ones."""
-    with_product = lookup(transactions, products, "product_id", how)
-    sales = lookup(with_product, customers, "customer_id", how, sample_from=transactions)
+    sales = star_join(transactions, {"product_id": products, "customer_id": customers}, how)
     return sales.withColumn("product_name", product_label())

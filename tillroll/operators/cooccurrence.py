@@ -96,7 +96,7 @@ def shared_buyers(
             F.col("partners.item").alias("partners"),
             F.col("partners.giants").alias("partner_masks"),
         )
-        .repartitionById(task_count(spark), "shard")
+        .repartitionById(min(n_shards, task_count(spark)), "shard")
         .groupBy("shard")
         .applyInArrow(count_shard, ", ".join(f"{name} bigint" for name in SHARD_COLUMNS))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.operators.partitioning import fits_broadcast, task_count
+from tillroll.operators.partitioning import ORIGIN, fits_broadcast, row_origin, task_count
 
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -37,6 +37,18 @@ def lookup(
     return salted_join(facts, table, keys, hot, how)
 
 
+def star_join(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """``lookup`` each table by its key in turn, finding all hot keys before the facts move."""
+    hot = {
+        key: [] if fits_broadcast(table) else hot_keys(facts, [key])
+        for key, table in tables.items()
+    }
+    joined = facts.withColumn(ORIGIN, row_origin(facts)) if any(hot.values()) else facts
+    for key, table in tables.items():
+        joined = salted_join(joined, table, [key], hot[key], how)
+    return joined.drop(ORIGIN)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Fingerprints of the keys that would fill half a shuffle partition or more.
 
@@ -53,16 +65,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
 ) -> DataFrame:
-    """Join with the facts of the ``hot`` keys split up, and their table rows copied to each part.
-
-    The salt is the partition that a fact comes from. That splits exact copies too, and unlike a
-    random salt it is the same when a lost task runs again.
-    """
+    """Join with the facts of ``hot`` keys split up, and their table rows copied to each part."""
     if not hot:
         return facts.join(table, list(keys), how)
     n_parts = task_count(facts.sparkSession)
     is_hot = _fingerprint(facts, keys).isin(list(hot))
-    salted = facts.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % n_parts).otherwise(0))
+    salted = facts.withColumn(SALT, F.when(is_hot, row_origin(facts) % n_parts).otherwise(0))
     last_salt = F.when(is_hot, n_parts - 1).otherwise(0)
     copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [*keys, SALT], how).drop(SALT)

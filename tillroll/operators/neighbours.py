@@ -73,7 +73,8 @@ def nearest_neighbours(
         return _matches(visitors, residents, visitors["reach"].to_numpy(), n)
 
     def by_cell(routed: DataFrame) -> GroupedData:
-        return routed.repartitionById(task_count(rows.sparkSession), "cell").groupBy("cell")
+        n_tasks = min(2**tree.depth, task_count(rows.sparkSession))
+        return routed.repartitionById(n_tasks, "cell").groupBy("cell")
 
     housed = by_cell(points.mapInArrow(send_home, f"{POINT_COLUMNS}, cell int"))
     at_home = materialize(

@@ -1,11 +1,13 @@
-"""Size estimates, and partition counts for work that costs far more than its input weighs."""
+"""Size estimates, and ways to divide work evenly between tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES_PER_CORE = 4 * 2**20
 TINY_INPUT_BYTES = 128 * 2**10
+ORIGIN = "_origin"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,3 +41,19 @@ def spread(rows: DataFrame) -> DataFrame:
     if TINY_INPUT_BYTES < estimated_bytes(rows) < n_cores * SMALL_INPUT_BYTES_PER_CORE:
         return rows.repartition(n_cores)
     return rows
+
+
+def row_origin(rows: DataFrame) -> Column:
+    """A number that tells equal rows apart and, unlike a random one, survives a task's retry.
+
+    For rows that come straight from Parquet it is their place in the file, which can be carried
+    through joins as an ``ORIGIN`` column. For any others it is their partition.
+    """
+    if ORIGIN in rows.columns:
+        return F.col(ORIGIN)
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter", "Generate"):
+        step = step.child()
+    if step.nodeName() == "LogicalRelation" and step.relation().toString() == "parquet":
+        return rows.metadataColumn("_metadata").getField("row_index")
+    return F.spark_partition_id()

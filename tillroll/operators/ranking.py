@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup, small_table
+from tillroll.operators.partitioning import ORIGIN, row_origin
 from tillroll.sources.scratch import materialize
 
 RANGE = "_range"
@@ -32,14 +33,14 @@ def top_per_group(
 def dense_ids(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, without gaps.
 
-    Rows are sorted into ranges and numbered within each; the range sizes give the offsets. The
-    source partition is a last sort key, so a large run of equal rows is split between ranges.
+    Rows are sorted into ranges and numbered within each; the range sizes give the offsets. A
+    row's origin is a last sort key, so a large run of equal rows is split between ranges.
     """
     ranged = (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
+        rows.withColumn(ORIGIN, row_origin(rows))
+        .repartitionByRange(*order, ORIGIN)
         .sortWithinPartitions(*order)
-        .drop("_source")
+        .drop(ORIGIN)
     )
     placed = materialize(
         ranged.withColumns({RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
