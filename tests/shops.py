@@ -156,6 +156,7 @@ def awkward_tables(seed: int, n_lines: int = 400) -> dict[str, list[tuple]]:
         )
         for review_id, bought in enumerate(rng.choices(transactions, k=n_lines), start=-5)
     ]
+    reviews += [(n_lines + number, None, 5, 1, "Very bad seams") for number in range(20)]
     lexicon = CORNER_SHOP["sentiment_lexicon"] + [
         ("isnt", "negator", Decimal("2.00")),
         ("ok", "polar", Decimal("0.10")),

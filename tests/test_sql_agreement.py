@@ -4,32 +4,58 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.comparing import assert_matches_sql
 from tillroll.cli import all_jobs
 
+JOBS = all_jobs()
 
-def stated_jobs() -> list:
-    """The jobs with a constant of their name in the ``*_sql`` module beside their own."""
-    found = []
-    for name, job in all_jobs().items():
-        if importlib.util.find_spec(f"{job.__module__}_sql"):
-            sql = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
-            if sql:
-                found.append(pytest.param(job, sql, id=name))
-    return found
 
+def sql_of(name: str) -> str | None:
+    """The constant named after a job in the ``*_sql`` module beside the job's own."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
 
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
-def test_realistic_data(spark, small_shop, job, sql):
-    assert_matches_sql(job(spark, small_shop), small_shop, sql)
 
+STATED = [name for name in JOBS if sql_of(name)]
 
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
-def test_awkward_data_with_shuffled_joins(spark, no_broadcast, awkward_shop, job, sql):
-    result = job(spark, awkward_shop)
-    assert_matches_sql(result, awkward_shop, sql)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+def compare_all(spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """The outcome for each job. They run a few at a time, since each leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        result = JOBS[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, sql_of(name))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in STATED}
+
+
+@pytest.fixture(scope="module")
+def realistic_outcomes(spark, small_shop) -> dict[str, Future]:
+    return compare_all(spark, small_shop)
+
+
+@pytest.fixture(scope="module")
+def awkward_outcomes(spark, awkward_shop) -> dict[str, Future]:
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return compare_all(shuffling, awkward_shop)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_realistic_data(realistic_outcomes, name):
+    realistic_outcomes[name].result()
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_data_with_shuffled_joins(awkward_outcomes, name):
+    awkward_outcomes[name].result()
