@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tillroll.cli import all_jobs, main
+from tillroll.sources.schemas import SHOP_TABLES
 from tillroll.sources.store import Store
+from tillroll.sources.tables import read_table
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -23,6 +25,15 @@ def test_a_job_takes_its_options_and_stores_its_result(spark, corner_shop, tmp_p
     assert_rows(stored, [("Jeans (Sport)", 1, "Dress (Formal)", 1)])
 
 
+def test_a_generated_shop_survives_a_trip_through_csv_files(spark, tmp_path):
+    made, drop, loaded = (str(tmp_path / name) for name in ("made", "drop", "loaded"))
+    assert main(["generate", "--output", made, "--csv", drop, "--attempts", "500"]) == 0
+    assert main(["run", "import_csv", "--input", drop, "--output", loaded]) == 0
+    for name in SHOP_TABLES:
+        before, after = (read_table(spark, shop, name).drop("loaded_at") for shop in (made, loaded))
+        assert_rows(after, rows_of(before))
+
+
 def test_an_option_that_the_job_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "monthly_revenue", "--input", "in", "--output", "out", "--strict"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -45,6 +45,17 @@ def test_daily_series_fills_gaps_and_counts_unknown_customers(spark, corner_shop
     assert [day.total_revenue for day in series] == [192.5, 172, 0, 310, 0, 40]
 
 
+def test_only_days_strictly_beyond_the_limits_are_anomalies(spark, tmp_path):
+    revenues = ["100"] * 55 + ["999", "150", "150.01", "50", "49.99"]
+    lines = [
+        shops.line(number, day=str(date(2025, 1, 1) + timedelta(number)), paid=paid)
+        for number, paid in enumerate(revenues)
+    ]
+    shop = shops.write_shop(tmp_path, **shops.CORNER_SHOP | {TRANSACTIONS: lines})
+    flagged = forecasts.daily_revenue_anomalies(spark, shop).drop("category", "sale_date")
+    assert_rows(flagged, [(Decimal("150.01"), 100, "spike"), (Decimal("49.99"), 100, "drop")])
+
+
 def test_purchase_features(spark, corner_shop):
     assert_rows(
         customers.rfm_features(spark, corner_shop),

@@ -83,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if args.command == "generate":
             sizes = args.customers, args.products, args.attempts
-            result = generation.generate_shop(_session(), args.output, *sizes, args.seed)
+            result = generation.generate_shop(_session(), args.output, *sizes, args.seed, args.csv)
         else:
             result = _run_job(parser, args)
     except InputError as error:
@@ -135,4 +135,5 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--products", type=int, default=generation.N_PRODUCTS)
     generate.add_argument("--attempts", type=int, default=generation.N_ATTEMPTS)
     generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    generate.add_argument("--csv", help="a new folder to write the shop to as CSV files too")
     return parser

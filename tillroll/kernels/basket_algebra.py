@@ -80,6 +80,14 @@ def multiply(
             yield Cells(*np.divmod(filled, width), weight, first_owner)
 
 
+def square_matrix(cells: pa.Table, vocabulary: pa.Array) -> np.ndarray:
+    """Spread a table whose first columns are row item, column item and count over a matrix."""
+    rows, columns = (pc.index_in(cells[side], vocabulary).to_numpy() for side in (0, 1))
+    matrix = np.zeros((len(vocabulary), len(vocabulary)))
+    matrix[rows, columns] = cells[2].to_numpy()
+    return matrix
+
+
 def count_supersets(matrix: np.ndarray, item_sets: np.ndarray) -> np.ndarray:
     """For each row of ``item_sets``, how many rows of a dense matrix hold all of its items."""
     padded = np.pad(matrix, ((0, -len(matrix) % 64), (0, 0)))

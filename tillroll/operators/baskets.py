@@ -41,16 +41,18 @@ def label_buyers(baskets: DataFrame) -> DataFrame:
     return items.groupBy("item").agg(F.count("*").alias("n_customers"))
 
 
-def count_matches(rows: DataFrame, left: Column, right: Column) -> DataFrame:
+def count_matches(
+    rows: DataFrame, left: Column, right: Column, owner: str = "customer_id"
+) -> DataFrame:
     """Count the rows with label ``target`` in their ``left`` list and ``item`` in their ``right``.
 
-    The count is ``n_customers``; ``first_customer`` is the lowest ``customer_id`` of those rows.
+    The count is ``n_customers``; ``first_customer`` is the lowest ``owner`` of those rows.
     """
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = vocabulary_of(batch["left"], batch["right"])
-            owners = batch["customer_id"].to_numpy()
+            owners = batch["owner"].to_numpy()
             matrices = (Baskets.of(batch[side], labels) for side in ("left", "right"))
             for cells in multiply(*matrices, owners, np.ones_like(owners)):
                 yield pa.record_batch(
@@ -63,7 +65,8 @@ def count_matches(rows: DataFrame, left: Column, right: Column) -> DataFrame:
                 )
 
     return (
-        rows.select(F.col("customer_id").cast("bigint"), left.alias("left"), right.alias("right"))
+        rows.select(F.col(owner).cast("bigint"), left, right)
+        .toDF("owner", "left", "right")
         .mapInArrow(partial_counts, "target string, item string, n bigint, first bigint")
         .groupBy("target", "item")
         .agg(F.sum("n").alias("n_customers"), F.min("first").alias("first_customer"))

@@ -80,7 +80,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
         value = F.col("older") + (F.col("given") - F.col("older")) * stride
         return received.select("target", "given", "last", value.alias("value"))
 
-    values = nodes.select("target", F.lit(1.0).alias("last"), F.lit(1.0).alias("value"))
+    # Values are scaled to a mean of 1, and start close to where they end: by total link weight.
+    guess = F.col("total") / nodes.agg(F.avg("total")).first()[0] * damping + 1 - damping
+    values = nodes.select("target", guess.alias("last"), guess.alias("value"))
     strides, error = _chebyshev_strides(damping), float("inf")
     while error > tolerance:
         for stride in islice(strides, STEPS_PER_CHECK):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import denoise, ratio
-from tillroll.kernels.basket_algebra import Baskets
+from tillroll.kernels.basket_algebra import Baskets, square_matrix
 from tillroll.operators.baskets import label_buyers, label_matrix
 from tillroll.operators.cooccurrence import item_buyers, shared_buyers
 from tillroll.operators.joins import lookup
@@ -148,9 +148,7 @@ def _best_unowned(votes: DataFrame, owned: DataFrame, score: Column, top_n: int)
 
 def _score_in_place(baskets: DataFrame, cells: pa.Table, top_n: int) -> DataFrame:
     labels = pc.unique(cells["item"]).sort()
-    rows, columns = (pc.index_in(cells[side], labels).to_numpy() for side in ("target", "item"))
-    counts = np.zeros((len(labels), len(labels)))
-    counts[rows, columns] = cells["n_customers"].to_numpy()
+    counts = square_matrix(cells, labels)
 
     def best_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -37,7 +37,8 @@ def score_reviews(
     batches where they are read: no shuffle, and about three times the speed of Spark's
     interpreted array functions. A larger lexicon is joined to the reviews' words.
     """
-    entries = lexicon.where((F.col("kind") == "negator") | F.isnotnull("weight")).select(
+    is_usable = (F.col("word") != "") & ((F.col("kind") == "negator") | F.isnotnull("weight"))
+    entries = lexicon.where(is_usable).select(
         "word", "kind", F.round(F.col("weight") * 100).cast("bigint").alias("hundredths")
     )
     first_entries = entries.limit(max_broadcast_words + 1).toArrow()

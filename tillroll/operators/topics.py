@@ -1,23 +1,28 @@
-"""Complaint themes: negative reviews clustered by the words that set complaints apart."""
+"""Complaint themes, learned from which words turn up together in negative reviews.
 
-from __future__ import annotations
+Reviews are too short for per-document topic models. All that a word-pair model needs is how often
+each two vocabulary words share a review, which Spark counts in one pass over any number of reviews.
+"""
 
-import math
+from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.functions.text import tokens
+from tillroll.kernels.basket_algebra import square_matrix
+from tillroll.kernels.biterms import fit_topics
+from tillroll.operators.baskets import count_matches
 from tillroll.operators.joins import small_table
 from tillroll.operators.sentiment import NEGATIVE
 from tillroll.sources.scratch import materialize
 
 NO_THEME = -1
-VOCABULARY_SIZE = 2000
+VOCABULARY_SIZE = 1000
 MIN_COMPLAINTS = 2
 MIN_LIFT = 2
 
@@ -25,64 +30,84 @@ MIN_LIFT = 2
 def complaint_topics(
     scored: DataFrame,
     lexicon: DataFrame,
-    n_topics: int = 8,
+    n_topics: int = 6,
     n_words: int = 8,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Per category and theme: its typical words, and the number and share of complaints about it.
 
-    Only words at least twice as common in complaints as in other reviews are used, so themes are
-    about what went wrong and not about garments or small talk. Each distinct negative review
+    The vocabulary is words at least twice as common in complaints as in other reviews, so themes
+    are about what went wrong and not about garments or small talk. Each distinct negative review
     counts once. One without any such word counts under ``topic_id`` -1, so shares add up to 1.
     """
-    negators = lexicon.where(F.col("kind") == "negator").agg(F.collect_list("word")).scalar()
-
-    def with_negation(word: Column, place: Column) -> Column:
-        is_negated = F.array_contains("negators", F.get("words", place - 1))
-        return F.when(is_negated, F.concat(F.lit("not "), word)).otherwise(word)
+    spark = scored.sparkSession
+    reviews = materialize(_word_sets(scored.where(F.isnotnull("category")), lexicon))
+    vocabulary = _complaint_words(reviews, lexicon)
+    complaints = reviews.where("is_complaint").withColumn(
+        "words", F.filter("words", lambda word: word.isin(vocabulary))
+    )
 
-    reviews = materialize(
-        scored.where(F.isnotnull("category"))
-        .withColumns({"words": tokens("review_text"), "negators": negators})
+    themes, word_shares = [(NO_THEME, "")], []
+    if vocabulary:
+        pairs = count_matches(complaints, F.col("words"), F.col("words"), owner="review_id")
+        pair_counts = square_matrix(pairs.toArrow(), pa.array(vocabulary))
+        np.fill_diagonal(pair_counts, 0)
+        joint = fit_topics(pair_counts, n_topics, np.random.default_rng(seed))
+        shares = joint / joint.sum(axis=0)
+        word_shares = list(zip(vocabulary, shares.T.tolist()))
+        for topic_id, typical in enumerate(np.argsort(-joint * shares)[:, :n_words]):
+            themes.append((topic_id, ", ".join(vocabulary[word] for word in typical)))
+
+    model = small_table(spark, word_shares, "word string, shares array<double>")
+    n_reviews = F.col("count")
+    share = n_reviews / F.sum(n_reviews).over(Window.partitionBy("category"))
+    return (
+        _likeliest_topics(complaints, model, n_topics)
+        .groupBy("category", "topic_id")
+        .count()
+        .join(small_table(spark, themes, "topic_id int, top_words string"), "topic_id")
         .select(
-            "review_id",
             "category",
-            (F.col("sentiment_label") == NEGATIVE).alias("is_complaint"),
-            F.array_distinct(F.transform("words", with_negation)).alias("words"),
+            "topic_id",
+            "top_words",
+            n_reviews.alias("n_reviews"),
+            share.alias("topic_share"),
         )
-        .distinct()
     )
-    rarities = _complaint_words(reviews, lexicon)
-    telling = F.filter("words", lambda word: word.isin(list(rarities)))
-    wordings = materialize(
-        reviews.where("is_complaint")
-        .groupBy("category", F.sort_array(telling).alias("words"))
-        .agg(F.count("*").alias("n_reviews"))
+
+
+def _likeliest_topics(complaints: DataFrame, model: DataFrame, n_topics: int) -> DataFrame:
+    """Each word of a complaint splits one vote between topics; the model has a row per word."""
+    votes = F.array(*[F.sum(F.get("shares", topic_id)) for topic_id in range(n_topics)])
+    winner = F.coalesce(F.array_position(votes, F.array_max(votes)) - 1, F.lit(NO_THEME))
+    return (
+        complaints.withColumn("word", F.explode_outer("words"))
+        .join(F.broadcast(model), "word", "left")
+        .groupBy("review_id", "category")
+        .agg(winner.cast("int").alias("topic_id"))
     )
 
-    assigned = wordings.where(F.size("words") == 0).withColumn("topic_id", F.lit(NO_THEME))
-    themes = [(NO_THEME, "")]
-    if rarities:
-        clustered, centres = _cluster(wordings.where(F.size("words") > 0), rarities, n_topics, seed)
-        assigned = assigned.union(clustered.select(assigned.columns))
-        vocabulary = list(rarities)
-        for topic_id, centre in enumerate(centres):
-            typical = [i for i in np.argsort(-centre)[:n_words] if centre[i] > 0]
-            themes.append((topic_id, ", ".join(vocabulary[i] for i in typical)))
-
-    top_words = small_table(scored.sparkSession, themes, "topic_id int, top_words string")
-    n_reviews = F.col("n_reviews")
-    share = n_reviews / F.sum(n_reviews).over(Window.partitionBy("category"))
+
+def _word_sets(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The distinct ``words`` of each distinct review, where a negated word reads ``'not good'``."""
+    negators = lexicon.where(F.col("kind") == "negator").agg(F.collect_list("word")).scalar()
+
+    def with_negation(word: Column, place: Column) -> Column:
+        is_negated = F.array_contains("negators", F.get("words", place - 1))
+        return F.when(is_negated, F.concat(F.lit("not "), word)).otherwise(word)
+
+    is_complaint = (F.col("sentiment_label") == NEGATIVE).alias("is_complaint")
     return (
-        assigned.groupBy("category", "topic_id")
-        .agg(F.sum(n_reviews).alias("n_reviews"))
-        .join(top_words, "topic_id")
-        .select("category", "topic_id", "top_words", n_reviews, share.alias("topic_share"))
+        scored.select("review_id", "category", is_complaint, "review_text")
+        .distinct()
+        .withColumns({"words": tokens("review_text"), "negators": negators})
+        .withColumn("words", F.array_distinct(F.transform("words", with_negation)))
+        .drop("review_text", "negators")
     )
 
 
-def _complaint_words(reviews: DataFrame, lexicon: DataFrame) -> dict[str, float]:
-    """The commonest words that are typical of complaints, with their inverse document frequency."""
+def _complaint_words(reviews: DataFrame, lexicon: DataFrame) -> list[str]:
+    """The commonest words that are typical of complaints."""
     is_complaint = F.col("is_complaint")
     sides = [
         F.count_if(is_complaint).alias("in_complaints"),
@@ -90,31 +115,14 @@ def _complaint_words(reviews: DataFrame, lexicon: DataFrame) -> dict[str, float]
     ]
     n_complaints, n_rest = reviews.agg(*sides).first()
     usual = F.col("in_rest") * (n_complaints / max(n_rest, 1))
-    words = (
-        reviews.withColumn("word", F.explode("words"))
-        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .groupBy("word")
+    terms = (
+        reviews.withColumn("term", F.explode("words"))
+        .groupBy("term")
         .agg(*sides)
         .where(F.col("in_complaints") >= F.greatest(usual * MIN_LIFT, F.lit(MIN_COMPLAINTS)))
+        .withColumn("word", F.substring_index("term", " ", -1))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .join(lexicon.where(F.col("kind") != "polar"), "word", "left_anti")
-        .orderBy(F.desc("in_complaints"), "word")
-    )
-    return {
-        row.word: math.log(1 + n_complaints / row.in_complaints)
-        for row in words.take(VOCABULARY_SIZE)
-    }
-
-
-def _cluster(
-    wordings: DataFrame, rarities: dict[str, float], k: int, seed: int
-) -> tuple[DataFrame, list[np.ndarray]]:
-    """Spherical k-means on the TF-IDF vectors, each weighted by the reviews that share it."""
-    counter = CountVectorizerModel.from_vocabulary(list(rarities), "words", "present")
-    weigher = ElementwiseProduct(
-        scalingVec=list(rarities.values()), inputCol="present", outputCol="features"
+        .orderBy(F.desc("in_complaints"), "term")
     )
-    vectors = weigher.transform(counter.transform(wordings))
-    model = KMeans(
-        k=k, distanceMeasure="cosine", weightCol="n_reviews", predictionCol="topic_id", seed=seed
-    ).fit(vectors)
-    return model.transform(vectors), model.clusterCenters()
+    return [row.term for row in terms.take(VOCABULARY_SIZE)]

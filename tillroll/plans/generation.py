@@ -8,6 +8,7 @@ from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.operators import quality, sampling, synthetic
 from tillroll.operators.cleaning import latest_values, sales_master
 from tillroll.plans.inputs import read_shop
+from tillroll.sources.csv_files import write_shop_files
 from tillroll.sources.defaults import default_lexicon, default_season_rules
 from tillroll.sources.schemas import (
     CUSTOMERS,
@@ -33,8 +34,12 @@ def generate_shop(
     n_products: int = N_PRODUCTS,
     n_attempts: int = N_ATTEMPTS,
     seed: int = DEFAULT_SEED,
+    csv_dir: str | None = None,
 ) -> DataFrame:
-    """Store a whole invented shop that the other jobs can run on, and count its rows."""
+    """Store a whole invented shop that the other jobs can run on, and count its rows.
+
+    With ``csv_dir``, it is also written there as the CSV files that ``import_csv`` reads.
+    """
     store = Store(spark, output_dir)
     customer_ids = spark.range(1, n_customers + 1).toDF("customer_id")
     product_ids = spark.range(1, n_products + 1).toDF("product_id")
@@ -52,6 +57,8 @@ def generate_shop(
     tables[TRANSACTIONS] = store.publish(TRANSACTIONS, orders)
     reviews = synthetic.gen_reviews(tables[TRANSACTIONS], tables[PRODUCTS], seed=seed)
     tables[REVIEWS] = store.publish(REVIEWS, reviews)
+    if csv_dir:
+        write_shop_files(tables, csv_dir)
     return quality.table_row_counts(tables)
 
 

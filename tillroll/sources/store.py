@@ -135,8 +135,14 @@ class KeyedTable(StoredTable):
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current row of each key, now or as it stood ``before`` a batch."""
-        rows = super().read(before)
-        return _visible(self._newest(rows) if len(self.folders(before)) > 1 else rows)
+        folders = self.folders(before)
+        if len(folders) < 2:
+            return _visible(super().read(before))
+        changes = self._load(folders[1:])
+        # The full folder is usually far larger than the changes, and need not be shuffled.
+        full = self._load(folders[:1])
+        is_same_key = [full[key].eqNullSafe(changes[key]) for key in self.keys]
+        return _visible(full.join(changes, is_same_key, "left_anti").union(self._newest(changes)))
 
     def upsert(self, batch: str, rows: DataFrame, keep: Column | None = None) -> DataFrame:
         """Insert or replace one row per key, and return those rows as stored.
