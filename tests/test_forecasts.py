@@ -13,11 +13,11 @@ from tests import shops
 from tests.comparing import assert_matches_sql, assert_rows, query, rows_of
 from tillroll.kernels import sarima
 from tillroll.operators import forecast, series
-from tillroll.operators.joins import small_table
 from tillroll.plans import forecasts
 from tillroll.plans.forecasts_sql import DAILY_REVENUE_SERIES
 from tillroll.plans.inputs import all_transactions, product_sales
 from tillroll.plans.inputs_sql import SALES
+from tillroll.sources.literals import small_table
 from tillroll.sources.store import Store
 
 BAND = ["forecast", "lower_bound", "upper_bound"]

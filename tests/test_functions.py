@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from functools import partial
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillroll.functions import csv_fields, draws, money, numbers, parsing, text
-from tillroll.operators.joins import small_table
+from tillroll.kernels.polarity import split_words
+from tillroll.sources.literals import small_table
 
-TRICKY_TEXT = st.text("aZ9_ '-.,\"\\\t\n\r\x0b\x1f\x85\xa0 \u200b\u3000ÉİßΣ\u0301中½😀", max_size=20)
+TRICKY_CHARACTERS = "aZ9_ '-.,\"\\\t\n\r\x0b\x1f\x85\xa0 \u200b\u3000ÉİßΣ\u0301中½😀"
+TRICKY_TEXT = st.text(TRICKY_CHARACTERS, max_size=20)
 few_batches = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 
@@ -36,12 +40,21 @@ def test_percents_become_fractions(spark):
     assert evaluate(spark, parsing.parse_percent, expected) == list(expected.values())
 
 
+def words_of(one: str) -> list[str]:
+    return "".join(c for c in one.lower() if c.isalnum() or c.isspace() or c == "_").split()
+
+
+def test_scoring_splits_words_by_the_same_rules_wherever_a_batch_ends():
+    rng = random.Random(0)
+    for _ in range(2000):
+        texts = ["".join(rng.choices(TRICKY_CHARACTERS, k=rng.randrange(30))) for _ in range(3)]
+        pieces = split_words(pa.array([one.lower() for one in texts])).to_pylist()
+        assert [list(filter(None, words)) for words in pieces] == list(map(words_of, texts))
+
+
 @few_batches
 @given(st.lists(TRICKY_TEXT, min_size=30, max_size=60))
 def test_tokens_and_bigrams_follow_unicode_rules(spark, texts):
-    def words_of(one: str) -> list[str]:
-        return "".join(c for c in one.lower() if c.isalnum() or c.isspace() or c == "_").split()
-
     words = [words_of(one) for one in texts]
     assert evaluate(spark, text.tokens, texts) == words
     pairs = [[f"{a} {b}" for a, b in zip(some, some[1:])] for some in words]

@@ -12,7 +12,7 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_rows, query, rows_of
 from tillroll.operators import sampling, synthetic
 from tillroll.plans import generation, generation_sql, loading, loading_sql
-from tillroll.sources.defaults import REVIEW_PHRASES
+from tillroll.sources.invented_shop import JACKET_REMARK, REVIEW_PHRASES
 from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, SHOP_TABLES
 from tillroll.sources.tables import read_table, read_tables
 
@@ -164,6 +164,6 @@ def test_a_generated_shop_is_consistent_and_shows_its_planted_patterns(spark, tm
     assert sorted(reviews.review_id) == list(range(1, round(0.35 * len(orders)) + 1))
     assert_drawn_by(reviews.rating, {1: 5, 2: 10, 3: 15, 4: 40, 5: 30})
     assert_drawn_by(reviews.review_text[reviews.rating >= 4], evenly(REVIEW_PHRASES["praise"]))
-    remarked = reviews[reviews.review_text.str.endswith(synthetic.JACKET_REMARK)].merge(products)
+    remarked = reviews[reviews.review_text.str.endswith(JACKET_REMARK)].merge(products)
     assert set(remarked.category) == {"Jacket"} and set(remarked.rating) == {1, 2}
     assert not remarked.review_text.str.contains("Zipper").any()

@@ -12,10 +12,10 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_rows, query, rows_of
 from tillroll.operators import baskets, graph, itemsets, recommend
 from tillroll.operators.cooccurrence import Limits, shared_buyers
-from tillroll.operators.joins import small_table
 from tillroll.plans import recommendations, recommendations_sql
 from tillroll.plans.inputs import product_sales
 from tillroll.plans.inputs_sql import LINES
+from tillroll.sources.literals import small_table
 from tillroll.sources.store import Store
 
 PURCHASES = "customer_id bigint, item bigint"

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tests import shops
 from tests.comparing import assert_matches_sql, assert_rows, query
 from tillroll.operators import segments
-from tillroll.operators.joins import small_table
 from tillroll.operators.kmeans import fit_kmeans
 from tillroll.operators.neighbours import nearest_neighbours
 from tillroll.operators.rfm import CUSTOMER_FEATURES, PURCHASE_FEATURES
 from tillroll.plans import customers, customers_sql
 from tillroll.plans.inputs_sql import LINES
+from tillroll.sources.literals import small_table
 from tillroll.sources.store import Store
 
 

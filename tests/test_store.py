@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import assert_rows
-from tillroll.operators.joins import small_table
+from tillroll.sources.literals import small_table
 from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, REVIEWS
 from tillroll.sources.scratch import materialize, shared_folder
 from tillroll.sources.store import KeyedTable, Store

@@ -12,10 +12,19 @@ from tillroll.functions.text import PUNCTUATION
 NO_INTENSITY, NOT_NEGATED, NEGATED = 100, 10, -5
 FULL_VALUE = 100 * NO_INTENSITY * NOT_NEGATED
 
+RARE_WHITE_SPACE = r"[\x{1C}-\x{1F}\x{85}]|[^\P{Z} ]"
+
+
+def split_words(lowered: pa.Array) -> pa.ListArray:
+    """The ``tokens`` of each lower-cased text, perhaps with an empty one at either end."""
+    cleaned = pc.replace_substring_regex(lowered, PUNCTUATION, "")
+    # Arrow's Unicode splitter sometimes leaves the final space of a batch stuck to its last word.
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(cleaned, RARE_WHITE_SPACE, " "))
+
 
 def sum_polar_words(lowered: pa.Array, lexicon: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The number and the total value of the polar words in each lower-cased text."""
-    pieces = pc.utf8_split_whitespace(pc.replace_substring_regex(lowered, PUNCTUATION, ""))
+    pieces = split_words(lowered)
     entries = pc.index_in(pieces.flatten(), lexicon["word"]).fill_null(-1).to_numpy()
     texts = pc.list_parent_indices(pieces).to_numpy()
     # Entry -1, for a word outside the lexicon or outside the text, is the one appended here.

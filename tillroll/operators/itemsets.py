@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.kernels.basket_algebra import Baskets, count_supersets
 from tillroll.operators.baskets import label_buyers
-from tillroll.operators.joins import small_table
+from tillroll.sources.literals import small_table
 from tillroll.sources.scratch import materialize
 
 MAX_CANDIDATES = 200_000

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup, small_table
+from tillroll.operators.joins import lookup
 from tillroll.operators.partitioning import ORIGIN, row_origin
 from tillroll.sources.scratch import materialize
 
@@ -45,17 +46,12 @@ def dense_ids(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     placed = materialize(
         ranged.withColumns({RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    ranges = placed.groupBy(RANGE).agg(F.min(name), F.count("*")).collect()
-    shifts, next_number = [], 1
-    for range_no, first_id, size in sorted(ranges):
-        shifts.append((range_no, next_number - first_id))
+    ranges = sorted(placed.groupBy(RANGE).agg(F.min(name), F.count("*")).collect())
+    shifts, next_number = np.zeros(ranges[-1][RANGE] + 1 if ranges else 1, dtype=np.int64), 1
+    for range_no, first_id, size in ranges:
+        shifts[range_no] = next_number - first_id
         next_number += size
-    shift_table = small_table(rows.sparkSession, shifts, f"{RANGE} int, _shift bigint")
-    return (
-        placed.join(F.broadcast(shift_table), RANGE)
-        .withColumn(name, F.col(name) + F.col("_shift"))
-        .drop(RANGE, "_shift")
-    )
+    return placed.withColumn(name, F.col(name) + F.get(F.lit(shifts), RANGE)).drop(RANGE)
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -92,7 +92,7 @@ def best_sellers(purchases: DataFrame, top_n: int = 10) -> DataFrame:
         .repartition(task_count(purchases.sparkSession), "customer_id", "page")
         .select("customer_id", F.explode(F.sequence("page", page_end)).alias("place"))
     )
-    offers = lookup(wanted, materialize(chart.select("place", "item")), "place")
+    offers = lookup(wanted, chart.select("place", "item"), "place")
     scored = offers.select("customer_id", "item", (1 / F.col("place")).alias("score"))
     return _best_unowned(scored, purchases, F.max("score"), top_n)
 

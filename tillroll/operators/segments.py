@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.functions.numbers import exceeds, ratio, round_half_even
-from tillroll.operators.joins import small_table
 from tillroll.operators.kmeans import fit_kmeans, nearest_centre
 from tillroll.operators.scaling import Scale, fit_scales
+from tillroll.sources.literals import small_table
 
 N_SEGMENTS = 4
 

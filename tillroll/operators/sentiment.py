@@ -19,8 +19,9 @@ from tillroll.functions.parsing import month_label, month_number, month_start
 from tillroll.functions.text import tokens
 from tillroll.kernels import polarity
 from tillroll.operators.cleaning import dated, latest_values
-from tillroll.operators.joins import lookup, small_table
+from tillroll.operators.joins import lookup
 from tillroll.operators.partitioning import spread
+from tillroll.sources.literals import small_table
 
 POSITIVE, NEUTRAL, NEGATIVE = LABELS = ("Positive", "Neutral", "Negative")
 RATINGS = range(1, 6)

@@ -21,42 +21,17 @@ from tillroll.operators.ranking import dense_ids
 from tillroll.operators.sales import CATEGORIES
 from tillroll.operators.sampling import sample_exact, seasonal_thinning
 from tillroll.session import run_together
-from tillroll.sources.defaults import INDIAN_CITIES, REVIEW_PHRASES, US_CITIES
+from tillroll.sources import invented_shop as shop
 from tillroll.sources.schemas import REVIEWS, SCHEMAS
 from tillroll.sources.scratch import materialize
 
-# Customers: the age range, and the chances of each gender and, by age group, of each persona.
-AGES = (18, 69)
-GENDERS = {"Male": 0.48, "Female": 0.48, "Other": 0.04}
-YOUNG_BELOW = 30
-YOUNG_PERSONAS = {"Trend_Setter": 0.6, "Bargain_Hunter": 0.4}
-OLDER_PERSONAS = {"Premium_Loyalist": 0.7, "Practical_Buyer": 0.3}
-
-# Products: the styles, the price range of each category, and the mark-up on dearer styles.
-STYLES = ("Casual", "Formal", "Sport", "Vintage", "Streetwear", "Athleisure")
-PRICE_BANDS = {"Jacket": (6600, 20700), "Sneakers": (4150, 16600), "Accessories": (830, 3700)}
-USUAL_PRICE_BAND = (1200, 8300)
-PREMIUM_STYLES = ("Streetwear", "Formal")
-PREMIUM_MARKUP_PCT = 30
-
-# Orders: equally likely discounts in percent by persona, opening hours and quantities.
-DISCOUNTS = {"Bargain_Hunter": (15, 25, 40), "Premium_Loyalist": (0,)}
-USUAL_DISCOUNTS = (0, 0, 10, 20)
-FIRST_DAY = date(2025, 1, 1)
-HOURS = (8, 23)
-QUANTITIES = (1, 3)
-
-# Reviews: the chance of each rating, and a remark that half of some jacket complaints add.
-RATINGS = {1: 0.05, 2: 0.10, 3: 0.15, 4: 0.40, 5: 0.30}
-JACKET_REMARK = " The pockets sit in an odd place too."
-
 
 def assign_persona(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a ``persona`` by age where there is an age but no persona; ``was_drawn`` marks those."""
     draw = uniform(seed, "persona", "customer_id")
     age = F.col("age")
-    drawn = F.when(age < YOUNG_BELOW, weighted_choice(draw, YOUNG_PERSONAS)).when(
-        age >= YOUNG_BELOW, weighted_choice(draw, OLDER_PERSONAS)
+    drawn = F.when(age < shop.YOUNG_BELOW, weighted_choice(draw, shop.YOUNG_PERSONAS)).when(
+        age >= shop.YOUNG_BELOW, weighted_choice(draw, shop.OLDER_PERSONAS)
     )
     was_drawn = F.isnull("persona") & age.isNotNull()
     return customers.withColumns({"persona": F.coalesce("persona", drawn), "was_drawn": was_drawn})
@@ -65,8 +40,8 @@ def assign_persona(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 def assign_discount(
     rows: DataFrame,
     keys: Sequence[str],
-    by_persona: Mapping[str, Sequence[int]] = DISCOUNTS,
-    otherwise: Sequence[int] = USUAL_DISCOUNTS,
+    by_persona: Mapping[str, Sequence[int]] = shop.DISCOUNTS,
+    otherwise: Sequence[int] = shop.USUAL_DISCOUNTS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Draw an ``offer_discount`` for each row's persona and take it off ``base_price``."""
@@ -83,9 +58,9 @@ def assign_discount(
 def assign_order_time(
     rows: DataFrame,
     key: str,
-    first_day: date = FIRST_DAY,
-    n_days: int = 366,
-    weekday_weight: float = 0.7,
+    first_day: date = shop.FIRST_DAY,
+    n_days: int = shop.N_DAYS,
+    weekday_weight: float = shop.WEEKDAY_WEIGHT,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Draw a ``sale_date``, with weekend days weighted 1, and a ``txn_time`` in opening hours."""
@@ -97,7 +72,7 @@ def assign_order_time(
     # The draw's whole part picks the week, and its fraction picks the day within that week.
     point = uniform(seed, "day", key) * n_weeks
     offset = F.floor(point) * 7 + weighted_choice(point - F.floor(point), week)
-    hour = integer_between(uniform(seed, "hour", key), *HOURS)
+    hour = integer_between(uniform(seed, "hour", key), *shop.HOURS)
     minute = integer_between(uniform(seed, "minute", key), 0, 59)
     two_digits = [F.lpad(part.cast("string"), 2, "0") for part in (hour, minute, F.lit(0))]
     return rows.withColumns(
@@ -116,9 +91,9 @@ def gen_customers(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
     people = ids.select(
         "customer_id",
-        integer_between(draw("age"), *AGES).cast("int").alias("age"),
-        weighted_choice(draw("gender"), GENDERS).alias("gender"),
-        choice(draw("city"), US_CITIES + INDIAN_CITIES).alias("city"),
+        integer_between(draw("age"), *shop.AGES).cast("int").alias("age"),
+        weighted_choice(draw("gender"), shop.GENDERS).alias("gender"),
+        choice(draw("city"), shop.US_CITIES + shop.INDIAN_CITIES).alias("city"),
         F.lit(None).cast("string").alias("persona"),
     )
     return assign_persona(people, seed).drop("was_drawn")
@@ -134,13 +109,14 @@ def gen_products(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         return (draw("price") * (high - low) + low).cast(PRICE)
 
     category = F.col("category")
-    banded = [F.when(category == name, within(*band)) for name, band in PRICE_BANDS.items()]
-    price = F.coalesce(*banded, within(*USUAL_PRICE_BAND))
-    markup = F.when(F.col("style_tag").isin(*PREMIUM_STYLES), PREMIUM_MARKUP_PCT).otherwise(0)
+    banded = [F.when(category == name, within(*band)) for name, band in shop.PRICE_BANDS.items()]
+    price = F.coalesce(*banded, within(*shop.USUAL_PRICE_BAND))
+    is_premium = F.col("style_tag").isin(*shop.PREMIUM_STYLES)
+    markup = F.when(is_premium, shop.PREMIUM_MARKUP_PCT).otherwise(0)
     return ids.select(
         "product_id",
         choice(draw("category"), CATEGORIES).alias("category"),
-        choice(draw("style"), STYLES).alias("style_tag"),
+        choice(draw("style"), shop.STYLES).alias("style_tag"),
     ).withColumn("base_price", discounted_price(price, -markup).cast(PRICE))
 
 
@@ -171,7 +147,7 @@ def gen_transactions(
     )
 
     orders = dense_ids(materialize(kept), ["sale_date", "txn_time", "attempt"], "transaction_id")
-    quantity = integer_between(uniform(seed, "quantity", "attempt"), *QUANTITIES)
+    quantity = integer_between(uniform(seed, "quantity", "attempt"), *shop.QUANTITIES)
     next_hour = F.make_dt_interval(hours=parse_hour(F.col("txn_time")) + 1)
     return assign_discount(orders, ["attempt"], seed=seed).select(
         "transaction_id",
@@ -189,8 +165,8 @@ def gen_transactions(
 def gen_reviews(
     lines: DataFrame,
     products: DataFrame,
-    phrases: Mapping[str, Sequence[str]] = REVIEW_PHRASES,
-    fraction: float = 0.35,
+    phrases: Mapping[str, Sequence[str]] = shop.REVIEW_PHRASES,
+    fraction: float = shop.REVIEWED_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A rating and a matching text for exactly ``fraction`` of the distinct order ``lines``."""
@@ -203,7 +179,7 @@ def gen_reviews(
 
     complaint = F.when(draw("fault") < 0.5, phrase("fit")).otherwise(phrase("quality"))
     has_remark = (F.col("category") == "Jacket") & ~complaint.contains("Zipper")
-    remark = F.when(has_remark & (draw("remark") < 0.5), JACKET_REMARK).otherwise("")
+    remark = F.when(has_remark & (draw("remark") < 0.5), shop.JACKET_REMARK).otherwise("")
     text = (
         F.when(F.col("rating") >= 4, phrase("praise"))
         .when(F.col("rating") == 3, phrase("indifferent"))
@@ -213,7 +189,7 @@ def gen_reviews(
     reviewed = sample_exact(known, "transaction_id", fraction, seed)
     return (
         dense_ids(reviewed, ["transaction_id"], "review_id")
-        .withColumn("rating", weighted_choice(draw("rating"), RATINGS))
+        .withColumn("rating", weighted_choice(draw("rating"), shop.RATINGS))
         .withColumn("review_text", text)
         .select(SCHEMAS[REVIEWS].names)
     )

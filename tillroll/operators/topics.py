@@ -17,8 +17,8 @@ from tillroll.functions.text import tokens
 from tillroll.kernels.basket_algebra import square_matrix
 from tillroll.kernels.biterms import fit_topics
 from tillroll.operators.baskets import count_matches
-from tillroll.operators.joins import small_table
 from tillroll.operators.sentiment import NEGATIVE
+from tillroll.sources.literals import small_table
 from tillroll.sources.scratch import materialize
 
 NO_THEME = -1

@@ -9,7 +9,8 @@ from tillroll.operators import quality, sampling, synthetic
 from tillroll.operators.cleaning import latest_values, sales_master
 from tillroll.plans.inputs import read_shop
 from tillroll.sources.csv_files import write_shop_files
-from tillroll.sources.defaults import default_lexicon, default_season_rules
+from tillroll.sources.invented_shop import default_season_rules
+from tillroll.sources.lexicon import default_lexicon
 from tillroll.sources.schemas import (
     CUSTOMERS,
     LEXICON,

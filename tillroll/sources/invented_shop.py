@@ -1,0 +1,111 @@
+"""What a generated shop looks like: its people, range, prices, seasons and reviews."""
+
+from __future__ import annotations
+
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources.literals import small_table
+from tillroll.sources.schemas import SCHEMAS, SEASON_RULES
+
+# Customers: the age range, and the chances of each gender and, by age group, of each persona.
+AGES = (18, 69)
+GENDERS = {"Male": 0.48, "Female": 0.48, "Other": 0.04}
+YOUNG_BELOW = 30
+YOUNG_PERSONAS = {"Trend_Setter": 0.6, "Bargain_Hunter": 0.4}
+OLDER_PERSONAS = {"Premium_Loyalist": 0.7, "Practical_Buyer": 0.3}
+
+# Where customers live.
+US_CITIES = (
+    "New York",
+    "Los Angeles",
+    "Chicago",
+    "Houston",
+    "Miami",
+    "Seattle",
+    "Denver",
+    "Boston",
+)
+INDIAN_CITIES = (
+    "Mumbai",
+    "Delhi",
+    "Bangalore",
+    "Chennai",
+    "Kolkata",
+    "Hyderabad",
+    "Pune",
+    "Ahmedabad",
+)
+
+# Products: the styles, the price range of each category, and the mark-up on dearer styles.
+STYLES = ("Casual", "Formal", "Sport", "Vintage", "Streetwear", "Athleisure")
+PRICE_BANDS = {"Jacket": (6600, 20700), "Sneakers": (4150, 16600), "Accessories": (830, 3700)}
+USUAL_PRICE_BAND = (1200, 8300)
+PREMIUM_STYLES = ("Streetwear", "Formal")
+PREMIUM_MARKUP_PCT = 30
+
+# Orders: equally likely discounts in percent by persona, and the range of quantities.
+DISCOUNTS = {"Bargain_Hunter": (15, 25, 40), "Premium_Loyalist": (0,)}
+USUAL_DISCOUNTS = (0, 0, 10, 20)
+QUANTITIES = (1, 3)
+
+# When orders are placed: the days, a weekday's weight against a weekend day's 1, and the hours.
+FIRST_DAY = date(2025, 1, 1)
+N_DAYS = 366
+WEEKDAY_WEIGHT = 0.7
+HOURS = (8, 23)
+
+# What sells poorly where and when: category, style, cities, first and last month, share kept.
+OFF_SEASONS = (
+    ("Jacket", None, ("Miami", "Chennai"), 1, 12, "0.05"),
+    ("Jacket", None, US_CITIES, 6, 8, "0.10"),
+    ("Jacket", None, INDIAN_CITIES, 4, 7, "0.10"),
+    ("Dress", "Casual", ("Chicago", "Denver"), 10, 4, "0.20"),
+)
+
+# Reviews: the share of orders with one, each rating's chance, and a remark on some poor jackets.
+REVIEWED_SHARE = 0.35
+RATINGS = {1: 0.05, 2: 0.10, 3: 0.15, 4: 0.40, 5: 0.30}
+JACKET_REMARK = " The pockets sit in an odd place too."
+
+# Invented review sentences, by the mood that they express.
+REVIEW_PHRASES = {
+    "praise": (
+        "Wonderful cut, I wear it every week.",
+        "Really comfortable from the first day.",
+        "Excellent cloth and neat seams.",
+        "Lovely colour, even better in daylight.",
+        "Very happy, I ordered a second one.",
+    ),
+    "indifferent": (
+        "It does what it should.",
+        "Much as I expected.",
+        "Arrived on Tuesday in a paper bag.",
+        "An everyday piece at an everyday price.",
+        "I will keep it for now.",
+    ),
+    "fit": (
+        "Far too tight across the shoulders.",
+        "The size chart is useless.",
+        "Uncomfortable and baggy after one wash.",
+    ),
+    "quality": (
+        "Zipper was faulty out of the box.",
+        "Flimsy cloth that ripped within a week.",
+        "The dye ran, very disappointing.",
+        "Poor seams with loose threads all over.",
+    ),
+}
+
+
+def default_season_rules(spark: SparkSession) -> DataFrame:
+    """``OFF_SEASONS`` with one rule per city."""
+    rules = [
+        (category, style, city, first_month, last_month, Decimal(rate))
+        for category, style, cities, first_month, last_month, rate in OFF_SEASONS
+        for city in cities
+    ]
+    numbered = [(number, *rule) for number, rule in enumerate(rules, start=1)]
+    return small_table(spark, numbered, SCHEMAS[SEASON_RULES].toDDL())

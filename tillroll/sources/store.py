@@ -24,10 +24,10 @@ from pyspark.sql.types import StructType
 
 from tillroll.session import run_together
 from tillroll.sources import files
-from tillroll.sources.scratch import checkpoint, fresh_folder
+from tillroll.sources.scratch import fresh_folder
 
 FULL, CHANGES = "full", "changes"
-VERSION, LIVE = "_version", "_live"
+VERSION, LIVE, ARRIVED = "_version", "_live", "_arrived"
 
 
 class Version(NamedTuple):
@@ -135,14 +135,8 @@ class KeyedTable(StoredTable):
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current row of each key, now or as it stood ``before`` a batch."""
-        folders = self.folders(before)
-        if len(folders) < 2:
-            return _visible(super().read(before))
-        changes = self._load(folders[1:])
-        # The full folder is usually far larger than the changes, and need not be shuffled.
-        full = self._load(folders[:1])
-        is_same_key = [full[key].eqNullSafe(changes[key]) for key in self.keys]
-        return _visible(full.join(changes, is_same_key, "left_anti").union(self._newest(changes)))
+        rows = super().read(before)
+        return _visible(self._newest(rows) if len(self.folders(before)) > 1 else rows)
 
     def upsert(self, batch: str, rows: DataFrame, keep: Column | None = None) -> DataFrame:
         """Insert or replace one row per key, and return those rows as stored.
@@ -161,13 +155,19 @@ class KeyedTable(StoredTable):
                 self._write(folded, FULL, batch)
         return _visible(self._load_batch(batch).where(F.col(VERSION) == number))
 
-    def merge(self, batch: str, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Upsert one row per key, after ``aggregates`` have combined it with the stored one."""
-        if self.exists() and batch not in self.batches():
-            rows, keys = checkpoint(rows), list(self.keys)
-            stored = self.read_span(rows, keys[0]).join(rows, keys, "left_semi")
-            rows = stored.unionByName(rows).groupBy(keys).agg(*aggregates).select(rows.columns)
-        return self.upsert(batch, rows)
+    def merge(
+        self, batch: str, rows: DataFrame, *aggregates: Column, span: str | None = None
+    ) -> DataFrame:
+        """Upsert the ``aggregates`` of each key's ``rows`` taken together with its stored row.
+
+        Name a key that rises with time as ``span``, and only that stretch of the table is read.
+        """
+        both = rows.withColumn(ARRIVED, F.lit(True))
+        if self.exists():
+            stored = self.read_span(rows, span) if span else self.read()
+            both = both.unionByName(stored, allowMissingColumns=True)
+        merged = both.groupBy(*self.keys).agg(*aggregates, F.bool_or(ARRIVED).alias(ARRIVED))
+        return self.upsert(batch, merged.where(ARRIVED).drop(ARRIVED))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))

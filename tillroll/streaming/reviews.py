@@ -76,11 +76,11 @@ def stream_verified_reviews(
     def add_batch(rows: DataFrame, batch: str) -> None:
         is_review, latest = F.isnotnull("review_id"), as_last_loaded(*details)
         arrived_claims = rows.where(is_review).select(reviews.columns).distinct()
-        arrived_lines = rows.where(~is_review).groupBy(keys).agg(*latest)
+        arrived_lines = rows.where(~is_review).select(*keys, *details)
         new_claims, changed_lines = run_together(
             spark,
-            lambda: claims.append_unseen(batch, checkpoint(arrived_claims), ["review_id"]),
-            lambda: purchases.merge(batch, arrived_lines, *latest),
+            lambda: claims.append_unseen(batch, arrived_claims, ["review_id"]),
+            lambda: purchases.merge(batch, arrived_lines, *latest, span=keys[0]),
         )
         matches = lookup(new_claims, purchases.read_span(new_claims, keys[0]), keys)
         if claims.folders(before=batch):
