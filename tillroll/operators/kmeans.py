@@ -77,17 +77,20 @@ def nearest_centre(coordinates: Sequence[Column], centres: Sequence[Sequence[flo
     """The number of the closest centre; null if a coordinate is null or there is no centre."""
     if not len(centres):
         return F.lit(None).cast("int")
-    distances = F.array(
-        *[sum((x - float(at)) ** 2 for x, at in zip(coordinates, centre)) for centre in centres]
-    )
+    gaps = [[x - float(at) for x, at in zip(coordinates, centre)] for centre in centres]
+    distances = F.array(*map(_sum_of_squares, gaps))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _sum_of_squares(values: Sequence[Column]) -> Column:
+    return sum(value * value for value in values)
+
+
 def _best_starts(
     points: DataFrame, axes: list[str], ks: Sequence[int], n_starts: int, seed: int, size: int
 ) -> list[tuple[int, np.ndarray]]:
     """Run every start on a sample of about ``size`` points, one task each, and keep the best."""
-    remoteness = sum(F.col(axis) ** 2 for axis in axes)
+    remoteness = _sum_of_squares([F.col(axis) for axis in axes])
     n_points, total_remoteness = points.agg(F.count("*"), F.sum(remoteness)).first()
     if not n_points:
         return []

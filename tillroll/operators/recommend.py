@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import denoise, ratio
+from tillroll.functions.numbers import NOISE_DIGITS, ratio, round_half_even
 from tillroll.kernels.basket_algebra import Baskets, square_matrix
 from tillroll.operators.baskets import label_buyers, label_matrix
 from tillroll.operators.cooccurrence import item_buyers, shared_buyers
@@ -38,7 +38,7 @@ def recommend_labels(
     if 0 < n_labels <= max_labels:
         return _score_in_place(baskets, matrix.toArrow(), top_n)
     owned = baskets.select("customer_id", F.explode("labels").alias("item"))
-    votes = _votes(owned, matrix.withColumnRenamed("n_customers", "score"))
+    votes = _votes(owned, _ballots(matrix.withColumnRenamed("n_customers", "score")))
     return _best_unowned(votes, owned, F.sum("score"), top_n)
 
 
@@ -97,23 +97,28 @@ def best_sellers(purchases: DataFrame, top_n: int = 10) -> DataFrame:
     return _best_unowned(scored, purchases, F.max("score"), top_n)
 
 
-def recommend_products(
-    purchases: DataFrame, popular: DataFrame, top_n: int = 10, n_neighbours: int = 10
-) -> DataFrame:
-    """Item-based collaborative filtering (Deshpande and Karypis, 2004).
+def companion_model(purchases: DataFrame, n_neighbours: int = 10) -> DataFrame:
+    """The model of item-based collaborative filtering (Deshpande and Karypis, 2004).
 
-    The model is each product's ``n_neighbours`` exact closest companions, weighted by the share
-    of its buyers who bought them too. A customer's products vote for their companions. The
-    customer's ``best_sellers`` in ``popular`` add a faint vote, which fills every short list.
+    It is each product's exact ``n_neighbours`` closest companions, each with the share of the
+    product's buyers who bought it too.
     """
     companions = shared_buyers(purchases, top_n=n_neighbours)
     buyers = item_buyers(purchases).withColumnRenamed("item", "target")
-    model = companions.join(buyers, "target").select(
-        "target", "item", (F.col("n_customers") / F.col("n_buyers")).alias("score")
-    )
+    share = F.col("n_customers") / F.col("n_buyers")
+    return _ballots(companions.join(buyers, "target").withColumn("score", share))
+
+
+def recommend_products(
+    purchases: DataFrame, model: DataFrame, popular: DataFrame, top_n: int = 10
+) -> DataFrame:
+    """The unbought products for which a customer's own products vote most in a ``companion_model``.
+
+    The customer's ``best_sellers`` in ``popular`` add a faint vote, which fills every short list.
+    """
     faint = popular.select("customer_id", "item", F.col("score") * POPULARITY_WEIGHT)
     votes = _votes(purchases, model).union(faint)
-    return _best_unowned(votes, purchases, denoise(F.sum("score")), top_n)
+    return _best_unowned(votes, purchases, round_half_even(F.sum("score"), NOISE_DIGITS), top_n)
 
 
 def count_hits(later_purchases: DataFrame, **offers: DataFrame) -> DataFrame:
@@ -127,10 +132,14 @@ def count_hits(later_purchases: DataFrame, **offers: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def _votes(owned: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``score`` that each owned item gives to each of its companions in the model."""
-    ballots = model.groupBy("target").agg(F.collect_list(F.struct("item", "score")).alias("ballot"))
-    cast = lookup(owned.withColumnRenamed("item", "target"), materialize(ballots), "target")
+def _ballots(scores: DataFrame) -> DataFrame:
+    """One stored row per ``target``, listing the ``score`` that it gives to each ``item``."""
+    ballot = F.collect_list(F.struct("item", "score")).alias("ballot")
+    return materialize(scores.groupBy("target").agg(ballot))
+
+
+def _votes(owned: DataFrame, ballots: DataFrame) -> DataFrame:
+    cast = lookup(owned.withColumnRenamed("item", "target"), ballots, "target")
     return cast.select("customer_id", F.inline("ballot"))
 
 

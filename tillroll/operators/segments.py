@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED
+from tillroll.functions.evaluation import computed_once
 from tillroll.functions.numbers import exceeds, ratio, round_half_even
 from tillroll.operators.kmeans import fit_kmeans, nearest_centre
 from tillroll.operators.scaling import Scale, fit_scales
@@ -32,9 +33,11 @@ class SegmentModel:
     scales: Sequence[Scale]
     centres: Sequence[Sequence[float]]
 
-    def cluster_id(self) -> Column:
-        """The nearest cluster of a row of raw features; null if one of them is null."""
-        return nearest_centre([scale.z_score() for scale in self.scales], self.centres)
+    def assign(self, customers: DataFrame, name: str = "cluster_id") -> DataFrame:
+        """Add the nearest cluster of each row of raw features; null if one of them is null."""
+        scores = {f"_z{axis}": scale.z_score() for axis, scale in enumerate(self.scales)}
+        cluster = nearest_centre([F.col(score) for score in scores], self.centres)
+        return customers.withColumns(scores).withColumn(name, computed_once(cluster)).drop(*scores)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with its scale and its coordinate in each centre."""
@@ -68,8 +71,7 @@ def cluster_customers(
     customers: DataFrame, features: Sequence[str], k: int = N_SEGMENTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add the ``cluster_id`` that ``fit_segments`` gives to the same customers."""
-    model = fit_segments(customers, features, k, seed)
-    return customers.withColumn("cluster_id", model.cluster_id())
+    return fit_segments(customers, features, k, seed).assign(customers)
 
 
 def cluster_summary(

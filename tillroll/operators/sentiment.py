@@ -35,8 +35,8 @@ def score_reviews(
     """Add ``n_polar``, ``sentiment_score`` and ``sentiment_label`` to each review.
 
     A lexicon of up to ``max_broadcast_words`` goes to every task, and reviews are scored in Arrow
-    batches where they are read: no shuffle, and about three times the speed of Spark's
-    interpreted array functions. A larger lexicon is joined to the reviews' words.
+    batches where they are read, which needs no shuffle and is faster than Spark's interpreted
+    array functions. A larger lexicon is joined to the reviews' words.
     """
     is_usable = (F.col("word") != "") & ((F.col("kind") == "negator") | F.isnotnull("weight"))
     entries = lexicon.where(is_usable).select(

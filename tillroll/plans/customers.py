@@ -130,18 +130,14 @@ def segment_migration(
 
     fitted = segments.fit_segments(then, PURCHASE_FEATURES)
     stored = Store(spark, output_dir).publish("segment_model", fitted.to_table(spark))
-    cluster_id = segments.SegmentModel.from_table(stored).cluster_id()
+    model = segments.SegmentModel.from_table(stored)
 
-    before = then.select("customer_id", cluster_id.alias("cluster_before"))
+    before = model.assign(then, "cluster_before").select("customer_id", "cluster_before")
     return (
-        now.dropna()
+        model.assign(now.dropna(), "cluster_now")
         .join(before, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.isnull("cluster_before").alias("is_new"),
-            "cluster_before",
-            cluster_id.alias("cluster_now"),
-        )
+        .withColumn("is_new", F.isnull("cluster_before"))
+        .select("customer_id", "is_new", "cluster_before", "cluster_now")
     )
 
 

@@ -131,17 +131,20 @@ def collaborative_recommendations(
     transactions = all_transactions(spark, data_dir)
     is_training = F.col("sale_date") <= cutoff_day(transactions, TEST_DAYS)
     purchases = product_purchases(transactions.where(is_training))
-    popular = materialize(recommend.best_sellers(purchases))
-    offers = recommend.recommend_products(purchases, popular)
+    model, popular, later = run_together(
+        spark,
+        lambda: recommend.companion_model(purchases),
+        lambda: materialize(recommend.best_sellers(purchases)),
+        lambda: product_purchases(transactions.where(~is_training)),
+    )
+    offers = recommend.recommend_products(purchases, model, popular)
 
     store = Store(spark, output_dir)
     stored = store.publish(
         "collaborative_recommendations", offers.withColumnRenamed("item", "product_id")
     )
     hits = recommend.count_hits(
-        product_purchases(transactions.where(~is_training)),
-        collaborative=stored.withColumnRenamed("product_id", "item"),
-        best_sellers=popular,
+        later, collaborative=stored.withColumnRenamed("product_id", "item"), best_sellers=popular
     )
     report(store, "collaborative_hits", hits)
     return stored
