@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -72,6 +74,33 @@ def test_a_stream_survives_a_stop_and_any_arrival_order(spark, tmp_path, job, sq
     assert Store(spark, output).table(last_table).batches() == ["0", "1", "2"]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    table = Store(spark, output).keyed_table("daily_revenue", "sale_date")
+    deliver(data, 0, **{TRANSACTIONS: [shops.line(1)]})
+    shops.write_rows(tmp_path / "next.parquet", TRANSACTIONS, [shops.line(2)])
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(orders.stream_daily_revenue, spark, str(data), output, "1 second")
+
+        def wait_for(batch: str) -> None:
+            deadline = time.monotonic() + 120
+            while batch not in table.batches():
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.2)
+
+        try:
+            wait_for("0")
+            # The file appears whole, as it must in a folder that a stream is watching.
+            (tmp_path / "next.parquet").rename(data / f"{TRANSACTIONS}.parquet" / "part-1.parquet")
+            wait_for("1")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_rows(running.result().select("n_orders", "total_revenue"), [(2, 20)])
+
+
 def test_a_product_leaves_the_watch_list_when_it_recovers(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "output")
     # These reviews are made up for the test.

@@ -64,6 +64,19 @@ def test_upserts_merges_and_removals_survive_replays_and_folding(spark, tmp_path
     assert_rows(reopened().read(before="third"), [("a", 10), ("c", 3)])
 
 
+def test_a_small_batch_meets_only_its_own_keys_in_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10kb")
+    table = Store(session, tmp_path).keyed_table("totals", "key")
+    table.upsert("0", session.range(50_000).selectExpr("concat('k', id) AS key", "id AS n"))
+    table.upsert("1", counts(session, k7=70))
+    arrived = counts(session, k7=1, k8=1, new=1)
+    assert_rows(table.read_around(arrived), [("k7", 70), ("k8", 8)])
+    changed = table.merge("2", arrived, F.sum("n").alias("n"))
+    assert_rows(changed, [("k7", 71), ("k8", 9), ("new", 1)])
+    assert table.read().count() == 50_001
+
+
 def test_all_missing_tables_are_named_together(spark, tmp_path):
     shops.write_rows(tmp_path / f"{PRODUCTS}.parquet", PRODUCTS, [])
     with pytest.raises(InputError, match=f"{CUSTOMERS}, {REVIEWS}$"):

@@ -74,8 +74,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+        sys.stdout.write("".join(f"{name:32} {purpose}\n" for name, purpose in purposes.items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -43,7 +43,7 @@ def sample_exact(
                 boundary = boundary.where(bucket == bucket_no)
                 break
             wanted -= size
-        if wanted <= MAX_BOUNDARY_ROWS:
+        if size <= MAX_BOUNDARY_ROWS:
             break
 
     place = F.struct(ticket, key)

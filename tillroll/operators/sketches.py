@@ -1,11 +1,14 @@
-"""Approximate answers from mergeable sketches, whose size does not grow with the data."""
+"""Approximate answers from mergeable sketches, whose size does not grow with the data.
+
+The larger sketches are merged in two levels, so that no task receives one from every other.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import month_label, month_start
@@ -25,7 +28,8 @@ def distinct_buyers(sales: DataFrame) -> DataFrame:
     months = (
         dated(sales)
         .where(F.isnotnull("customer_id") & F.isnotnull("category"))
-        .groupBy("category", month_start("sale_date").alias("month"))
+        .withColumn("merge_group", _merge_group())
+        .groupBy("category", month_start("sale_date").alias("month"), "merge_group")
         .agg(
             F.count("*").alias("n_orders"),
             F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"),
@@ -62,12 +66,11 @@ def frequent_phrases(
     """The bigrams that make up ``min_share`` of all, with counts off by ``max_error`` of all.
 
     Each task keeps a frequent-items sketch, so the long tail of rare bigrams is never shuffled.
-    Sketches are merged in two levels, so that no task receives one from every other.
     """
     n_tracked, n_reported = math.ceil(3 / max_error), math.ceil(1 / (min_share - 2 * max_error))
     totals = (
         review_bigrams(reviews)
-        .withColumn("merge_group", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .withColumn("merge_group", _merge_group())
         .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(bigram, {n_tracked})").alias("sketch"),
@@ -94,8 +97,11 @@ def audience_overlap(sales: DataFrame) -> DataFrame:
     """
     sketches = materialize(
         sales.where(F.isnotnull("customer_id") & F.isnotnull("product_name"))
-        .groupBy("product_name")
+        .withColumn("merge_group", _merge_group())
+        .groupBy("product_name", "merge_group")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
+        .groupBy("product_name")
+        .agg(F.theta_union_agg("buyers", SKETCH_BITS).alias("buyers"))
     )
     pairs = (
         sketches.select(F.col("product_name").alias("item_a"))
@@ -112,3 +118,7 @@ def audience_overlap(sales: DataFrame) -> DataFrame:
         .select("item_a", "item_b", both.alias("approx_both"), either.alias("approx_either"))
         .withColumn("approx_both", F.least("approx_both", "approx_either"))
     )
+
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)

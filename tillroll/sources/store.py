@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.operators.partitioning import fits_broadcast
 from tillroll.session import run_together
 from tillroll.sources import files
 from tillroll.sources.scratch import fresh_folder
@@ -138,6 +139,16 @@ class KeyedTable(StoredTable):
         rows = super().read(before)
         return _visible(self._newest(rows) if len(self.folders(before)) > 1 else rows)
 
+    def read_around(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """At least the stored rows that share a key with ``rows``.
+
+        A small batch filters a large table as it is scanned, so that the table is not shuffled.
+        """
+        stored, keys = self.read(before), rows.select(*self.keys)
+        if fits_broadcast(keys) and not fits_broadcast(stored):
+            return stored.join(keys, keys.columns, "left_semi")
+        return stored
+
     def upsert(self, batch: str, rows: DataFrame, keep: Column | None = None) -> DataFrame:
         """Insert or replace one row per key, and return those rows as stored.
 
@@ -160,11 +171,12 @@ class KeyedTable(StoredTable):
     ) -> DataFrame:
         """Upsert the ``aggregates`` of each key's ``rows`` taken together with its stored row.
 
-        Name a key that rises with time as ``span``, and only that stretch of the table is read.
+        Keys must not be null. Name one that rises with time as ``span``, and only that stretch of
+        the table is read.
         """
         both = rows.withColumn(ARRIVED, F.lit(True))
         if self.exists():
-            stored = self.read_span(rows, span) if span else self.read()
+            stored = self.read_span(rows, span) if span else self.read_around(rows)
             both = both.unionByName(stored, allowMissingColumns=True)
         merged = both.groupBy(*self.keys).agg(*aggregates, F.bool_or(ARRIVED).alias(ARRIVED))
         return self.upsert(batch, merged.where(ARRIVED).drop(ARRIVED))

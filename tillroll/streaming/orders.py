@@ -139,7 +139,7 @@ def stream_pair_counts(
     def add_batch(rows: DataFrame, batch: str) -> None:
         arrived = baskets.customer_baskets(with_products(rows, products, "product_name"))
         is_first = not basket_table.folders(before=batch)
-        earlier = arrived.limit(0) if is_first else basket_table.read(before=batch)
+        earlier = arrived.limit(0) if is_first else basket_table.read_around(rows, before=batch)
         grown = basket_table.upsert(batch, baskets.grow_baskets(earlier, arrived))
         new_pairs = baskets.completed_pairs(grown)
         pair_table.merge(batch, new_pairs, F.sum("n_customers").alias("n_customers"))
