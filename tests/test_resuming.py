@@ -21,14 +21,16 @@ from tillroll.streaming import orders, orders_sql, reviews, reviews_sql
 
 
 @contextmanager
-def crash_at(table: str, write_number: int) -> Iterator[None]:
-    """Expect a failure at the worst moment: a table's files are written, but not its marker."""
+def crash_at(table: str, write_number: int, after_marker: bool = False) -> Iterator[None]:
+    """Expect a failure once a table's files are written, just before or just after its marker."""
     create_marker = files.create_marker
 
     def failing(spark, path: str) -> None:
-        if f"/{table}/_{write_number:08d}" in path:
+        is_doomed = f"/{table}/_{write_number:08d}" in path
+        if after_marker or not is_doomed:
+            create_marker(spark, path)
+        if is_doomed:
             raise OSError("simulated stop")
-        create_marker(spark, path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
         patch.setattr(files, "create_marker", failing)
@@ -54,7 +56,7 @@ def deliver(folder: Path, part: int, **tables: list[tuple]) -> None:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_stream_survives_a_stop_and_any_arrival_order(spark, tmp_path, job, sql, last_table):
+def test_a_stream_survives_stops_and_any_arrival_order(spark, tmp_path, job, sql, last_table):
     data, output = tmp_path / "data", str(tmp_path / "output")
     tables = shops.awkward_tables(seed=2)
     streamed = {name: tables.pop(name) for name in (TRANSACTIONS, REVIEWS)}
@@ -66,6 +68,8 @@ def test_a_stream_survives_a_stop_and_any_arrival_order(spark, tmp_path, job, sq
     deliver(data, 1, **thirds[1])
     with crash_at(last_table, 2):
         job(spark, str(data), output)
+    with crash_at(last_table, 3, after_marker=True):
+        job(spark, str(data), output)
     deliver(data, 2, **thirds[2])
     result = job(spark, str(data), output)
 
@@ -74,6 +78,16 @@ def test_a_stream_survives_a_stop_and_any_arrival_order(spark, tmp_path, job, sq
     assert Store(spark, output).table(last_table).batches() == ["0", "1", "2"]
 
 
+def test_a_single_file_is_replayed_in_batches_and_cut_only_once(spark, awkward_shop, tmp_path):
+    with crash_at("daily_revenue", 2):
+        orders.stream_daily_revenue(spark, awkward_shop, tmp_path)
+    result = orders.stream_daily_revenue(spark, awkward_shop, tmp_path)
+    assert_matches_sql(result, awkward_shop, orders_sql.STREAM_DAILY_REVENUE)
+    store = Store(spark, tmp_path)
+    assert store.table("daily_revenue").batches() == ["0", "1", "2"]
+    assert len(store.table(f"feed_{TRANSACTIONS}").batches()) == 1
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "output")
     table = Store(spark, output).keyed_table("daily_revenue", "sale_date")

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import files
-from tillroll.sources.store import Store
+from tillroll.sources.store import KeyedTable, Store
 from tillroll.sources.tables import locate, read_table
 
 BACKLOG_BATCHES = 3
@@ -58,3 +58,16 @@ def run_feed(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def upsert_into(table: KeyedTable) -> Callable[[DataFrame, str], None]:
+    """An ``apply_batch`` that stores the changed rows of a running aggregate."""
+
+    def apply_batch(rows: DataFrame, batch: str) -> None:
+        if batch in table.batches():
+            # Spark saves a batch's state only while computing it, and fails if that is skipped.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, rows)
+
+    return apply_batch

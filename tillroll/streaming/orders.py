@@ -18,7 +18,7 @@ from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_tables
-from tillroll.streaming.feeds import open_feed, run_feed
+from tillroll.streaming.feeds import open_feed, run_feed, upsert_into
 
 GRACE_DAYS = 1
 
@@ -76,7 +76,7 @@ def stream_daily_revenue(
             money_sum(F.when(is_late, F.col("total_revenue"))).alias("late_revenue"),
         )
     )
-    run_feed(days, store, "daily_revenue", lambda rows, batch: table.upsert(batch, rows), every)
+    run_feed(days, store, "daily_revenue", upsert_into(table), every)
     return table.read()
 
 
@@ -91,7 +91,7 @@ def stream_rfm_features(
     store = Store(spark, output_dir)
     table = store.keyed_table("buyer_totals", "customer_id")
     totals = rfm.buyer_totals(clean_transactions(open_feed(spark, data_dir, TRANSACTIONS, store)))
-    run_feed(totals, store, "rfm_features", lambda rows, batch: table.upsert(batch, rows), every)
+    run_feed(totals, store, "rfm_features", upsert_into(table), every)
     stored = table.read()
     return rfm.with_recency(stored, stored.agg(F.max("last_date")).scalar())
 
