@@ -37,6 +37,24 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, so that other libraries find the same place as Spark."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the library named and filled itself in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Like ``delete``, but not until the application ends."""
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,13 +1,31 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+Only tables that ``materialize`` itself named are ever removed: by ``release``, at the end of a
+``scratch_scope``, or at the latest when the application ends.
+"""
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_lock = threading.Lock()
+_live_tables: set[str] = set()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_writers: Counter[SparkSession] = Counter()
+_own_cleanup_setting: dict[SparkSession, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession) -> str:
     """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/tillroll-{application}/{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,9 +55,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps read only the columns they need, and plan their joins on its true size.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = f"{_application_folder(spark)}/scratch"
+    path = f"{folder}/{uuid.uuid4().hex}"
+    with _shuffles_dropped(spark):
+        rows.write.parquet(path)
+    files.delete_at_exit(spark, folder)
+    table = spark.read.schema(rows.schema).parquet(path)
+    with _lock:
+        _live_tables.add(path)
+        _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if path := _table_paths.get(table):
+            _remove(table.sparkSession, path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on exit every scratch table made meanwhile, in any thread.
+
+    In a session that runs job after job, put one around each job and the writing of its result.
+    """
+    with _lock:
+        earlier = set(_live_tables)
+    try:
+        yield
+    finally:
+        with _lock:
+            made = _live_tables - earlier
+        for path in made:
+            _remove(spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,3 +99,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/tillroll-{spark.sparkContext.applicationId}"
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    files.delete(spark, path)
+    with _lock:
+        _live_tables.discard(path)
+
+
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection.
+
+    The setting belongs to the session, so the last of several overlapping writes restores it.
+    """
+    with _lock:
+        if not _writers[spark]:
+            _own_cleanup_setting[spark] = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, _own_cleanup_setting.pop(spark))
