@@ -1,4 +1,4 @@
-"""Samples and generated data have the promised sizes and frequencies, and are repeatable."""
+"""Samples and draws have the promised sizes and frequencies, and are repeatable."""
 
 from __future__ import annotations
 
@@ -10,11 +10,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows, query, rows_of
-from tillroll.operators import sampling, synthetic
-from tillroll.plans import generation, generation_sql, loading, loading_sql
-from tillroll.sources.invented_shop import JACKET_REMARK, REVIEW_PHRASES
-from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, SHOP_TABLES
-from tillroll.sources.tables import read_table, read_tables
+from tillroll.operators import assignment, sampling
+from tillroll.plans import generation, generation_sql, loading_sql
+from tillroll.sources.schemas import CUSTOMERS
+from tillroll.sources.tables import read_table
 
 DISCOUNT_WEIGHTS = {
     "Bargain_Hunter": {"15%": 1, "25%": 1, "40%": 1},
@@ -108,62 +107,12 @@ def test_stand_in_times_favour_weekends_within_opening_hours(spark, medium_shop)
     assert_drawn_by(times, evenly(f"{h:02}:{m:02}:00" for h in range(8, 24) for m in range(60)))
 
 
-def test_a_generated_row_depends_only_on_its_own_id(spark, small_shop):
-    for table, job, generate in (
-        (CUSTOMERS, generation.gen_customers, synthetic.gen_customers),
-        (PRODUCTS, generation.gen_products, synthetic.gen_products),
-    ):
-        real = read_table(spark, small_shop, table)
-        invented = job(spark, small_shop)
-        assert invented.dtypes == real.dtypes
-        assert_rows(invented, rows_of(generate(real.select(real.columns[0]).repartition(3))))
-
-
-def test_stand_in_orders_and_reviews_refer_to_real_rows(spark, awkward_shop):
-    def ids(key: str, table: str) -> set[int]:
-        return set(query(awkward_shop, f"FROM {table}")[key])
-
-    orders = generation.gen_transactions(spark, awkward_shop).toPandas()
-    assert sorted(orders.transaction_id) == list(range(1, len(orders) + 1))
-    assert set(orders.customer_id) == ids("customer_id", CUSTOMERS)
-    assert set(orders.product_id) == ids("product_id", PRODUCTS)
-
-    lines = query(awkward_shop, loading_sql.TRANSACTIONS_UPSERT)
-    known = lines[lines.product_id.isin(ids("product_id", PRODUCTS))]
-    reviews = generation.gen_reviews(spark, awkward_shop).toPandas()
-    assert len(reviews) == len(reviews.merge(known)) == round(0.35 * len(known))
-
-
-def test_a_generated_shop_is_consistent_and_shows_its_planted_patterns(spark, tmp_path):
-    shop = str(tmp_path)
-    generation.generate_shop(spark, shop, n_customers=5000, n_products=1000, n_attempts=40_000)
-    assert loading.data_quality_report(spark, shop).where("n_failed > 0").isEmpty()
-    assert loading.discounted_price_audit(spark, shop).isEmpty()
-    people, products, orders, reviews = (
-        table.toPandas() for table in read_tables(spark, shop, *SHOP_TABLES)
+def test_drawn_personas_follow_the_age_and_depend_only_on_the_id(spark):
+    people = spark.range(20_000).selectExpr(
+        "id AS customer_id", "18 + id % 52 AS age", "string(null) AS persona"
     )
-
-    assert_drawn_by(people.age, evenly(range(18, 70)))
-    assert_drawn_by(people.gender, {"Male": 48, "Female": 48, "Other": 4})
-    assert_drawn_by(people.persona[people.age < 30], {"Trend_Setter": 6, "Bargain_Hunter": 4})
-    assert_drawn_by(people.persona[people.age >= 30], {"Premium_Loyalist": 7, "Practical_Buyer": 3})
-    jackets = products[products.category == "Jacket"]
-    is_dear = jackets.style_tag.isin(["Formal", "Streetwear"])
-    assert jackets.base_price[is_dear].between(8580, 26910).all()
-    assert jackets.base_price[~is_dear].between(6600, 20700).all()
-
-    sales = orders.merge(people).merge(products)
-    assert sorted(sales.transaction_id) == list(range(1, len(orders) + 1))
-    assert 0.93 < len(sales) / 40_000 < 0.97
-    assert_drawn_by(sales.quantity, evenly([1, 2, 3]))
-    for persona, discounts in sales.groupby("persona").discount_applied:
-        assert_drawn_by(discounts, DISCOUNT_WEIGHTS.get(persona, USUAL_DISCOUNT_WEIGHTS))
-    jackets_sold = sales[sales.category == "Jacket"].city.value_counts()
-    assert jackets_sold["Miami"] < 0.15 * jackets_sold["Boston"]
-
-    assert sorted(reviews.review_id) == list(range(1, round(0.35 * len(orders)) + 1))
-    assert_drawn_by(reviews.rating, {1: 5, 2: 10, 3: 15, 4: 40, 5: 30})
-    assert_drawn_by(reviews.review_text[reviews.rating >= 4], evenly(REVIEW_PHRASES["praise"]))
-    remarked = reviews[reviews.review_text.str.endswith(JACKET_REMARK)].merge(products)
-    assert set(remarked.category) == {"Jacket"} and set(remarked.rating) == {1, 2}
-    assert not remarked.review_text.str.contains("Zipper").any()
+    drawn = rows_of(assignment.assign_persona(people))
+    young, older = ([row[2] for row in drawn if (row[1] < 30) == side] for side in (True, False))
+    assert_drawn_by(young, {"Trend_Setter": 6, "Bargain_Hunter": 4})
+    assert_drawn_by(older, {"Premium_Loyalist": 7, "Practical_Buyer": 3})
+    assert_rows(assignment.assign_persona(people.repartition(3)), drawn)

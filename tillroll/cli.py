@@ -1,4 +1,4 @@
-"""The command line: run one job, import CSV files, or generate a shop to try things on."""
+"""The command line: list the jobs, or run one and store its result."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.plans import (
     customers,
     estimates,
@@ -81,11 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        if args.command == "generate":
-            sizes = args.customers, args.products, args.attempts
-            result = generation.generate_shop(_session(), args.output, *sizes, args.seed, args.csv)
-        else:
-            result = _run_job(parser, args)
+        result = _run_job(parser, args)
     except InputError as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)
         return 1
@@ -128,12 +123,4 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="the folder for stored tables")
     for name, settings in JOB_OPTIONS.items():
         run.add_argument(f"--{name.replace('_', '-')}", default=None, **settings)
-
-    generate = commands.add_parser("generate", help="store an invented shop of any size")
-    generate.add_argument("--output", required=True, help="the data folder to create")
-    generate.add_argument("--customers", type=int, default=generation.N_CUSTOMERS)
-    generate.add_argument("--products", type=int, default=generation.N_PRODUCTS)
-    generate.add_argument("--attempts", type=int, default=generation.N_ATTEMPTS)
-    generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    generate.add_argument("--csv", help="a new folder to write the shop to as CSV files too")
     return parser

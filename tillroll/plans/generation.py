@@ -5,87 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.draws import DEFAULT_SEED
-from tillroll.operators import quality, sampling, synthetic
+from tillroll.operators import assignment, sampling
 from tillroll.operators.cleaning import latest_values, sales_master
 from tillroll.plans.inputs import read_shop
-from tillroll.sources.csv_files import write_shop_files
-from tillroll.sources.invented_shop import default_season_rules
-from tillroll.sources.lexicon import default_lexicon
-from tillroll.sources.schemas import (
-    CUSTOMERS,
-    LEXICON,
-    PRODUCTS,
-    REVIEWS,
-    SEASON_RULES,
-    TRANSACTIONS,
-)
-from tillroll.sources.store import Store
+from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, SEASON_RULES, TRANSACTIONS
 from tillroll.sources.tables import read_table, read_tables
 
-# The size of a generated shop, unless another is asked for.
-N_CUSTOMERS = 2000
-N_PRODUCTS = 150
-N_ATTEMPTS = 10_000
-
-
-def generate_shop(
-    spark: SparkSession,
-    output_dir: str,
-    n_customers: int = N_CUSTOMERS,
-    n_products: int = N_PRODUCTS,
-    n_attempts: int = N_ATTEMPTS,
-    seed: int = DEFAULT_SEED,
-    csv_dir: str | None = None,
-) -> DataFrame:
-    """Store a whole invented shop that the other jobs can run on, and count its rows.
-
-    With ``csv_dir``, it is also written there as the CSV files that ``import_csv`` reads.
-    """
-    store = Store(spark, output_dir)
-    customer_ids = spark.range(1, n_customers + 1).toDF("customer_id")
-    product_ids = spark.range(1, n_products + 1).toDF("product_id")
-    tables = store.publish_all(
-        **{
-            CUSTOMERS: synthetic.gen_customers(customer_ids, seed),
-            PRODUCTS: synthetic.gen_products(product_ids, seed),
-            SEASON_RULES: default_season_rules(spark),
-            LEXICON: default_lexicon(spark),
-        }
-    )
-    orders = synthetic.gen_transactions(
-        tables[CUSTOMERS], tables[PRODUCTS], tables[SEASON_RULES], n_attempts, seed
-    )
-    tables[TRANSACTIONS] = store.publish(TRANSACTIONS, orders)
-    reviews = synthetic.gen_reviews(tables[TRANSACTIONS], tables[PRODUCTS], seed=seed)
-    tables[REVIEWS] = store.publish(REVIEWS, reviews)
-    if csv_dir:
-        write_shop_files(tables, csv_dir)
-    return quality.table_row_counts(tables)
-
-
-def gen_customers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep each customer's id and invent the rest, so that a shared copy describes nobody."""
-    return synthetic.gen_customers(read_table(spark, data_dir, CUSTOMERS), seed)
-
-
-def gen_products(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep each product's id and invent the rest, so that a shared copy hides the real range."""
-    return synthetic.gen_products(read_table(spark, data_dir, PRODUCTS), seed)
-
-
-def gen_transactions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Invent a year of orders for the shop's customers and products, one attempt per real line."""
-    transactions, customers, products, rules = read_tables(
-        spark, data_dir, TRANSACTIONS, CUSTOMERS, PRODUCTS, SEASON_RULES
-    )
-    return synthetic.gen_transactions(customers, products, rules, transactions.count(), seed)
-
-
-def gen_reviews(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Invent reviews for exactly 35% of the order lines of known products."""
-    transactions, products = read_tables(spark, data_dir, TRANSACTIONS, PRODUCTS)
-    return synthetic.gen_reviews(latest_values(transactions, "product_id"), products, seed=seed)
-
 
 def exact_transaction_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.35, seed: int = DEFAULT_SEED
@@ -107,7 +32,7 @@ def seasonal_thinning(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
 def assign_persona(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fill in missing personas with a draw that depends on age."""
-    filled = synthetic.assign_persona(read_table(spark, data_dir, CUSTOMERS), seed)
+    filled = assignment.assign_persona(read_table(spark, data_dir, CUSTOMERS), seed)
     return filled.select("customer_id", "age", "persona", "was_drawn")
 
 
@@ -118,12 +43,12 @@ def assign_discount(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     )
     keys = ["customer_id", "product_id"]
     bought = sales_master(transactions.select(keys).distinct(), customers, products)
-    offers = synthetic.assign_discount(bought, keys, seed=seed)
+    offers = assignment.assign_discount(bought, keys, seed=seed)
     return offers.select(*keys, "persona", "base_price", "offer_discount", "offer_price")
 
 
 def assign_order_time(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give each order line a stand-in date and time that reveal nothing about the true ones."""
     ids = read_table(spark, data_dir, TRANSACTIONS).select("transaction_id").distinct()
-    masked = synthetic.assign_order_time(ids, "transaction_id", seed=seed)
+    masked = assignment.assign_order_time(ids, "transaction_id", seed=seed)
     return masked.withColumnsRenamed({"sale_date": "masked_date", "txn_time": "masked_time"})
