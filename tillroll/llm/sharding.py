@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import KEY, WORD, keyed, text_bytes
+from tillroll.llm.kernels.packing import pack
 from tillroll.operators.joins import lookup
 from tillroll.operators.partitioning import spread
 from tillroll.operators.ranking import dense_ids
@@ -65,17 +66,6 @@ def assign_shards(
     return dense_ids(sharded, ["shard", *KEY], "slot").withColumn("slot", slot)
 
 
-def pack(sizes: np.ndarray, capacities: np.ndarray) -> np.ndarray:
-    """The bin of each row of ``sizes``. Ties go to the earlier row and to the lower bin."""
-    scale = np.maximum(sizes.sum(axis=0), 1)
-    sizes, residual = sizes / scale, capacities / scale
-    bins = np.empty(len(sizes), np.int32)
-    for item in np.argsort(-sizes.sum(axis=1), kind="stable"):
-        bins[item] = best = (residual @ sizes[item]).argmax()
-        residual[best] -= sizes[item]
-    return bins
-
-
 def _place(groups: DataFrame, n_shards: int, groups_per_bin: int) -> DataFrame:
     """The groups with their ``shard``."""
     n_groups, *totals = groups.agg(F.count("*"), *_sums()).fillna(0).first()
