@@ -183,7 +183,7 @@ def _open_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, io.
             if content.is_valid:
                 stream = pa.BufferReader(content.as_buffer())
             else:
-                file_system, path = FileSystem.from_uri(uri)
+                file_system, path = FileSystem.from_uri(quote(uri, safe=":/@"))
                 stream = file_system.open_input_stream(path, None, BATCH_BYTES)
             with stream:
                 yield uri, stream
