@@ -12,6 +12,13 @@ from tests import shops
 from tillroll.session import build_session
 
 
+def data_folder(scale: str) -> str:
+    """One of the realistic data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
@@ -41,13 +48,19 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     """About four thousand realistic order lines."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
     """About forty thousand realistic order lines: enough to measure a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    """About four hundred thousand realistic order lines, of over thirty thousand buyers."""
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import assert_matches_sql, assert_rows, query
-from tillroll.operators import segments
+from tillroll.functions.draws import uniform
+from tillroll.operators import kmeans, segments
 from tillroll.operators.kmeans import fit_kmeans
 from tillroll.operators.neighbours import nearest_neighbours
 from tillroll.operators.rfm import CUSTOMER_FEATURES, PURCHASE_FEATURES
@@ -113,24 +114,44 @@ def test_rounding_the_means_can_change_a_name(spark, digits, name):
     assert_rows(named.select("cluster_id", "profile_name"), enumerate(expected))
 
 
-def test_a_rare_point_that_the_sample_misses_still_gets_its_cluster(spark):
+def test_a_rare_point_that_the_seeding_misses_still_gets_its_cluster(spark):
     x = F.when(F.col("id") == 0, 0.01).otherwise(F.col("id") % 2 * 2 - 1.0)
-    fits = fit_kmeans(spark.range(20_001), "id", [x], [3, 4], sample_size=50)
+    fits = fit_kmeans(spark.range(20_001), "id", [x], [3, 4], oversampling=1)
     for fit in fits.values():
         assert fit.sizes.tolist() == [10_000, 1, 10_000]
         assert fit.within_ss == pytest.approx(0)
 
 
-def test_starts_from_a_small_sample_are_refined_on_all_points(spark):
+def test_starts_from_few_candidates_are_refined_on_all_points(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(6000, 2)) * 0.6 + rng.choice([-1, 1], size=(6000, 2))
     rows = [(number, *point) for number, point in enumerate(points.tolist())]
     table = small_table(spark, rows, "id bigint, x double, y double")
-    fit = fit_kmeans(table, "id", [F.col("x"), F.col("y")], [4], sample_size=200)[4]
+    fit = fit_kmeans(table, "id", [F.col("x"), F.col("y")], [4], oversampling=5)[4]
     assert fit.sizes.sum() == len(points)
     assert fit.within_ss <= 1.001 * best_of_ten(points, 4)
 
 
+def test_tens_of_thousands_of_customers_are_clustered_as_well(spark, large_shop):
+    members = customers.customer_segments(spark, large_shop).toPandas()
+    assert len(members) >= 30_000
+    assert_good_segments(members, CUSTOMER_FEATURES, digits=2)
+
+
+def test_every_start_sees_all_points_in_shared_passes(spark, monkeypatch):
+    passes, cluster_totals = [], kmeans._cluster_totals
+
+    def recorded(points, runs):
+        totals = cluster_totals(points, runs)
+        passes.append([sum(t.size for t in totals if t.run == run) for run in range(len(runs))])
+        return totals
+
+    monkeypatch.setattr(kmeans, "_cluster_totals", recorded)
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 3)
+    fit_kmeans(spark.range(9000), "id", [uniform(0, axis, "id") for axis in "wxyz"], [9])
+    assert passes == [[9000]] + [[9000] * 10] * 3
+
+
 def test_the_sweep_matches_its_stored_centres_and_textbook_runs(spark, small_shop, tmp_path):
     sweep = customers.segment_count_sweep(spark, small_shop, tmp_path).collect()
     axes = list(customers.Z_COLUMNS)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_SAMPLE_STEPS = 100
-SETTLED_SHIFT = 1e-5
+MAX_STEPS = 100
+SETTLED_SHIFT = 1e-9
+DISTANCES_AT_ONCE = 2**15
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -16,26 +17,37 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return distances
 
 
+def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's closest centre and its squared distance, a slice of the points at a time."""
+    clusters, costs = np.empty(len(points), np.int64), np.empty(len(points))
+    step = max(1, DISTANCES_AT_ONCE // len(centres))
+    for start in range(0, len(points), step):
+        distances = squared_distances(points[start : start + step], centres)
+        clusters[start : start + step] = distances.argmin(axis=0)
+        costs[start : start + step] = distances.min(axis=0)
+    return clusters, costs
+
+
 def cluster_sums(values: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
     """The column totals of ``values`` in each of ``k`` clusters."""
     return np.column_stack([np.bincount(clusters, column, k) for column in values.T])
 
 
-def fit_sample(
+def fit_weighted(
     points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """Up to ``k`` centres for a weighted sample from one k-means++ start, and their cost."""
+) -> np.ndarray:
+    """Up to ``k`` centres for a few weighted points, from one k-means++ start."""
     points = np.asfortranarray(points)
     weighted = np.asfortranarray(np.column_stack([weights, points * weights[:, None]]))
     centres = _spread_out_start(points, weights, k, rng)
-    for _ in range(MAX_SAMPLE_STEPS):
+    for _ in range(MAX_STEPS):
         clusters = squared_distances(points, centres).argmin(axis=0)
         sums = cluster_sums(weighted, clusters, len(centres))
         mass, previous = sums[:, :1], centres
         centres = np.divide(sums[:, 1:], mass, out=previous.copy(), where=mass > 0)
         if ((centres - previous) ** 2).sum() < SETTLED_SHIFT:
             break
-    return centres, float(squared_distances(points, centres).min(axis=0) @ weights)
+    return centres
 
 
 def _spread_out_start(
@@ -43,10 +55,10 @@ def _spread_out_start(
 ) -> np.ndarray:
     """Greedy k-means++: each centre is the best of a few drawn by squared distance."""
     centres = points[rng.choice(len(points), 1, p=weights / weights.sum())]
-    nearest = squared_distances(points, centres)[0]
-    while len(centres) < k and (pull := nearest * weights).any():
+    closest = squared_distances(points, centres)[0]
+    while len(centres) < k and (pull := closest * weights).any():
         trials = points[rng.choice(len(points), 2 + int(np.log(k)), p=pull / pull.sum())]
-        outcomes = np.minimum(nearest, squared_distances(points, trials))
+        outcomes = np.minimum(closest, squared_distances(points, trials))
         best = (outcomes @ weights).argmin()
-        centres, nearest = np.vstack([centres, trials[best]]), outcomes[best]
+        centres, closest = np.vstack([centres, trials[best]]), outcomes[best]
     return centres

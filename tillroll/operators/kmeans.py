@@ -1,9 +1,9 @@
 """k-means with many starts and many values of k in the same few passes.
 
-MLlib fits one start at a time, so ten starts read the data some hundreds of times. Here the
-starts compete on a small weighted sample that is sure to hold the outliers (a lightweight coreset;
-Bachem, Lucic and Krause, 2018). The best ones are then refined on all points until they settle,
-side by side, each pass returning only per-cluster sums.
+MLlib fits one start at a time, so ten starts read the data some hundreds of times. Here they share
+every pass. They are seeded by k-means|| (Bahmani and others, 2012), which draws candidates from all
+points and weights them by all points. Then every start is refined on all points until it settles,
+each pass returning only per-cluster sums, and the best is chosen by its cost on all points.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED, uniform
-from tillroll.kernels.lloyd import cluster_sums, fit_sample, squared_distances
+from tillroll.kernels.lloyd import cluster_sums, fit_weighted, nearest
 
-SAMPLE_SIZE = 8000
-N_FINALISTS = 2
+SEEDING_PASSES = 2
+OVERSAMPLING = 500
 MAX_PASSES = 300
 MIN_GAIN = 2e-5
 SAME_POINT = 1e-20
@@ -48,7 +48,7 @@ def fit_kmeans(
     ks: Sequence[int],
     n_starts: int = 10,
     seed: int = DEFAULT_SEED,
-    sample_size: int = SAMPLE_SIZE,
+    oversampling: int = OVERSAMPLING,
 ) -> dict[int, Clustering]:
     """The best clustering for each k of standardized, non-null ``coordinates``; none without rows.
 
@@ -57,13 +57,21 @@ def fit_kmeans(
     """
     axes = [f"x{axis}" for axis in range(len(coordinates))]
     points = rows.select(key, *coordinates).toDF("key", *axes)
-    moving = _best_starts(points, axes, ks, n_starts, seed, sample_size)
+    candidates, weights = _weighted_candidates(points, axes, seed, oversampling)
+    if not len(weights):
+        return {}
+    moving = [
+        (k, fit_weighted(candidates, weights, k, np.random.default_rng([seed, start, k])))
+        for k in ks
+        for start in range(n_starts)
+    ]
     best: dict[int, Clustering] = {}
     for passes_left in reversed(range(MAX_PASSES)):
         if not moving:
             break
-        totals = _cluster_totals(points.select(*axes), [centres for _, centres in moving])
-        runs, moving = moving, []
+        # Starts that have arrived at the same centres would only repeat each other.
+        runs = list({(k, np.unique(at, axis=0).tobytes()): (k, at) for k, at in moving}.values())
+        totals, moving = _cluster_totals(points.select(*axes), [at for _, at in runs]), []
         for run, (k, centres) in enumerate(runs):
             clustering, next_centres = _advance(k, centres, [t for t in totals if t.run == run])
             if next_centres is not None and passes_left:
@@ -86,46 +94,34 @@ def _sum_of_squares(values: Sequence[Column]) -> Column:
     return sum(value * value for value in values)
 
 
-def _best_starts(
-    points: DataFrame, axes: list[str], ks: Sequence[int], n_starts: int, seed: int, size: int
-) -> list[tuple[int, np.ndarray]]:
-    """Run every start on a sample of about ``size`` points, one task each, and keep the best."""
-    remoteness = _sum_of_squares([F.col(axis) for axis in axes])
-    n_points, total_remoteness = points.agg(F.count("*"), F.sum(remoteness)).first()
-    if not n_points:
-        return []
-    importance = (remoteness / (total_remoteness or 1.0) + 1 / n_points) / 2
-    sample = points.withColumn("chance", F.least(importance * size, F.lit(1.0))).where(
-        uniform(seed, "k-means sample", "key") < F.col("chance")
-    )
+def _weighted_candidates(
+    points: DataFrame, axes: list[str], seed: int, oversampling: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and number of the points nearest to each candidate centre."""
+    candidates = np.zeros((1, len(axes)))
+    for number in range(SEEDING_PASSES):
+        luck = -F.log1p(-uniform(seed, f"k-means seeding {number}", "key"))
+        drawn = _draw_remote(points.select(luck.alias("luck"), *axes), candidates, oversampling)
+        candidates = np.unique(np.vstack([candidates, *drawn]), axis=0)
+    cells = sorted(_cluster_totals(points.select(*axes), [candidates]))
+    return np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells])
 
-    def run_start(start: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key")
-        matrix, weights = _matrix(rows.select(axes)), 1 / rows["chance"].to_numpy()
-        fits = [
-            fit_sample(matrix, weights, k, np.random.default_rng([seed, start[0].as_py(), k]))
-            for k in ks
-        ]
-        return pa.table(
-            {
-                "k": list(ks),
-                "cost": [cost for _, cost in fits],
-                "centres": [centres.tolist() for centres, _ in fits],
-            }
-        )
 
-    fits = sorted(
-        sample.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(n_starts - 1))))
-        .repartitionById(n_starts, "start")
-        .groupBy("start")
-        .applyInArrow(run_start, "k bigint, cost double, centres array<array<double>>")
-        .collect()
-    )
-    return [
-        (k, np.array(fit.centres))
-        for k in ks
-        for fit in [fit for fit in fits if fit.k == k][:N_FINALISTS]
-    ]
+def _draw_remote(points: DataFrame, candidates: np.ndarray, n: int) -> list[list[float]]:
+    """``n`` of all points, drawn in proportion to their squared distance from the candidates.
+
+    They are those whose distance over an exponential ``luck`` is highest, which takes one pass.
+    """
+
+    def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = _matrix(batch.drop_columns("luck"))
+            priorities = nearest(matrix, candidates)[1] / (batch["luck"].to_numpy() + SAME_POINT)
+            top = np.argsort(-priorities)[:n]
+            yield pa.record_batch({"priority": priorities[top], "point": matrix[top].tolist()})
+
+    ranked = points.mapInArrow(likeliest, "priority double, point array<double>")
+    return [row.point for row in ranked.orderBy(F.desc("priority")).take(n)]
 
 
 def _cluster_totals(points: DataFrame, runs: list[np.ndarray]) -> list[Row]:
@@ -137,10 +133,9 @@ def _cluster_totals(points: DataFrame, runs: list[np.ndarray]) -> list[Row]:
         for batch in batches:
             matrix = _matrix(batch)
             for run, centres in enumerate(runs):
-                k, distances = len(centres), squared_distances(matrix, centres)
-                costs = distances.min(axis=0)
+                k, (clusters, costs) = len(centres), nearest(matrix, centres)
                 values = np.column_stack([np.ones(len(matrix)), costs, matrix])
-                sums = cluster_sums(values, distances.argmin(axis=0), k)
+                sums = cluster_sums(values, clusters, k)
                 yield pa.record_batch(
                     {
                         "run": [run] * k,
