@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import hot_keys, lookup
 from tillroll.operators.ranking import dense_ids, rank_descending, top_per_group
 from tillroll.sources.scratch import materialize
 
@@ -43,6 +43,14 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, facts, fixed_partitions):
     assert max(size for _, size in sizes) < N_ROWS / 3
 
 
+def test_a_key_is_split_in_proportion_to_its_rows(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "100")
+    key = "CASE WHEN id % 10 = 0 THEN -1 WHEN id % 100 = 1 THEN -2 ELSE id END AS key"
+    light, heavy = sorted(hot_keys(wide.range(2_000_000).selectExpr(key), ["key"]).values())
+    assert 3 <= light <= 6 and 35 <= heavy <= 45
+
+
 def test_copies_that_lie_together_in_one_file_are_split_too(spark, fixed_partitions):
     copies = materialize(spark.range(0, N_ROWS, numPartitions=1).selectExpr("7L AS key"))
     joined = lookup(copies, spark.range(500).toDF("key"), "key")

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.comparing import assert_matches_sql
 from tillroll.cli import all_jobs
+from tillroll.operators import joins
 
 JOBS = all_jobs()
 
@@ -45,10 +46,24 @@ def realistic_outcomes(spark, small_shop) -> dict[str, Future]:
 
 
 @pytest.fixture(scope="module")
-def awkward_outcomes(spark, awkward_shop) -> dict[str, Future]:
-    shuffling = spark.newSession()
+def salted_keys() -> set[str]:
+    return set()
+
+
+@pytest.fixture(scope="module")
+def awkward_outcomes(spark, awkward_shop, salted_keys) -> dict[str, Future]:
+    """As on a large cluster: nothing is broadcast, and the hot keys are found and salted."""
+    shuffling, salted_join = spark.newSession(), joins.salted_join
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return compare_all(shuffling, awkward_shop)
+
+    def recorded(facts, table, keys, hot, how):
+        salted_keys.update(keys if len(hot) > 1 else [])
+        return salted_join(facts, table, keys, hot, how)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+        patch.setattr(joins, "salted_join", recorded)
+        return compare_all(shuffling, awkward_shop)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -59,3 +74,7 @@ def test_realistic_data(realistic_outcomes, name):
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_data_with_shuffled_joins(awkward_outcomes, name):
     awkward_outcomes[name].result()
+
+
+def test_the_shuffled_star_joins_were_salted(awkward_outcomes, salted_keys):
+    assert {"customer_id", "product_id"} <= salted_keys

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def lookup(
 def star_join(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """``lookup`` each table by its key in turn, finding all hot keys before the facts move."""
     hot = {
-        key: [] if fits_broadcast(table) else hot_keys(facts, [key])
+        key: {} if fits_broadcast(table) else hot_keys(facts, [key])
         for key, table in tables.items()
     }
     joined = facts.withColumn(ORIGIN, row_origin(facts)) if any(hot.values()) else facts
@@ -46,30 +48,37 @@ def star_join(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inn
     return joined.drop(ORIGIN)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Fingerprints of the keys that would fill half a shuffle partition or more.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Fingerprints of the keys that would fill half a shuffle partition, with their numbers of parts.
 
-    There are at most two per partition. They come from a sample, which only affects where rows
-    go and never a result.
+    A part is about a quarter of a partition, so there are at most two such keys and six parts per
+    partition. They come from a sample, which only affects where rows go and never a result.
     """
+    n_tasks = task_count(rows.sparkSession)
     sample = rows.sample(HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupBy(_fingerprint(rows, keys).alias("key")).count()
-    half_partition = counts.agg(F.sum("count")).scalar() / (2 * task_count(rows.sparkSession))
-    hot = counts.where(F.col("count") >= F.greatest(half_partition, F.lit(MIN_SAMPLED_ROWS)))
-    return [row.key for row in hot.collect()]
+    partitions_filled = F.col("count") * n_tasks / counts.agg(F.sum("count")).scalar()
+    hot = counts.withColumn("filled", partitions_filled).where(
+        (F.col("filled") >= 0.5) & (F.col("count") >= MIN_SAMPLED_ROWS)
+    )
+    return {row.key: min(n_tasks, math.ceil(4 * row.filled)) for row in hot.collect()}
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: Mapping[int, int],
+    how: str = "inner",
 ) -> DataFrame:
     """Join with the facts of ``hot`` keys split up, and their table rows copied to each part."""
     if not hot:
         return facts.join(table, list(keys), how)
-    n_parts = task_count(facts.sparkSession)
-    is_hot = _fingerprint(facts, keys).isin(list(hot))
-    salted = facts.withColumn(SALT, F.when(is_hot, row_origin(facts) % n_parts).otherwise(0))
-    last_salt = F.when(is_hot, n_parts - 1).otherwise(0)
-    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    fingerprint = _fingerprint(facts, keys)
+    parts_of = F.map_from_arrays(*(F.lit(np.array(side, np.int64)) for side in zip(*hot.items())))
+    n_parts = F.when(fingerprint.isin(list(hot)), parts_of[fingerprint]).otherwise(1)
+    salted = facts.withColumn(SALT, row_origin(facts) % n_parts)
+    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_parts - 1)))
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
