@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows, query, rows_of
-from tillroll.operators import baskets, graph, itemsets, recommend
-from tillroll.operators.cooccurrence import Limits, shared_buyers
+from tillroll.operators import baskets, cooccurrence, graph, itemsets, recommend
+from tillroll.operators.cooccurrence import Limits, item_buyers, overlapping_items, shared_buyers
 from tillroll.plans import recommendations, recommendations_sql
 from tillroll.plans.inputs import product_sales
 from tillroll.plans.inputs_sql import LINES
@@ -33,8 +33,7 @@ def buyers_by_item(purchases) -> dict[int, set[int]]:
     return {item: {c for c, bought in purchases if bought == item} for _, item in purchases}
 
 
-@pytest.mark.parametrize(("min_shared", "top_n"), [(1, 3), (2, None), (3, 2)])
-@pytest.mark.parametrize(
+every_division_of_work = pytest.mark.parametrize(
     "limits",
     [
         Limits(),
@@ -44,6 +43,10 @@ def buyers_by_item(purchases) -> dict[int, set[int]]:
     ],
     ids=["plain", "masks", "masks_and_blocks", "blocks"],
 )
+
+
+@pytest.mark.parametrize(("min_shared", "top_n"), [(1, 3), (2, None), (3, 2)])
+@every_division_of_work
 def test_shared_buyers_are_exact_however_the_work_is_divided(spark, limits, min_shared, top_n):
     purchases = skewed_purchases()
     buyers = buyers_by_item(purchases)
@@ -63,6 +66,43 @@ def test_shared_buyers_are_exact_however_the_work_is_divided(spark, limits, min_
     assert_rows(shared_buyers(table, min_shared, top_n, limits), expected)
 
 
+@every_division_of_work
+def test_overlaps_are_exact_however_the_work_is_divided(spark, limits):
+    buyers = buyers_by_item(skewed_purchases())
+    expected = [
+        (target, item, len(shared), min(shared))
+        for target, item in permutations(buyers, 2)
+        if target > item and len(shared := buyers[target] & buyers[item]) >= 2
+        if 5 * len(shared) >= 2 * len(buyers[target] | buyers[item])
+    ]
+    table = small_table(spark, skewed_purchases(), PURCHASES)
+    assert_rows(overlapping_items(table, item_buyers(table), 2, 0.4, limits), expected)
+
+
+def test_three_buyers_of_everything_do_not_pair_out_well_sold_products(spark, monkeypatch):
+    workloads, workload = [], cooccurrence._workload
+    monkeypatch.setattr(
+        cooccurrence, "_workload", lambda rows: workloads.append(workload(rows)) or workloads[-1]
+    )
+    n_items, n_buyers = 20_000, 30
+    # Each two neighbouring products share thirty buyers who buy nothing else.
+    ordinary = spark.range(n_items * n_buyers).selectExpr(
+        f"id div {2 * n_buyers} * {n_buyers} + id % {n_buyers} AS customer_id",
+        f"id div {n_buyers} AS item",
+    )
+    giants = spark.range(3 * n_items).selectExpr("-1 - id % 3", "id div 3")
+    families = graph.product_families(ordinary.union(giants))
+    assert_rows(families, [(item, item - item % 2, 2) for item in range(n_items)])
+    assert workloads[-1].terms == 2 * n_items * n_buyers
+
+
+def test_page_rank_fails_rather_than_running_on(spark):
+    links = [(a, b, 1) for a in range(9) for b in range(9) if abs(a - b) == 1]
+    table = small_table(spark, links, "target bigint, item bigint, weight bigint")
+    with pytest.raises(ArithmeticError, match="not converged in 2 steps"):
+        graph.page_rank(table, max_steps=2)
+
+
 def test_a_basket_of_the_whole_catalogue_is_not_paired_out(spark):
     n_items = 200_000
     purchases = spark.range(n_items).selectExpr("1L AS customer_id", "id AS item")

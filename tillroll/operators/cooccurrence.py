@@ -1,8 +1,8 @@
 """Exact counts of shared buyers between single products, for a catalogue of any size.
 
 The counts are the purchase matrix times itself. Products are hashed to shards, each shard gets
-the baskets that hold its products, and a task multiplies them and keeps only the wanted cells,
-so pairs are never shuffled. Three kinds of skew are handled without leaving anything out:
+the baskets that hold its products, and a task multiplies them and keeps only the wanted cells.
+Three kinds of skew are handled without leaving anything out:
 
 * A popular product would draw most baskets into its shard. Its baskets are sharded by customer
   instead, and the partial counts are added up afterwards.
@@ -14,6 +14,7 @@ so pairs are never shuffled. Three kinds of skew are handled without leaving any
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from tillroll.operators.partitioning import cores, task_count
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.scratch import materialize
 
-SHARD_COLUMNS = ("target", "item", "n_ordinary", "n_giants", "first_customer")
+SIDES = ("targets", "partners")
+SHARD_COLUMNS = ("target", "item", "n_ordinary", "n_giants", "first_customer", "n_both")
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,19 @@ class Limits:
     shard_terms: int = 4_000_000
 
 
+@dataclass(frozen=True)
+class Wanted:
+    """Which pairs to keep. With a ``min_overlap``, only those whose ``target`` is the higher."""
+
+    min_shared: int = 1
+    top_n: int | None = None
+    min_overlap: Fraction = Fraction(0)
+
+    def overlap(self, n_shared, n_either):
+        """Whether enough of the buyers are shared, exactly; for columns and arrays alike."""
+        return n_shared * self.min_overlap.denominator >= n_either * self.min_overlap.numerator
+
+
 def product_purchases(transactions: DataFrame) -> DataFrame:
     """The distinct ``customer_id`` and product (``item``) pairs, stored for repeated reading."""
     pairs = transactions.select("customer_id", F.col("product_id").alias("item"))
@@ -60,11 +75,33 @@ def shared_buyers(
     Both directions appear, with ``n_customers`` and ``first_customer``. With ``top_n``, only each
     target's best companions do, numbered in ``item_rank``.
     """
+    pairs = _count_pairs(purchases.withColumn("n_buyers", F.lit(0)), Wanted(min_shared, top_n), limits)
+    if top_n is None:
+        return pairs
+    return top_per_group(pairs, ["target"], companion_order(), top_n, "item_rank")
+
+
+def overlapping_items(
+    purchases: DataFrame,
+    buyers: DataFrame,
+    min_shared: int,
+    min_overlap: float,
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """Those ``shared_buyers`` that make up ``min_overlap`` of the ``buyers`` of either product.
+
+    The test is made in the task that counts a pair, so pairs that fail it are never stored.
+    """
+    wanted = Wanted(min_shared, min_overlap=Fraction(min_overlap).limit_denominator())
+    return _count_pairs(materialize(lookup(purchases, buyers, "item")), wanted, limits)
+
+
+def _count_pairs(purchases: DataFrame, wanted: Wanted, limits: Limits) -> DataFrame:
     entries = purchases.withColumns({"giants": F.lit(0).cast("bigint"), "is_partner": F.lit(True)})
     load, giants = _workload(entries), []
     if load.largest > limits.block_items and limits.giants:
         giants = _giant_customers(entries, limits)
-        entries = materialize(_mask_giants(purchases, giants, min_shared, top_n))
+        entries = materialize(_mask_giants(purchases, giants, wanted))
         load = _workload(entries)
 
     spark = purchases.sparkSession
@@ -73,44 +110,37 @@ def shared_buyers(
     shard = F.pmod(F.xxhash64("item"), F.lit(n_shards))
     if has_popular:
         popular = item_buyers(entries).where(F.col("n_buyers") > limits.popular_buyers)
-        entries = lookup(entries, materialize(popular), "item", "left")
+        entries = lookup(entries, materialize(popular.toDF("item", "n_popular")), "item", "left")
         by_customer = n_shards + F.pmod(F.xxhash64("customer_id"), F.lit(n_shards))
-        shard = F.when(F.isnull("n_buyers"), shard).otherwise(by_customer)
+        shard = F.when(F.isnull("n_popular"), shard).otherwise(by_customer)
 
     def count_shard(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
         is_whole = key[0].as_py() < n_shards
-        wanted = (min_shared, top_n) if is_whole else (1, None)
-        return _count_tiles(tiles, np.array(giants, dtype=np.int64), *wanted)
+        return _count_tiles(tiles, np.array(giants, dtype=np.int64), wanted, is_whole)
 
     entries = entries.withColumn("shard", shard.cast("int"))
     if load.largest > limits.block_items:
         tiles = _blocked_tiles(entries, limits.block_items)
     else:
         tiles = _whole_basket_tiles(entries)
+    # What is zero for every product need not travel with each basket.
+    fields = ["item", *["giants"] * bool(giants), *["n_buyers"] * bool(wanted.min_overlap)]
+    lists = [F.col(side)[name].alias(f"{side}_{name}") for side in SIDES for name in fields]
     counts = (
-        tiles.select(
-            "shard",
-            "customer_id",
-            F.col("targets.item").alias("targets"),
-            F.col("targets.giants").alias("target_masks"),
-            F.col("partners.item").alias("partners"),
-            F.col("partners.giants").alias("partner_masks"),
-        )
+        tiles.select("shard", "customer_id", *lists)
         .repartitionById(min(n_shards, task_count(spark)), "shard")
         .groupBy("shard")
         .applyInArrow(count_shard, ", ".join(f"{name} bigint" for name in SHARD_COLUMNS))
     )
     if has_popular:
         merged = counts.groupBy("target", "item").agg(
-            F.sum("n_ordinary"), F.max("n_giants"), F.min("first_customer")
+            F.sum("n_ordinary"), F.max("n_giants"), F.min("first_customer"), F.max("n_both")
         )
         counts = merged.toDF(*SHARD_COLUMNS)
-    n_customers = (F.col("n_ordinary") + F.col("n_giants")).alias("n_customers")
-    pairs = counts.select("target", "item", n_customers, "first_customer")
-    pairs = pairs.where(F.col("n_customers") >= min_shared)
-    if top_n is None:
-        return pairs
-    return top_per_group(pairs, ["target"], companion_order(), top_n, "item_rank")
+    n_shared = F.col("n_ordinary") + F.col("n_giants")
+    return counts.where(
+        (n_shared >= wanted.min_shared) & wanted.overlap(n_shared, F.col("n_both") - n_shared)
+    ).select("target", "item", n_shared.alias("n_customers"), "first_customer")
 
 
 def _basket_sizes(entries: DataFrame) -> DataFrame:
@@ -135,16 +165,16 @@ def _giant_customers(entries: DataFrame, limits: Limits) -> list[int]:
     return sorted(row.customer_id for row in largest.collect())
 
 
-def _mask_giants(
-    purchases: DataFrame, giants: list[int], min_shared: int, top_n: int | None
-) -> DataFrame:
+def _mask_giants(purchases: DataFrame, giants: list[int], wanted: Wanted) -> DataFrame:
     """Give each purchase its product's mask, and thin the giants' own baskets.
 
     Masks do the counting, so a giant's basket only has to bring up the pairs that nobody else
-    does. Such a pair needs ``min_shared`` bits on both sides. And among products with equal masks
-    the lowest win ties, so only the ``top_n + 1`` lowest can be anyone's companion that way.
+    does. Such a pair needs ``min_shared`` bits on both sides, which must also make up
+    ``min_overlap`` of each side's buyers. And among products with equal masks the lowest win ties,
+    so only the ``top_n + 1`` lowest can be anyone's companion that way.
     """
-    customer = F.col("customer_id")
+    customer, n_giants, top_n = F.col("customer_id"), F.bit_count("giants"), wanted.top_n
+    giants_suffice = (n_giants >= wanted.min_shared) & wanted.overlap(n_giants, F.col("n_buyers"))
     is_giant = customer.isin(giants)
     position = F.array_position(F.lit(giants).cast("array<bigint>"), customer).cast("int") - 1
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
@@ -153,7 +183,7 @@ def _mask_giants(
     masks = masks.join(leaders.select("item", F.lit(True).alias("is_leader")), "item", "left")
     return (
         lookup(purchases, materialize(masks), "item", "left")
-        .where(~is_giant | (F.bit_count("giants") >= min_shared))
+        .where(~is_giant | giants_suffice)
         .withColumn("is_partner", ~is_giant | F.isnotnull("is_leader"))
         .drop("is_leader")
         .fillna(0, ["giants"])
@@ -162,7 +192,7 @@ def _mask_giants(
 
 def _whole_basket_tiles(entries: DataFrame) -> DataFrame:
     """Per basket and shard: its ``targets`` in that shard, and all its products as ``partners``."""
-    entry = F.struct("item", "giants", "shard")
+    entry = F.struct("item", "giants", "n_buyers", "shard")
     return (
         entries.groupBy("customer_id")
         .agg(F.collect_list(entry).alias("partners"))
@@ -176,7 +206,7 @@ def _blocked_tiles(entries: DataFrame, block_items: int) -> DataFrame:
     large = materialize(_basket_sizes(entries).where(F.col("size") > block_items))
     sized = lookup(entries, large, "customer_id", "left").fillna(1, ["size", "n_partners"])
     n_lanes, n_blocks = (F.floor(F.col(name) / block_items) + 1 for name in ("size", "n_partners"))
-    products = F.collect_list(F.struct("item", "giants"))
+    products = F.collect_list(F.struct("item", "giants", "n_buyers"))
     # A large basket's shards are spread over lanes, so that it is not joined by a single task.
     lane = (F.col("shard") % n_lanes).alias("lane")
     targets = sized.groupBy("customer_id", "shard", lane).agg(products.alias("targets"))
@@ -189,15 +219,20 @@ def _blocked_tiles(entries: DataFrame, block_items: int) -> DataFrame:
     return targets.join(partners.hint("merge"), ["customer_id", "lane"])
 
 
-def _count_tiles(
-    tiles: pa.Table, giants: np.ndarray, min_shared: int, top_n: int | None
-) -> pa.Table:
+def _count_tiles(tiles: pa.Table, giants: np.ndarray, wanted: Wanted, is_whole: bool) -> pa.Table:
+    """Multiply a shard's baskets. Only counts that are whole can be judged here."""
     column = {name: tiles[name].combine_chunks() for name in tiles.column_names}
-    products = vocabulary_of(column["targets"], column["partners"])
-    targets, partners = (Baskets.of(column[side], products) for side in ("targets", "partners"))
-    masks = np.zeros(len(products), dtype=np.int64)
-    masks[targets.items] = column["target_masks"].flatten().to_numpy()
-    masks[partners.items] = column["partner_masks"].flatten().to_numpy()
+    products = vocabulary_of(*(column[f"{side}_item"] for side in SIDES))
+    targets, partners = (Baskets.of(column[f"{side}_item"], products) for side in SIDES)
+
+    def per_product(name: str) -> np.ndarray:
+        values = np.zeros(len(products), dtype=np.int64)
+        for side, baskets in zip(SIDES, (targets, partners)):
+            if f"{side}_{name}" in column:
+                values[baskets.items] = column[f"{side}_{name}"].flatten().to_numpy()
+        return values
+
+    masks, n_buyers = per_product("giants"), per_product("n_buyers")
     owners = column["customer_id"].to_numpy()
     is_ordinary = np.isin(owners, giants, invert=True).astype(np.int64)
 
@@ -210,12 +245,18 @@ def _count_tiles(
         first_giant = giants[np.bitwise_count((shared[some] & -shared[some]) - 1)]
         cells.first_owner[some] = np.minimum(cells.first_owner[some], first_giant)
 
-        total = cells.weight + n_giants
-        keep = np.flatnonzero((cells.left != cells.right) & (total >= min_shared))
-        if top_n is not None:
+        total, sizes = cells.weight + n_giants, (n_buyers[cells.left], n_buyers[cells.right])
+        passes = cells.left > cells.right if wanted.min_overlap else cells.left != cells.right
+        if is_whole:
+            passes &= (total >= wanted.min_shared) & wanted.overlap(total, sum(sizes) - total)
+        else:
+            passes &= wanted.overlap(np.minimum(*sizes), np.maximum(*sizes))
+        keep = np.flatnonzero(passes)
+        if is_whole and wanted.top_n is not None:
             order_by = [-total[keep], cells.first_owner[keep], cells.right[keep]]
-            keep = keep[first_per_group(cells.left[keep], order_by, top_n)]
+            keep = keep[first_per_group(cells.left[keep], order_by, wanted.top_n)]
         left, right, n_ordinary, first = cells.take(keep)
-        values = [products.take(left), products.take(right), n_ordinary, n_giants[keep], first]
+        counts = [n_ordinary, n_giants[keep], first, n_buyers[left] + n_buyers[right]]
+        values = [products.take(left), products.take(right), *counts]
         batches.append(pa.record_batch(values, schema=schema))
     return pa.Table.from_batches(batches, schema)

@@ -6,16 +6,18 @@ Links are rows of ``target`` and ``item``, present in both directions.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from functools import reduce
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.cooccurrence import item_buyers, shared_buyers
+from tillroll.operators.cooccurrence import item_buyers, overlapping_items, shared_buyers
 from tillroll.operators.joins import hot_keys, lookup, salted_join
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release
 
 STEPS_PER_CHECK = 8
+MAX_STEPS = 200
 
 
 def product_centrality(purchases: DataFrame, min_shared: int = 2) -> DataFrame:
@@ -33,11 +35,7 @@ def product_families(
     ``min_overlap`` of the buyers of either. A product without links is a group of one.
     """
     buyers = materialize(item_buyers(purchases))
-    pairs = materialize(shared_buyers(purchases, min_shared).where(F.col("target") > F.col("item")))
-    sized = lookup(pairs, buyers.toDF("target", "n_target"), "target")
-    sized = lookup(sized, buyers, "item", sample_from=pairs)
-    n_either = F.col("n_target") + F.col("n_buyers") - F.col("n_customers")
-    roots = connected_components(sized.where(F.col("n_customers") / n_either >= min_overlap))
+    roots = connected_components(overlapping_items(purchases, buyers, min_shared, min_overlap))
 
     members = buyers.join(roots, "item", "left").select(
         "item", F.coalesce("root", "item").alias("group_id")
@@ -48,12 +46,15 @@ def product_families(
     )
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4) -> DataFrame:
+def page_rank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """``n_links`` and ``centrality`` of each ``item`` in an undirected graph with a ``weight``.
 
     It stops when no value is further than ``tolerance``, relatively, from what its neighbours give
     it. On an undirected graph, Chebyshev extrapolation from the last two iterates cuts the error
-    by almost half per step, where plain iteration is only sure of 15%.
+    by almost half per step, where plain iteration is only sure of 15%. It fails if it has not
+    stopped within ``max_steps``.
     """
     links = materialize(links)
     nodes = materialize(
@@ -83,16 +84,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
     # Values are scaled to a mean of 1, and start close to where they end: by total link weight.
     guess = F.col("total") / nodes.agg(F.avg("total")).first()[0] * damping + 1 - damping
     values = nodes.select("target", guess.alias("last"), guess.alias("value"))
-    strides, error = _chebyshev_strides(damping), float("inf")
-    while error > tolerance:
-        for stride in islice(strides, STEPS_PER_CHECK):
-            values = step(values, stride)
-        values = materialize(values)
+    for strides in batched(islice(_chebyshev_strides(damping), max_steps), STEPS_PER_CHECK):
+        earlier, values = values, materialize(reduce(step, strides, values))
+        release(earlier)
         miss = F.abs(F.col("given") - F.col("last")) / F.greatest("given", F.lit(1 - damping))
         error, total = values.agg(F.max(miss), F.sum("given")).fillna(0).first()
-    return nodes.join(values, "target").select(
-        F.col("target").alias("item"), "n_links", (F.col("given") / total).alias("centrality")
-    )
+        if error <= tolerance:
+            release(links)
+            centrality = (F.col("given") / total).alias("centrality")
+            item = F.col("target").alias("item")
+            return nodes.join(values, "target").select(item, "n_links", centrality)
+    raise ArithmeticError(f"PageRank has not converged in {max_steps} steps")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -113,9 +115,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _is_star_forest(downward):
         upward = downward.select(other.alias("node"), node.alias("other"))
         hooks = lowest_neighbours(downward.union(upward))
-        downward = as_edges(lookup(upward, hooks, "node").select(other, lowest))
-        hooks = lowest_neighbours(downward)
-        downward = as_edges(lookup(downward, hooks, "node").select(other, lowest).union(hooks))
+        halfway = as_edges(lookup(upward, hooks, "node").select(other, lowest))
+        release(downward)
+        hooks = lowest_neighbours(halfway)
+        downward = as_edges(lookup(halfway, hooks, "node").select(other, lowest).union(hooks))
+        release(halfway)
     return downward.toDF("item", "root")
 
 
