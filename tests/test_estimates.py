@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import shops
 from tests.comparing import assert_rows, query, rows_of
 from tillroll.operators import sketches
 from tillroll.plans import estimates, estimates_sql
@@ -62,6 +65,14 @@ def test_quantiles_are_order_values_of_the_right_rank(spark, data_dir):
             assert (row.order_values <= float(value)).mean() >= share - 0.002
 
 
+def test_an_order_too_large_for_a_double_comes_back_to_the_cent(spark, tmp_path):
+    paid = "1234567890123456.78"
+    lines = [shops.line(1, paid=paid), shops.line(2, customer_id=2, paid="0.07")]
+    shop = shops.write_shop(tmp_path, **shops.CORNER_SHOP | {"shop_transactions": lines})
+    found = estimates.approx_order_value_quantiles(spark, shop).select("p50", "p90", "p99")
+    assert_rows(found, [[Decimal(paid)] * 3, [Decimal("0.07")] * 3])
+
+
 def test_frequent_phrases_are_all_reported_with_close_counts(spark, data_dir):
     found = estimates.approx_frequent_phrases(spark, data_dir).toPandas().set_index("bigram")
     exact = query(data_dir, estimates_sql.PHRASE_COUNTS).set_index("bigram").n

@@ -8,10 +8,13 @@ import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tillroll.functions import csv_fields, draws, money, numbers, parsing, text
@@ -44,12 +47,12 @@ def words_of(one: str) -> list[str]:
     return "".join(c for c in one.lower() if c.isalnum() or c.isspace() or c == "_").split()
 
 
-def test_scoring_splits_words_by_the_same_rules_wherever_a_batch_ends():
+def test_scoring_splits_words_by_the_same_rules_wherever_a_batch_ends(spark):
     rng = random.Random(0)
-    for _ in range(2000):
-        texts = ["".join(rng.choices(TRICKY_CHARACTERS, k=rng.randrange(30))) for _ in range(3)]
-        pieces = split_words(pa.array([one.lower() for one in texts])).to_pylist()
-        assert [list(filter(None, words)) for words in pieces] == list(map(words_of, texts))
+    texts = ["".join(rng.choices(TRICKY_CHARACTERS, k=rng.randrange(30))) for _ in range(6000)]
+    batches = batched(evaluate(spark, text.bare_words, texts), 3)
+    pieces = [words for batch in batches for words in split_words(pa.array(batch)).to_pylist()]
+    assert [list(filter(None, words)) for words in pieces] == list(map(words_of, texts))
 
 
 @few_batches
@@ -81,13 +84,21 @@ def test_broken_quoting_is_refused_and_long_lines_are_not(spark):
 
 def test_discounted_prices_are_exact_and_round_halves_away_from_zero(spark):
     percents = ["50", "12.5", "-30", "33.333333333333", "150", "0", "123456789"]
-    for price in map(Decimal, ["0.05", "-0.05", "2.67", "9999999999999999.99"]):
+    percents += ["10.0000000000001", "1000000.004", "12345678901234567", "10", "110." + "0" * 40]
+    percents += ["9.999999999999999999", "109.999999999999999999", "-12345678901234567.000000001"]
+    for price in map(Decimal, ["0.05", "-0.05", "2.67", "1000.00", "9999999999999999.99"]):
         with localcontext(prec=60, rounding=ROUND_HALF_UP):
             expected = [round(price * (1 - Decimal(percent) / 100), 2) for percent in percents]
         discounted = partial(money.discounted_price, F.lit(price).cast(money.PRICE))
         assert evaluate(spark, discounted, percents) == expected
 
 
+@pytest.mark.parametrize("percent", ["1" * 20, "0." + "0" * 18 + "1"])
+def test_a_percent_with_too_many_digits_is_refused_not_rounded(spark, percent):
+    with pytest.raises(PySparkException, match="too many digits"):
+        evaluate(spark, partial(money.discounted_price, F.lit(1).cast(money.PRICE)), [percent])
+
+
 def test_rounding_noise_does_not_cross_a_limit(spark):
     means = [0.15, 0.15000000000000002, 0.1500001]
     is_deal = partial(numbers.exceeds, limit=0.15)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,15 +29,20 @@ def money_sum(amount: Column | str) -> Column:
 def discounted_price(price: Column, percent: Column) -> Column:
     """A price less ``percent`` per cent, rounded to cents with halves away from zero.
 
-    The product is exact for percents of up to six whole digits and twelve decimals. Larger
-    ones trade decimals for range, since a decimal holds 38 digits.
+    It is exact for percents of up to 18 digits on each side of the point, and fails on longer ones.
+    A decimal holds 38 digits, so the whole and the fractional part are multiplied apart. Rounding
+    only depends on which two whole numbers the second product lies between.
     """
-
-    def less(percent_type: str) -> Column:
-        cents = F.round(price * (100 - percent.try_cast(percent_type)))
-        return (cents.cast("decimal(34,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(MONEY)
-
-    return F.coalesce(less("decimal(18,12)"), less("decimal(18,2)"))
+    exact, written = percent.try_cast("decimal(36,18)"), percent.cast("string")
+    whole = exact.cast("decimal(19,0)")
+    cents = (price * 100).cast("decimal(18,0)")
+    rest = cents * (exact - whole).cast("decimal(18,18)")
+    doubled = cents * (100 - whole) * 2 - F.floor(rest) - F.ceil(rest)
+    too_long = exact.isNull() | written.rlike(r"\.[0-9]{18}0*+[1-9]")
+    complaint = F.concat(F.lit("A percent has too many digits to be applied exactly: "), written)
+    return F.when(percent.isNotNull() & too_long, F.raise_error(complaint)).otherwise(
+        F.round(doubled * F.lit(Decimal("0.00005")), 2).cast(MONEY)
+    )
 
 
 def percent_text(percent: Column) -> Column:

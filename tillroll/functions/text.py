@@ -7,7 +7,7 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# These patterns mean the same to Spark and to Arrow. In both, \s alone covers only ASCII.
+# In Java, \s alone covers only ASCII.
 WHITE_SPACE = r"\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}"
 PUNCTUATION = rf"[^\p{{L}}\p{{N}}_{WHITE_SPACE}]"
 # Java tests listed characters against a bitmap, several times faster than Unicode classes.
@@ -24,11 +24,15 @@ def tokens(text: Column | str) -> Column:
 
     Punctuation is deleted rather than replaced, so ``'Well-made'`` gives ``'wellmade'``.
     """
+    return F.array_remove(F.split(bare_words(text), " "), "")
+
+
+def bare_words(text: Column | str) -> Column:
+    """The ``tokens`` of a text, with nothing but spaces around them."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     cleaned = F.regexp_replace(lowered, f"[[^{PLAIN}]&&{PUNCTUATION}]", "")
     is_plain = cleaned.rlike(rf"^[{PLAIN}]*\z")
-    spaced = F.when(is_plain, cleaned).otherwise(F.regexp_replace(cleaned, f"[{WHITE_SPACE}]", " "))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.when(is_plain, cleaned).otherwise(F.regexp_replace(cleaned, f"[{WHITE_SPACE}]", " "))
 
 
 def bigrams(words: Column) -> Column:

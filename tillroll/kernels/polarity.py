@@ -6,20 +6,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.functions.text import PUNCTUATION
-
 # A word's value is hundredths (weight) times hundredths (intensity) times tenths (negation).
 NO_INTENSITY, NOT_NEGATED, NEGATED = 100, 10, -5
 FULL_VALUE = 100 * NO_INTENSITY * NOT_NEGATED
 
-RARE_WHITE_SPACE = r"[\x{1C}-\x{1F}\x{85}]|[^\P{Z} ]"
+ASCII_PUNCTUATION = r"[\x00-\x08\x0E-\x1B!-/:-@\[-^`{-\x7F]"
 
 
 def split_words(lowered: pa.Array) -> pa.ListArray:
-    """The ``tokens`` of each lower-cased text, perhaps with an empty one at either end."""
-    cleaned = pc.replace_substring_regex(lowered, PUNCTUATION, "")
-    # Arrow's Unicode splitter sometimes leaves the final space of a batch stuck to its last word.
-    return pc.ascii_split_whitespace(pc.replace_substring_regex(cleaned, RARE_WHITE_SPACE, " "))
+    """The ``tokens`` of each lower-cased text, perhaps with an empty one at either end.
+
+    Only ASCII is judged here. Other characters must be letters or digits already, because Arrow
+    and Java know different versions of Unicode.
+    """
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, ASCII_PUNCTUATION, ""))
 
 
 def sum_polar_words(lowered: pa.Array, lexicon: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.evaluation import computed_once
 from tillroll.functions.numbers import denoise, ratio
 from tillroll.functions.parsing import month_label, month_number, month_start
-from tillroll.functions.text import tokens
+from tillroll.functions.text import bare_words, tokens
 from tillroll.kernels import polarity
 from tillroll.operators.cleaning import dated, latest_values
 from tillroll.operators.joins import lookup
@@ -162,7 +162,10 @@ def _sum_in_place(reviews: DataFrame, entries: pa.Table) -> DataFrame:
         sums = polarity.sum_polar_words(lowered, entries)
         return pa.StructArray.from_arrays(sums, ["n_polar", "_total"])
 
-    sums = computed_once(sum_polar_words(F.lower("review_text")))
+    text = F.col("review_text")
+    is_printable_ascii = text.rlike(r"\A[ -~]*+\z")
+    lowered = F.when(is_printable_ascii, F.lower(text)).otherwise(bare_words(text))
+    sums = computed_once(sum_polar_words(lowered))
     return spread(reviews).withColumn("_sums", sums).select(*reviews.columns, "_sums.*")
 
 

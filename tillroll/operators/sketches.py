@@ -11,15 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import MONEY
 from tillroll.functions.parsing import month_label, month_start
 from tillroll.operators.cleaning import dated
 from tillroll.operators.complaints import review_bigrams
+from tillroll.operators.joins import lookup
 from tillroll.operators.partitioning import task_count
 from tillroll.sources.scratch import materialize
 
 # A theta sketch keeps 2 ** 14 hashes: exact up to that many buyers, and within about 0.8% beyond.
 SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
+EXACT_AS_DOUBLE = 1e13
 SKETCHES_PER_MERGE = 256
 
 
@@ -48,16 +51,28 @@ def order_value_quantiles(
 ) -> DataFrame:
     """Per group, actual order values whose rank is within 0.1% of each percentile."""
     shares = [percent / 100 for percent in percents]
-    quantiles = (
-        sales.dropna(subset=[*keys, "quantity", "total_amount_paid"])
-        .groupBy(*keys)
+    priced = sales.dropna(subset=[*keys, "quantity", "total_amount_paid"])
+    priced = priced.withColumn("value", F.col("total_revenue").cast("double"))
+    estimates = materialize(
+        priced.groupBy(*keys)
         .agg(
             F.count("*").alias("n_orders"),
-            F.percentile_approx("total_revenue", shares, QUANTILE_ACCURACY).alias("values"),
+            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("values"),
         )
+        .select(*keys, "n_orders", F.posexplode("values").alias("place", "value"))
     )
-    columns = [F.get("values", i).alias(f"p{percent}") for i, percent in enumerate(percents)]
-    return quantiles.select(*keys, "n_orders", *columns)
+    amount = F.col("value").cast(MONEY)
+    # The sketch holds doubles. Where those have lost cents, an actual order value is looked up.
+    blurred = estimates.where(F.abs("value") >= EXACT_AS_DOUBLE).select(*keys, "value").distinct()
+    if not blurred.isEmpty():
+        actual = lookup(priced, blurred, blurred.columns, "left_semi").groupBy(blurred.columns)
+        actual = actual.agg(F.min("total_revenue").alias("actual"))
+        estimates, amount = estimates.join(actual, blurred.columns, "left"), F.coalesce("actual", amount)
+    columns = [
+        F.max(F.when(F.col("place") == place, amount)).alias(f"p{percent}")
+        for place, percent in enumerate(percents)
+    ]
+    return estimates.groupBy(*keys, "n_orders").agg(*columns)
 
 
 def frequent_phrases(
