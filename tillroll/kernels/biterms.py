@@ -1,24 +1,34 @@
-"""The biterm topic model (Yan and others, 2013): both words of a pair come from one topic."""
+"""The biterm topic model (Yan and others, 2013): both words of a pair come from one topic.
+
+A model is an array of expected counts, by word, start and topic.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
-N_STARTS = 10
-N_STEPS = 100
+from tillroll.kernels.arrays import run_starts
+
 PRIOR_COUNT = 0.01
+PAIRS_AT_ONCE = 2**10
+
 
+def expected_counts(
+    model: np.ndarray, totals: np.ndarray, left: np.ndarray, right: np.ndarray, n: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One EM step on word pairs sorted by ``left``, given the model's ``totals`` over all words.
 
-def fit_topics(pair_counts: np.ndarray, n_topics: int, rng: np.random.Generator) -> np.ndarray:
-    """The joint chance of each topic (rows, largest first) and word, from the likeliest start."""
-    fits = []
-    for _ in range(N_STARTS):
-        joint = rng.random((n_topics, len(pair_counts))) * (pair_counts.sum(axis=0) + 1)
-        for _ in range(N_STEPS):
-            within_topic = joint / joint.sum(axis=1, keepdims=True)
-            pair_chances = joint.T @ within_topic
-            joint = joint * (within_topic @ (pair_counts / pair_chances)) + PRIOR_COUNT
-            joint /= joint.sum()
-        fits.append(((pair_counts * np.log(pair_chances)).sum(), joint))
-    _, best = max(fits, key=lambda fit: fit[0])
-    return best[np.argsort(-best.sum(axis=1))]
+    The result is the counts that these pairs give each left word, and their log-likelihood by left
+    word and start.
+    """
+    scaled = model / np.sqrt(totals * totals.sum(axis=1, keepdims=True))
+    counts, likelihoods = np.zeros_like(model), np.zeros(model.shape[:2])
+    for start in range(0, len(n), PAIRS_AT_ONCE):
+        part = slice(start, start + PAIRS_AT_ONCE)
+        joint = scaled[left[part]] * scaled[right[part]]
+        chances, weights = np.einsum("pst->ps", joint), n[part, None]
+        joint *= (weights / chances)[:, :, None]
+        runs = run_starts(left[part])
+        counts[left[part][runs]] += np.add.reduceat(joint, runs)
+        likelihoods[left[part][runs]] += np.add.reduceat(weights * np.log(chances), runs)
+    return counts, likelihoods

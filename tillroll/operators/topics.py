@@ -6,23 +6,20 @@ each two vocabulary words share a review, which Spark counts in one pass over an
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.functions.text import tokens
-from tillroll.kernels.basket_algebra import square_matrix
-from tillroll.kernels.biterms import fit_topics
 from tillroll.operators.baskets import count_matches
+from tillroll.operators.joins import lookup
+from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sentiment import NEGATIVE
-from tillroll.sources.literals import small_table
+from tillroll.operators.word_pairs import fit_topics
 from tillroll.sources.scratch import materialize
 
 NO_THEME = -1
-VOCABULARY_SIZE = 1000
 MIN_COMPLAINTS = 2
 MIN_LIFT = 2
 
@@ -36,58 +33,64 @@ def complaint_topics(
 ) -> DataFrame:
     """Per category and theme: its typical words, and the number and share of complaints about it.
 
-    The vocabulary is words at least twice as common in complaints as in other reviews, so themes
-    are about what went wrong and not about garments or small talk. Each distinct negative review
+    The vocabulary is all words at least twice as common in complaints as in other reviews, so that
+    themes are about what went wrong and not about garments or small talk. Each distinct complaint
     counts once. One without any such word counts under ``topic_id`` -1, so shares add up to 1.
     """
-    spark = scored.sparkSession
     reviews = materialize(_word_sets(scored.where(F.isnotnull("category")), lexicon))
-    vocabulary = _complaint_words(reviews, lexicon)
-    complaints = reviews.where("is_complaint").withColumn(
-        "words", F.filter("words", lambda word: word.isin(vocabulary))
+    vocabulary = materialize(_complaint_words(reviews, lexicon))
+    mentions = reviews.where("is_complaint").select(
+        "review_id", "category", F.explode_outer("words").alias("word")
     )
+    model = fit_topics(materialize(_pair_counts(mentions, vocabulary)), vocabulary, n_topics, seed)
+    total = F.aggregate("counts", F.lit(0.0), lambda so_far, count: so_far + count)
+    model = model.withColumn("shares", F.transform("counts", lambda count: count / total))
 
-    themes, word_shares = [(NO_THEME, "")], []
-    if vocabulary:
-        pairs = count_matches(complaints, F.col("words"), F.col("words"), owner="review_id")
-        pair_counts = square_matrix(pairs.toArrow(), pa.array(vocabulary))
-        np.fill_diagonal(pair_counts, 0)
-        joint = fit_topics(pair_counts, n_topics, np.random.default_rng(seed))
-        shares = joint / joint.sum(axis=0)
-        word_shares = list(zip(vocabulary, shares.T.tolist()))
-        for topic_id, typical in enumerate(np.argsort(-joint * shares)[:, :n_words]):
-            themes.append((topic_id, ", ".join(vocabulary[word] for word in typical)))
-
-    model = small_table(spark, word_shares, "word string, shares array<double>")
     n_reviews = F.col("count")
     share = n_reviews / F.sum(n_reviews).over(Window.partitionBy("category"))
     return (
-        _likeliest_topics(complaints, model, n_topics)
+        _likeliest_topics(mentions, model, n_topics)
         .groupBy("category", "topic_id")
         .count()
-        .join(small_table(spark, themes, "topic_id int, top_words string"), "topic_id")
+        .join(_typical_words(model, n_words), "topic_id", "left")
         .select(
             "category",
             "topic_id",
-            "top_words",
+            F.coalesce("top_words", F.lit("")).alias("top_words"),
             n_reviews.alias("n_reviews"),
             share.alias("topic_share"),
         )
     )
 
 
-def _likeliest_topics(complaints: DataFrame, model: DataFrame, n_topics: int) -> DataFrame:
+def _pair_counts(mentions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """How many complaints hold each two different words of the vocabulary."""
+    known = lookup(mentions, vocabulary, "word", "left_semi")
+    word_sets = known.groupBy("review_id").agg(F.collect_set("word").alias("words"))
+    pairs = count_matches(word_sets, F.col("words"), F.col("words"), owner="review_id")
+    return pairs.where("target != item").select("target", "item", F.col("n_customers").alias("n"))
+
+
+def _likeliest_topics(mentions: DataFrame, model: DataFrame, n_topics: int) -> DataFrame:
     """Each word of a complaint splits one vote between topics; the model has a row per word."""
     votes = F.array(*[F.sum(F.get("shares", topic_id)) for topic_id in range(n_topics)])
     winner = F.coalesce(F.array_position(votes, F.array_max(votes)) - 1, F.lit(NO_THEME))
     return (
-        complaints.withColumn("word", F.explode_outer("words"))
-        .join(F.broadcast(model), "word", "left")
+        lookup(mentions, model.select("word", "shares"), "word", "left")
         .groupBy("review_id", "category")
         .agg(winner.cast("int").alias("topic_id"))
     )
 
 
+def _typical_words(model: DataFrame, n_words: int) -> DataFrame:
+    """Each topic's ``top_words``: those that are both common in it and mostly its own."""
+    typicality = F.zip_with("counts", "shares", lambda count, share: count * share)
+    rated = model.select("word", F.posexplode(typicality).alias("topic_id", "typicality"))
+    top = top_per_group(rated, ["topic_id"], [F.desc("typicality"), "word"], n_words)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return top.groupBy("topic_id").agg(F.array_join(in_order["word"], ", ").alias("top_words"))
+
+
 def _word_sets(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The distinct ``words`` of each distinct review, where a negated word reads ``'not good'``."""
     negators = lexicon.where(F.col("kind") == "negator").agg(F.collect_list("word")).scalar()
@@ -106,8 +109,8 @@ def _word_sets(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _complaint_words(reviews: DataFrame, lexicon: DataFrame) -> list[str]:
-    """The commonest words that are typical of complaints."""
+def _complaint_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every ``word`` that is typical of complaints."""
     is_complaint = F.col("is_complaint")
     sides = [
         F.count_if(is_complaint).alias("in_complaints"),
@@ -115,7 +118,7 @@ def _complaint_words(reviews: DataFrame, lexicon: DataFrame) -> list[str]:
     ]
     n_complaints, n_rest = reviews.agg(*sides).first()
     usual = F.col("in_rest") * (n_complaints / max(n_rest, 1))
-    terms = (
+    return (
         reviews.withColumn("term", F.explode("words"))
         .groupBy("term")
         .agg(*sides)
@@ -123,6 +126,5 @@ def _complaint_words(reviews: DataFrame, lexicon: DataFrame) -> list[str]:
         .withColumn("word", F.substring_index("term", " ", -1))
         .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .join(lexicon.where(F.col("kind") != "polar"), "word", "left_anti")
-        .orderBy(F.desc("in_complaints"), "term")
+        .select(F.col("term").alias("word"))
     )
-    return [row.term for row in terms.take(VOCABULARY_SIZE)]
