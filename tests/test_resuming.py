@@ -7,6 +7,7 @@ import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -17,23 +18,24 @@ from tillroll.plans import full_run, loading, loading_sql
 from tillroll.sources import files
 from tillroll.sources.schemas import REVIEWS, TRANSACTIONS
 from tillroll.sources.store import Store
+from tillroll.sources.tables import InputError
 from tillroll.streaming import orders, orders_sql, reviews, reviews_sql
 
 
 @contextmanager
-def crash_at(table: str, write_number: int, after_marker: bool = False) -> Iterator[None]:
-    """Expect a failure once a table's files are written, just before or just after its marker."""
-    create_marker = files.create_marker
-
-    def failing(spark, path: str) -> None:
-        is_doomed = f"/{table}/_{write_number:08d}" in path
-        if after_marker or not is_doomed:
-            create_marker(spark, path)
+def crash_at(table: str, version: int, after_commit: bool = False) -> Iterator[None]:
+    """Expect a failure once a table's files are written, just before or just after they count."""
+    publish_text = files.publish_text
+
+    def failing(spark, path: str, text: str) -> None:
+        is_doomed = f"/{table}/_versions/{version:08d}" in path
+        if after_commit or not is_doomed:
+            publish_text(spark, path, text)
         if is_doomed:
             raise OSError("simulated stop")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(files, "create_marker", failing)
+        patch.setattr(files, "publish_text", failing)
         yield
 
 
@@ -67,11 +69,11 @@ def test_a_stream_survives_stops_and_any_arrival_order(spark, tmp_path, job, sql
     deliver(data, 0, **tables, **thirds[0])
     deliver(data, 1, **thirds[1])
     with crash_at(last_table, 2):
-        job(spark, str(data), output)
-    with crash_at(last_table, 3, after_marker=True):
-        job(spark, str(data), output)
+        job(spark, str(data), output, files_per_batch=1)
+    with crash_at(last_table, 2, after_commit=True):
+        job(spark, str(data), output, files_per_batch=1)
     deliver(data, 2, **thirds[2])
-    result = job(spark, str(data), output)
+    result = job(spark, str(data), output, files_per_batch=1)
 
     assert not result.isEmpty()
     assert_matches_sql(result, str(data), sql)
@@ -88,11 +90,24 @@ def test_a_single_file_is_replayed_in_batches_and_cut_only_once(spark, awkward_s
     assert len(store.table(f"feed_{TRANSACTIONS}").batches()) == 1
 
 
-def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
+    def run(*ids: int):
+        shop = shops.write_shop(tmp_path / "data", shop_transactions=list(map(shops.line, ids)))
+        return orders.stream_daily_revenue(spark, shop, tmp_path / "output")
+
+    for same_rows in ((1, 2), (2, 1)):
+        assert_rows(run(*same_rows).select("n_orders"), [(2,)])
+    for other_rows in ((1, 2, 3, 4, 5), (1, 3)):
+        with pytest.raises(InputError, match="shop_transactions.parquet has changed"):
+            run(*other_rows)
+
+
+def test_a_stream_started_on_one_file_takes_a_burst_in_a_few_batches(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "output")
     table = Store(spark, output).keyed_table("daily_revenue", "sale_date")
     deliver(data, 0, **{TRANSACTIONS: [shops.line(1)]})
-    shops.write_rows(tmp_path / "next.parquet", TRANSACTIONS, [shops.line(2)])
+    for number in range(1, 51):
+        deliver(tmp_path / "burst", number, **{TRANSACTIONS: [shops.line(1 + number)]})
 
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(orders.stream_daily_revenue, spark, str(data), output, "1 second")
@@ -105,14 +120,16 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
 
         try:
             wait_for("0")
-            # The file appears whole, as it must in a folder that a stream is watching.
-            (tmp_path / "next.parquet").rename(data / f"{TRANSACTIONS}.parquet" / "part-1.parquet")
+            # Each file appears whole, as it must in a folder that a stream is watching.
+            for part in list(tmp_path.glob("burst/*/*")):
+                part.rename(data / part.parent.name / part.name)
             wait_for("1")
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert_rows(running.result().select("n_orders", "total_revenue"), [(2, 20)])
+    assert_rows(running.result().select("n_orders", "total_revenue"), [(51, 510)])
+    assert len(table.batches()) <= 3
 
 
 def test_a_product_leaves_the_watch_list_when_it_recovers(spark, tmp_path):
@@ -136,6 +153,18 @@ def test_upserts_survive_a_stop_and_other_batch_boundaries(spark, awkward_shop,
         assert len(table.batches()) == n_recorded
 
 
+def test_two_loads_of_the_same_day_and_size_both_apply(spark, tmp_path):
+    def load(hour: int, **quantities: int):
+        at = datetime(2025, 3, 1, hour)
+        lines = [shops.line(ord(key), quantity=n, loaded_at=at) for key, n in quantities.items()]
+        shop = shops.write_shop(tmp_path / "".join(quantities), shop_transactions=lines)
+        return loading.transactions_upsert(spark, shop, tmp_path / "output").select("quantity")
+
+    load(9, a=1, b=2)
+    assert_rows(load(10, b=3, c=4), [(1,), (3,), (4,)])
+    assert_rows(load(10, d=5, e=6), [(1,), (3,), (4,), (5,), (6,)])
+
+
 def test_a_full_run_redoes_only_what_was_not_finished(spark, corner_shop, tmp_path):
     with crash_at("review_analysis_report", 1):
         full_run.full_analytics_run(spark, corner_shop, tmp_path)

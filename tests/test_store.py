@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,9 +13,16 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import assert_rows
+from tillroll.sources import files
 from tillroll.sources.literals import small_table
 from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, REVIEWS
-from tillroll.sources.scratch import materialize, shared_folder
+from tillroll.sources.scratch import (
+    SHUFFLE_CLEANUP_SETTING,
+    materialize,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 from tillroll.sources.store import KeyedTable, Store
 from tillroll.sources.tables import InputError, read_tables
 
@@ -39,17 +47,17 @@ def test_a_failed_write_leaves_the_earlier_table_in_place(spark, tmp_path):
 
 
 def test_appending_skips_seen_keys_and_replayed_batches(spark, tmp_path):
-    table = Store(spark, tmp_path).table("log")
-    table.append_unseen("0", counts(spark, a=1, b=2), ["key"])
+    table = Store(spark, tmp_path).table("log", "key")
+    table.append_unseen("0", counts(spark, a=1, b=2))
     for _ in range(2):
-        assert_rows(table.append_unseen("1", counts(spark, b=2, c=3), ["key"]), [("c", 3)])
+        assert_rows(table.append_unseen("1", counts(spark, b=2, c=3)), [("c", 3)])
     assert_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
     assert_rows(table.read(before="1"), [("a", 1), ("b", 2)])
 
 
 def test_upserts_merges_and_removals_survive_replays_and_folding(spark, tmp_path):
     def reopened() -> KeyedTable:
-        return KeyedTable(spark, str(tmp_path), keys=["key"], max_folders=2)
+        return KeyedTable(spark, str(tmp_path), keys=["key"], fold_width=2)
 
     total = F.sum("n").alias("n")
     reopened().upsert("first", counts(spark, a=1, b=2, c=3))
@@ -58,7 +66,7 @@ def test_upserts_merges_and_removals_survive_replays_and_folding(spark, tmp_path
     for _ in range(2):
         changed = reopened().merge("third", counts(spark, a=1, b=5), total)
         assert_rows(changed, [("a", 11), ("b", 5)])
-    assert len(reopened().folders()) == 1
+    assert len(reopened().folders()) == 2
     assert reopened().batches() == ["first", "second", "third"]
     assert_rows(reopened().read(), [("a", 11), ("b", 5), ("c", 3)])
     assert_rows(reopened().read(before="third"), [("a", 10), ("c", 3)])
@@ -77,6 +85,53 @@ def test_a_small_batch_meets_only_its_own_keys_in_a_large_table(spark, tmp_path)
     assert table.read().count() == 50_001
 
 
+def test_a_removal_outlives_folds_that_leave_out_the_oldest_folder(spark, tmp_path):
+    table = Store(spark, tmp_path).keyed_table("totals", "key", fold_width=2)
+    for number, values in enumerate([{"a": 1}, {"b": 2}, {"a": 0}, {"c": 3}, {"d": 4}]):
+        table.upsert(str(number), counts(spark, **values), keep=F.col("n") > 0)
+        assert table.read().where("key = 'a'").count() == (number < 2)
+    assert_rows(table.read(), [("b", 2), ("c", 3), ("d", 4)])
+
+
+def test_appended_folders_are_folded(spark, tmp_path):
+    table = Store(spark, tmp_path).table("log", "id", fold_width=3)
+    for number in range(20):
+        table.append_unseen(str(number), spark.range(number + 1, numPartitions=1))
+        assert len(table.folders()) <= 7
+    assert_rows(table.read(), zip(range(20)))
+
+
+def test_a_small_batch_touches_few_files_of_an_old_large_table(spark, tmp_path, monkeypatch):
+    def reopened() -> KeyedTable:
+        return Store(spark, tmp_path).keyed_table("totals", "id", fold_width=2, bucket_bytes=2**16)
+
+    def ones(start: int, end: int):
+        return spark.range(start, end, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))
+
+    for number, start in enumerate((0, 300_000, 600_000)):
+        reopened().upsert(str(number), ones(start, min(start + 300_000, 600_001)))
+    versions = tmp_path / "totals" / "_versions"
+    for number in range(4, 5001):
+        (versions / f"{number:08d}.json").write_text((versions / "00000003.json").read_text())
+
+    calls = Mock(wraps=files._resolve)
+    monkeypatch.setattr(files, "_resolve", calls)
+    monkeypatch.setattr(files, "names_in", None)
+    table, arrived = reopened(), ones(599_999, 600_002).union(ones(7, 8))
+    changed = table.merge("new", arrived, F.sum("n").alias("n"))
+    assert_rows(changed, [(7, 2), (599_999, 2), (600_000, 2), (600_001, 1)])
+    assert calls.call_count < 50
+    assert len(table.read_around(arrived).inputFiles()) <= 4 < 30 < len(table.read().inputFiles())
+    assert table.read().count() == 600_002
+
+
+def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
+    files.publish_text(spark, str(tmp_path / "manifest"), "first")
+    with pytest.raises(FileExistsError):
+        files.publish_text(spark, str(tmp_path / "manifest"), "second")
+    assert files.read_text(spark, str(tmp_path / "manifest")) == "first"
+
+
 def test_all_missing_tables_are_named_together(spark, tmp_path):
     shops.write_rows(tmp_path / f"{PRODUCTS}.parquet", PRODUCTS, [])
     with pytest.raises(InputError, match=f"{CUSTOMERS}, {REVIEWS}$"):
@@ -94,6 +149,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    def is_there(table) -> bool:
+        return files.exists(spark, table.inputFiles()[0])
+
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        first, second = materialize(spark.range(3)), materialize(spark.range(3))
+        stored = Store(spark, tmp_path).publish("result", second)
+        release(first, stored)
+        assert [is_there(table) for table in (first, second, stored)] == [False, True, True]
+    assert [is_there(table) for table in (earlier, second, stored)] == [True, False, True]
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

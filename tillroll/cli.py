@@ -23,6 +23,7 @@ from tillroll.plans import (
     sales,
 )
 from tillroll.session import build_session
+from tillroll.sources.csv_imports import DISCOUNT_STYLES
 from tillroll.sources.store import Store
 from tillroll.sources.tables import InputError
 from tillroll.streaming import orders as order_streams
@@ -52,6 +53,10 @@ JOB_OPTIONS = {
     "top_n": {"type": int, "help": "how many companions to give"},
     "fraction": {"type": float, "help": "the share of rows to sample"},
     "seed": {"type": int, "help": "the seed of random draws"},
+    "required": {"nargs": "+", "help": "the CSV files to load, such as transactions.csv"},
+    "discounts": {"choices": DISCOUNT_STYLES, "help": "how a CSV export writes its discounts"},
+    "single_line": {"action": "store_true", "help": "no CSV field holds a line break"},
+    "files_per_batch": {"type": int, "help": "the most files that a stream takes in at once"},
     "every": {"help": "keep a stream running, with a batch this often, such as '1 minute'"},
 }
 

@@ -1,7 +1,9 @@
-"""Null-safe sums and ratios, and rounding that ignores floating-point noise."""
+"""Null-safe sums, ratios and hashes, and rounding that ignores floating-point noise."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def exceeds(value: Column, limit: Column | float) -> Column:
 def round_half_even(value: Column, digits: int = 0) -> Column:
     """Round a floating-point value to ``digits`` places, with halves going to the even side."""
     return F.rint(value * 10**digits) / 10**digits
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of the columns that, unlike Spark's own, also tells which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

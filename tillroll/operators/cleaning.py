@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 
 from tillroll.functions.evaluation import computed_once
 from tillroll.functions.money import line_revenue
+from tillroll.functions.numbers import row_hash
 from tillroll.functions.parsing import parse_date, parse_percent
 from tillroll.functions.text import product_label
 from tillroll.operators.joins import lookup, star_join
@@ -73,14 +74,21 @@ def latest_values(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.groupBy("transaction_id").agg(*as_last_loaded(*columns))
 
 
+def content_sum(rows: DataFrame) -> Column:
+    """An aggregate that changes with any value of any row, but not with the order of the rows."""
+    return F.coalesce(F.sum(row_hash(rows.columns).cast("decimal(20,0)")), F.lit(0))
+
+
 def load_batches(lines: DataFrame, n_batches: int) -> dict[str, DataFrame]:
-    """Cut the lines into up to ``n_batches`` runs of load days, named by their span and size."""
+    """Cut the lines into up to ``n_batches`` runs of load days, each named for exactly its rows."""
     load_day = F.col("loaded_at").cast("date")
-    days = sorted(lines.groupBy(load_day).count().collect())
+    bounds = F.min("loaded_at"), F.max("loaded_at")
+    days = sorted(lines.groupBy(load_day).agg(*bounds, content_sum(lines)).collect())
     batches = {}
     for run in batched(days, max(1, math.ceil(len(days) / n_batches))):
-        first, last, size = run[0][0], run[-1][0], sum(n_lines for _, n_lines in run)
-        batches[f"{first}_{last}_{size}"] = lines.where(load_day.between(first, last))
+        dates, firsts, lasts, sums = zip(*run)
+        name = f"{firsts[0].isoformat()}/{lasts[-1].isoformat()}/{sum(map(int, sums))}"
+        batches[name] = lines.where(load_day.between(dates[0], dates[-1]))
     return batches
 
 

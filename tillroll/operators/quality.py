@@ -1,9 +1,10 @@
-"""Data checks. Each counting check gives rows of ``check_name``, ``n_rows`` and ``n_failed``."""
+"""Data checks: broken rules and references, column profiles and wrong prices."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,27 +17,59 @@ from tillroll.functions.parsing import percent_digits
 from tillroll.operators.cleaning import with_products
 
 
-def rule_failures(rows: DataFrame, **rules: Column) -> DataFrame:
-    """Count, in one pass, the rows for which each named rule is false or null."""
-    failures = [
-        F.count_if(~F.coalesce(rule, F.lit(False))).alias(name) for name, rule in rules.items()
-    ]
-    counts = rows.agg(F.count("*").alias("n_rows"), *failures)
-    checks = counts.unpivot("n_rows", list(rules), "check_name", "n_failed")
-    return checks.select("check_name", "n_rows", "n_failed")
-
-
-def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
-    """Count the rows beyond the first of each ``key``."""
-    return _check("repeated_id", rows.groupBy(key).count(), F.col("count") - 1)
-
-
-def unknown_ids(rows: DataFrame, owner: DataFrame, key: str) -> DataFrame:
-    """Count the rows whose ``key`` is null or is not in the table that owns it."""
-    known = owner.select(key, F.lit(True).alias("is_known")).distinct()
-    counts = rows.groupBy(key).count().join(known, key, "left")
-    name = f"unknown_{key.removesuffix('_id')}"
-    return _check(name, counts, F.when(F.isnull("is_known"), F.col("count")))
+class Checks(NamedTuple):
+    """A table, its id, the named rules that its rows should keep, and the others' ids it holds."""
+
+    rows: DataFrame
+    key: str
+    rules: Mapping[str, Column]
+    references: Sequence[str] = ()
+
+
+def audit(tables: Mapping[str, Checks]) -> DataFrame:
+    """``n_rows`` and ``n_failed`` for each ``table_name`` and ``check_name``, in one scan of each.
+
+    A rule fails where it is false or null, and a reference where it is null or unknown. Tables with
+    references also count the rows beyond the first of each id. Every id and every broken rule
+    becomes a mention, and one aggregate counts each table's mentions of the same thing.
+    """
+    subject, owners = F.col("subject"), {checks.key: name for name, checks in tables.items()}
+
+    def mentions(checks: Checks) -> DataFrame:
+        def mention(name: str, value: Column) -> Column:
+            return F.struct(F.lit(name).alias("subject"), value.cast("bigint").alias("id"))
+
+        ids = [mention(name, F.col(name)) for name in (checks.key, *checks.references)]
+        broken = [
+            F.when(~rule.eqNullSafe(True), mention(name, F.lit(0)))
+            for name, rule in checks.rules.items()
+        ]
+        return checks.rows.select(F.inline(F.array(*ids, *broken))).where(subject.isNotNull())
+
+    def findings(name: str, checks: Checks) -> Iterator[Column]:
+        n = F.col(name)
+        failures = {rule: F.when(subject == rule, n) for rule in checks.rules}
+        for key in checks.references:
+            is_unknown = (subject == key) & (F.isnull("id") | (F.col(owners[key]) == 0))
+            failures[f"unknown_{key.removesuffix('_id')}"] = F.when(is_unknown, n)
+        if checks.references:
+            failures["repeated_id"] = F.when((subject == checks.key) & (n > 0), n - 1)
+        for check, failed in failures.items():
+            yield F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(check).alias("check_name"),
+                sum_or_zero(F.when(subject == checks.key, n)).alias("n_rows"),
+                sum_or_zero(failed).alias("n_failed"),
+            )
+
+    report = [finding for name, checks in tables.items() for finding in findings(name, checks)]
+    return (
+        by_table({name: mentions(checks) for name, checks in tables.items()})
+        .groupBy("subject", "id")
+        .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in tables))
+        .agg(F.array(*report).alias("report"))
+        .select(F.inline("report"))
+    )
 
 
 def by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,21 +114,14 @@ def price_mismatches(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """The order lines whose unit price is not the list price less the stated discount."""
     discount = F.col("discount_applied")
     is_numeric = isinstance(transactions.schema["discount_applied"].dataType, NumericType)
-    percent = discount * 100 if is_numeric else percent_digits(discount)
+    percent = discount.cast("decimal(34,20)") * 100 if is_numeric else percent_digits(discount)
+    expected = discounted_price(F.col("base_price"), F.col("percent"))
     return (
         with_products(transactions, products, "base_price")
         .withColumn("percent", computed_once(percent))
-        .withColumn("expected_price", discounted_price(F.col("base_price"), F.col("percent")))
+        .withColumn("expected_price", computed_once(expected))
         .withColumn("price_gap", (F.col("total_amount_paid") - F.col("expected_price")).cast(MONEY))
         .where(F.col("price_gap") != 0)
         .withColumn("revenue_gap", (F.col("quantity") * F.col("price_gap")).cast(MONEY))
         .drop("percent")
     )
-
-
-def _check(name: str, counts: DataFrame, failed: Column) -> DataFrame:
-    return counts.agg(
-        F.lit(name).alias("check_name"),
-        sum_or_zero("count").alias("n_rows"),
-        sum_or_zero(failed).alias("n_failed"),
-    )

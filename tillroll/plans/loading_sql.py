@@ -45,13 +45,15 @@ judged AS (
     FROM cells GROUP BY line_id, folder, file_name, line, fields
 )"""
 
-DATASET_LOAD = f"""
-WITH {_JUDGED_LINES},
+_CHOSEN_FILES = f"""{_JUDGED_LINES},
 chosen AS (
     SELECT file_name, if(bool_or(folder = 'data'), 'data', '.') AS folder FROM split
     WHERE folder IN ('data', '.') AND file_name IN (SELECT file_name FROM declared)
     GROUP BY file_name
-)
+)"""
+
+DATASET_LOAD = f"""
+WITH {_CHOSEN_FILES}
 SELECT file_name, folder, count(line) - count(problem) AS n_loaded, count(problem) AS n_rejected,
     if(file_name = 'transactions.csv',
         coalesce(sum(f[6]::INT * f[7]::DECIMAL(38, 2)), 0), NULL) AS total_revenue
@@ -59,6 +61,29 @@ FROM chosen LEFT JOIN judged USING (file_name, folder)
 GROUP BY file_name, folder
 """
 
+CSV_SALES_REPORT = f"""
+WITH {_CHOSEN_FILES},
+loaded AS MATERIALIZED (
+    SELECT file_name, f FROM chosen JOIN judged USING (file_name, folder) WHERE problem IS NULL
+),
+buyers AS (
+    SELECT f[1]::BIGINT AS id FROM loaded WHERE file_name = 'customers.csv'
+    GROUP BY id HAVING count(DISTINCT (f[2]::INT, f[3:5])) = 1
+),
+goods AS (
+    SELECT f[1]::BIGINT AS id, min(f[2]) AS category FROM loaded WHERE file_name = 'products.csv'
+    GROUP BY id HAVING count(DISTINCT (f[2:3], f[4]::DECIMAL(18, 2))) = 1
+)
+SELECT CASE WHEN buyers.id IS NULL THEN 'unknown_customer'
+        WHEN goods.id IS NULL THEN 'unknown_product' ELSE 'sale' END AS status,
+    category, f[4][:7] AS sale_month, count(*) AS n_orders,
+    count(DISTINCT f[2]::BIGINT) AS n_buyers, coalesce(sum(f[6]::INT), 0) AS items_sold,
+    coalesce(sum(f[6]::INT * f[7]::DECIMAL(38, 2)), 0) AS total_revenue
+FROM (FROM loaded WHERE file_name = 'transactions.csv')
+LEFT JOIN buyers ON buyers.id = f[2]::BIGINT LEFT JOIN goods ON goods.id = f[3]::BIGINT
+GROUP BY ALL
+"""
+
 CSV_TRANSACTIONS_INGEST = f"""
 WITH {_JUDGED_LINES}
 SELECT f[1]::BIGINT AS transaction_id, f[2]::BIGINT AS customer_id, f[3]::BIGINT AS product_id,

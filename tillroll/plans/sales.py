@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import sales, scorecards
-from tillroll.operators.cleaning import sales_master, with_products
+from tillroll.operators.cleaning import with_products
 from tillroll.operators.sentiment import score_reviews
 from tillroll.plans.inputs import all_transactions, known_sales, read_shop
 from tillroll.sources.schemas import CUSTOMERS, LEXICON, PRODUCTS, REVIEWS, TRANSACTIONS
@@ -19,16 +19,12 @@ def sales_overview_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the four sales chart tables and return the key figures, reading the sales once."""
-    transactions, customers, products = read_shop(
-        spark, data_dir, TRANSACTIONS, CUSTOMERS, PRODUCTS
-    )
-    master = sales_master(transactions, customers, products)
-    totals = materialize(sales.monthly_totals(master, "city", "persona", "category"))
+    totals = materialize(_totals(spark, data_dir, "city", "persona", "category", monthly=True))
     store = Store(spark, output_dir)
     store.publish_all(
         revenue_by_category=sales.revenue_by_category(totals),
         city_category_pivot=sales.city_category_pivot(totals),
-        age_histogram=sales.age_histogram(customers),
+        age_histogram=age_histogram(spark, data_dir),
         monthly_revenue=sales.monthly_revenue(totals),
     )
     return store.publish("sales_overview_report", sales.key_figures(totals))
@@ -38,23 +34,23 @@ def dashboard_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the overview page's table: headline figures, top city, categories and months."""
-    totals = materialize(sales.monthly_totals(known_sales(spark, data_dir), "city", "category"))
+    totals = materialize(_totals(spark, data_dir, "city", "category", monthly=True))
     return Store(spark, output_dir).publish("dashboard_overview", sales.overview_sections(totals))
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give total revenue, orders, units and mean order value, without storing anything."""
-    return sales.sales_kpis(sales.sales_totals(known_sales(spark, data_dir)))
+    return sales.sales_kpis(_totals(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the product categories by revenue."""
-    return sales.revenue_by_category(known_sales(spark, data_dir))
+    return sales.revenue_by_category(_totals(spark, data_dir, "category"))
 
 
 def city_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out units sold by city and category, for a heat map."""
-    return sales.city_category_pivot(known_sales(spark, data_dir))
+    return sales.city_category_pivot(_totals(spark, data_dir, "city", "category"))
 
 
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +60,7 @@ def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum revenue by the month of sale."""
-    return sales.monthly_revenue(known_sales(spark, data_dir))
+    return sales.monthly_revenue(_totals(spark, data_dir, monthly=True))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +92,9 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, PRODUCTS, TRANSACTIONS, REVIEWS, LEXICON
     )
     return scorecards.product_scorecard(products, transactions, score_reviews(reviews, lexicon))
+
+
+def _totals(spark: SparkSession, data_dir: str, *by: str, monthly: bool = False) -> DataFrame:
+    lines, customers, products = read_shop(spark, data_dir, TRANSACTIONS, CUSTOMERS, PRODUCTS)
+    product_sales = with_products(lines, products, "category")
+    return sales.known_totals(product_sales, customers, *by, monthly=monthly)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +40,23 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, failing if it is already there."""
+    file_system, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another writer has created {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, so that other libraries find the same place as Spark."""
     file_system, location = _resolve(spark, path)
@@ -49,9 +69,10 @@ def delete(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
-def delete_at_exit(spark: SparkSession, path: str) -> None:
-    """Like ``delete``, but not until the application ends."""
-    file_system, location = _resolve(spark, path)
+def create_until_exit(spark: SparkSession, folder: str) -> None:
+    """Make a folder of the library's own that is removed when the application ends."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
 

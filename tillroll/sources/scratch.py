@@ -1,6 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor.
 
-Only tables that ``materialize`` itself named are ever removed: by ``release``, at the end of a
+Only paths that this module itself named are ever removed: by ``release``, at the end of a
 ``scratch_scope``, or at the latest when the application ends.
 """
 
@@ -49,20 +49,27 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for intermediate files, which are removed like a scratch table."""
+    folder = f"{_application_folder(spark)}/scratch"
+    files.create_until_exit(spark, folder)
+    path = f"{folder}/{uuid.uuid4().hex}"
+    with _lock:
+        _live_tables.add(path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     Later steps read only the columns they need, and plan their joins on its true size.
     """
     spark = rows.sparkSession
-    folder = f"{_application_folder(spark)}/scratch"
-    path = f"{folder}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     with _shuffles_dropped(spark):
         rows.write.parquet(path)
-    files.delete_at_exit(spark, folder)
     table = spark.read.schema(rows.schema).parquet(path)
     with _lock:
-        _live_tables.add(path)
         _table_paths[table] = path
     return table
 

@@ -1,186 +1,194 @@
 """Result tables that are replaced, appended to or upserted without ever being half there.
 
-Every write goes to a new numbered folder, and counts only once a marker stands beside it::
+Every write goes to a new folder, and counts only once a manifest in ``versions`` lists it. Nothing
+is overwritten or deleted, so a failed run leaves the earlier result readable. A table has one
+writer at a time.
 
-    daily_revenue/00000001-full-0/      _00000001-full-0.done
-    daily_revenue/00000002-changes-1/   _00000002-changes-1.done
-    daily_revenue/00000003-changes-2/   (no marker: interrupted, so never read)
-
-A table is its last full folder plus the changes after it. Nothing is overwritten or deleted, so
-a failed run leaves the earlier result readable. A table has one writer at a time.
+Two things keep a small batch cheap in an old, large table. Folders of the same age are folded into
+one, so their number grows only with the logarithm of the batches. And a large folder is divided
+into buckets by key, of which a batch reads only those that it touches.
 """
 
 from __future__ import annotations
 
+import math
+import posixpath
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import takewhile
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from tillroll.operators.partitioning import fits_broadcast
+from tillroll.operators.partitioning import estimated_bytes, fits_broadcast
 from tillroll.session import run_together
 from tillroll.sources import files
 from tillroll.sources.scratch import fresh_folder
+from tillroll.sources.versions import History, Part, Version
 
-FULL, CHANGES = "full", "changes"
-VERSION, LIVE, ARRIVED = "_version", "_live", "_arrived"
-
-
-class Version(NamedTuple):
-    """One write to a table."""
-
-    number: int
-    kind: str
-    batch: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.batch}"
-
-    @property
-    def marker(self) -> str:
-        return f"_{self.name}.done"
+VERSION, LIVE, ARRIVED, BUCKET = "_version", "_live", "_arrived", "_bucket"
+# Ids that differ only in these low bits share a bucket, so a batch of recent ids touches few.
+ID_RUN_BITS = 12
 
 
 @dataclass
 class StoredTable:
-    """A table that is replaced as a whole, or grows by named batches."""
+    """A table that is replaced as a whole, or grows by named batches.
+
+    ``keys`` identify a row of a growing table, and the first one picks its bucket.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    schema: StructType | None = None
+    keys: Sequence[str] = ()
+    fold_width: int = 8
+    bucket_bytes: int = 2**25
+
+    def __post_init__(self) -> None:
+        self._history = History(self.spark, self.path)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        return self._history.latest().number > 0
 
     def batches(self) -> list[str]:
-        """The names of the batches written so far, oldest first."""
-        return [version.batch for version in self._finished()]
+        """The names of the latest hundred batches, oldest first."""
+        return list(self._history.latest().batches)
 
     def folders(self, before: str | None = None) -> list[str]:
         """The folders that make up the table, now or as it stood ``before`` a batch."""
-        versions = list(takewhile(lambda version: version.batch != before, self._finished()))
-        start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
-        return [f"{self.path}/{version.name}" for version in versions[start:]]
+        return [self._folder(part) for part in self._history.before(before).parts]
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows, now or as they stood ``before`` a batch."""
-        folders = self.folders(before)
-        if not folders:
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        return self._load(folders)
+        version = self._history.before(before)
+        return self._rows(version, [self._folder(part) for part in version.parts])
 
-    def read_span(self, rows: DataFrame, column: str, before: str | None = None) -> DataFrame:
-        """The stored rows whose ``column`` lies within the span that ``rows`` cover.
+    def read_around(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """At least the stored rows that share their first key with one of ``rows``.
 
-        The bounds reach the Parquet scan, so a batch of recent ids skips the older row groups.
+        Only the buckets of those keys are opened, and a small batch filters them as they are read.
         """
-        low, high = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
-        return self.read(before).where(F.col(column).between(low, high))
+        version, wanted = self._history.before(before), rows.select(self.keys[0])
+        finest = max((part.n_buckets for part in version.parts), default=1)
+        touched = wanted.select(self._bucket(wanted, finest)).distinct().collect() if finest > 1 else []
+        folders = [self._folder(part) for part in version.parts if part.n_buckets == 1]
+        for part in (part for part in version.parts if part.n_buckets > 1):
+            paths = {f"{self._folder(part)}/{BUCKET}={n % part.n_buckets}" for (n,) in touched}
+            folders += [path for path in paths if files.exists(self.spark, path)]
+        stored = self._rows(version, folders)
+        if fits_broadcast(wanted) and not fits_broadcast(stored):
+            return stored.join(wanted, wanted.columns, "left_semi")
+        return stored
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: str = "all") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._write(rows, FULL, "all")
+        self.adopt(self._write(rows).folder, rows.schema, batch)
         return self.read()
 
-    def append_unseen(self, batch: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add those of the distinct ``rows`` whose ``keys`` are new, and return them as stored.
+    def adopt(self, folder: str, schema: StructType, batch: str = "all") -> None:
+        """Make a folder that is already written, given relative to the table, the whole table."""
+        self._commit(batch, (Part(folder),), schema)
 
-        Put first the key that rises with time. A batch that is already there is not added again.
+    def append_unseen(self, batch: str, rows: DataFrame) -> DataFrame:
+        """Add those of the distinct ``rows`` whose keys are new, and return them as stored.
+
+        A batch that is already there is not added again.
         """
         if batch not in self.batches():
             if self.exists():
-                unseen = rows.join(self.read_span(rows, keys[0]), list(keys), "left_anti")
+                unseen = rows.join(self.read_around(rows), list(self.keys), "left_anti")
                 rows = unseen.select(rows.columns)
-            self._write(rows, CHANGES, batch)
-        return self._load_batch(batch)
-
-    def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
-        started = _versions(files.names_in(self.spark, self.path))
-        version = Version(started[-1].number + 1 if started else 1, kind, batch)
-        rows.write.save(f"{self.path}/{version.name}", self.file_format, **self.options)
-        files.create_marker(self.spark, f"{self.path}/{version.marker}")
-        self.schema = rows.schema
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, self.file_format, self.schema, **self.options)
-
-    def _load_batch(self, batch: str) -> DataFrame:
-        written = (version for version in self._finished() if version.batch == batch)
-        return self._load([f"{self.path}/{version.name}" for version in written])
+            self._append(batch, rows)
+        return self._rows_of(batch)
+
+    def _append(self, batch: str, rows: DataFrame) -> None:
+        """Add a folder, after folding each full row of equally old ones."""
+        version = self._history.latest()
+        parts, width = version.parts, self.fold_width
+        while len(parts) >= width and parts[-width].level == parts[-1].level:
+            older, due = parts[:-width], self._load(version, list(map(self._folder, parts[-width:])))
+            n_buckets = 2 ** math.ceil(math.log2(max(1, estimated_bytes(due) / self.bucket_bytes)))
+            folded = self._fold(due, has_older=bool(older))
+            parts = (*older, self._write(folded, parts[-1].level + 1, n_buckets))
+        self._commit(batch, (*parts, self._write(rows)), rows.schema)
+
+    def _fold(self, rows: DataFrame, has_older: bool) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, level: int = 0, n_buckets: int = 1) -> Part:
+        part = Part(_new_folder(self._history.latest().number + 1), level, n_buckets)
+        buckets = {BUCKET: self._bucket(rows, n_buckets)} if n_buckets > 1 else {}
+        if level:
+            rows = rows.withColumns(buckets).hint("rebalance", *buckets)
+        writer = rows.write.partitionBy(*buckets)
+        writer.save(self._folder(part), self.file_format, **self.options)
+        return part
+
+    def _commit(self, batch: str, parts: tuple[Part, ...], schema: StructType) -> None:
+        self._history.commit(self._history.latest().followed_by(batch, parts, schema.jsonValue()))
+
+    def _bucket(self, rows: DataFrame, n_buckets: int) -> Column:
+        key = F.col(self.keys[0])
+        if isinstance(rows.schema[self.keys[0]].dataType, IntegralType):
+            key = F.shiftright(key.cast("bigint"), ID_RUN_BITS)
+        return F.pmod(F.xxhash64(key), F.lit(n_buckets))
+
+    def _rows(self, version: Version, folders: list[str]) -> DataFrame:
+        return self._load(version, folders)
+
+    def _rows_of(self, batch: str) -> DataFrame:
+        version = self._history.after(batch)
+        return self._rows(version, [self._folder(version.parts[-1])])
+
+    def _load(self, version: Version, folders: list[str]) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        reader = self.spark.read.options(recursiveFileLookup=True, **self.options)
+        return reader.load(folders, self.file_format, StructType.fromJson(version.schema))
 
-    def _finished(self) -> list[Version]:
-        names = files.names_in(self.spark, self.path)
-        present = set(names)
-        return [version for version in _versions(names) if version.marker in present]
+    def _folder(self, part: Part) -> str:
+        parent, _, name = self.path.rpartition("/")
+        return posixpath.join(parent, posixpath.normpath(f"{name}/{part.folder}"))
 
 
-@dataclass
 class KeyedTable(StoredTable):
     """A table with one row per key, where a batch writes only the rows that it changes.
 
-    Reading keeps the newest row of each key. Once ``max_folders`` have piled up, the next batch
-    folds them into one, which also bounds the number of rows that share a key.
+    Reading keeps the newest row of each key.
     """
 
-    keys: Sequence[str] = ()
-    max_folders: int = 32
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current row of each key, now or as it stood ``before`` a batch."""
-        rows = super().read(before)
-        return _visible(self._newest(rows) if len(self.folders(before)) > 1 else rows)
-
-    def read_around(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """At least the stored rows that share a key with ``rows``.
-
-        A small batch filters a large table as it is scanned, so that the table is not shuffled.
-        """
-        stored, keys = self.read(before), rows.select(*self.keys)
-        if fits_broadcast(keys) and not fits_broadcast(stored):
-            return stored.join(keys, keys.columns, "left_semi")
-        return stored
-
     def upsert(self, batch: str, rows: DataFrame, keep: Column | None = None) -> DataFrame:
         """Insert or replace one row per key, and return those rows as stored.
 
-        A row for which ``keep`` is false removes its key. A batch is applied only once.
+        A row for which ``keep`` is false removes its key. A batch that is there is not applied again.
         """
-        applied = self.batches()
-        number = applied.index(batch) if batch in applied else len(applied)
-        if batch not in applied:
+        version = self._history.latest()
+        if batch not in version.batches:
             live = F.lit(True) if keep is None else keep
-            changes = rows.withColumns({VERSION: F.lit(number), LIVE: live})
-            if len(self.folders()) < self.max_folders:
-                self._write(changes, CHANGES if applied else FULL, batch)
-            else:
-                folded = self._newest(super().read().unionByName(changes)).where(LIVE)
-                self._write(folded, FULL, batch)
-        return _visible(self._load_batch(batch).where(F.col(VERSION) == number))
-
-    def merge(
-        self, batch: str, rows: DataFrame, *aggregates: Column, span: str | None = None
-    ) -> DataFrame:
-        """Upsert the ``aggregates`` of each key's ``rows`` taken together with its stored row.
+            self._append(batch, rows.withColumns({VERSION: F.lit(version.number), LIVE: live}))
+        return self._rows_of(batch)
 
-        Keys must not be null. Name one that rises with time as ``span``, and only that stretch of
-        the table is read.
-        """
+    def merge(self, batch: str, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Upsert the ``aggregates`` of each non-null key's ``rows`` together with its stored row."""
         both = rows.withColumn(ARRIVED, F.lit(True))
         if self.exists():
-            stored = self.read_span(rows, span) if span else self.read_around(rows)
-            both = both.unionByName(stored, allowMissingColumns=True)
+            both = both.unionByName(self.read_around(rows), allowMissingColumns=True)
         merged = both.groupBy(*self.keys).agg(*aggregates, F.bool_or(ARRIVED).alias(ARRIVED))
         return self.upsert(batch, merged.where(ARRIVED).drop(ARRIVED))
 
+    def _fold(self, rows: DataFrame, has_older: bool) -> DataFrame:
+        """A removal has to stay for as long as an older folder may hold its key."""
+        return self._newest(rows) if has_older else self._newest(rows).where(LIVE)
+
+    def _rows(self, version: Version, folders: list[str]) -> DataFrame:
+        rows = self._load(version, folders)
+        return (self._newest(rows) if len(folders) > 1 else rows).where(LIVE).drop(VERSION, LIVE)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
         aged = rows.withColumn("_age", F.row_number().over(newest_first))
@@ -194,13 +202,13 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark)
 
-    def table(self, name: str, **settings) -> StoredTable:
+    def table(self, name: str, *keys: str, **settings) -> StoredTable:
         """The table of that name, whether or not it has been written."""
-        return StoredTable(self.spark, f"{self.root}/{name}", **settings)
+        return StoredTable(self.spark, f"{self.root}/{name}", keys=keys, **settings)
 
-    def keyed_table(self, name: str, *keys: str) -> KeyedTable:
+    def keyed_table(self, name: str, *keys: str, **settings) -> KeyedTable:
         """The table of that name, holding one row per value of ``keys``."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", keys=keys)
+        return KeyedTable(self.spark, f"{self.root}/{name}", keys=keys, **settings)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of any earlier table of that name, and read them back."""
@@ -211,17 +219,28 @@ class Store:
         writes = [partial(self.publish, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, *writes)))
 
+    def publish_split(
+        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
+    ) -> list[DataFrame]:
+        """Publish several tables, with the given ``columns`` each, in one pass over ``rows``.
+
+        ``destination`` is the name of the table that a row goes to.
+        """
+        folder = f"{next(iter(columns))}/{_new_folder(0)}"
+        writer = rows.withColumn("_table", destination).write.partitionBy("_table")
+        writer.parquet(f"{self.root}/{folder}")
+        for name, wanted in columns.items():
+            if files.exists(self.spark, f"{self.root}/{folder}/_table={name}"):
+                self.table(name).adopt(f"../{folder}/_table={name}", rows.select(*wanted).schema)
+            else:
+                self.publish(name, rows.select(*wanted).limit(0))
+        return [self.read(name) for name in columns]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a published or appended table."""
         return self.table(name).read()
 
 
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(LIVE).drop(VERSION, LIVE)
-
-
-def _versions(names: Sequence[str]) -> list[Version]:
-    parts = (name.split("-", 2) for name in names)
-    return [
-        Version(int(part[0]), *part[1:]) for part in parts if len(part) == 3 and part[0].isdigit()
-    ]
+def _new_folder(number: int) -> str:
+    """A name that an interrupted write cannot have taken."""
+    return f"{number:08d}-{uuid.uuid4().hex[:12]}"

@@ -6,31 +6,50 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.operators.cleaning import clean_transactions, content_sum
 from tillroll.sources import files
+from tillroll.sources.schemas import TRANSACTIONS
 from tillroll.sources.store import KeyedTable, Store
-from tillroll.sources.tables import locate, read_table
+from tillroll.sources.tables import InputError, locate, read_table
 
-BACKLOG_BATCHES = 3
-MAX_FILES_PER_BATCH = 2000
+REPLAY_BATCHES = 3
+FILES_PER_BATCH = 2000
 MAX_PART_ROWS = 50_000
 
 
-def open_feed(spark: SparkSession, data_dir: str, name: str, store: Store) -> DataFrame:
-    """Stream a table in batches of files, with its declared schema.
+def open_feed(
+    spark: SparkSession, data_dir: str, name: str, store: Store, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream a table, with its declared schema, in batches of up to ``files_per_batch`` files.
 
-    A folder is followed as it is, and files that land later are picked up. A single file is taken
-    as a fixed snapshot: it is cut into parts in the store, once, and those are replayed.
+    A folder is followed as it is, and files that land later are picked up. A single file is cut
+    into parts in the store, once, and those are replayed. If its rows have changed by a later run,
+    that run is refused, since a stream cannot take back what it has counted.
     """
     table = read_table(spark, data_dir, name)
     (folder,) = locate(spark, data_dir, name)
+    per_batch = FILES_PER_BATCH
     if not files.is_folder(spark, folder):
-        part_rows = min(math.ceil(table.count() / BACKLOG_BATCHES), MAX_PART_ROWS)
+        n_rows, content = table.agg(F.count("*"), content_sum(table).cast("string")).first()
+        part_rows = min(math.ceil(n_rows / REPLAY_BATCHES), MAX_PART_ROWS)
         parts = store.table(f"feed_{name}", options={"maxRecordsPerFile": str(part_rows)})
-        table = parts.read() if parts.exists() else parts.replace(table)
+        if parts.batches() not in ([], [content]):
+            raise InputError(
+                f"{folder} has changed since the stream in {store.root} read it. Use a new output "
+                "folder, and deliver the table as a folder to which files are added."
+            )
+        table = parts.read() if parts.exists() else parts.replace(table, content)
         (folder,) = parts.folders()
-    per_batch = min(math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-    return spark.readStream.load(folder, "parquet", table.schema, maxFilesPerTrigger=per_batch)
+        per_batch = min(math.ceil(len(table.inputFiles()) / REPLAY_BATCHES), per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or per_batch)
+    return reader.load(folder, "parquet", table.schema)
+
+
+def order_feed(store: Store, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The stream of order lines, cleaned."""
+    return clean_transactions(open_feed(store.spark, data_dir, TRANSACTIONS, store, files_per_batch))
 
 
 def run_feed(

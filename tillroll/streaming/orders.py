@@ -2,7 +2,7 @@
 
 Rows count however late they come, so there are no watermarks. Running aggregates use Spark's
 state store. What would grow there with every row, such as the lines seen so far, is kept in
-stored tables instead, of which a batch reads only the span that it touches.
+stored tables instead, of which a batch reads only the buckets that it touches.
 """
 
 from __future__ import annotations
@@ -12,32 +12,37 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
 from tillroll.operators import baskets, rfm, sales
-from tillroll.operators.cleaning import clean_transactions, dated, sales_master, with_products
+from tillroll.operators.cleaning import dated, sales_master, with_products
 from tillroll.session import run_together
 from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_tables
-from tillroll.streaming.feeds import open_feed, run_feed, upsert_into
+from tillroll.streaming.feeds import order_feed, run_feed, upsert_into
 
 GRACE_DAYS = 1
 
 
 def stream_transaction_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each order line once, to the clean table or the quarantine, and return both."""
     store = Store(spark, output_dir)
-    clean, quarantine = store.table("clean_lines"), store.table("quarantined_transactions")
+    keys = ["transaction_id", "loaded_at"]
+    clean = store.table("clean_lines", *keys)
+    quarantine = store.table("quarantined_transactions", *keys)
     status = (
         F.when(F.isnull("sale_date"), "bad_date")
         .when(F.isnull("total_revenue"), "no_revenue")
         .when(F.col("is_malformed"), "bad_discount")
         .otherwise("ok")
     )
-    lines = clean_transactions(open_feed(spark, data_dir, TRANSACTIONS, store)).select(
-        "transaction_id",
-        "loaded_at",
+    lines = order_feed(store, data_dir, files_per_batch).select(
+        *keys,
         "customer_id",
         "product_id",
         "sale_date",
@@ -47,12 +52,11 @@ def stream_transaction_ingest(
     )
 
     def append_new_lines(rows: DataFrame, batch: str) -> None:
-        arrived, keys = checkpoint(rows.distinct()), ["transaction_id", "loaded_at"]
-        is_ok = F.col("status") == "ok"
+        arrived, is_ok = checkpoint(rows.distinct()), F.col("status") == "ok"
         run_together(
             spark,
-            lambda: clean.append_unseen(batch, arrived.where(is_ok), keys),
-            lambda: quarantine.append_unseen(batch, arrived.where(~is_ok), keys),
+            lambda: clean.append_unseen(batch, arrived.where(is_ok)),
+            lambda: quarantine.append_unseen(batch, arrived.where(~is_ok)),
         )
 
     run_feed(lines, store, "transaction_ingest", append_new_lines, every)
@@ -60,14 +64,18 @@ def stream_transaction_ingest(
 
 
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep orders and revenue per day of sale current; late rows correct their own day."""
     store = Store(spark, output_dir)
     table = store.keyed_table("daily_revenue", "sale_date")
     is_late = F.datediff(F.col("loaded_at").cast("date"), "sale_date") > GRACE_DAYS
     days = (
-        dated(clean_transactions(open_feed(spark, data_dir, TRANSACTIONS, store)))
+        dated(order_feed(store, data_dir, files_per_batch))
         .groupBy("sale_date")
         .agg(
             F.count("*").alias("n_orders"),
@@ -81,7 +89,11 @@ def stream_daily_revenue(
 
 
 def stream_rfm_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each buyer's purchase features current without reading their history again.
 
@@ -90,14 +102,18 @@ def stream_rfm_features(
     """
     store = Store(spark, output_dir)
     table = store.keyed_table("buyer_totals", "customer_id")
-    totals = rfm.buyer_totals(clean_transactions(open_feed(spark, data_dir, TRANSACTIONS, store)))
+    totals = rfm.buyer_totals(order_feed(store, data_dir, files_per_batch))
     run_feed(totals, store, "rfm_features", upsert_into(table), every)
     stored = table.read()
     return rfm.with_recency(stored, stored.agg(F.max("last_date")).scalar())
 
 
 def stream_city_kpis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep orders, units and revenue per city and category current.
 
@@ -114,7 +130,7 @@ def stream_city_kpis(
         totals = known.groupBy(keys).agg(*sales.order_measures(), last_load)
         table.merge(batch, totals, *sales.summed_measures(), last_load)
 
-    lines = clean_transactions(open_feed(spark, data_dir, TRANSACTIONS, store))
+    lines = order_feed(store, data_dir, files_per_batch)
     needed = lines.select("customer_id", "product_id", "quantity", "total_revenue", "loaded_at")
     run_feed(needed, store, "city_kpis", add_batch, every)
     return table.read().select(
@@ -128,7 +144,11 @@ def stream_city_kpis(
 
 
 def stream_pair_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the bought-together counts current, adding only the pairs that new labels complete."""
     _, products = read_tables(spark, data_dir, TRANSACTIONS, PRODUCTS)
@@ -144,6 +164,6 @@ def stream_pair_counts(
         new_pairs = baskets.completed_pairs(grown)
         pair_table.merge(batch, new_pairs, F.sum("n_customers").alias("n_customers"))
 
-    lines = open_feed(spark, data_dir, TRANSACTIONS, store).select("customer_id", "product_id")
+    lines = order_feed(store, data_dir, files_per_batch).select("customer_id", "product_id")
     run_feed(lines, store, "pair_counts", add_batch, every)
     return pair_table.read()

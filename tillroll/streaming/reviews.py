@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import sentiment
-from tillroll.operators.cleaning import as_last_loaded, clean_transactions, with_products
+from tillroll.operators.cleaning import as_last_loaded, with_products
 from tillroll.operators.joins import lookup
 from tillroll.session import run_together
 from tillroll.sources.schemas import LEXICON, PRODUCTS, REVIEWS, TRANSACTIONS
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.store import Store
 from tillroll.sources.tables import locate, read_tables
-from tillroll.streaming.feeds import open_feed, run_feed
+from tillroll.streaming.feeds import open_feed, order_feed, run_feed
 
 MIN_REVIEWS = 10
 ONE_NEGATIVE_IN = 3
 
 
 def stream_complaint_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a watch list of the products with ten reviews or more, a third of them negative.
 
@@ -28,7 +32,7 @@ def stream_complaint_alerts(
     """
     _, products, lexicon = read_tables(spark, data_dir, REVIEWS, PRODUCTS, LEXICON)
     store = Store(spark, output_dir)
-    scores = store.table("review_scores")
+    scores = store.table("review_scores", "review_id")
     moods = store.keyed_table("product_moods", "product_id")
     watch_list = store.keyed_table("watch_list", "product_id")
     category = F.max("category").alias("category")
@@ -36,7 +40,7 @@ def stream_complaint_alerts(
     def add_batch(rows: DataFrame, batch: str) -> None:
         known = with_products(checkpoint(rows.distinct()), products, "category")
         scored = sentiment.score_reviews(known, lexicon).drop("review_text")
-        new = scores.append_unseen(batch, scored, ["review_id"])
+        new = scores.append_unseen(batch, scored)
         added = new.groupBy("product_id").agg(category, *sentiment.mood_measures())
         changed = moods.merge(batch, added, category, *sentiment.summed_mood())
         candidates = changed.where(F.col("n_reviews") >= MIN_REVIEWS).select(
@@ -49,13 +53,17 @@ def stream_complaint_alerts(
         is_troubled = F.col("n_negative") * ONE_NEGATIVE_IN >= F.col("n_reviews")
         watch_list.upsert(batch, candidates, keep=is_troubled)
 
-    reviews = open_feed(spark, data_dir, REVIEWS, store).drop("transaction_id", "rating")
-    run_feed(reviews, store, "complaint_alerts", add_batch, every)
+    reviews = open_feed(spark, data_dir, REVIEWS, store, files_per_batch)
+    run_feed(reviews.drop("transaction_id", "rating"), store, "complaint_alerts", add_batch, every)
     return watch_list.read()
 
 
 def stream_verified_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the reviews that name a real order line and its product, with the buyer and the day.
 
@@ -65,12 +73,13 @@ def stream_verified_reviews(
     locate(spark, data_dir, REVIEWS, TRANSACTIONS)
     store = Store(spark, output_dir)
     keys, details = ["transaction_id", "product_id"], ["customer_id", "sale_date", "loaded_at"]
-    claims = store.table("review_claims")
+    claims = store.table("review_claims", "transaction_id", "review_id")
     purchases = store.keyed_table("purchases", *keys)
     verified = store.keyed_table("verified_reviews", "review_id")
 
-    reviews = open_feed(spark, data_dir, REVIEWS, store).select("review_id", *keys, "rating")
-    lines = clean_transactions(open_feed(spark, data_dir, TRANSACTIONS, store))
+    reviews = open_feed(spark, data_dir, REVIEWS, store, files_per_batch)
+    reviews = reviews.select("review_id", *keys, "rating")
+    lines = order_feed(store, data_dir, files_per_batch)
     both = reviews.unionByName(lines.select(*keys, *details), allowMissingColumns=True)
 
     def add_batch(rows: DataFrame, batch: str) -> None:
@@ -79,12 +88,12 @@ def stream_verified_reviews(
         arrived_lines = rows.where(~is_review).select(*keys, *details)
         new_claims, changed_lines = run_together(
             spark,
-            lambda: claims.append_unseen(batch, arrived_claims, ["review_id"]),
-            lambda: purchases.merge(batch, arrived_lines, *latest, span=keys[0]),
+            lambda: claims.append_unseen(batch, arrived_claims),
+            lambda: purchases.merge(batch, arrived_lines, *latest),
         )
-        matches = lookup(new_claims, purchases.read_span(new_claims, keys[0]), keys)
+        matches = lookup(new_claims, purchases.read_around(new_claims), keys)
         if claims.folders(before=batch):
-            waiting = claims.read_span(changed_lines, keys[0], before=batch)
+            waiting = claims.read_around(changed_lines, before=batch)
             matches = matches.unionByName(lookup(waiting, changed_lines, keys))
         verified.upsert(batch, matches.select(*reviews.columns, "customer_id", "sale_date"))
 
