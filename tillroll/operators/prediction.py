@@ -1,4 +1,4 @@
-"""Supervised MLlib models: churn, persona, product demand and the rating behind a text.
+"""Supervised MLlib models: churn, spend, persona, product demand and the rating behind a text.
 
 Models that predict the future train on earlier replays of the same question, so that no row
 after the cut-off reaches their inputs or their labels.
@@ -12,11 +12,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED
+from tillroll.functions.money import money_sum
 from tillroll.functions.numbers import ratio, sum_or_zero
 from tillroll.functions.text import bigrams, tokens
 from tillroll.operators.cleaning import dated
@@ -26,6 +27,9 @@ from tillroll.sources.scratch import materialize
 
 # Keeps the ordering rate of a brand-new buyer from looking huge.
 TENURE_PRIOR_DAYS = 30
+SPEND_DAYS = 90
+SPEND_REPLAYS = 4
+MIN_SPEND_EXAMPLES = 50
 DEMAND_DAYS = 30
 DEMAND_LOOKBACKS = (1, 3, 12)
 DEMAND_REPLAYS = 4
@@ -65,6 +69,66 @@ def predict_churn(transactions: DataFrame, cutoff: Column, horizon: int = CHURN_
     return buyers.select("customer_id", "recency", "churned", chance.alias("churn_probability"))
 
 
+def predict_spend(transactions: DataFrame, cutoff: Column, days: int = SPEND_DAYS) -> DataFrame:
+    """Each buyer's spend in the ``days`` before and after ``cutoff``, the latter predicted too.
+
+    A buyer is expected to go on at their lifetime rate, times a factor that a Poisson regression
+    learns from their habits. It trains on replays from the last four periods, so that no season
+    sets the level alone, and is unbiased in total. Without such history the factor is 1.
+    """
+    age, spend = F.datediff(cutoff, "sale_date"), F.col("total_revenue")
+
+    def spend_in(period: int) -> Column:
+        return money_sum(F.when(F.floor(age / days) == period, spend))
+
+    def standing(period: int) -> Column:
+        """A buyer at the end of a period, counted back from the cut-off, and what came next."""
+        is_past, tenure = age >= period * days, F.max(age) - period * days
+        rate = F.sum(F.when(is_past, spend)).cast("double") / (F.abs(tenure) + days)
+        n_recent = F.count_if(is_past & (age < (period + 1) * days))
+        habits = _habits(F.date_sub(cutoff, period * days))
+        return F.struct(
+            F.array_append(habits, F.log1p(n_recent)).alias("habits"),
+            F.greatest(rate * days, F.lit(0.0)).alias("usual"),
+            F.greatest(spend_in(period - 1).cast("double"), F.lit(0.0)).alias("next"),
+        )
+
+    buyers = materialize(
+        dated(transactions)
+        .where(F.isnotnull("customer_id"))
+        .groupBy("customer_id")
+        .agg(
+            spend_in(0).alias("previous_spend"),
+            spend_in(-1).alias("actual_spend"),
+            standing(0).dropFields("next").alias("now"),
+            F.array(*map(standing, range(1, SPEND_REPLAYS + 1))).alias("replays"),
+        )
+        .where(F.isnotnull("now.habits"))
+    )
+    training = buyers.select(F.inline("replays")).where(F.col("usual") > 0)
+    training = training.withColumn("label", F.col("next") / F.col("usual"))
+    factor = F.lit(1.0)
+    if training.where(F.col("next") > 0).count() >= MIN_SPEND_EXAMPLES:
+        learner = GeneralizedLinearRegression(
+            family="poisson", weightCol="usual", regParam=1e-4, tol=1e-3
+        )
+        model = learner.fit(training.withColumn("features", array_to_vector("habits")))
+        buyers = model.transform(buyers.withColumn("features", array_to_vector("now.habits")))
+        factor = F.col("prediction")
+    predicted = (F.col("now.usual") * factor).alias("predicted_spend")
+    return buyers.select("customer_id", "previous_spend", "actual_spend", predicted)
+
+
+def spend_error(predictions: DataFrame) -> DataFrame:
+    """The mean absolute error, beside that of repeating the last period, and the ratio of totals."""
+    actual, predicted = F.col("actual_spend").cast("double"), F.col("predicted_spend")
+    return predictions.agg(
+        F.avg(F.abs(predicted - actual)).alias("mean_error"),
+        F.avg(F.abs(F.col("previous_spend") - actual)).alias("baseline_error"),
+        ratio(F.sum(predicted), F.sum(actual)).alias("total_ratio"),
+    )
+
+
 def area_under_roc(rows: DataFrame, outcome: str, scores: Sequence[str]) -> DataFrame:
     """For each ``score`` column, the chance that a true outcome scores above a false one.
 

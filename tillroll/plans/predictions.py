@@ -27,6 +27,18 @@ def churn_prediction(
     return stored
 
 
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Predict, as of 90 days ago, what each buyer would spend since, beside what they did spend."""
+    transactions = all_transactions(spark, data_dir)
+    store = Store(spark, output_dir)
+    spends = prediction.predict_spend(transactions, cutoff_day(transactions, prediction.SPEND_DAYS))
+    stored = store.publish("customer_value_forecast", spends)
+    report(store, "customer_value_error", prediction.spend_error(stored))
+    return stored
+
+
 def persona_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

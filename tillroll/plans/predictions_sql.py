@@ -8,6 +8,13 @@ SELECT customer_id, min(age) FILTER (age >= 0) AS recency, min(age) >= 0 AS chur
 FROM aged WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING max(age) >= 0
 """
 
+SPEND_FACTS = f"""
+WITH {LINES}, aged AS (SELECT *, max(sale_date) OVER () - 90 - sale_date AS age FROM lines)
+SELECT customer_id, coalesce(sum(revenue) FILTER (age BETWEEN 0 AND 89), 0) AS previous_spend,
+    coalesce(sum(revenue) FILTER (age < 0), 0) AS actual_spend
+FROM aged WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING max(age) >= 0
+"""
+
 DEMAND_FACTS = f"""
 WITH {LINES}, aged AS (SELECT *, max(sale_date) OVER () - 30 - sale_date AS age FROM lines)
 SELECT product_id, coalesce(sum(quantity) FILTER (age BETWEEN 0 AND 29), 0) AS previous_units,
