@@ -23,12 +23,16 @@ from tillroll.streaming import orders
         customers.customer_segments,
         customers.lookalike_customers,
         customers.rfm_quintile_scores,
+        customers.shopping_sessions,
+        estimates.approx_order_value_quantiles,
         estimates.approx_frequent_phrases,
         forecasts.revenue_forecast,
         generation.exact_transaction_sample,
         loading.transactions_upsert,
         orders.stream_daily_revenue,
+        predictions.customer_value_forecast,
         predictions.product_demand_forecast,
+        recommendations.copurchase_groups,
         recommendations.copurchase_rank,
         recommendations.frequent_label_sets,
         reviews.complaint_topics,

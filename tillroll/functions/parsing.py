@@ -21,6 +21,12 @@ def parse_hour(text: Column) -> Column:
     return F.when(text.rlike(CLOCK_TIME), F.substring(text, 1, 2).try_cast("int"))
 
 
+def parse_seconds(text: Column) -> Column:
+    """The seconds since midnight of a real time of day written exactly ``HH:mm:ss``."""
+    minutes, seconds = (F.substring(text, start, 2).try_cast("int") for start in (4, 7))
+    return (parse_hour(text) * 60 + minutes) * 60 + seconds
+
+
 def percent_digits(text: Column) -> Column:
     """The number in a percent such as ``' 12.5 %'``, kept as text so that no digit is lost."""
     bare = F.trim(F.replace(text, F.lit("%")))

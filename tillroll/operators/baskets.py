@@ -30,6 +30,12 @@ def customer_baskets(sales: DataFrame) -> DataFrame:
     )
 
 
+def counted_baskets(sales: DataFrame) -> DataFrame:
+    """The distinct ``labels`` and the ``n_lines`` of each ``customer_id``, null included."""
+    labels, n_lines = F.collect_set("product_name").alias("labels"), F.count("*").alias("n_lines")
+    return sales.groupBy("customer_id").agg(labels, n_lines)
+
+
 def distinct_product_labels(sales: DataFrame) -> DataFrame:
     """The labels that have sold at least once."""
     return sales.select("product_name").where(F.isnotnull("product_name")).distinct()

@@ -42,10 +42,11 @@ def with_recency(totals: DataFrame, as_of: Column) -> DataFrame:
 
 
 def rfm_features(transactions: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Each buyer's purchase features. Recency counts to ``as_of``, or the last day of any sale."""
+    """Each buyer's purchase features, stored. Recency counts to ``as_of``, or the last day of all."""
+    totals = materialize(buyer_totals(transactions))
     if as_of is None:
-        as_of = transactions.agg(F.max("sale_date")).scalar()
-    return with_recency(buyer_totals(transactions), as_of).drop("last_date")
+        as_of = F.lit(totals.agg(F.max("last_date")).first()[0]).cast("date")
+    return with_recency(totals, as_of).drop("last_date")
 
 
 def rfm_with_demographics(features: DataFrame, customers: DataFrame) -> DataFrame:
@@ -109,9 +110,9 @@ def quintile_scores(features: DataFrame) -> DataFrame:
     """Scores from 1 to 5, one more for each full fifth of the buyers that is strictly worse.
 
     Only the value at each exact fifth matters. Those twelve values are found first, and buyers
-    are compared with them, so that they are never ranked one by one.
+    are compared with them, so that they are never ranked one by one. ``features`` are stored.
     """
-    buyers = materialize(features.where(F.isnotnull("recency")).drop("avg_discount"))
+    buyers = features.where(F.isnotnull("recency"))
     merits = {
         "r_score": -F.col("recency"),
         "f_score": F.col("frequency"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import rfm, scorecards, segments
+from tillroll.operators import rfm, scorecards, segments, sessions
 from tillroll.operators.cleaning import cutoff_day, dated
 from tillroll.operators.neighbours import nearest_neighbours
 from tillroll.operators.rfm import CUSTOMER_FEATURES, PURCHASE_FEATURES
@@ -48,6 +48,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.cohort_retention(all_transactions(spark, data_dir))
 
 
+def shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each customer's order lines into trips, with their size, value and the gap before."""
+    return sessions.shopping_sessions(all_transactions(spark, data_dir))
+
+
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each known customer's purchases, favourite category and review mood in one record."""
     customers, transactions, products, reviews, lexicon = read_shop(
@@ -88,7 +93,7 @@ def dashboard_segments(
     Unlike in ``customer_segments``, clusters are named by their unrounded means.
     """
     store = Store(spark, output_dir)
-    buyers = materialize(rfm_features(spark, data_dir))
+    buyers = rfm_features(spark, data_dir)
     clustered = segments.cluster_customers(buyers, PURCHASE_FEATURES)
     names = _named_clusters(clustered, PURCHASE_FEATURES, digits=None)
     profiles = store.publish("dashboard_segments", segments.customer_profiles(clustered, names))
@@ -125,7 +130,7 @@ def segment_migration(
     """Store segments learned 90 days ago, and show where each buyer was then and is today."""
     transactions = dated(all_transactions(spark, data_dir))
     cutoff = cutoff_day(transactions, MIGRATION_DAYS)
-    then = materialize(rfm.rfm_features(transactions.where(F.col("sale_date") <= cutoff), cutoff))
+    then = rfm.rfm_features(transactions.where(F.col("sale_date") <= cutoff), cutoff)
     now = rfm.rfm_features(transactions, F.date_add(cutoff, MIGRATION_DAYS))
 
     fitted = segments.fit_segments(then, PURCHASE_FEATURES)

@@ -99,3 +99,24 @@ SELECT purchases.*, favourite_category, count(review_id) AS n_reviews,
 FROM purchases LEFT JOIN favourites USING (customer_id) LEFT JOIN own_reviews USING (customer_id)
 GROUP BY ALL
 """
+
+SHOPPING_SESSIONS = f"""
+WITH {LINES},
+timed AS (
+    SELECT *, sale_date + try_cast(txn_time AS TIME) AS moment FROM lines
+    WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL
+        AND regexp_full_match(txn_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+),
+paused AS (
+    SELECT *, date_diff('second', lag(moment) OVER in_order, moment) AS pause FROM timed
+    WINDOW in_order AS (PARTITION BY customer_id ORDER BY moment)
+),
+numbered AS (
+    SELECT *, 1 + count(*) FILTER (pause > 1800) OVER so_far AS session_no FROM paused
+    WINDOW so_far AS (PARTITION BY customer_id ORDER BY moment)
+)
+SELECT customer_id, session_no, min(moment) AS started_at, max(moment) AS ended_at,
+    count(*) AS n_orders, count(DISTINCT product_id) AS n_products,
+    coalesce(sum(revenue), 0) AS total_revenue, max(pause) FILTER (pause > 1800) AS gap_seconds
+FROM numbered GROUP BY customer_id, session_no
+"""

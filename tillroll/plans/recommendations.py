@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators import baskets, graph, itemsets, recommend
 from tillroll.operators.cleaning import cutoff_day, with_products
 from tillroll.operators.cooccurrence import product_purchases, shared_buyers
@@ -32,11 +33,13 @@ def bought_together_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = 3
 ) -> DataFrame:
     """Store, for every label, the labels that the most customers also bought."""
-    sales = product_sales(spark, data_dir, "product_name")
-    top = baskets.top_companions(baskets.label_matrix(baskets.customer_baskets(sales)), top_n)
+    held = materialize(baskets.counted_baskets(product_sales(spark, data_dir, "product_name")))
+    top = baskets.top_companions(baskets.label_matrix(held.dropna()), top_n)
     store = Store(spark, output_dir)
-    stored, n_lines = run_together(
-        spark, lambda: store.publish("bought_together_recommendations", top), sales.count
+    stored, (n_lines,) = run_together(
+        spark,
+        lambda: store.publish("bought_together_recommendations", top),
+        held.agg(sum_or_zero("n_lines")).first,
     )
     log.info("%d order lines have a known product", n_lines)
     return stored
