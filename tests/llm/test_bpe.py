@@ -16,13 +16,14 @@ from tests.llm.corpora import odd_rows, stored_rows
 from tillroll.llm import bpe, jobs
 from tillroll.sources.literals import small_table
 
-PIECES = [*"aZ9'.,-é中。😀\x1c\x85\xa0\u2003\u200b\u3000\n\r\t", " ", " ", "   ", "'s", "'ll", "the"]
+PIECES = [*"aZ9'.,-é中。😀\x1c\x85\xa0\u2003\u200b\u3000\n\r\t  ", "   ", "'s", "'ll", "the"]
 
 
 @pytest.fixture(scope="module")
 def encoding(spark) -> tiktoken.Encoding:
-    ranks = bpe.read_ranks(spark)
-    return tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(spark), special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")

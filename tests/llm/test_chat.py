@@ -66,8 +66,8 @@ def chats(spark, conversations):
 
 def test_each_record_gets_the_layout_of_its_fingerprint(spark):
     texts = [json.dumps(record) for record, _, _ in RECORDS] + [None, "", "{broken"]
-    records = with_clashing_columns(small_table(spark, list(enumerate(texts)), "n long, record string"))
-    found = sorted(canonical_turns(records, "n", "record").collect())
+    records = small_table(spark, list(enumerate(texts)), "n long, record string")
+    found = sorted(canonical_turns(with_clashing_columns(records), "n", "record").collect())
     expected = [(layout, turns) for _, layout, turns in RECORDS] + [(None, None)] * 3
     assert [(row.layout, pairs(row.turns)) for row in found] == expected
     assert found[3].fingerprint != found[4].fingerprint
@@ -81,7 +81,8 @@ def test_field_paths_reach_into_objects_and_arrays(spark):
 
 def test_a_new_layout_only_has_to_be_declared_and_must_be_unambiguous(spark):
     tickets = Layout("tickets", [Turn("user", "ticket.body"), Turn("assistant", "reply")])
-    records = small_table(spark, [(None, '{"ticket": {"body": "Hi"}, "reply": "Hello"}')] * 2, "n int, j string")
+    ticket = '{"ticket": {"body": "Hi"}, "reply": "Hello"}'
+    records = small_table(spark, [(None, ticket)] * 2, "n int, j string")
     found = canonical_turns(records, "n", "j", [tickets]).collect()
     assert [pairs(row.turns) for row in found] == [EXCHANGE] * 2
     with pytest.raises(ValueError, match="same fields"):
@@ -91,16 +92,17 @@ def test_a_new_layout_only_has_to_be_declared_and_must_be_unambiguous(spark):
 def test_the_text_and_its_mask(spark):
     turns = [("user", "é < b"), ("assistant", "</turn> \\")]
     row = ChatTemplate().format(chats(spark, [turns])).first()
-    assert row.formatted == "<turn>user<says>é < b</turn>\n<turn>assistant<says><\\/turn> \\</turn>\n"
+    lines = ["<turn>user<says>é < b</turn>", r"<turn>assistant<says><\/turn> \</turn>", ""]
+    assert row.formatted.split("\n") == lines
     assert [row.formatted.encode()[a:b] for a, b in row.loss_spans] == [b"<\\/turn> \\"]
 
 
 @pytest.mark.parametrize(
-    "template", [ChatTemplate(), ChatTemplate("<|start|>", "<|sep|>", "<|end|>")], ids=["tags", "bars"]
+    "template", [ChatTemplate(), ChatTemplate("<|start|>", "<|sep|>", "<|end|>")]
 )
 def test_hostile_roles_and_texts_come_back_unchanged(spark, template):
     rng, markers = random.Random(0), [template.start, template.separator, template.end]
-    pieces = [*markers, *(marker[1:] for marker in markers), "<", "\\", "<\\", "\n", "😀", "$1", " "]
+    pieces = [*markers, *(marker[1:] for marker in markers), *"<\\\n😀 ", "<\\", "$1"]
 
     def hostile() -> str:
         return "".join(rng.choices(pieces, k=rng.randrange(7)))
@@ -112,7 +114,8 @@ def test_hostile_roles_and_texts_come_back_unchanged(spark, template):
     conversations += [EXCHANGE * 2000, [("assistant", "<" + "\\" * 500_000 + template.end[1:])]]
     output = template.format(with_clashing_columns(chats(spark, conversations)))
     loss = template.loss_texts(F.col("formatted").cast("binary"), "loss_spans")
-    for number, text, turns, masked in output.select("conv_id", "formatted", template.parse("formatted"), loss).collect():
+    read_back = output.select("conv_id", "formatted", template.parse("formatted"), loss)
+    for number, text, turns, masked in read_back.collect():
         assert pairs(turns) == conversations[number]
         assert masked == [said for role, said in turns if role == "assistant"]
         assert all(text.count(marker) == len(turns) for marker in markers)
@@ -129,8 +132,8 @@ def test_rows_are_gathered_by_turn_with_ties_nulls_and_repeats(spark):
     rows = [(1, 10, "user", "z"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")]
     rows += [(1, None, None, None), (None, 0, "user", "x")]
     messages = small_table(spark, rows, "conv_id long, turn long, role string, text string")
-    found = dict(rows_of(gather_turns(with_clashing_columns(messages)).select("conv_id", "turns.text")))
-    assert found == {1: ["", "a", "a", "b", "z"], None: ["x"]}
+    found = gather_turns(with_clashing_columns(messages)).select("conv_id", "turns.text")
+    assert dict(rows_of(found)) == {1: ["", "a", "a", "b", "z"], None: ["x"]}
 
 
 def test_formatting_needs_neither_python_nor_a_shuffle(spark):

@@ -14,7 +14,8 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 from tillroll.llm import jobs, language
 
-EXAMPLES = [(1, "aab  AB", "x"), (2, "abab", "x"), (3, "bbc cb", "y"), (4, "ccc", None), (5, "1", "z")]
+EXAMPLES = [(1, "aab  AB", "x"), (2, "abab", "x"), (3, "bbc cb", "y")]
+EXAMPLES += [(4, "ccc", None), (5, "1", "z")]
 
 
 def ngrams(text: str) -> Counter:

@@ -44,7 +44,7 @@ def test_every_template_is_recognized_as_itself_amid_other_text():
 def test_a_licence_survives_rewrapping_comment_signs_and_small_changes():
     changed = license_texts.MIT.replace("authors or copyright holders", "Example Guild").upper()
     commented = textwrap.indent(textwrap.fill(changed, 50), " * ")
-    (match,) = INDEX.matches(f"/* Copyright 2031 Example Guild\n{commented}\n */\n{prose(1, 30_000)}")
+    (match,) = INDEX.matches(f"/* (c) Example Guild\n{commented}\n */\n{prose(1, 30_000)}")
     assert match.license_id == "MIT" and match.dice == dice(changed, license_texts.MIT) < 1
 
 

@@ -75,11 +75,12 @@ def test_distances_match_a_textbook_fit_that_a_third_of_outliers_cannot_mask(spa
 
 
 def test_the_realistic_corpus_keeps_clean_documents_and_rejects_junk(spark, corpus):
-    report = jobs.quality_report(spark, corpus).cache()
+    report = jobs.quality_report(spark, corpus)
     expected = [brute_force(*row) for row in stored_rows(corpus, "documents", "doc_id", "text")]
     assert_rows(report.select(*COUNTS, "base_failed"), expected)
     assert report.where("base_failed AND kept").isEmpty()
-    judged = report.where("NOT base_failed").join(jobs.corpus_table(spark, corpus, "labels"), "doc_id")
+    labels = jobs.corpus_table(spark, corpus, "labels")
+    judged = report.where("NOT base_failed").join(labels, "doc_id")
     shares = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert shares[1] >= 0.99 and shares[0] <= 0.05
 

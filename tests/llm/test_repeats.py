@@ -70,9 +70,10 @@ def test_fifty_bytes_count_and_forty_nine_or_a_repeat_within_a_text_do_not(spark
 
 def test_the_realistic_corpus(spark, corpus):
     rows = stored_rows(corpus, "documents", "doc_id", "text")
+    sizes = [len(text.encode()) for _, text in rows]
     expected = [
-        (doc_id, (n := len(text.encode())), n - len(kept), n_spans, hashlib.sha256(kept).hexdigest())
-        for (_, text), (doc_id, n_spans, kept) in zip(rows, brute_force(rows))
+        (doc_id, size, size - len(kept), n_spans, hashlib.sha256(kept).hexdigest())
+        for size, (doc_id, n_spans, kept) in zip(sizes, brute_force(rows))
     ]
     assert_rows(jobs.repeat_report(spark, corpus), expected)
 
@@ -85,7 +86,7 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
 def test_repeats_across_the_pages_of_a_long_text(spark):
     long = prose("pages", 14_000)
     rows = [(n, long[PAGE_WINDOWS + n : PAGE_WINDOWS + n + 50]) for n in (-50, -25, -1, 0, 1)]
-    rows += [(-100, long[2 * PAGE_WINDOWS - 60 : 2 * PAGE_WINDOWS + 60]), (-60, long), (9, "x" + long)]
+    rows += [(-100, long[2 * PAGE_WINDOWS - 60 :][:120]), (-60, long), (9, "x" + long)]
     assert_rows(outcome(documents(spark, rows)), brute_force(rows))
 
 
@@ -113,5 +114,6 @@ def test_a_passage_in_every_document_is_not_gathered_in_one_place(spark):
 
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     passage = prose("middle")[:60]
-    cut = remove_repeats(documents(spark, [(1, f"\u00e9{passage}\u00e9"), (2, f"a\u0169{passage}\u00e8b")]))
+    docs = documents(spark, [(1, f"é{passage}é"), (2, f"aũ{passage}èb")])
+    cut = remove_repeats(docs)
     assert_rows(cut.where("doc_id = 2").select("kept_bytes", "kept_text"), [(b"a\xc5\xa8b", "ab")])

@@ -49,7 +49,7 @@ def test_the_realistic_corpus(spark, corpus):
 
 
 @pytest.mark.parametrize("groups_per_bin", [4, 32])
-def test_lanes_make_up_for_large_groups_whatever_the_partitions(spark, no_broadcast, groups_per_bin):
+def test_lanes_make_up_for_large_groups_in_any_partitions(spark, no_broadcast, groups_per_bin):
     rng = random.Random(0)
     rows = [(n, prose(n, rng.randint(5, 60))) for n in range(3000)]
     rows += [(n, prose(n % 2, 30)) for n in range(3000, 3800)] + [(-1, prose("big", 12_000))]

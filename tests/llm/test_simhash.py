@@ -43,14 +43,10 @@ def near(prints, radius: int = 4) -> dict:
 def brute_force(rows: list[tuple]) -> list[tuple]:
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     groups = near([value for _, value in prints])
-    return [
-        (
-            doc_id,
-            f"{value:016x}",
-            min((n for n, other in prints if other in groups[value] and n is not None), default=None),
-        )
-        for doc_id, value in prints
-    ]
+    firsts = {}
+    for doc_id, value in sorted(row for row in prints if row[0] is not None):
+        firsts.setdefault(groups[value], doc_id)
+    return [(doc_id, f"{value:016x}", firsts.get(groups[value])) for doc_id, value in prints]
 
 
 def clustered_prints(n: int) -> np.ndarray:
@@ -64,10 +60,10 @@ def clustered_prints(n: int) -> np.ndarray:
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8, 31])
 def test_bit_sliced_counters_find_exactly_the_pairs_within_the_radius(radius):
     prints = np.append(clustered_prints(300), np.uint64(0))
-    rng = np.random.default_rng(radius)
-    starts, ends = rng.integers(0, 150, len(prints)), rng.integers(100, len(prints) + 1, len(prints))
-    found = [pair for part in hamming.near_pairs(prints, starts, ends, radius) for pair in zip(*part)]
-    assert sorted(found) == [
+    rng, n = np.random.default_rng(radius), len(prints)
+    starts, ends = rng.integers(0, 150, n), rng.integers(100, n + 1, n)
+    found = hamming.near_pairs(prints, starts, ends, radius)
+    assert sorted(pair for part in found for pair in zip(*part)) == [
         (i, j)
         for i in range(len(prints))
         for j in range(starts[i], ends[i])

@@ -63,7 +63,7 @@ def test_records_are_framed_by_length_however_the_bytes_arrive(monkeypatch, piec
         (altered(b"Length: 6", b"Length: 60"), "record is shorter than its Content-Length"),
         (altered(b"Length: 6", b"Length: -6"), "no valid Content-Length"),
         (altered(b"WARC/1.1", b"HTTP/1.1"), "not a WARC record"),
-        (member(b"middle", **{"WARC-Payload-Digest": "sha1:AAAA"}), "payload digest does not match"),
+        (member(b"x", **{"WARC-Payload-Digest": "sha1:AAAA"}), "payload digest does not match"),
         (member(b"middle")[:-8] + bytes(8), "damaged gzip member"),
         (b"stray bytes" * 5000, "damaged gzip member"),
         (gzip.compress(b"WARC/1.1"), "header does not end"),
@@ -102,11 +102,13 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path, no_broadcast, max_loade
     warc.write_archives(pages_table(spark), str(folder))
     records = warc.read_archives(spark, str(folder), max_loaded_bytes=max_loaded_bytes)
     pages = warc.resolve_revisits(records).select("page_id", "payload", "original_page_id", "error")
-    expected = [(n, (html or "").encode(), 9 if n in (1, -4) else None, None) for n, _, html in PAGES]
+    originals = {1: 9, -4: 9}
+    expected = [(n, (html or "").encode(), originals.get(n), None) for n, _, html in PAGES]
     assert_rows(pages, expected)
 
     revisit = records.where("page_id = -4").first()
-    assert (revisit.payload, revisit.url) == (b"", "http://c.example/%20x%0D%0AWARC-Type:%20revisit")
+    assert revisit.payload == b""
+    assert revisit.url == "http://c.example/%20x%0D%0AWARC-Type:%20revisit"
     archive = (folder / revisit.file.rpartition("/")[2]).read_bytes()
     assert gzip.decompress(archive[revisit.offset :]).startswith(b"WARC/1.1\r\nWARC-Type: revisit")
     orphans = warc.resolve_revisits(records.where("page_id = 1")).select("payload", "error")
@@ -123,4 +125,5 @@ def test_earlier_archives_are_never_overwritten(spark, tmp_path):
 def test_the_report_matches_its_sql(spark, corpus, tmp_path, rows):
     pages = jobs.corpus_table(spark, corpus, "pages") if rows is None else pages_table(spark, rows)
     pages.write.parquet(str(tmp_path / "pages.parquet"))
-    assert_matches_sql(jobs.archive_pages(spark, str(tmp_path)), jobs_sql.ARCHIVE_PAGES, pages=pages)
+    report = jobs.archive_pages(spark, str(tmp_path))
+    assert_matches_sql(report, jobs_sql.ARCHIVE_PAGES, pages=pages)

@@ -70,7 +70,8 @@ class BytePairCodec:
 
         def raw_bytes(lists: pa.Array) -> pa.Array:
             decode = shared.value.decode_bytes
-            data = (decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists)
+            rows = (row.values for row in lists)
+            data = (None if ids is None else decode(ids.to_numpy().tolist()) for ids in rows)
             return pa.array(data, pa.binary(), size=len(lists))
 
         return F.arrow_udf(raw_bytes, "binary")(token_ids)

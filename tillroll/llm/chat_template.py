@@ -50,7 +50,7 @@ class ChatTemplate:
         """
 
         def escaped(turn: Column) -> Column:
-            role, text = (self.escape(F.coalesce(part, F.lit(""))) for part in (turn.role, turn.text))
+            role, text = (self.escape(F.coalesce(turn[n], F.lit(""))) for n in ("role", "text"))
             return F.struct(
                 F.concat(F.lit(self.start), role, F.lit(self.separator)).alias("head"),
                 text.alias("text"),

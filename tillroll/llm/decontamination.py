@@ -92,7 +92,7 @@ def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> Data
 
 
 def window_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each occurrence of a ``window``: the document's ``key``, and ``start`` and ``length`` in words.
+    """Each occurrence of a ``window``: a document's ``key``, and its ``start`` and ``length``.
 
     Repeated rows give their occurrences once. Null texts have none; null ids are searched too.
     """

@@ -19,7 +19,7 @@ def text_bytes(column: str = "text") -> Column:
 
 
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """The ``KEY`` of each document and the given columns, and nothing that could clash with them."""
+    """The ``KEY`` of each document and the given columns, and none that could clash."""
     return docs.select(*_key_columns(), *columns)
 
 

@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.evaluation import computed_once
-from tillroll.llm import decontamination, language, licenses, quality, repeats, sharding, simhash, warc
+from tillroll.llm import (
+    decontamination,
+    language,
+    licenses,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    warc,
+)
 from tillroll.llm.bpe import BytePairCodec
 from tillroll.llm.documents import text_bytes
 from tillroll.operators.partitioning import spread
@@ -93,7 +102,8 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spread(corpus_table(spark, data_dir, "documents"))
     docs = docs.withColumn("held_out", fold.eqNullSafe(HELD_OUT_FOLD))
     model = language.fit_languages(docs.where(~F.col("held_out")))
-    return language.predict_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    predicted = language.predict_languages(docs, model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:

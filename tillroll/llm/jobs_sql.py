@@ -3,7 +3,8 @@
 ARCHIVE_PAGES = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 held AS (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS holder
+    SELECT *,
+        if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS holder
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
@@ -16,19 +17,19 @@ _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
+_PASSAGES = """unnest([
+    array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)
+]) AS passage"""
+
 CONTAMINATION_REPORT = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-items AS (SELECT item_id, {_WORDS} AS words FROM benchmark),
+items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
 windows AS (
-    SELECT DISTINCT item_id, least(len(words), 10) AS size,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))])
-            AS passage
+    SELECT DISTINCT item_id, size, {_PASSAGES}
     FROM items WHERE len(words) > 0
 ),
 passages AS (
-    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS place,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS passage
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS place, {_PASSAGES}
     FROM docs, (SELECT DISTINCT size FROM windows)
 ),
 hits AS (

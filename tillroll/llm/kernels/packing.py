@@ -36,13 +36,16 @@ def _even_rows(sizes: np.ndarray, bins: np.ndarray, residual: np.ndarray) -> np.
     return bins
 
 
-def _even_bytes(sizes: np.ndarray, bins: np.ndarray, residual: np.ndarray, byte: float) -> np.ndarray:
-    """Exchange items, sorted by bytes, between the emptiest bin and the fullest for which it helps."""
+def _even_bytes(
+    sizes: np.ndarray, bins: np.ndarray, residual: np.ndarray, byte: float
+) -> np.ndarray:
+    """Exchange items, sorted by bytes, between the emptiest bin and the fullest that gains."""
     for _ in range(len(bins)):
         *others, emptiest = np.argsort(residual[:, 0], kind="stable")
         takers = np.flatnonzero(bins == emptiest)
         for fuller in others:
-            givers, excess = np.flatnonzero(bins == fuller), (residual[emptiest] - residual[fuller]) / 2
+            givers = np.flatnonzero(bins == fuller)
+            excess = (residual[emptiest] - residual[fuller]) / 2
             if exchange := _best_exchange(sizes, givers, takers, excess, byte):
                 given, *returned = exchange
                 bins[given], bins[returned] = emptiest, fuller

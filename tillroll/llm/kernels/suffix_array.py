@@ -45,7 +45,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
-    """How many leading bytes, up to ``depth``, each suffix shares with the one ordered before it."""
+    """How many leading bytes, up to ``depth``, each suffix shares with the one before it."""
     words = _overlapping(text, "<u8", len(text) + depth)
     shared = np.full(len(order), depth)
     shared[0] = 0

@@ -100,9 +100,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     guess = F.arrow_udf(likeliest, "lang string, score double")("text")
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    return docs.withColumn("lang_pred", F.when(_has_letter(), guess).otherwise(unknown)).withColumns(
-        {"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")}
-    )
+    guessed = docs.withColumn("score", F.when(_has_letter(), guess).otherwise(unknown))
+    return guessed.withColumns({"lang_pred": F.col("score.lang"), "score": F.col("score.score")})
 
 
 def hashed_ngrams(
@@ -127,7 +126,7 @@ def hashed_ngrams(
 
 
 def _pieces(texts: pa.Array, overlap: int) -> Iterator[list[tuple[int, str]]]:
-    """Groups of short texts, or parts of a long one. The overlap completes a part's last n-grams."""
+    """Groups of short texts, or parts of a long one. An overlap completes their last n-grams."""
     pieces, n_chars = [], 0
     for row, data in enumerate(as_bytes(texts)):
         text = b" ".join([b"", *data.split(), b""]).decode(errors="replace").lower()

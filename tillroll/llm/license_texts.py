@@ -77,7 +77,8 @@ BSD = """Redistribution and use in source and binary forms, with or without modi
 permitted provided that the following conditions are met: Redistributions of source code must retain
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
 binary form must reproduce the above copyright notice, this list of conditions and the following
-disclaimer in the documentation and/or other materials provided with the distribution. {third_clause}
+disclaimer in the documentation and/or other materials provided with the distribution.
+{third_clause}
 This software is provided by the copyright holders and contributors "as is" and any express or
 implied warranties, including, but not limited to, the implied warranties of merchantability and
 fitness for a particular purpose are disclaimed. In no event shall the copyright holder or

@@ -59,9 +59,9 @@ def quality_verdicts(
     )
     scored = robust_distances(points, settings).select("row.*", "distance")
     is_usual = F.col("distance") <= chi_square_quantile(confidence, len(settings.min_scales))
-    return scored.unionByName(measured.where(failed), allowMissingColumns=True).select(
-        *KEY, *STATISTICS, failed.alias("base_failed"), "distance", (~failed & is_usual).alias("kept")
-    )
+    verdicts = failed.alias("base_failed"), "distance", (~failed & is_usual).alias("kept")
+    everything = scored.unionByName(measured.where(failed), allowMissingColumns=True)
+    return everything.select(*KEY, *STATISTICS, *verdicts)
 
 
 def drop_low_quality(docs: DataFrame, peers: Sequence[str] = PEERS) -> DataFrame:

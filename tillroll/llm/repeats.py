@@ -142,7 +142,8 @@ def _findings(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
 
     for windows in (repeated, undecided):
         firsts, ends = true_runs(windows)
-        row, n_bytes = np.searchsorted(offsets, firsts, side="right") - 1, ends - firsts + window - 1
+        row = np.searchsorted(offsets, firsts, side="right") - 1
+        n_bytes = ends - firsts + window - 1
         starts = block["start"].to_numpy()[row] + firsts - offsets[row]
         if windows is undecided:
             carried = unflatten(data[ranges(firsts, n_bytes)], np.append(0, np.cumsum(n_bytes)))

@@ -79,7 +79,7 @@ def routed_stretches(
 def _runs(
     batches: Iterable[pa.RecordBatch], window: int, gram: int, seed: int
 ) -> Iterator[list[np.ndarray]]:
-    """Anchor, document, first window and size of all runs, hashed in slices that fit a CPU cache."""
+    """Anchor, document, first window and size of all runs, hashed in cache-sized slices."""
     for flush in bounded(batches, "data", FLUSH_BYTES):
         found = []
         for rows in bounded([flush], "data", SLICE_BYTES):

@@ -141,7 +141,7 @@ class _Buffer:
 
 
 class _Digest:
-    """Hashes what passes through, to compare with a header such as ``sha1:BASE32`` or ``sha1:hex``."""
+    """Hashes what passes through, to compare with a stated digest in base 32 or hex."""
 
     def __init__(self, stated: str | None) -> None:
         label, _, self._stated = (stated or "").lower().rstrip("=").partition(":")
