@@ -21,7 +21,7 @@ from tillroll.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike the others of their language and source."""
+    """Drop documents that are short, repetitive or unusual for their language and source."""
     return quality.drop_low_quality(docs)
 
 
@@ -40,12 +40,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
     return decontamination.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids`` and ``n_tokens``; ``round_trips`` says they decode to it."""
+    """Replace ``text`` by ``token_ids`` and ``n_tokens``; ``round_trips`` if they give it back."""
     codec = BytePairCodec(spark)
     encoded = spread(docs).withColumn("token_ids", computed_once(codec.encode("text")))
     return encoded.withColumns(
