@@ -1,4 +1,4 @@
-"""Further jobs whose answers were worked out by hand. The reviews here are made up for the tests."""
+"""More jobs with answers worked out by hand. The reviews here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -90,7 +90,8 @@ def test_association_rules(spark, corner_shop):
 
 def test_the_backtest_tests_only_those_who_later_bought_something_new(spark, tmp_path):
     # The buyers of A alone go on to B, its companion. One buyer of C, D and E takes best seller A.
-    histories = [("AB", "A"), ("A", "B"), ("A", "B"), ("CDE", "A"), ("CDE", ""), ("C", "F"), ("", "A")]
+    histories = [("AB", "A"), ("A", "B"), ("A", "B"), ("CDE", "A")]
+    histories += [("CDE", ""), ("C", "F"), ("", "A")]
     purchases = [
         (customer, ord(label), day)
         for customer, history in enumerate(histories)
@@ -114,7 +115,8 @@ def test_a_complaint_signal_needs_three_distinct_reviews_and_twice_the_usual_sha
 
 
 def test_monthly_satisfaction_goes_by_the_month_of_purchase(spark, tmp_path):
-    shop = corner_shop_with(tmp_path, **{REVIEWS: [*shops.CORNER_SHOP[REVIEWS], (5, 3, 3, 4, "good")]})
+    written = [*shops.CORNER_SHOP[REVIEWS], (5, 3, 3, 4, "good")]
+    shop = corner_shop_with(tmp_path, **{REVIEWS: written})
     expected = [
         ("Jacket", "2025-01", 2, 1, 25, None),
         ("Jacket", "2025-02", 1, 0, 80, 25),
@@ -131,7 +133,8 @@ def test_a_review_is_verified_by_the_latest_load_of_its_line_and_product(spark,
         TRANSACTIONS: [reloaded, *shops.CORNER_SHOP[TRANSACTIONS]],
         REVIEWS: [(*claim, 4, "good") for claim in claims],
     }
-    expected = [(n, 1, 1, 4, 3, date(2025, 1, 29)) for n in (1, 2)] + [(3, 5, 2, 4, 2, date(2025, 2, 2))]
+    expected = [(n, 1, 1, 4, 3, date(2025, 1, 29)) for n in (1, 2)]
+    expected += [(3, 5, 2, 4, 2, date(2025, 2, 2))]
     assert_rows(stream_verified_reviews(spark, corner_shop_with(tmp_path, **tables)), expected)
 
 

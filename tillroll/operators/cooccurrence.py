@@ -75,7 +75,8 @@ def shared_buyers(
     Both directions appear, with ``n_customers`` and ``first_customer``. With ``top_n``, only each
     target's best companions do, numbered in ``item_rank``.
     """
-    pairs = _count_pairs(purchases.withColumn("n_buyers", F.lit(0)), Wanted(min_shared, top_n), limits)
+    unsized = purchases.withColumn("n_buyers", F.lit(0))
+    pairs = _count_pairs(unsized, Wanted(min_shared, top_n), limits)
     if top_n is None:
         return pairs
     return top_per_group(pairs, ["target"], companion_order(), top_n, "item_rank")

@@ -49,7 +49,7 @@ def star_join(facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "inn
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Fingerprints of the keys that would fill half a shuffle partition, with their numbers of parts.
+    """How many parts each key that would fill half a shuffle partition needs, by fingerprint.
 
     A part is about a quarter of a partition, so there are at most two such keys and six parts per
     partition. They come from a sample, which only affects where rows go and never a result.

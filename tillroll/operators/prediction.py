@@ -120,7 +120,7 @@ def predict_spend(transactions: DataFrame, cutoff: Column, days: int = SPEND_DAY
 
 
 def spend_error(predictions: DataFrame) -> DataFrame:
-    """The mean absolute error, beside that of repeating the last period, and the ratio of totals."""
+    """The mean absolute error, that of repeating the last period, and the ratio of the totals."""
     actual, predicted = F.col("actual_spend").cast("double"), F.col("predicted_spend")
     return predictions.agg(
         F.avg(F.abs(predicted - actual)).alias("mean_error"),

@@ -42,7 +42,7 @@ def with_recency(totals: DataFrame, as_of: Column) -> DataFrame:
 
 
 def rfm_features(transactions: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Each buyer's purchase features, stored. Recency counts to ``as_of``, or the last day of all."""
+    """Each buyer's purchase features, stored. Recency counts to ``as_of``, or the last sale."""
     totals = materialize(buyer_totals(transactions))
     if as_of is None:
         as_of = F.lit(totals.agg(F.max("last_date")).first()[0]).cast("date")

@@ -22,7 +22,8 @@ def shopping_sessions(transactions: DataFrame, pause_minutes: int = PAUSE_MINUTE
     much they buy. Moments are plain seconds, so the session's time zone plays no part.
     """
     pause = pause_minutes * 60
-    second = F.unix_date("sale_date").cast("bigint") * DAY_SECONDS + parse_seconds(F.col("txn_time"))
+    midnight = F.unix_date("sale_date").cast("bigint") * DAY_SECONDS
+    second = midnight + parse_seconds(F.col("txn_time"))
     lines = (
         transactions.withColumn("second", computed_once(second))
         .dropna(subset=["customer_id", "second"])

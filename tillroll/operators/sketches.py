@@ -67,7 +67,8 @@ def order_value_quantiles(
     if not blurred.isEmpty():
         actual = lookup(priced, blurred, blurred.columns, "left_semi").groupBy(blurred.columns)
         actual = actual.agg(F.min("total_revenue").alias("actual"))
-        estimates, amount = estimates.join(actual, blurred.columns, "left"), F.coalesce("actual", amount)
+        estimates = estimates.join(actual, blurred.columns, "left")
+        amount = F.coalesce("actual", amount)
     columns = [
         F.max(F.when(F.col("place") == place, amount)).alias(f"p{percent}")
         for place, percent in enumerate(percents)

@@ -58,7 +58,8 @@ def fit_topics(
 
     best = int(fits.argmax())
     places = best * n_topics + np.argsort(-totals[best], kind="stable")
-    return model.select("word", F.array(*(F.col("counts")[p] for p in places.tolist())).alias("counts"))
+    counts = F.array(*(F.col("counts")[place] for place in places.tolist()))
+    return model.select("word", counts.alias("counts"))
 
 
 def _step(

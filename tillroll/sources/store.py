@@ -74,12 +74,9 @@ class StoredTable:
         Only the buckets of those keys are opened, and a small batch filters them as they are read.
         """
         version, wanted = self._history.before(before), rows.select(self.keys[0])
-        finest = max((part.n_buckets for part in version.parts), default=1)
-        touched = wanted.select(self._bucket(wanted, finest)).distinct().collect() if finest > 1 else []
         folders = [self._folder(part) for part in version.parts if part.n_buckets == 1]
-        for part in (part for part in version.parts if part.n_buckets > 1):
-            paths = {f"{self._folder(part)}/{BUCKET}={n % part.n_buckets}" for (n,) in touched}
-            folders += [path for path in paths if files.exists(self.spark, path)]
+        if divided := [part for part in version.parts if part.n_buckets > 1]:
+            folders += self._touched_buckets(divided, wanted)
         stored = self._rows(version, folders)
         if fits_broadcast(wanted) and not fits_broadcast(stored):
             return stored.join(wanted, wanted.columns, "left_semi")
@@ -111,7 +108,8 @@ class StoredTable:
         version = self._history.latest()
         parts, width = version.parts, self.fold_width
         while len(parts) >= width and parts[-width].level == parts[-1].level:
-            older, due = parts[:-width], self._load(version, list(map(self._folder, parts[-width:])))
+            older = parts[:-width]
+            due = self._load(version, [self._folder(part) for part in parts[-width:]])
             n_buckets = 2 ** math.ceil(math.log2(max(1, estimated_bytes(due) / self.bucket_bytes)))
             folded = self._fold(due, has_older=bool(older))
             parts = (*older, self._write(folded, parts[-1].level + 1, n_buckets))
@@ -138,6 +136,16 @@ class StoredTable:
             key = F.shiftright(key.cast("bigint"), ID_RUN_BITS)
         return F.pmod(F.xxhash64(key), F.lit(n_buckets))
 
+    def _touched_buckets(self, parts: Sequence[Part], keys: DataFrame) -> list[str]:
+        """Numbers of buckets are powers of two, so the finest division gives the others too."""
+        finest = self._bucket(keys, max(part.n_buckets for part in parts))
+        paths = {
+            f"{self._folder(part)}/{BUCKET}={number % part.n_buckets}"
+            for (number,) in keys.select(finest).distinct().collect()
+            for part in parts
+        }
+        return [path for path in paths if files.exists(self.spark, path)]
+
     def _rows(self, version: Version, folders: list[str]) -> DataFrame:
         return self._load(version, folders)
 
@@ -165,7 +173,7 @@ class KeyedTable(StoredTable):
     def upsert(self, batch: str, rows: DataFrame, keep: Column | None = None) -> DataFrame:
         """Insert or replace one row per key, and return those rows as stored.
 
-        A row for which ``keep`` is false removes its key. A batch that is there is not applied again.
+        A row for which ``keep`` is false removes its key. A batch is applied only once.
         """
         version = self._history.latest()
         if batch not in version.batches:
@@ -174,7 +182,7 @@ class KeyedTable(StoredTable):
         return self._rows_of(batch)
 
     def merge(self, batch: str, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Upsert the ``aggregates`` of each non-null key's ``rows`` together with its stored row."""
+        """Upsert the ``aggregates`` of each non-null key's ``rows`` and its stored row."""
         both = rows.withColumn(ARRIVED, F.lit(True))
         if self.exists():
             both = both.unionByName(self.read_around(rows), allowMissingColumns=True)

@@ -49,7 +49,8 @@ def open_feed(
 
 def order_feed(store: Store, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of order lines, cleaned."""
-    return clean_transactions(open_feed(store.spark, data_dir, TRANSACTIONS, store, files_per_batch))
+    lines = open_feed(store.spark, data_dir, TRANSACTIONS, store, files_per_batch)
+    return clean_transactions(lines)
 
 
 def run_feed(
