@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,11 +62,11 @@ JOB_OPTIONS = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a job module that takes a data folder, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -73,19 +74,20 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Carry out one command and return the exit status: 1 if an input is missing or unusable."""
-    parser = _parser()
+    jobs = all_jobs(modules)
+    parser = _parser(list(jobs))
     args = parser.parse_args(argv)
     if args.command == "jobs":
-        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
         sys.stdout.write("".join(f"{name:32} {purpose}\n" for name, purpose in purposes.items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = _run_job(parser, args)
+        result = _run_job(jobs[args.job], parser, args)
     except InputError as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)
         return 1
@@ -93,9 +95,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run_job(parser: argparse.ArgumentParser, args: argparse.Namespace) -> DataFrame:
+def _run_job(job: Callable, parser: argparse.ArgumentParser, args: argparse.Namespace) -> DataFrame:
     """Run a job. One that stores no tables of its own has its result stored under its name."""
-    job = all_jobs()[args.job]
     accepted = inspect.signature(job).parameters
     options = {name: value for name in JOB_OPTIONS if (value := getattr(args, name)) is not None}
     for name in options.keys() - accepted.keys():
@@ -110,7 +111,7 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs and what they do")
@@ -119,8 +120,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "job",
         nargs="?",
-        default="full_analytics_run",
-        choices=all_jobs(),
+        default=job_names[0],
+        choices=job_names,
         metavar="job",
         help="one of those listed by 'jobs' (default: %(default)s)",
     )
