@@ -136,6 +136,17 @@ def test_rows_are_gathered_by_turn_with_ties_nulls_and_repeats(spark):
     assert dict(rows_of(found)) == {1: ["", "a", "a", "b", "z"], None: ["x"]}
 
 
+def test_a_conversation_of_half_the_rows_comes_in_bounded_parts(spark, no_broadcast):
+    rows = [(None if n % 2 else n, n // 400, "user", f"{n % 70:02}") for n in range(1000)]
+    messages = small_table(spark, rows, "conv_id long, turn long, role string, text string")
+    found = gather_turns(messages, max_turns=16).orderBy("part").collect()
+    assert max(len(row.turns) for row in found) == 16
+    assert sum(row.part is None for row in found) == 500
+    expected = sorted((turn, text) for conv_id, turn, _, text in rows if conv_id is None)
+    texts = [turn.text for row in found if row.conv_id is None for turn in row.turns]
+    assert texts == [text for _, text in expected]
+
+
 def test_formatting_needs_neither_python_nor_a_shuffle(spark):
     records = spark.range(9).select("id", F.to_json(F.struct("id")).alias("record"))
     plan = plan_of(ChatTemplate().format(canonical_turns(records, "id", "record")))

@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.evaluation import computed_once
+from tillroll.operators.joins import lookup
+from tillroll.operators.ranking import dense_ids
+from tillroll.sources.scratch import materialize
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
+MAX_TURNS = 1024
 
 
 @dataclass(frozen=True)
@@ -113,7 +117,7 @@ LAYOUTS = (
 def canonical_turns(
     records: DataFrame, id_column: str, json_column: str, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """For each record: ``conv_id``, its ``fingerprint``, the ``layout`` selected and its ``turns``.
+    """For each record: its id, its ``fingerprint``, the ``layout`` selected and its ``turns``.
 
     Fields that no layout reads do not count in the fingerprint. A null role or text becomes
     empty. Null or malformed JSON, and a record that fits no layout or mixes several, keeps its row
@@ -136,12 +140,13 @@ def canonical_turns(
     ]
     return (
         records.select(
-            F.col(id_column).alias("conv_id"),
+            F.col(id_column).alias("id"),
             computed_once(F.try_parse_json(json_column)).alias("record"),
         )
         .withColumn("fingerprint", computed_once(F.sha2(F.array_join(present, "\n"), 256)))
         .withColumn("layout", _literal_map(layout_names)[F.col("fingerprint")])
-        .select("conv_id", "fingerprint", "layout", F.coalesce(*choices).alias("turns"))
+        .withColumn("turns", F.coalesce(*choices))
+        .select(F.col("id").alias(id_column), "fingerprint", "layout", "turns")
     )
 
 
@@ -175,15 +180,28 @@ def field_paths(record: Column, depth: int) -> Column:
     return F.array_distinct(paths)
 
 
-def gather_turns(messages: DataFrame) -> DataFrame:
-    """``conv_id`` and ``turns``, from a table with a row per ``turn``, ``role`` and ``text``.
+def gather_turns(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
+    """``conv_id``, ``part`` and ``turns``, from a table of ``turn``, ``role`` and ``text`` rows.
 
-    A conversation is one training example, and so one row. A null role or text becomes empty. Rows
-    without a turn number come first, ties go by role and text, and repeated rows all count.
+    A conversation is one row, with a null ``part``. One of more than ``max_turns`` is never in one
+    task: it becomes several rows, whose turns follow each other in the order of ``part``.
+
+    A null role or text becomes empty. Rows without a turn number come first, ties go by role and
+    text, and repeated rows all count. Rows without an id are one conversation.
     """
-    said = _turn(*(F.coalesce(name, F.lit("")) for name in ("role", "text")))
-    ordered = F.sort_array(F.collect_list(F.struct("turn", said.alias("said"))))
-    return messages.groupBy("conv_id").agg(ordered.getField("said").alias("turns"))
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = messages.select(F.struct("conv_id").alias("key"), "turn", *said)
+    long = materialize(rows.groupBy("key").count().where(F.col("count") > max_turns))
+    if long.isEmpty():
+        parts = rows.withColumn("part", F.lit(None).cast("long"))
+    else:
+        numbered = dense_ids(lookup(rows, long, "key", "left_semi"), rows.columns, "part")
+        parts = numbered.withColumn("part", F.floor(F.col("part") / max_turns)).unionByName(
+            lookup(rows, long, "key", "left_anti"), allowMissingColumns=True
+        )
+    turn = F.struct("turn", _turn(F.col("role"), F.col("text")).alias("said"))
+    turns = F.sort_array(F.collect_list(turn)).getField("said")
+    return parts.groupBy("key.conv_id", "part").agg(turns.alias("turns"))
 
 
 def _text_at(value: Column, path: str) -> Column:
