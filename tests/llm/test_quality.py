@@ -92,8 +92,9 @@ def test_a_document_is_judged_among_its_own_language_and_source(spark):
     rows = [(n, prose(n), "en", None) for n in range(30)]
     rows += [(n, table(n), None, "en") for n in range(30, 60)]
     rows += [(60, table(60), "en", None), (61, prose(61), None, "en"), (62, table(62), "xx", "web")]
+    rows += [(n, prose(n), "fr", f"site{n}") for n in range(63, 70)] + [(70, table(70), "fr", "x")]
     kept = {row.doc_id for row in drop_low_quality(documents(spark, rows)).collect()}
-    assert kept == set(range(63)) - {60, 61}
+    assert kept == set(range(71)) - {60, 61, 70}
 
 
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, no_broadcast):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 from itertools import islice
 
 import numpy as np
@@ -11,16 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import row_hash
 from tillroll.llm.batches import as_bytes
 from tillroll.llm.documents import KEY, keyed, without
 from tillroll.llm.kernels.covariance import chi_square_quantile
 from tillroll.llm.outliers import Mcd, robust_distances
-from tillroll.operators.partitioning import row_origin, spread
+from tillroll.operators.joins import lookup
+from tillroll.operators.partitioning import ORIGIN, row_origin, spread
 from tillroll.sources.scratch import materialize
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 MIN_WORDS, MAX_REPEAT_PERCENT, REPEAT_WINDOW = 50, 50, 3
-PEERS = ("lang", "source")
+MIN_PEERS = 20
 CONFIDENCE = 0.9999
 
 SYMBOLS = b"#*$%&|<>"
@@ -34,7 +35,7 @@ MIN_SCALES = (0.25, 0.06, 0.04, 0.2, 0.2)
 
 def quality_verdicts(
     docs: DataFrame,
-    peers: Sequence[str] = PEERS,
+    min_peers: int = MIN_PEERS,
     confidence: float = CONFIDENCE,
     settings: Mcd = Mcd(MIN_SCALES),
 ) -> DataFrame:
@@ -42,20 +43,23 @@ def quality_verdicts(
 
     A text fails the base rules with under 50 words, which includes null and empty texts, or with
     over half its words in repeated windows. Such rows have no distance and shape no estimate. The
-    others are compared with the rows that agree in the ``peers`` columns, null being a value like
-    any other, and are kept if their squared robust ``distance`` is within the chi-square quantile
-    ``confidence``. A row without peers is at distance 0. Repeated rows all count and all come back.
+    others are compared with those of their ``lang`` and ``source``, null being a value like any
+    other, and are kept if their squared robust ``distance`` is within the chi-square quantile
+    ``confidence``. A language's sources with fewer than ``min_peers`` such rows, too few for a
+    covariance, are taken as one. A lone row is at distance 0. Repeated rows all count.
     """
-    group = F.xxhash64(*peers, *(F.isnull(name) for name in peers), F.lit(0))
-    measured = keyed(spread(docs), group.alias("group"), text_statistics("text").alias("found"))
-    measured = materialize(measured.select(*KEY, "group", "found.*"))
+    groups = row_hash(["lang", "source"]).alias("group"), row_hash(["lang"]).alias("pool")
+    measured = keyed(spread(docs), *groups, text_statistics("text").alias("found"))
+    measured = materialize(measured.select(*KEY, "group", "pool", "found.*"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    points = measured.where(~failed).select(
-        "group",
+    judged = measured.withColumn(ORIGIN, row_origin(measured)).where(~failed)
+    small = materialize(judged.groupBy("group").count().where(F.col("count") < min_peers))
+    points = lookup(judged, small, "group", "left").select(
+        F.when(F.isnull("count"), F.col("group")).otherwise(F.col("pool")).alias("group"),
         features().alias("vector"),
-        F.struct(*KEY, *STATISTICS, row_origin(measured).alias("origin")).alias("row"),
+        F.struct(*KEY, *STATISTICS, ORIGIN).alias("row"),
     )
     scored = robust_distances(points, settings).select("row.*", "distance")
     is_usual = F.col("distance") <= chi_square_quantile(confidence, len(settings.min_scales))
@@ -64,12 +68,12 @@ def quality_verdicts(
     return everything.select(*KEY, *STATISTICS, *verdicts)
 
 
-def drop_low_quality(docs: DataFrame, peers: Sequence[str] = PEERS) -> DataFrame:
+def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``quality_verdicts`` keeps.
 
     Rows that agree in id and text all go if one of them is rejected.
     """
-    rejected = quality_verdicts(docs, peers).where(~F.col("kept"))
+    rejected = quality_verdicts(docs).where(~F.col("kept"))
     return without(docs, materialize(rejected.select(*KEY).distinct()))
 
 
