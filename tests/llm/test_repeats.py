@@ -17,7 +17,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 from tillroll.llm import jobs, routing
 from tillroll.llm.kernels.suffix_array import common_prefixes, suffix_array
-from tillroll.llm.repeats import remove_repeats, repeated_spans
+from tillroll.llm.repeats import remove_repeats, repeated_spans, without_repeats
 from tillroll.llm.routing import PAGE_WINDOWS, Limits, routed_stretches
 
 TIGHT = Limits(runs_per_bucket=400, runs_per_part=4, windows_per_route=16)
@@ -115,5 +115,5 @@ def test_a_passage_in_every_document_is_not_gathered_in_one_place(spark):
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     passage = prose("middle")[:60]
     docs = documents(spark, [(1, f"é{passage}é"), (2, f"aũ{passage}èb")])
-    cut = remove_repeats(docs)
-    assert_rows(cut.where("doc_id = 2").select("kept_bytes", "kept_text"), [(b"a\xc5\xa8b", "ab")])
+    assert_rows(remove_repeats(docs).where("doc_id = 2").select("kept_bytes"), [(b"a\xc5\xa8b",)])
+    assert_rows(without_repeats(docs).select("text"), [(f"é{passage}é",), ("ab",)])

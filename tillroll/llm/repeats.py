@@ -7,7 +7,7 @@ into parts, the windows that come first in their part go through another pass to
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import count
 
@@ -36,26 +36,28 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut from each text the ``repeated_spans`` of ``min_bytes`` or more.
 
-    Every row of ``docs`` comes back once, with these columns added or replaced: ``removed_spans``;
-    ``kept_bytes``, exactly what is left; and ``kept_text``, the same without the halves of
-    characters that a cut went through. A null text has no bytes and stays null.
+    Every row of ``docs`` comes back once, with ``removed_spans`` and ``kept_bytes``, exactly what
+    is left, added or replaced. A null text has no bytes.
+    """
+
+    def columns(spans: Column) -> dict[str, Column]:
+        kept = F.arrow_udf(_exact_bytes, "binary")(text_bytes(), spans)
+        return {"removed_spans": spans, "kept_bytes": kept}
+
+    return _with_columns(docs, repeated_spans(docs, min_bytes, limits), columns)
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
+    """The same rows and columns, with the ``repeated_spans`` cut out of ``text``.
+
+    A character that a cut goes through is dropped whole. An emptied text stays, as does a null.
     """
-    spans = repeated_spans(docs, min_bytes, limits)
-    lists = spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))))
-    lists = lists.toDF("doc_id", "text_hash", "spans")
-    same_row = (docs.doc_id == lists.doc_id) & (F.xxhash64(docs.text) == lists.text_hash)
-    marked = (
-        docs.join(lists, same_row, "left")
-        .withColumn("removed_spans", F.coalesce(lists.spans, F.array()))
-        .drop(lists.doc_id, lists.text_hash, lists.spans)
-    )
-    kept_text = F.arrow_udf(_whole_characters, "string")(text_bytes(), "removed_spans")
-    return marked.withColumns(
-        {
-            "kept_bytes": F.arrow_udf(_exact_bytes, "binary")(text_bytes(), "removed_spans"),
-            "kept_text": F.when(F.col("text").isNotNull(), kept_text),
-        }
-    )
+
+    def columns(spans: Column) -> dict[str, Column]:
+        kept = F.arrow_udf(_whole_characters, "string")(text_bytes(), spans)
+        return {"text": F.when(F.isnotnull("text"), kept)}
+
+    return _with_columns(docs, repeated_spans(docs, min_bytes), columns)
 
 
 def repeated_spans(
@@ -80,6 +82,20 @@ def repeated_spans(
             return _merge_touching(reduce(DataFrame.union, passes))
 
 
+def _with_columns(
+    docs: DataFrame, spans: DataFrame, columns: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """Set the ``columns`` that are made from each document's sorted list of spans."""
+    lists = spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))))
+    lists = lists.toDF(*KEY, "spans")
+    same_row = (docs.doc_id == lists.doc_id) & (F.xxhash64(docs.text) == lists.text_hash)
+    return (
+        docs.join(lists, same_row, "left")
+        .withColumns(columns(F.coalesce(lists.spans, F.array())))
+        .drop(lists.doc_id, lists.text_hash, lists.spans)
+    )
+
+
 def _pages(docs: DataFrame, window: int) -> DataFrame:
     """Texts in overlapping pieces, so that each window lies in exactly one and no row is large."""
     texts = keyed(docs, text_bytes().alias("data"))
