@@ -111,8 +111,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     borrowed = ("payload", "payload_bytes", "payload_digest")
     is_revisit = F.col("record_type") == "revisit"
     responses = records.where(F.col("record_type") == "response")
+    wanted = records.where(is_revisit).select(F.col("refers_to").alias("record_id")).distinct()
     originals = (
-        responses.where(F.col("error").isNull())
+        lookup(responses.where(F.col("error").isNull()), wanted, "record_id", "left_semi")
         .select("record_id", "page_id", *borrowed)
         .toDF("refers_to", "original_page_id", *borrowed)
         .dropDuplicates(["refers_to"])
