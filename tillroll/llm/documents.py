@@ -6,13 +6,20 @@ reaches the right rows even where an id is null or is used twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import locate
+
 KEY = ("doc_id", "text_hash")
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of a data folder's ``documents``, ``benchmark``, ``pages`` and ``conversations``."""
+    return spark.read.parquet(*locate(spark, data_dir, name))
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text's UTF-8 bytes; none for null."""
     return F.coalesce(column, F.lit("")).cast("binary")

@@ -21,18 +21,19 @@ from tillroll.llm import (
     warc,
 )
 from tillroll.llm.bpe import BytePairCodec
-from tillroll.llm.documents import text_bytes
+from tillroll.llm.chat_layouts import gather_turns
+from tillroll.llm.chat_template import ChatTemplate
+from tillroll.llm.documents import corpus_table, text_bytes
 from tillroll.operators.partitioning import spread
 from tillroll.sources.scratch import fresh_folder, materialize
-from tillroll.sources.tables import locate
 
 N_SHARDS = 16
 N_FOLDS, HELD_OUT_FOLD = 4, 2
 
 
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``benchmark``, ``pages`` and ``conversations``."""
-    return spark.read.parquet(*locate(spark, data_dir, name))
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each conversation as training text, with the spans that the loss is taken over."""
+    return ChatTemplate().format(gather_turns(corpus_table(spark, data_dir, "conversations")))
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
