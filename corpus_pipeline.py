@@ -7,15 +7,17 @@ as each stage's operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.evaluation import computed_once
 from tillroll.llm import decontamination, quality, repeats, simhash
 from tillroll.llm.bpe import BytePairCodec
-from tillroll.llm.documents import text_bytes
-from tillroll.llm.jobs import corpus_table
+from tillroll.llm.documents import corpus_table, text_bytes
 from tillroll.operators.partitioning import spread
+from tillroll.session import build_session
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.store import Store
 
@@ -32,11 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has. An emptied document stays."""
-    cut = repeats.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("whole")))
-    whole = F.col("whole").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        whole = whole.withField("n_chars", F.length("kept_text").cast("long"))
-    return cut.select(whole.alias("whole")).select("whole.*")
+    cut = repeats.without_repeats(docs)
+    lengths = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return cut.withColumns(lengths)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +77,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 store.publish(name, stage(spark, docs, sf_dir))
         docs = store.read(name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    args = parser.parse_args()
+    tokens = run(build_session(), args.input, args.output)
+    tokens.agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).show()
