@@ -22,6 +22,7 @@ from tillroll.sources.scratch import materialize
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
 MAX_TURNS = 1024
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -120,8 +121,9 @@ def canonical_turns(
     """For each record: its id, its ``fingerprint``, the ``layout`` selected and its ``turns``.
 
     Fields that no layout reads do not count in the fingerprint. A null role or text becomes
-    empty. Null or malformed JSON, and a record that fits no layout or mixes several, keeps its row
-    with a null layout and null turns. Rows are treated one by one, whatever their ids.
+    empty. A record that is null, malformed or over Spark's 128 MB for a variant, or that fits no
+    layout or mixes several, keeps its row with a null layout and null turns. Rows are treated one
+    by one, whatever their ids.
     """
     known = sorted({path for layout in layouts for path in layout.paths()})
     depth = max(path.count(".") + 1 for path in known)
@@ -141,7 +143,7 @@ def canonical_turns(
     return (
         records.select(
             F.col(id_column).alias("id"),
-            computed_once(F.try_parse_json(json_column)).alias("record"),
+            computed_once(F.from_json(json_column, "variant", ANY_LENGTH)).alias("record"),
         )
         .withColumn("fingerprint", computed_once(F.sha2(F.array_join(present, "\n"), 256)))
         .withColumn("layout", _literal_map(layout_names)[F.col("fingerprint")])
