@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ SEEDING_PASSES = 2
 OVERSAMPLING = 500
 MAX_PASSES = 300
 MIN_GAIN = 2e-5
+OVERSHOOT = 0.9
 SAME_POINT = 1e-20
 
 
@@ -41,6 +43,14 @@ class Clustering:
         return self.within_ss + float(((self.centres - overall) ** 2).sum(axis=1) @ self.sizes)
 
 
+class Run(NamedTuple):
+    """One start on its way to ``k`` clusters."""
+
+    k: int
+    centres: np.ndarray
+    last_shifts: np.ndarray | float = 0.0
+
+
 def fit_kmeans(
     rows: DataFrame,
     key: str,
@@ -61,7 +71,7 @@ def fit_kmeans(
     if not len(weights):
         return {}
     moving = [
-        (k, fit_weighted(candidates, weights, k, np.random.default_rng([seed, start, k])))
+        Run(k, fit_weighted(candidates, weights, k, np.random.default_rng([seed, start, k])))
         for k in ks
         for start in range(n_starts)
     ]
@@ -70,14 +80,14 @@ def fit_kmeans(
         if not moving:
             break
         # Starts that have arrived at the same centres would only repeat each other.
-        runs = list({(k, np.unique(at, axis=0).tobytes()): (k, at) for k, at in moving}.values())
-        totals, moving = _cluster_totals(points.select(*axes), [at for _, at in runs]), []
-        for run, (k, centres) in enumerate(runs):
-            clustering, next_centres = _advance(k, centres, [t for t in totals if t.run == run])
-            if next_centres is not None and passes_left:
-                moving.append((k, next_centres))
-            elif k not in best or clustering.within_ss < best[k].within_ss:
-                best[k] = clustering
+        runs = {(run.k, np.unique(run.centres, axis=0).tobytes()): run for run in moving}.values()
+        totals, moving = _cluster_totals(points.select(*axes), [run.centres for run in runs]), []
+        for number, run in enumerate(runs):
+            clustering, advanced = _advance(run, [t for t in totals if t.run == number])
+            if advanced and passes_left:
+                moving.append(advanced)
+            elif run.k not in best or clustering.within_ss < best[run.k].within_ss:
+                best[run.k] = clustering
     return best
 
 
@@ -161,23 +171,28 @@ def _cluster_totals(points: DataFrame, runs: list[np.ndarray]) -> list[Row]:
     )
 
 
-def _advance(
-    k: int, centres: np.ndarray, totals: list[Row]
-) -> tuple[Clustering, np.ndarray | None]:
-    """The clustering that ``centres`` produced, and the next centres unless it has settled."""
+def _advance(run: Run, totals: list[Row]) -> tuple[Clustering, Run | None]:
+    """The clustering that a run's centres produced, and its next centres unless it has settled.
+
+    A centre that keeps creeping the same way is moved past its mean. Less than twice as far still
+    lowers the cost, and it about halves the passes.
+    """
     totals = sorted(totals, key=lambda total: total.mean)
     means = np.array([total.mean for total in totals])
     sizes = np.array([total.size for total in totals])
-    shifts = means - centres[[total.cluster for total in totals]]
+    clusters = [total.cluster for total in totals]
+    shifts = means - run.centres[clusters]
     gain = float((shifts**2).sum(axis=1) @ sizes)
     clustering = Clustering(means, sizes, max(sum(total.cost for total in totals) - gain, 0.0))
 
     reach, farthest = max(total.outlier for total in totals)
-    if reach <= SAME_POINT:
+    if reach > SAME_POINT and len(means) < run.k:
+        return clustering, Run(run.k, np.vstack([means, farthest]))
+    if reach <= SAME_POINT or gain <= MIN_GAIN * clustering.within_ss:
         return clustering, None
-    if len(means) < k:
-        return clustering, np.vstack([means, farthest])
-    return clustering, means if gain > MIN_GAIN * clustering.within_ss else None
+    earlier = np.broadcast_to(run.last_shifts, run.centres.shape)[clusters]
+    is_creeping = (shifts * earlier).sum(axis=1, keepdims=True) > 0
+    return clustering, Run(run.k, means + OVERSHOOT * shifts * is_creeping, shifts)
 
 
 def _matrix(columns: pa.Table | pa.RecordBatch) -> np.ndarray:
