@@ -40,7 +40,7 @@ class Limits:
     block_items: int = 2048
     giants: int = 63
     popular_buyers: int = 50_000
-    shard_terms: int = 4_000_000
+    shard_terms: int = 16_000_000
 
 
 @dataclass(frozen=True)
