@@ -63,4 +63,4 @@ def test_lines_are_summed_below_a_shuffled_customer_join(
 @pytest.mark.parametrize("job", [loading.dataset_load, loading.csv_transactions_ingest])
 def test_parsed_order_lines_are_written_once(spark, small_shop, written_plans, job):
     job(spark, small_shop)
-    assert sum("'txn_time'" in plan and "<empty>" not in plan for plan in written_plans) == 1
+    assert sum("'txn_time'" in plan for plan in written_plans) == 1

@@ -69,6 +69,12 @@ def delete(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def create_until_exit(spark: SparkSession, folder: str) -> None:
     """Make a folder of the library's own that is removed when the application ends."""
     file_system, location = _resolve(spark, folder)

@@ -238,10 +238,9 @@ class Store:
         writer = rows.withColumn("_table", destination).write.partitionBy("_table")
         writer.parquet(f"{self.root}/{folder}")
         for name, wanted in columns.items():
-            if files.exists(self.spark, f"{self.root}/{folder}/_table={name}"):
-                self.table(name).adopt(f"../{folder}/_table={name}", rows.select(*wanted).schema)
-            else:
-                self.publish(name, rows.select(*wanted).limit(0))
+            own, schema = f"{folder}/_table={name}", StructType([rows.schema[c] for c in wanted])
+            files.make_folder(self.spark, f"{self.root}/{own}")
+            self.table(name).adopt(f"../{own}", schema)
         return [self.read(name) for name in columns]
 
     def read(self, name: str) -> DataFrame:

@@ -30,9 +30,10 @@ def locate(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The declared columns of each table. All that are absent or mistyped are named together."""
+    paths, store = locate(spark, data_dir, *names), Store(spark, data_dir)
     tables = [
-        spark.read.schema(_stored_schema(spark, path, files.modified_at(spark, path))).parquet(path)
-        for path in locate(spark, data_dir, *names)
+        _read_parquet(spark, path) if path.endswith(".parquet") else store.read(name)
+        for name, path in zip(names, paths)
     ]
     problems = [line for name, table in zip(names, tables) for line in _mismatches(name, table)]
     if problems:
@@ -52,6 +53,11 @@ def _find(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next(iter(Store(spark, data_dir).table(name).folders()), None)
 
 
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    schema = _stored_schema(spark, path, files.modified_at(spark, path))
+    return spark.read.schema(schema).parquet(path)
+
+
 @lru_cache(maxsize=64)
 def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
     """Reading a footer takes a Spark job, so it is done again only when the path has changed."""
