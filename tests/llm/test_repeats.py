@@ -20,7 +20,7 @@ from tillroll.llm.kernels.suffix_array import common_prefixes, suffix_array
 from tillroll.llm.repeats import remove_repeats, repeated_spans, without_repeats
 from tillroll.llm.routing import PAGE_WINDOWS, Limits, routed_stretches
 
-TIGHT = Limits(runs_per_bucket=400, runs_per_part=4, windows_per_route=16)
+TIGHT = Limits(runs_per_bucket=400, runs_per_part=4, windows_per_route=16, fan_out=9)
 
 
 def brute_force(rows: list[tuple], window: int = 50) -> list[tuple]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.kernels.arrays import changes, slices_by_weight
+from tillroll.llm.kernels.arrays import slices_by_weight
 
 
 def bounded(
@@ -42,29 +42,3 @@ def unflatten(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Binary values cut from an array at the given element offsets."""
     buffers = [None, pa.py_buffer((offsets * data.itemsize).astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def packed_schema(layout: Mapping[str, type]) -> str:
-    """The schema of the rows that ``pack`` makes."""
-    return ", ".join(["bucket long", *(f"{name} binary" for name in layout)])
-
-
-def pack(layout: Mapping[str, type], buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, holding that bucket's part of each column as a byte string.
-
-    Entries of a few bytes cost several times their size as rows of their own in a shuffle.
-    """
-    narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    starts = np.flatnonzero(changes(narrow[order]))
-    offsets = np.append(starts, len(order))
-    blobs = {
-        name: unflatten(column.astype(kind, copy=False)[order], offsets)
-        for (name, kind), column in zip(layout.items(), columns, strict=True)
-    }
-    return pa.record_batch({"bucket": narrow[order[starts]].astype(np.int64), **blobs})
-
-
-def unpack(layout: Mapping[str, type], rows: pa.Table) -> list[np.ndarray]:
-    """The columns that ``pack`` put into these rows."""
-    return [flatten(rows[name].combine_chunks())[0].view(kind) for name, kind in layout.items()]

@@ -71,7 +71,8 @@ def repeated_spans(
     """
     if min_bytes < 8:
         raise ValueError("A repeat must be at least 8 bytes long")
-    passages, gram, passes = _pages(spread(docs), min_bytes), max(8, min_bytes // 2 - 1), []
+    passages, passes = _pages(spread(docs), min_bytes), []
+    gram = max(8, round(min_bytes * limits.anchor_share))
     for seed in count():
         stretches = materialize(routed_stretches(passages, min_bytes, gram, seed, limits))
         findings = materialize(_search(_cut_out(passages, stretches, min_bytes), min_bytes))

@@ -10,6 +10,7 @@ A route that would gather too much is split into parts by document, and marked b
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,27 +19,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bounded, flatten, pack, packed_schema, unpack
+from tillroll.llm.batches import bounded, flatten
+from tillroll.llm.exchange import PackedShuffle
 from tillroll.llm.kernels.arrays import changes, mix
 from tillroll.llm.kernels.minimizers import anchor_runs
-from tillroll.operators.partitioning import task_count
+from tillroll.operators.partitioning import cores, task_count
 
 PAGE_WINDOWS = 2**15
 SPLIT = np.uint64(1)
 
 SLICE_BYTES, FLUSH_BYTES = 2**16, 2**23
 SAMPLE_FRACTION = 0.01
+MIN_TASK_RUNS = 2**14
 ANCHOR_RUNS = {"anchor": np.uint32, "doc_id": np.int64, "start": np.uint32, "size": np.uint16}
 ROUTED_RUNS = {"route": np.int64, "doc_id": np.int64, "start": np.uint32, "size": np.uint16}
+STRETCHES = "doc_id long, first long, last long, route long"
 
 
 @dataclass(frozen=True)
 class Limits:
-    """How much work is put in one place. No result depends on these."""
+    """How much work is put in one place. No result depends on these.
 
+    An anchor covers ``anchor_share`` of a window. Longer anchors are more, but fewer are shared by
+    chance, which is the greater cost in a large corpus.
+    """
+
+    anchor_share: float = 0.64
     runs_per_bucket: int = 500_000
-    runs_per_part: int = 512
+    runs_per_part: int = 128
     windows_per_route: int = 1024
+    fan_out: int = 4096
 
 
 def routed_stretches(
@@ -49,8 +59,12 @@ def routed_stretches(
     ``passages`` has ``doc_id``, ``start`` and ``data``. Each holds one window at least, and all its
     windows start in the same page. That is also true of each stretch.
     """
-    n_runs, crowded, n_salts = _survey(passages, window, gram, seed, limits)
-    n_buckets = np.uint64(max(task_count(passages.sparkSession), n_runs // limits.runs_per_bucket))
+    n_runs, crowded, n_salts = _estimate_load(passages, window, gram, seed, limits)
+    spark = passages.sparkSession
+    n_tasks = min(max(n_runs // MIN_TASK_RUNS, cores(spark)), task_count(spark))
+    n_buckets = n_tasks * max(1, math.ceil(n_runs / n_tasks / limits.runs_per_bucket))
+    to_anchors = PackedShuffle(ANCHOR_RUNS, n_buckets, n_tasks, limits.fan_out)
+    to_documents = PackedShuffle(ROUTED_RUNS, n_buckets, n_tasks, limits.fan_out)
 
     def by_anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for anchors, docs, starts, sizes in _runs(batches, window, gram, seed):
@@ -58,22 +72,16 @@ def routed_stretches(
             salts = mix(docs[is_crowded]) % n_salts[np.searchsorted(crowded, anchors[is_crowded])]
             anchors &= ~SPLIT
             anchors[is_crowded] = mix(anchors[is_crowded], salts) | SPLIT
-            buckets = (anchors >> np.uint64(32)) % n_buckets
-            yield pack(ANCHOR_RUNS, buckets, anchors, docs, starts, sizes)
+            yield to_anchors.pack(anchors >> np.uint64(32), anchors, docs, starts, sizes)
 
-    def by_document(bucket: pa.Table) -> pa.Table:
-        routes, docs, starts, sizes = _route_shared(*unpack(ANCHOR_RUNS, bucket), limits)
-        buckets = mix(docs, starts // PAGE_WINDOWS) % n_buckets
-        return pa.table(pack(ROUTED_RUNS, buckets, routes, docs, starts, sizes))
+    def by_document(*runs: np.ndarray) -> pa.Table:
+        routes, docs, starts, sizes = _route_shared(*runs, limits)
+        pages = mix(docs, starts // PAGE_WINDOWS)
+        return pa.table(to_documents.pack(pages, routes, docs, starts, sizes))
 
-    return (
-        passages.select("doc_id", "start", "data")
-        .mapInArrow(by_anchor, packed_schema(ANCHOR_RUNS))
-        .groupBy("bucket")
-        .applyInArrow(by_document, packed_schema(ROUTED_RUNS))
-        .groupBy("bucket")
-        .applyInArrow(_join_neighbours, "doc_id long, first long, last long, route long")
-    )
+    anchored = passages.select("doc_id", "start", "data").mapInArrow(by_anchor, to_anchors.schema)
+    routed = to_anchors.apply(anchored, by_document, to_documents.schema)
+    return to_documents.apply(routed, _join_neighbours, STRETCHES)
 
 
 def _runs(
@@ -91,7 +99,7 @@ def _runs(
         yield [np.concatenate(column) for column in zip(*found)]
 
 
-def _survey(
+def _estimate_load(
     passages: DataFrame, window: int, gram: int, seed: int, limits: Limits
 ) -> tuple[int, np.ndarray, np.ndarray]:
     """From a sample: the number of runs, the crowded anchors in order, and their numbers of salts.
@@ -132,6 +140,7 @@ def _route_shared(
     has_other_doc = np.bincount(group, changes(ordered, ordered_docs)) > 1
     order = order[has_other_doc[group] | (ordered & SPLIT > 0)]
     order = order[np.lexsort([starts[order], docs[order], anchors[order]])]
+    order = order[changes(anchors[order], docs[order], starts[order], sizes[order])]
     anchors, docs, starts, sizes = anchors[order], docs[order], starts[order], sizes[order]
 
     is_first = changes(anchors)
@@ -152,9 +161,10 @@ def _n_parts(n_runs: np.ndarray, n_docs: np.ndarray, limits: Limits) -> np.ndarr
     return (2 ** np.minimum(wanted, allowed).clip(0)).astype(np.uint64)
 
 
-def _join_neighbours(bucket: pa.Table) -> pa.Table:
+def _join_neighbours(
+    routes: np.ndarray, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> pa.Table:
     """Join a document's consecutive runs into one stretch where they have the same route."""
-    routes, docs, starts, sizes = unpack(ROUTED_RUNS, bucket)
     order = np.lexsort([starts, docs])
     routes, docs, starts = routes[order], docs[order], starts[order].astype(np.int64)
     ends = starts + sizes[order]
