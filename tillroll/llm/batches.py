@@ -7,9 +7,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from tillroll.llm.kernels.arrays import slices_by_weight
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python 4 MB at a time, unless the session has its own limit.
+
+    Spark's default lets a batch of texts reach 64 MB, which is held several times over per task.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+
 
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int

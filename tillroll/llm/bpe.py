@@ -13,6 +13,8 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import use_small_batches
+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 2**14
@@ -37,6 +39,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None) -> None:
+        use_small_batches(spark)
         encoding = tiktoken.Encoding(
             "ranks",
             pat_str=SPLIT_PATTERN,

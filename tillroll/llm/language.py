@@ -6,6 +6,7 @@ whatever the corpus, so its matrix of log-probabilities can be broadcast.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import as_bytes
+from tillroll.llm.batches import as_bytes, use_small_batches
 from tillroll.llm.kernels.arrays import changes
 
 UNDETERMINED = "und"
 MAX_ORDER, HASH_BITS, SMOOTHING = 3, 18, 0.1
-MAX_MODEL_CELLS = 2**26
+MAX_MODEL_CELLS, MAX_TASK_CELLS = 2**26, 2**23
 CHARS_AT_ONCE = 2**15
 ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -46,6 +47,7 @@ def fit_languages(
 
     Repeated rows all count. Without any such row, the model knows no language.
     """
+    use_small_batches(examples.sparkSession)
     labelled = examples.where(F.col("lang").isNotNull()).select("lang", "text")
     labelled, n_buckets = labelled.where(_has_letter()), 2**hash_bits
     most = MAX_MODEL_CELLS // n_buckets
@@ -54,15 +56,23 @@ def fit_languages(
         raise ValueError(f"{hash_bits} hash bits leave room for only {most} languages")
     languages = pa.array(list(n_docs), pa.string())
 
+    def sparse(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while held:
+            label, counts = held.popitem()
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch({"cell": label * n_buckets + seen, "n": counts[seen]})
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = defaultdict(lambda: np.zeros(n_buckets, np.int64))
         for batch in batches:
             labels = pc.index_in(batch["lang"], languages).to_numpy()
-            for label in np.unique(labels):
-                counts, texts = np.zeros(n_buckets, np.int64), batch["text"].filter(labels == label)
+            for label in np.unique(labels).tolist():
+                texts = batch["text"].filter(labels == label)
                 for _, buckets in hashed_ngrams(texts, max_order, hash_bits):
-                    np.add.at(counts, buckets, 1)
-                seen = np.flatnonzero(counts)
-                yield pa.record_batch({"cell": int(label) * n_buckets + seen, "n": counts[seen]})
+                    np.add.at(held[label], buckets, 1)
+                if len(held) * n_buckets > MAX_TASK_CELLS:
+                    yield from sparse(held)
+        yield from sparse(held)
 
     totals = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(languages), n_buckets), np.float32)
@@ -84,6 +94,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    use_small_batches(docs.sparkSession)
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     languages, log_priors = pa.array(model.languages), model.log_priors
     max_order, hash_bits = model.max_order, model.hash_bits

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import as_bytes
+from tillroll.llm.batches import as_bytes, use_small_batches
 from tillroll.llm.license_texts import TEMPLATES, Template
 
 MIN_DICE = 0.8
@@ -62,6 +62,7 @@ def scan_licenses(
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
+    use_small_batches(docs.sparkSession)
     index = TemplateIndex(templates, min_dice)
 
     def licenses(texts: pa.Array) -> pa.Array:

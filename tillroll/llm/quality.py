@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import row_hash
-from tillroll.llm.batches import as_bytes
+from tillroll.llm.batches import as_bytes, use_small_batches
 from tillroll.llm.documents import KEY, keyed, without
 from tillroll.llm.kernels.covariance import chi_square_quantile
 from tillroll.llm.outliers import Mcd, robust_distances
@@ -48,6 +48,7 @@ def quality_verdicts(
     ``confidence``. A language's sources with fewer than ``min_peers`` such rows, too few for a
     covariance, are taken as one. A lone row is at distance 0. Repeated rows all count.
     """
+    use_small_batches(docs.sparkSession)
     groups = row_hash(["lang", "source"]).alias("group"), row_hash(["lang"]).alias("pool")
     measured = keyed(spread(docs), *groups, text_statistics("text").alias("found"))
     measured = materialize(measured.select(*KEY, "group", "pool", "found.*"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import as_bytes, bounded, flatten, unflatten
+from tillroll.llm.batches import as_bytes, bounded, flatten, unflatten, use_small_batches
 from tillroll.llm.documents import KEY, keyed, text_bytes
 from tillroll.llm.kernels.arrays import changes, ranges, true_runs
 from tillroll.llm.kernels.minimizers import window_starts
@@ -71,6 +71,7 @@ def repeated_spans(
     """
     if min_bytes < 8:
         raise ValueError("A repeat must be at least 8 bytes long")
+    use_small_batches(docs.sparkSession)
     passages, passes = _pages(spread(docs), min_bytes), []
     gram = max(8, round(min_bytes * limits.anchor_share))
     for seed in count():

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import as_bytes
+from tillroll.llm.batches import as_bytes, use_small_batches
 from tillroll.llm.documents import KEY, keyed, one_each
 from tillroll.llm.kernels import hamming
 from tillroll.llm.kernels.arrays import changes
@@ -44,6 +44,7 @@ def near_duplicate_groups(
     null only if all its ids are. Null and blank texts have fingerprint 0 and are linked like any
     other. Repeated rows come back as often as they went in. ``tile_size`` only divides the work.
     """
+    use_small_batches(docs.sparkSession)
     prints = materialize(keyed(spread(docs), simhash("text", shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
     roots = connected_components(spanning_links(distinct, max_distance, tile_size))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.llm.batches import bounded
+from tillroll.llm.batches import bounded, use_small_batches
 from tillroll.llm.documents import text_bytes
 from tillroll.llm.warc_format import Record, encode_record, labelled_sha1, read_records
 from tillroll.operators.joins import lookup
@@ -57,6 +57,7 @@ def write_archives(
     spark = pages.sparkSession
     if files.names_in(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
+    use_small_batches(spark)
     uri = files.qualified(spark, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
