@@ -168,7 +168,7 @@ def _record_id(page_id: int | None, digest: bytes) -> str:
 def _write_archive(folder_uri: str, members: Iterable[bytes]) -> str:
     """Write under a hidden name first, so that another attempt of the task can only replace it."""
     task = TaskContext.get()
-    file_system, folder = FileSystem.from_uri(folder_uri)
+    file_system, folder = _resolve(folder_uri)
     name = f"part-{task.partitionId():06d}.warc.gz"
     unfinished = f"{folder}/_{name}.attempt-{task.taskAttemptId()}"
     file_system.create_dir(folder)
@@ -185,12 +185,17 @@ def _open_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, io.
             if content.is_valid:
                 stream = pa.BufferReader(content.as_buffer())
             else:
-                file_system, path = FileSystem.from_uri(quote(uri, safe=":/@"))
+                file_system, path = _resolve(quote(uri, safe=":/@"))
                 stream = file_system.open_input_stream(path, None, BATCH_BYTES)
             with stream:
                 yield uri, stream
 
 
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """What Hadoop calls ``s3a``, PyArrow calls ``s3``."""
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
+
 def _as_row(file: str, record: Record) -> dict:
     headers = record.headers
     page_id = headers.get(PAGE_ID_HEADER.lower(), "")
