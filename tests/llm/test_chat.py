@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import plan_of, with_clashing_columns
+from tests.llm.corpora import plan_of, stored_rows, with_clashing_columns
+from tillroll.cli import main
+from tillroll.llm import jobs
 from tillroll.llm.chat_layouts import (
     TURNS_TYPE,
     Layout,
@@ -21,6 +23,7 @@ from tillroll.llm.chat_layouts import (
 )
 from tillroll.llm.chat_template import ChatTemplate
 from tillroll.sources.literals import small_table
+from tillroll.sources.store import Store
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 RECORDS = [
@@ -151,3 +154,12 @@ def test_formatting_needs_neither_python_nor_a_shuffle(spark):
     records = spark.range(9).select("id", F.to_json(F.struct("id")).alias("record"))
     plan = plan_of(ChatTemplate().format(canonical_turns(records, "id", "record")))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
+
+
+def test_the_command_line_formats_a_table_of_turns(spark, corpus, tmp_path):
+    folders = ["--input", corpus, "--output", str(tmp_path)]
+    assert main(["run", "format_conversations", *folders], [jobs]) == 0
+    stored = Store(spark, tmp_path).read("format_conversations")
+    turns = stored.select("conv_id", F.posexplode(ChatTemplate().parse("formatted")))
+    expected = stored_rows(corpus, "conversations", "conv_id", "turn", "role", "text")
+    assert_rows(turns.select("conv_id", "pos", "col.*"), expected)

@@ -41,6 +41,8 @@ def assign_shards(
     are words, unless ``n_tokens`` counts them otherwise. Rows that agree in ``group``, by default
     in their text, share a shard; a group larger than a shard's share makes that shard larger.
     Slots count from 0 in each shard, by ``doc_id`` with nulls first. Repeated rows each get one.
+
+    A task packs ``groups_per_bin`` groups for every shard, so lower that for thousands of shards.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
