@@ -61,7 +61,10 @@ def backtest_label_offers(sales: DataFrame, cutoff: Column, top_n: int = 3) -> D
     tested = baskets.where(F.size("later") > 0)
     offers = recommend_labels(tested, label_matrix(baskets), top_n)
     together = offers.groupBy("customer_id").agg(F.collect_list("item").alias("bought_together"))
-    by_popularity = label_buyers(baskets).agg(
+    # Nobody has to look further down the chart than the largest basket and their offers reach.
+    depth = top_n + (tested.agg(F.max(F.size("labels"))).first()[0] or 0)
+    chart = label_buyers(baskets).orderBy(F.desc("n_customers"), "item").limit(depth)
+    by_popularity = chart.agg(
         F.sort_array(F.collect_list(F.struct(-F.col("n_customers"), "item"))).getField("item")
     )
     methods = ["bought_together", "best_sellers"]
