@@ -8,7 +8,7 @@ those up from the nearest outward. So no group is ever in one task, and no model
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from tillroll.llm.kernels import covariance as cov
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize, release
 
-CHUNK_ROWS = 2**12
+CHUNK_ROWS = 2**10
 STEPS_PER_CHECK = 3
 MOMENT_BINS = "group long, n_chunks long, start int, bin int, log_det double, moments array<double>"
 
@@ -130,7 +130,9 @@ def _reweight(chunks: DataFrame, models: DataFrame, settings: Mcd) -> DataFrame:
     return _refit(bins.withColumn("weight", F.lit(1.0)), settings.reweighting, settings)
 
 
-def _summed_bins(chunks: DataFrame, models: DataFrame, sort_into_bins, settings: Mcd) -> DataFrame:
+def _summed_bins(
+    chunks: DataFrame, models: DataFrame, sort_into_bins: Callable, settings: Mcd
+) -> DataFrame:
     """The ``moments`` of each group, start and bin, where chunks choose the bins of their rows."""
 
     def chunk_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
