@@ -8,7 +8,6 @@ is therefore its first one, and only that is joined (Chaudhuri and others, 2006;
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,7 @@ from tillroll.sources.scratch import materialize
 
 WINDOW_WORDS, SHINGLE_WORDS = 10, 5
 MAX_BROADCAST_SHINGLES = 4_000_000
+FILTER_WORDS = 2**22
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -35,7 +35,8 @@ def contamination(
     document. An item with a null id hits words but is not listed.
     """
     windows = materialize(item_windows(benchmark, window_words))
-    matches = materialize(window_matches(docs, windows))
+    matches, lengths = _search(docs, windows)
+    matches = materialize(matches)
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     hits = (
         matches.select("key", F.explode(covered).alias("word"))
@@ -43,21 +44,14 @@ def contamination(
         .agg(F.sort_array(F.collect_set("word")).alias("hit_words"))
     )
     items = (
-        matches.select("key", "window")
-        .distinct()
-        .join(windows, "window")
+        lookup(matches, windows, "window")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    return (
-        _with_words(docs)
-        .select("key", F.size("words").cast("long").alias("n_words"))
-        .join(hits.join(items, "key"), "key", "left")
-        .select(
-            "key.*",
-            "n_words",
-            *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
-        )
+    return lengths.join(hits.join(items, "key"), "key", "left").select(
+        "key.*",
+        F.col("n_words").cast("long"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
     )
 
 
@@ -96,9 +90,15 @@ def window_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
     Repeated rows give their occurrences once. Null texts have none; null ids are searched too.
     """
+    return _search(docs, windows)[0]
+
+
+def _search(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``window_matches``, and each row's ``n_words``, which the same pass gives."""
     distinct = windows.select("window").distinct()
     shingles = materialize(_window_shingles(distinct))
-    postings = materialize(_postings(docs, shingles))
+    scanned = materialize(_scan(docs, shingles))
+    postings = scanned.where("is_wanted")
 
     start, length = F.col("position") - F.col("offset"), F.col("length")
     is_long_enough = F.col("n_words") >= length
@@ -112,21 +112,19 @@ def window_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
     )
     window = F.array_join(F.slice("words", F.col("start") + 1, length), " ")
     passages = (
-        keyed(docs, "text")
-        .select(F.struct(*KEY).alias("key"), "text")
+        _texts(docs)
         .join(candidates, "key")
         .select("key", "places", computed_once(words_of("text")).alias("words"))
         .select("key", "words", F.inline("places"))
         .select("key", "start", "length", window.alias("window"))
         .distinct()
     )
-    return lookup(materialize(passages), distinct, "window", "left_semi")
+    matches = lookup(materialize(passages), distinct, "window", "left_semi")
+    return matches, scanned.where("is_first").select("key", "n_words")
 
 
-def _with_words(docs: DataFrame) -> DataFrame:
-    return keyed(spread(docs), "text").select(
-        F.struct(*KEY).alias("key"), computed_once(words_of("text")).alias("words")
-    )
+def _texts(docs: DataFrame) -> DataFrame:
+    return keyed(docs, "text").select(F.struct(*KEY).alias("key"), "text")
 
 
 def _runs_of_words(n_words: int) -> Column:
@@ -154,23 +152,36 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
     )
 
 
-def _postings(docs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Every ``position`` in a document at which one of the benchmark's shingles stands."""
+def _scan(docs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Each ``position`` whose ``shingle`` ``is_wanted``, and for every row one that ``is_first``.
+
+    Shingles that are too many to broadcast are joined, after a bitmap of fixed size has ruled out
+    most positions.
+    """
     n_wanted, sizes = shingles.agg(
         F.count_distinct("shingle"), F.collect_set(F.least("length", F.lit(SHINGLE_WORDS)))
     ).first()
     sizes = sizes or [SHINGLE_WORDS]
+    runs = F.posexplode_outer(_runs_of_words(max(sizes))).alias("position", "run")
+    hashes = F.posexplode(F.array(*map(_shingle, sizes))).alias("size_no", "shingle")
     found = (
-        _with_words(docs)
-        .withColumn("n_words", F.size("words"))
-        .select("key", "n_words", F.posexplode(_runs_of_words(max(sizes))).alias("position", "run"))
-        .withColumn("shingle", F.explode(F.array(*map(_shingle, sizes))))
-        .drop("run")
+        _texts(spread(docs))
+        .select("key", computed_once(words_of("text")).alias("words"))
+        .select("key", F.size("words").alias("n_words"), runs)
+        .select("key", "n_words", "position", hashes)
+        .withColumn("is_first", F.coalesce("position", F.lit(0)) + F.col("size_no") == 0)
     )
-    wanted = shingles.select("shingle").distinct()
+    wanted = shingles.select("shingle", F.lit(True).alias("is_wanted")).distinct()
     if n_wanted <= MAX_BROADCAST_SHINGLES:
-        return found.join(F.broadcast(wanted), "shingle", "left_semi")
-    return lookup(found, wanted, "shingle", "left_semi")
+        marked = found.join(F.broadcast(wanted), "shingle", "left")
+    else:
+        word = F.pmod(F.shiftright("shingle", 6), F.lit(FILTER_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("shingle", F.lit(64)))
+        bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        possible = found.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+        possible = possible.where(F.col("is_first") | (bit.bitwiseAND(F.col("bits")) != 0))
+        marked = lookup(materialize(possible.select(found.columns)), wanted, "shingle", "left")
+    return marked.where(F.col("is_first") | F.col("is_wanted")).drop("size_no")
 
 
 def _prefixes(shingles: DataFrame, postings: DataFrame) -> DataFrame:
