@@ -159,17 +159,15 @@ def field_paths(record: Column, depth: int) -> Column:
     """
 
     def opened(node: Column) -> Column:
-        elements = node.value.try_cast("array<variant>")
-        prefix = F.concat(node.path, F.when(elements.isNull(), ".").otherwise("[]."))
-
-        def fields(value: Column) -> Column:
+        def fields(value: Column, joint: str) -> Column:
             return F.transform(
                 F.map_entries(value.try_cast("map<string, variant>")),
-                lambda entry: _node(F.concat(prefix, entry.key), entry.value),
+                lambda entry: _node(F.concat(node.path, F.lit(joint), entry.key), entry.value),
             )
 
-        children = F.transform(F.coalesce(elements, F.array(node.value)), fields)
-        return F.coalesce(F.flatten(children), F.array(node))
+        elements = node.value.try_cast("array<variant>")
+        of_elements = F.flatten(F.transform(elements, lambda element: fields(element, "[].")))
+        return F.coalesce(of_elements, fields(node.value, "."), F.array(node))
 
     def is_plain(node: Column) -> Column:
         as_object = node.value.try_cast("map<string, variant>")
