@@ -6,9 +6,10 @@ reaches the right rows even where an id is null or is used twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import top_per_group
 from tillroll.sources.tables import locate
 
 KEY = ("doc_id", "text_hash")
@@ -27,35 +28,29 @@ def text_bytes(column: str = "text") -> Column:
 
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``KEY`` of each document and the given columns, and none that could clash."""
-    return docs.select(*_key_columns(), *columns)
+    key = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
+    return docs.select(*key, *columns)
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``KEY`` is not among ``keys``."""
-    name = _unused_name(docs)
-    return _match(docs, keys, name, "left_anti").drop(name)
+    """The documents, with all their columns, whose ``KEY`` is not among the stored ``keys``."""
+    return _match(docs, keys, "left_anti")
 
 
 def one_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each of the ``keys``."""
-    name = _unused_name(docs)
-    place = F.row_number().over(Window.partitionBy(name).orderBy(name))
-    matched = _match(docs, keys, name, "left_semi")
-    return matched.withColumn(name, place).where(F.col(name) == 1).drop(name)
-
-
-def _key_columns() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
-
-
-def _match(docs: DataFrame, keys: DataFrame, name: str, how: str) -> DataFrame:
-    """Join on a struct, in which nulls are equal."""
-    wanted = keys.select(F.struct(*KEY).alias(name))
-    return docs.withColumn(name, F.struct(*_key_columns())).join(wanted, name, how)
-
-
-def _unused_name(rows: DataFrame) -> str:
-    taken, name = {column.lower() for column in rows.columns}, "_key"
-    while name in taken:
-        name = f"_{name}"
-    return name
+    """One row of ``docs`` for each of the stored ``keys``, whose rows ``n_rows`` counts.
+
+    Only rows that are repeated are shuffled to choose among them.
+    """
+    is_repeated = F.col("n_rows") > 1
+    if keys.where(is_repeated).isEmpty():
+        return _match(docs, keys, "left_semi")
+    repeated = keyed(_match(docs, keys.where(is_repeated), "left_semi"), F.struct("*").alias("row"))
+    firsts = top_per_group(repeated, KEY, KEY, 1).select("row.*")
+    return _match(docs, keys.where(~is_repeated), "left_semi").union(firsts)
+
+
+def _match(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = keys.select(*KEY).toDF(*KEY)
+    same_row = docs.doc_id.eqNullSafe(keys.doc_id) & (F.xxhash64(docs.text) == keys.text_hash)
+    return docs.join(keys, same_row, how)

@@ -66,8 +66,10 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group: one with the smallest ``doc_id``."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keys = firsts.groupBy("group_key", "doc_id").agg(F.min("text_hash").alias("text_hash"))
-    return one_each(docs, keys)
+    keys = firsts.groupBy("group_key", "doc_id").agg(
+        F.min("text_hash").alias("text_hash"), F.count("*").alias("n_rows")
+    )
+    return one_each(docs, materialize(keys))
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
