@@ -103,30 +103,18 @@ def _search(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
     start, length = F.col("position") - F.col("offset"), F.col("length")
     is_long_enough = F.col("n_words") >= length
     fits_at_position = start.between(0, F.col("n_words") - length)
-    candidates = (
+    words = F.slice("context.words", start - F.col("context.start") + 1, length)
+    passages = (
         lookup(postings, _prefixes(shingles, postings), "shingle")
-        .select("key", "n_words", "position", F.inline("placings"))
+        .select("key", "n_words", "position", "context", F.inline("placings"))
         .where(is_long_enough & fits_at_position)
-        .groupBy("key")
-        .agg(F.collect_set(F.struct(start.alias("start"), length)).alias("places"))
-    )
-    window = F.array_join(F.slice("words", F.col("start") + 1, length), " ")
-    passages = (
-        _texts(docs)
-        .join(candidates, "key")
-        .select("key", "places", computed_once(words_of("text")).alias("words"))
-        .select("key", "words", F.inline("places"))
-        .select("key", "start", "length", window.alias("window"))
+        .select("key", start.alias("start"), length, F.array_join(words, " ").alias("window"))
         .distinct()
     )
     matches = lookup(materialize(passages), distinct, "window", "left_semi")
     return matches, scanned.where("is_first").select("key", "n_words")
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return keyed(docs, "text").select(F.struct(*KEY).alias("key"), "text")
-
-
 def _runs_of_words(n_words: int) -> Column:
     """Each word with those after it, as fields ``w0``, ``w1``, ...; null beyond the end."""
     shifted = (F.slice("words", k + 1, F.size("words")).alias(f"w{k}") for k in range(n_words))
@@ -155,33 +143,42 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
 def _scan(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     """Each ``position`` whose ``shingle`` ``is_wanted``, and for every row one that ``is_first``.
 
-    Shingles that are too many to broadcast are joined, after a bitmap of fixed size has ruled out
-    most positions.
+    The ``context`` holds the few words around it that a window could reach, so the documents are
+    read once and never shuffled. Shingles that are too many to broadcast are joined, after a bitmap
+    of fixed size has ruled out most positions.
     """
-    n_wanted, sizes = shingles.agg(
-        F.count_distinct("shingle"), F.collect_set(F.least("length", F.lit(SHINGLE_WORDS)))
+    n_wanted, reach, sizes = shingles.agg(
+        F.count_distinct("shingle"),
+        F.coalesce(F.max("offset"), F.lit(0)),
+        F.collect_set(F.least("length", F.lit(SHINGLE_WORDS))),
     ).first()
     sizes = sizes or [SHINGLE_WORDS]
     runs = F.posexplode_outer(_runs_of_words(max(sizes))).alias("position", "run")
     hashes = F.posexplode(F.array(*map(_shingle, sizes))).alias("size_no", "shingle")
     found = (
-        _texts(spread(docs))
+        keyed(spread(docs), "text")
+        .select(computed_once(F.struct(*KEY)).alias("key"), "text")
         .select("key", computed_once(words_of("text")).alias("words"))
-        .select("key", F.size("words").alias("n_words"), runs)
-        .select("key", "n_words", "position", hashes)
+        .select("key", "words", runs)
+        .select("key", "words", "position", hashes)
         .withColumn("is_first", F.coalesce("position", F.lit(0)) + F.col("size_no") == 0)
     )
+
+    start = F.greatest(F.col("position") - reach, F.lit(0))
+    around = F.slice("words", start + 1, 2 * reach + max(sizes))
+    context = F.struct(start.alias("start"), around.alias("words")).alias("context")
+    kept = ["key", F.size("words").alias("n_words"), "position", "shingle", "is_first", context]
     wanted = shingles.select("shingle", F.lit(True).alias("is_wanted")).distinct()
     if n_wanted <= MAX_BROADCAST_SHINGLES:
         marked = found.join(F.broadcast(wanted), "shingle", "left")
-    else:
-        word = F.pmod(F.shiftright("shingle", 6), F.lit(FILTER_WORDS))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("shingle", F.lit(64)))
-        bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-        possible = found.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-        possible = possible.where(F.col("is_first") | (bit.bitwiseAND(F.col("bits")) != 0))
-        marked = lookup(materialize(possible.select(found.columns)), wanted, "shingle", "left")
-    return marked.where(F.col("is_first") | F.col("is_wanted")).drop("size_no")
+        return marked.where(F.col("is_first") | F.col("is_wanted")).select(*kept, "is_wanted")
+
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("shingle", F.lit(64)))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    possible = found.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    possible = possible.where(F.col("is_first") | (bit.bitwiseAND(F.col("bits")) != 0))
+    return lookup(materialize(possible.select(kept)), wanted, "shingle", "left")
 
 
 def _prefixes(shingles: DataFrame, postings: DataFrame) -> DataFrame:
