@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_rows
-from tests.llm.corpora import odd_rows, stored_rows
+from tests.llm.corpora import odd_rows, plan_of, stored_rows
 from tillroll.llm import bpe, jobs
 from tillroll.sources.literals import small_table
 
@@ -60,7 +60,9 @@ def test_the_realistic_corpus(spark, corpus, encoding):
     for doc_id, text in stored_rows(corpus, "documents", "doc_id", "text"):
         ids = encoding.encode_ordinary(text)
         expected.append((doc_id, len(ids), digest(",".join(map(str, ids))), digest(text)))
-    assert_rows(jobs.token_round_trip(spark, corpus), expected)
+    report = jobs.token_round_trip(spark, corpus)
+    assert plan_of(report).count("both(") == 1
+    assert_rows(report, expected)
 
 
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, codec, encoding):

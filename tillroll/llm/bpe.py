@@ -13,7 +13,8 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import use_small_batches
+from tillroll.llm.batches import as_bytes, use_small_batches
+from tillroll.llm.documents import text_bytes
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,21 +49,18 @@ class BytePairCodec:
         )
         self._encoding = spark.sparkContext.broadcast(encoding)
 
-    def encode(self, text: Column | str, chunk_chars: int = CHUNK_CHARS) -> Column:
+    def encode(self, text: Column | str) -> Column:
         """A whole text's token ids; none for a null or empty text.
 
-        A long text is encoded in chunks of about ``chunk_chars``, which changes no id. Bytes that
-        are not valid UTF-8 are encoded as U+FFFD.
+        A long text is encoded in chunks, which changes no id. Bytes that are not valid UTF-8 are
+        encoded as U+FFFD.
         """
         shared = self._encoding
 
         def token_ids(texts: pa.Array) -> pa.Array:
-            strings = ((text.as_py() or b"").decode(errors="replace") for text in texts)
-            ids = (encode_text(shared.value, text, chunk_chars) for text in strings)
-            return pa.array(ids, pa.list_(pa.int32()), size=len(texts))
+            return _encode_all(shared.value, texts)
 
-        column = F.col(text) if isinstance(text, str) else text
-        return F.arrow_udf(token_ids, "array<int>")(column.cast("binary"))
+        return F.arrow_udf(token_ids, "array<int>")(text_bytes(text))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The raw bytes of the tokens, which need not end on a character; null for null.
@@ -72,13 +70,24 @@ class BytePairCodec:
         shared = self._encoding
 
         def raw_bytes(lists: pa.Array) -> pa.Array:
-            decode = shared.value.decode_bytes
-            rows = (row.values for row in lists)
-            data = (None if ids is None else decode(ids.to_numpy().tolist()) for ids in rows)
-            return pa.array(data, pa.binary(), size=len(lists))
+            return _decode_all(shared.value, lists)
 
         return F.arrow_udf(raw_bytes, "binary")(token_ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``token_ids`` and the bytes ``decoded`` from them.
+
+        Unlike ``encode`` followed by ``decode``, it needs only one Python worker for each task.
+        """
+        shared = self._encoding
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = _encode_all(shared.value, texts)
+            decoded = _decode_all(shared.value, ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        return F.arrow_udf(both, "token_ids array<int>, decoded binary")(text_bytes(text))
+
 
 def read_ranks(spark: SparkSession, rank_file: str | None = None) -> dict[bytes, int]:
     """Each token's rank, from lines that hold the token in base 64 and then its rank."""
@@ -125,3 +134,15 @@ def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
         yield text[start:end]
         start = end
     yield text[start:]
+
+
+def _encode_all(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
+    strings = (data.decode(errors="replace") for data in as_bytes(texts))
+    ids = (encode_text(encoding, text, CHUNK_CHARS) for text in strings)
+    return pa.array(ids, pa.list_(pa.int32()), size=len(texts))
+
+
+def _decode_all(encoding: tiktoken.Encoding, lists: pa.Array) -> pa.Array:
+    rows = (row.values.to_numpy().tolist() if row.is_valid else None for row in lists)
+    data = (None if ids is None else encoding.decode_bytes(ids) for ids in rows)
+    return pa.array(data, pa.binary(), size=len(lists))

@@ -21,7 +21,7 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(*locate(spark, data_dir, name))
 
 
-def text_bytes(column: str = "text") -> Column:
+def text_bytes(column: Column | str = "text") -> Column:
     """A text's UTF-8 bytes; none for null."""
     return F.coalesce(column, F.lit("")).cast("binary")
 

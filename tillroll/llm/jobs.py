@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.evaluation import computed_once
 from tillroll.llm import (
     decontamination,
     language,
@@ -60,11 +59,12 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
     """Encode and decode every document: its number of tokens, and digests of the ids and bytes."""
     codec = BytePairCodec(spark, rank_file)
     docs = spread(corpus_table(spark, data_dir, "documents"))
-    return docs.select("doc_id", computed_once(codec.encode("text")).alias("ids")).select(
+    coded = docs.select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _list_digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.token_ids").cast("long").alias("n_tokens"),
+        _list_digest(F.col("coded.token_ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
