@@ -12,7 +12,6 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.evaluation import computed_once
 from tillroll.llm import decontamination, quality, repeats, simhash
 from tillroll.llm.bpe import BytePairCodec
 from tillroll.llm.documents import corpus_table, text_bytes
@@ -46,14 +45,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and ``n_tokens``; ``round_trips`` if they give it back."""
-    codec = BytePairCodec(spark)
-    encoded = spread(docs).withColumn("token_ids", computed_once(codec.encode("text")))
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trips": codec.decode("token_ids") == text_bytes(),
-        }
-    ).drop("text")
+    coded = BytePairCodec(spark).round_trip("text")
+    tokens = {
+        "token_ids": coded.token_ids,
+        "n_tokens": F.size(coded.token_ids).cast("long"),
+        "round_trips": coded.decoded == text_bytes(),
+    }
+    return spread(docs).withColumns(tokens).drop("text")
 
 
 STAGES = [
