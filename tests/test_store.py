@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparing import assert_rows
+from tillroll.session import run_together
 from tillroll.sources import files
 from tillroll.sources.literals import small_table
 from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, REVIEWS
@@ -163,6 +166,15 @@ def test_only_scratch_tables_are_released(spark, tmp_path):
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
 
 
+def test_a_scope_covers_its_own_helper_threads_but_not_another_job(spark):
+    make = partial(materialize, spark.range(3))
+    with ThreadPoolExecutor(1) as elsewhere:
+        elsewhere.submit(int).result()
+        with scratch_scope(spark):
+            tables = [*run_together(spark, make), elsewhere.submit(make).result()]
+    assert [files.exists(spark, table.inputFiles()[0]) for table in tables] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

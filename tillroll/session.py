@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,10 +35,11 @@ def build_session(
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time, in the caller's job group.
+    """Run independent Spark actions at the same time, in the caller's job group and scopes.
 
     Small writes leave most of a cluster idle when they run one after another.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

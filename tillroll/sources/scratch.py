@@ -12,6 +12,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.Lock()
-_live_tables: set[str] = set()
+_scope_paths: ContextVar[list[str]] = ContextVar("scope_paths")
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _writers: Counter[SparkSession] = Counter()
 _own_cleanup_setting: dict[SparkSession, str] = {}
@@ -54,8 +55,7 @@ def scratch_path(spark: SparkSession) -> str:
     folder = f"{_application_folder(spark)}/scratch"
     files.create_until_exit(spark, folder)
     path = f"{folder}/{uuid.uuid4().hex}"
-    with _lock:
-        _live_tables.add(path)
+    _scope_paths.get([]).append(path)
     return path
 
 
@@ -78,24 +78,23 @@ def release(*tables: DataFrame) -> None:
     """Remove scratch tables that nothing will read again. Other DataFrames are left alone."""
     for table in tables:
         if path := _table_paths.get(table):
-            _remove(table.sparkSession, path)
+            files.delete(table.sparkSession, path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove on exit every scratch table made meanwhile, in any thread.
+    """Remove on exit the scratch tables made within it. Jobs in other threads keep theirs.
 
     In a session that runs job after job, put one around each job and the writing of its result.
     """
-    with _lock:
-        earlier = set(_live_tables)
+    made: list[str] = []
+    outer = _scope_paths.set(made)
     try:
         yield
     finally:
-        with _lock:
-            made = _live_tables - earlier
+        _scope_paths.reset(outer)
         for path in made:
-            _remove(spark, path)
+            files.delete(spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -112,12 +111,6 @@ def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillroll-{spark.sparkContext.applicationId}"
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    files.delete(spark, path)
-    with _lock:
-        _live_tables.discard(path)
-
-
 @contextmanager
 def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection.
