@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 from tillroll.llm import jobs, simhash
 from tillroll.llm.kernels import hamming
@@ -80,18 +80,28 @@ def test_any_four_differing_bits_leave_one_table_untouched(n_fingerprints):
         assert any(mask & flips == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("tile_size", [5, simhash.TILE_SIZE])
+@pytest.mark.parametrize("tile_size", [1, 5, simhash.TILE_SIZE])
 def test_tiles_lose_no_link(spark, tile_size):
     prints = clustered_prints(600).view(np.int64).tolist()
     table = small_table(spark, [(value,) for value in prints], "fingerprint long")
-    links = rows_of(simhash.spanning_links(table, 4, tile_size))
-    assert components(prints, links) == near(prints)
+    expected = [(item, min(group)) for item, group in near(prints).items() if item != min(group)]
+    assert_rows(simhash.fingerprint_roots(table, 4, tile_size), expected)
 
 
-def test_a_dense_group_gives_links_in_proportion_to_its_size(spark):
+def test_a_dense_group_costs_work_and_links_in_proportion_to_its_size(spark, monkeypatch):
+    sizes, spanning_links = [], simhash.spanning_links
+
+    def recorded(tiles, max_distance):
+        links = spanning_links(tiles, max_distance)
+        sizes.append((tiles.count(), links.count()))
+        return links
+
+    monkeypatch.setattr(simhash, "spanning_links", recorded)
     prints = [(1 << a | 1 << b,) for a, b in combinations(range(63), 2)]
-    links = simhash.spanning_links(small_table(spark, prints, "fingerprint long"), 4)
-    assert len(prints) - 1 <= links.count() < 5 * len(prints)
+    roots = simhash.fingerprint_roots(small_table(spark, prints, "fingerprint long"), 4, 50)
+    assert_rows(roots, [(item, 3) for (item,) in prints[1:]])
+    n_compared, n_links = np.sum(sizes, axis=0)
+    assert n_links < n_compared == 5 * len(prints)
 
 
 def test_the_realistic_corpus(spark, corpus):

@@ -47,7 +47,7 @@ def near_duplicate_groups(
     use_small_batches(docs.sparkSession)
     prints = materialize(keyed(spread(docs), simhash("text", shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
-    roots = connected_components(spanning_links(distinct, max_distance, tile_size))
+    roots = fingerprint_roots(distinct, max_distance, tile_size)
     members = materialize(
         distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").select(
             "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("group_key")
@@ -86,11 +86,14 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return F.arrow_udf(fingerprints, "long")(text)
 
 
-def spanning_links(prints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Links, ``target`` and ``item``, that connect distinct fingerprints as all near pairs would.
+def fingerprint_roots(
+    prints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The lowest fingerprint, ``root``, that each other stored, distinct ``item`` is connected to.
 
-    A bucket of more than ``tile_size`` is dealt into slices, and each two slices are compared in
-    a tile of their own. A tile gives fewer links than it has fingerprints, however dense it is.
+    A bucket of more than ``tile_size`` is dealt into slices, each first compared with itself. Such
+    a bucket is mostly one large group, which that already connects. Pairs within that group can add
+    nothing, so only the rest of the bucket is then compared with all of it.
     """
     masks = band_masks(prints.count(), max_distance, tile_size)
     fingerprint = F.col("fingerprint")
@@ -98,16 +101,27 @@ def spanning_links(prints: DataFrame, max_distance: int, tile_size: int = TILE_S
         fingerprint, F.xxhash64("mask", fingerprint.bitwiseAND(F.col("mask"))).alias("bucket")
     )
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_slices"))
-    sized = lookup(entries, materialize(sizes.where(F.col("n_slices") > 1)), "bucket", "left")
-
-    n_slices = F.coalesce("n_slices", F.lit(1))
-    own, other = F.pmod(F.xxhash64(fingerprint), n_slices), F.col("other")
-    tiles = sized.withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1))).select(
-        "bucket",
-        (F.least(own, other) * n_slices + F.greatest(own, other)).alias("tile"),
-        F.signum(own - other).cast("byte").alias("side"),
-        fingerprint,
+    crowded = materialize(sizes.where(F.col("n_slices") > 1))
+    sized = lookup(entries, crowded, "bucket", "left").fillna(1, ["n_slices"])
+    slices = sized.withColumns({"tile": _slice("n_slices"), "side": F.lit(0)})
+    roots = connected_components(spanning_links(slices, max_distance))
+    if crowded.isEmpty():
+        return roots
+
+    grouped = (
+        sized.where(F.col("n_slices") > 1)
+        .join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+        .withColumn("root", F.coalesce("root", fingerprint))
     )
+    tiles = _rest_against_all(materialize(grouped), tile_size)
+    return connected_components(spanning_links(tiles, max_distance).union(roots))
+
+
+def spanning_links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Links, ``target`` and ``item``, that connect each tile as all its near pairs would.
+
+    A tile gives fewer links than it has fingerprints, however dense it is.
+    """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -119,7 +133,8 @@ def spanning_links(prints: DataFrame, max_distance: int, tile_size: int = TILE_S
         yield from (_links(rows, max_distance) for rows in held)
 
     return (
-        tiles.repartition("bucket", "tile")
+        tiles.select("bucket", "tile", "side", "fingerprint")
+        .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "side")
         .mapInArrow(compare, "target long, item long")
     )
@@ -138,6 +153,30 @@ def band_masks(n_fingerprints: int, max_distance: int, tile_size: int) -> np.nda
     return np.array(masks, np.uint64).view(np.int64)
 
 
+def _rest_against_all(grouped: DataFrame, tile_size: int) -> DataFrame:
+    """Tiles that set each slice of what is outside a bucket's main group against each of all."""
+    mains = (
+        grouped.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("root", F.struct("count", "root")).alias("main"),
+            F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("n_rest"),
+        )
+    )
+    unsettled = lookup(grouped, materialize(mains.where(F.col("n_rest") > 0)), "bucket")
+    width, height = F.col("n_slices"), F.col("n_rest")
+    row = F.sequence(_slice(height) * width, (_slice(height) + 1) * width - 1)
+    column = F.sequence(_slice(width), height * width - 1, width)
+    rest = unsettled.where(F.col("root") != F.col("main")).withColumn("tile", F.explode(row))
+    everything = unsettled.withColumn("tile", F.explode(column))
+    return rest.withColumn("side", F.lit(-1)).union(everything.withColumn("side", F.lit(1)))
+
+
+def _slice(n_slices: Column | str) -> Column:
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), n_slices)
+
+
 def _fingerprint(data: bytes, shingle_words: int) -> bytes:
     words = data.lower().split()
     shifted = (islice(words, k, None) for k in range(min(shingle_words, len(words))))
