@@ -37,6 +37,16 @@ def test_items_go_where_their_own_dimension_has_most_room():
     assert bins[0] != bins[2] and bins[1] != bins[3]
 
 
+def test_bins_never_differ_by_more_bytes_than_the_largest_group():
+    rng = np.random.default_rng(0)
+    for _ in range(1000):
+        copies = rng.zipf(1.6, 40).clip(max=3000) + rng.integers(2)
+        n_bytes = rng.lognormal(6, rng.uniform(0.3, 2.5), 40).astype(int) + 1
+        sizes = np.column_stack([n_bytes * copies, n_bytes // 6 * copies, copies])
+        bins = pack(sizes, np.tile(sizes.sum(axis=0) / 16, (16, 1)))
+        assert np.ptp(np.bincount(bins, sizes[:, 0], 16)) <= sizes[:, 0].max()
+
+
 def test_the_realistic_corpus(spark, corpus):
     result = jobs.shard_plan(spark, corpus)
     texts = [(n, text.encode()) for n, text in stored_rows(corpus, "documents", "doc_id", "text")]

@@ -10,6 +10,7 @@ def pack(sizes: np.ndarray, capacities: np.ndarray) -> np.ndarray:
 
     Items go from the largest down; ties go to the earlier item and to the lower bin. The rule
     trades one dimension against another, so a few exchanges then even out rows, and last bytes.
+    Items of several rows only take part if bins are still further apart than the largest item.
     """
     scale = np.maximum(sizes.sum(axis=0), 1)
     shares, residual = sizes / scale, capacities / scale
@@ -18,10 +19,12 @@ def pack(sizes: np.ndarray, capacities: np.ndarray) -> np.ndarray:
         bins[item] = best = (residual @ shares[item]).argmax()
         residual[best] -= shares[item]
 
-    singles = np.flatnonzero(sizes[:, -1] == 1)
-    singles = singles[np.argsort(sizes[singles, 0], kind="stable")]
+    by_bytes = np.argsort(sizes[:, 0], kind="stable")
+    singles = by_bytes[sizes[by_bytes, -1] == 1]
     bins[singles] = _even_rows(shares[singles], bins[singles], residual)
     bins[singles] = _even_bytes(shares[singles], bins[singles], residual, 1 / scale[0])
+    if np.ptp(residual[:, 0]) > shares[:, 0].max(initial=0):
+        bins[by_bytes] = _even_bytes(shares[by_bytes], bins[by_bytes], residual, 1 / scale[0])
     return bins
 
 
