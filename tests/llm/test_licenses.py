@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import random
 import textwrap
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tests.llm.corpora import odd_rows, prose, stored_rows
-from tillroll.llm import jobs, license_texts
+from tests.llm.corpora import documents, odd_rows, prose, stored_rows
+from tillroll.llm import jobs, license_texts, licenses
 from tillroll.llm.license_texts import TEMPLATES, Template
 from tillroll.llm.licenses import MIN_DICE, TemplateIndex, normalized_words, scan_licenses
 
@@ -29,9 +30,35 @@ def found_in(text: str) -> list[str]:
     return [match.license_id for match in INDEX.matches(text)]
 
 
+def shared_and_all_bigrams(first: str, second: str) -> tuple[int, int]:
+    a, b = (Counter(pairwise(normalized_words(text))) for text in (first, second))
+    return (a & b).total(), a.total() + b.total()
+
+
 def dice(first: str, second: str) -> float:
-    a, b = (set(pairwise(normalized_words(text))) for text in (first, second))
-    return 2 * len(a & b) / (len(a) + len(b))
+    n_shared, n_both = shared_and_all_bigrams(first, second)
+    return 2 * n_shared / n_both
+
+
+def by_brute_force(lines: list[str], templates: list[Template], min_dice: float) -> list[tuple]:
+    """Score every run of lines against every template, and take them from the best down."""
+    scored = []
+    for first, stop in combinations(range(len(lines) + 1), 2):
+        for license_id, text in templates:
+            n_shared, n_both = shared_and_all_bigrams(" ".join(lines[first:stop]), text)
+            scored.append((n_both - 3 * n_shared, license_id, first, stop, 2 * n_shared / n_both))
+    found, taken = [], set()
+    for _, license_id, first, stop, score in sorted(scored):
+        if score >= min_dice and taken.isdisjoint(range(first, stop)):
+            taken.update(range(first, stop))
+            start, end = (sum(len(line) + 1 for line in lines[:n]) for n in (first, stop))
+            found.append((license_id, score, start, end - 1))
+    return sorted(found, key=lambda match: match[2])
+
+
+def long_licence() -> str:
+    """Some five thousand words in which, as in real licences, whole lines come again."""
+    return "\n".join(f"{prose(('clause', n), 48)}\nunder this licence." for n in range(100))
 
 
 def test_every_template_is_recognized_as_itself_amid_other_text():
@@ -54,25 +81,50 @@ def test_several_notices_come_in_order_and_lookalikes_do_not_come_at_all():
     assert found_in("Released under the old fishing license. Not all rights are equal.") == []
 
 
+@pytest.mark.parametrize("template", TEMPLATES[:12], ids=lambda template: template.license_id)
+def test_the_width_of_the_lines_changes_no_score(template):
+    for width in range(1, 101):
+        text = textwrap.fill(template.text, width, break_long_words=False)
+        assert INDEX.matches(text) == [(template.license_id, 1.0, 0, len(text))]
+
+
+def test_a_long_licence_matches_once_for_each_copy():
+    text = long_licence()
+    found = TemplateIndex([Template("Long", text)], MIN_DICE).matches("\n".join([text] * 3))
+    starts = [n * (len(text) + 1) for n in range(3)]
+    assert found == [("Long", 1.0, start, start + len(text)) for start in starts]
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
-def test_size_bounds_prune_no_passage_that_is_similar_enough(min_dice):
+@pytest.mark.parametrize("n_words", [3, 99])
+def test_size_bounds_prune_no_passage_that_is_similar_enough(min_dice, n_words):
     rng, n_found = random.Random(0), 0
     for _ in range(300):
-        words = [f"w{n}" for n in rng.sample(range(99), 24)]
-        lines = [" ".join(words[start : start + 3]) for start in range(0, 24, 3)]
+        words = [f"w{rng.randrange(n_words)}" for _ in range(24)]
+        cuts = [0, *sorted(rng.sample(range(1, 24), 9)), 24]
+        lines = [" ".join(words[start:end]) for start, end in pairwise(cuts)]
         spans = (sorted(rng.sample(range(0, 25, 2), 2)) for _ in range(4))
         templates = [Template(str(n), " ".join(words[a:b])) for n, (a, b) in enumerate(spans)]
-        best = {}
-        for _, match in TemplateIndex(templates, min_dice).candidates("\n".join(lines)):
-            best[match.license_id] = max(match.dice, best.get(match.license_id, 0))
-        for template in templates:
-            passages = (" ".join(lines[a:b]) for a, b in combinations(range(9), 2))
-            score = max(dice(passage, template.text) for passage in passages)
-            assert best.get(template.license_id) == (score if score >= min_dice else None)
-        n_found += len(best)
+        found = TemplateIndex(templates, min_dice).matches("\n".join(lines))
+        assert found == by_brute_force(lines, templates, min_dice)
+        n_found += len(found)
     assert n_found > 50
 
 
+def test_templates_come_from_a_folder_of_a_checked_size(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "own terms"
+    folder.mkdir()
+    (folder / "Example-1.0.txt").write_text(long_licence())
+    rows = [(1, f"{prose(1)}\n{long_licence()}"), (2, license_texts.ISC), (3, prose(3))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = jobs.license_report(spark, str(tmp_path), str(folder))
+    assert_rows(report.select("doc_id", "licenses"), [(1, "Example-1.0"), (2, "ISC"), (3, "")])
+
+    monkeypatch.setattr(licenses, "MAX_TEMPLATE_CHARS", 1000)
+    with pytest.raises(ValueError, match="at most 1000"):
+        licenses.read_templates(spark, str(folder))
+
+
 def test_the_notices_of_the_realistic_corpus_are_all_found(spark, corpus):
     report = {row.doc_id: row for row in jobs.license_report(spark, corpus).collect()}
     for doc_id, text in stored_rows(corpus, "documents", "doc_id", "text"):

@@ -23,6 +23,7 @@ from tillroll.llm.bpe import BytePairCodec
 from tillroll.llm.chat_layouts import gather_turns
 from tillroll.llm.chat_template import ChatTemplate
 from tillroll.llm.documents import corpus_table, text_bytes
+from tillroll.llm.license_texts import TEMPLATES
 from tillroll.operators.partitioning import spread
 from tillroll.sources.scratch import fresh_folder, materialize
 
@@ -68,12 +69,17 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
     )
 
 
-def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def license_report(
+    spark: SparkSession, data_dir: str, templates_dir: str | None = None
+) -> DataFrame:
     """Each document's best-matching licence with its score and place, and all licences found.
 
     Without a match, ``license_id``, ``dice`` and the place are null. Ties go to the first match.
+    The text files in ``templates_dir`` are looked for beside the built-in licences and notices.
     """
-    scanned = licenses.scan_licenses(spread(corpus_table(spark, data_dir, "documents")))
+    own = licenses.read_templates(spark, templates_dir) if templates_dir else []
+    docs = spread(corpus_table(spark, data_dir, "documents"))
+    scanned = licenses.scan_licenses(docs, [*TEMPLATES, *own])
     scores = F.col("licenses.dice")
     best = F.get("licenses", F.array_position(scores, F.array_max(scores)).cast("int") - 1)
     return scanned.select(

@@ -1,22 +1,26 @@
 """Licence texts and notices in documents, by the Dice coefficient of their word bigrams.
 
 A notice is usually a small part of its document, so each run of whole sentences or lines is
-compared, up to the whole text. Dice is ``2 |A & B| / (|A| + |B|)``. To reach ``t``, a passage must
-have between ``t / (2 - t)`` and ``(2 - t) / t`` times a template's bigrams, and must share at
-least the lower of those numbers. These bounds rule out most templates for a whole document at once.
+compared, up to the whole text. Dice is ``2 |A & B| / (|A| + |B|)``, where a bigram counts as often
+as it occurs. To reach ``t``, a passage must have between ``t / (2 - t)`` and ``(2 - t) / t`` times
+a template's bigrams, and must share at least the lower of those numbers. These bounds rule out most
+templates for a whole document at once, and limit how far a passage is followed.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import as_bytes, use_small_batches
@@ -34,6 +38,8 @@ MATCH_TYPE = pa.struct(
     {"license_id": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
 
+Bigram = tuple[str, str]
+
 
 class Match(NamedTuple):
     """A passage that resembles a template, with its offsets in code points."""
@@ -44,12 +50,14 @@ class Match(NamedTuple):
     end: int
 
 
-class Sentence(NamedTuple):
-    """A sentence or line that has words."""
+class _Passage(NamedTuple):
+    """The sentences from ``first`` to (exclusive) ``stop``, in an order that has the best first."""
 
-    start: int
-    end: int
-    words: list[str]
+    shortfall: int
+    template: int
+    first: int
+    stop: int
+    dice: float
 
 
 def scan_licenses(
@@ -58,10 +66,10 @@ def scan_licenses(
     """Add or replace ``licenses``, the matches in each ``text`` in order of their place.
 
     A match has ``license_id``, ``dice`` and the code points from ``start`` to (exclusive) ``end``.
-    A null or empty text has none. Rows are treated one by one, and all their columns are kept.
+    A null or empty text has none, and a licence that is repeated matches each time. Rows are
+    treated one by one, and all their columns are kept.
     """
-    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
+    _check_size(sum(len(template.text) for template in templates))
     use_small_batches(docs.sparkSession)
     index = TemplateIndex(templates, min_dice)
 
@@ -72,6 +80,15 @@ def scan_licenses(
     return docs.withColumn("licenses", F.arrow_udf(licenses, MATCHES)("text"))
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """A template for each text file in a folder, whose name, less any ``.txt``, is its id."""
+    found = spark.read.load(folder, "binaryFile")
+    _check_size(found.agg(F.sum("length")).first()[0] or 0)
+    name = F.regexp_replace(F.substring_index("path", "/", -1), r"\.txt$", "")
+    texts = found.select(name, "content").collect()
+    return sorted(Template(license_id, data.decode(errors="replace")) for license_id, data in texts)
+
+
 def normalized_words(text: str) -> list[str]:
     """Words without case, punctuation, comment signs, compatibility forms or variant spellings."""
     text = unicodedata.normalize("NFKC", text).casefold()
@@ -81,17 +98,19 @@ def normalized_words(text: str) -> list[str]:
 
 
 class TemplateIndex:
-    """Templates as sets of word bigrams, and for each bigram the templates that have it."""
+    """Templates as counts of word bigrams, and for each bigram the templates that have it."""
 
     def __init__(self, templates: Sequence[Template], min_dice: float) -> None:
         if not 0 < min_dice <= 1:
             raise ValueError("The least Dice coefficient must be above 0 and at most 1")
-        self._min_dice, self._min_ratio = min_dice - ROUNDING, min_dice / (2 - min_dice) - ROUNDING
+        templates = sorted(templates)
+        self._min_dice = min_dice * (1 - ROUNDING)
         self._ids = [template.license_id for template in templates]
-        self._bigrams = [set(pairwise(normalized_words(template.text))) for template in templates]
+        self._bigrams = [Counter(pairwise(normalized_words(text))) for _, text in templates]
+        self._fewest = [_size_bounds(known.total(), self._min_dice)[0] for known in self._bigrams]
         self._holders = defaultdict(list)
         for number, bigrams in enumerate(self._bigrams):
-            for bigram in bigrams:
+            for bigram in bigrams.elements():
                 self._holders[bigram].append(number)
         self._known = frozenset(self._holders)
 
@@ -99,61 +118,114 @@ class TemplateIndex:
         """The matches of a text that do not overlap, in order of their place.
 
         Of overlapping ones, that counts whose shared bigrams most outnumber those that only one
-        side has. So a whole licence beats the notice that it begins with. Ties go by id.
-        """
-        chosen: list[Match] = []
-        taken = bytearray(len(text))
-        for _, match in sorted(self.candidates(text), key=lambda found: (-found[0], found[1])):
-            if taken.find(1, match.start, match.end) < 0:
-                taken[match.start : match.end] = b"\x01" * (match.end - match.start)
-                chosen.append(match)
-        return sorted(chosen, key=lambda match: match.start)
-
-    def candidates(self, text: str) -> Iterator[tuple[int, Match]]:
-        """Each passage and template that are similar enough, after their surplus of shared bigrams.
-
-        A passage begins with a sentence that shares a bigram with the template, and ends before
-        any sentence that only repeats what it already holds.
+        side has. So a whole licence beats the notice that it begins with. Ties go by id, and then
+        to the earlier and the shorter passage.
         """
         present = self._known.intersection(pairwise(normalized_words(text)))
         overlaps = Counter(chain.from_iterable(self._holders[bigram] for bigram in present))
-        possible = [
-            number
-            for number, n_shared in overlaps.items()
-            if n_shared >= self._min_ratio * len(self._bigrams[number])
-        ]
+        possible = [number for number, most in overlaps.items() if most >= self._fewest[number]]
         if not possible:
-            return
-        sentences = _sentences(text)
-        places = defaultdict(set)
-        for place, sentence in enumerate(sentences):
-            following = sentences[place + 1].words[:1] if place + 1 < len(sentences) else []
-            for bigram in present.intersection(pairwise(sentence.words + following)):
-                places[bigram].add(place)
-        for number in possible:
-            for first in set().union(*(places[pair] for pair in self._bigrams[number] & present)):
-                yield from self._passages_from(sentences, first, number)
-
-    def _passages_from(
-        self, sentences: Sequence[Sentence], first: int, number: int
-    ) -> Iterator[tuple[int, Match]]:
-        """Lengthen a passage sentence by sentence, until it is too large for the template."""
-        template, passage, last_word = self._bigrams[number], set(), []
-        smallest, largest = self._min_ratio * len(template), len(template) / self._min_ratio
-        for place in range(first, len(sentences)):
-            sentence, size_before = sentences[place], len(passage)
-            passage.update(pairwise(last_word + sentence.words))
-            last_word = sentence.words[-1:]
-            if len(passage) > largest or place > first and len(passage) == size_before:
-                return
-            if len(passage) >= smallest:
-                n_shared, n_both = len(passage & template), len(passage) + len(template)
-                if (dice := 2 * n_shared / n_both) >= self._min_dice:
-                    match = Match(self._ids[number], dice, sentences[first].start, sentence.end)
-                    yield 3 * n_shared - n_both, match
-
-
-def _sentences(text: str) -> list[Sentence]:
-    found = ((match.start(), match[0].rstrip()) for match in SENTENCE.finditer(text))
-    cut = (Sentence(start, start + len(part), normalized_words(part)) for start, part in found)
-    return [sentence for sentence in cut if sentence.words]
+            return []
+
+        spans, borders, words = _sentences(text)
+        places = defaultdict(list)
+        for place, bigram in enumerate(pairwise(words)):
+            if bigram in present:
+                places[bigram].append(place)
+        comparisons = {
+            number: _Comparison(number, self._bigrams[number], places, borders, self._min_dice)
+            for number in possible
+        }
+        return [
+            Match(self._ids[template], dice, spans[first][0], spans[stop - 1][1])
+            for _, template, first, stop, dice in _without_overlaps(comparisons, len(spans))
+        ]
+
+
+class _Comparison:
+    """One template against the passages of one text. Positions count words.
+
+    A bigram that the template has ``n`` times is shared only on its first ``n`` occurrences in a
+    passage: those for which the ``n``-th occurrence before lies outside it.
+    """
+
+    def __init__(
+        self,
+        number: int,
+        bigrams: Counter[Bigram],
+        places: Mapping[Bigram, list[int]],
+        borders: np.ndarray,
+        min_dice: float,
+    ) -> None:
+        self._number, self._size = number, bigrams.total()
+        self._borders, self._min_dice = borders, min_dice
+        self._fewest, self._most = _size_bounds(self._size, min_dice)
+        occurrences = (
+            zip(places[bigram], [-1] * bigrams[bigram] + places[bigram])
+            for bigram in bigrams.keys() & places.keys()
+        )
+        self._at, self._earlier = np.array(sorted(chain.from_iterable(occurrences))).T.copy()
+
+    def openings(self) -> list[int]:
+        """The sentences that have one of the template's bigrams, and enough more within reach."""
+        firsts = np.unique(self._borders.searchsorted(self._at, "right") - 1)
+        low, high = (self._at.searchsorted(self._borders[firsts] + n) for n in (0, self._most))
+        return firsts[high - low >= self._fewest].tolist()
+
+    def best_from(self, first: int, limit: int) -> _Passage | None:
+        """The best passage that is similar enough, from a sentence to at most sentence ``limit``."""
+        start = self._borders[first]
+        low, high = self._at.searchsorted([start, start + self._most])
+        shared = self._at[low:high][self._earlier[low:high] < start]
+        beyond = min(limit + 1, self._borders.searchsorted(start + self._most + 1, "right"))
+        sizes = self._borders[first + 1 : beyond] - start - 1
+        n_shared, n_both = shared.searchsorted(start + sizes), sizes + self._size
+        dice, shortfalls = 2 * n_shared / n_both, n_both - 3 * n_shared
+        if not len(similar := np.flatnonzero(dice >= self._min_dice)):
+            return None
+        best = int(similar[shortfalls[similar].argmin()])
+        stop = first + 1 + best
+        return _Passage(int(shortfalls[best]), self._number, first, stop, float(dice[best]))
+
+
+def _without_overlaps(comparisons: Mapping[int, _Comparison], n_sentences: int) -> list[_Passage]:
+    """Take passages from the best down. One that runs into a taken one tries again, shorter."""
+    queue = sorted(
+        passage
+        for comparison in comparisons.values()
+        for first in comparison.openings()
+        if (passage := comparison.best_from(first, n_sentences))
+    )
+    chosen, taken = [], bytearray(n_sentences)
+    while queue:
+        passage = heapq.heappop(queue)
+        _, template, first, stop, _ = passage
+        if (blocked := taken.find(1, first, stop)) < 0:
+            taken[first:stop] = b"\x01" * (stop - first)
+            chosen.append(passage)
+        elif blocked > first and (shorter := comparisons[template].best_from(first, blocked)):
+            heapq.heappush(queue, shorter)
+    return sorted(chosen, key=lambda passage: passage.first)
+
+
+def _size_bounds(n_bigrams: int, min_dice: float) -> tuple[int, int]:
+    """The fewest and the most bigrams of a passage that is similar enough to a template."""
+    ratio = min_dice / (2 - min_dice)
+    return math.ceil(n_bigrams * ratio), math.floor(n_bigrams / ratio)
+
+
+def _sentences(text: str) -> tuple[list[tuple[int, int]], np.ndarray, list[str]]:
+    """The spans of the sentences and lines with words, their borders among the words, and those."""
+    spans, borders, words = [], [0], []
+    for found in SENTENCE.finditer(text):
+        sentence = found[0].rstrip()
+        words += normalized_words(sentence)
+        if len(words) > borders[-1]:
+            spans.append((found.start(), found.start() + len(sentence)))
+            borders.append(len(words))
+    return spans, np.array(borders), words
+
+
+def _check_size(n_chars: int) -> None:
+    if n_chars > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
