@@ -80,6 +80,27 @@ def test_an_archive_that_was_cut_short_says_so():
         assert outcomes(cut) == [b"first", "archive ends within a record"]
 
 
+def test_a_member_that_was_cut_short_swallows_none_of_those_after_it():
+    rng = random.Random(0)
+    blocks = [rng.randbytes(20_000) if n % 3 == 0 else prose(n, 300).encode() for n in range(9)]
+    members = list(map(member, blocks))
+    for _ in range(300):
+        hit = rng.randrange(len(members))
+        stump = members[hit][: rng.randrange(1, len(members[hit]))]
+        found = outcomes(b"".join([*members[:hit], stump, *members[hit + 1 :]]))
+        assert isinstance(found.pop(hit), str)
+        assert found == blocks[:hit] + blocks[hit + 1 :]
+
+
+@pytest.mark.parametrize("max_loaded_bytes", [0, warc.MAX_LOADED_BYTES], ids=["streamed", "loaded"])
+def test_a_stored_archive_is_read_on_after_a_cut(spark, tmp_path, max_loaded_bytes):
+    stump = member(random.Random(0).randbytes(60_000))[:40_000]
+    (tmp_path / "cut.warc.gz").write_bytes(stump + member(b"last"))
+    records = warc.read_archives(spark, str(tmp_path), max_loaded_bytes=max_loaded_bytes)
+    expected = [(0, None, "damaged gzip member"), (len(stump), b"last", None)]
+    assert_rows(records.select("offset", "payload", "error"), expected)
+
+
 def test_other_writers_digests_and_folded_headers_are_understood():
     digest = hashlib.sha256(b"abc").hexdigest().upper()
     head = f"WARC/1.0\r\nwarc-block-digest: SHA-256:{digest}\r\nNote: a\r\n b\r\ncontent-length:3"

@@ -186,7 +186,7 @@ def _open_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, io.
                 stream = pa.BufferReader(content.as_buffer())
             else:
                 file_system, path = _resolve(quote(uri, safe=":/@"))
-                stream = file_system.open_input_stream(path, None, BATCH_BYTES)
+                stream = io.BufferedReader(file_system.open_input_file(path), BATCH_BYTES)
             with stream:
                 yield uri, stream
 

@@ -16,6 +16,7 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 READ_BYTES, INFLATE_BYTES, MAX_HEADER_BYTES = 2**14, 2**18, 2**24
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+DAMAGED_MEMBER = "damaged gzip member"
 
 
 class BadRecord(Exception):
@@ -54,6 +55,7 @@ def read_records(stream: BinaryIO, keep_payloads: bool = True) -> Iterator[Recor
     """Each record of an archive, verified. Without payloads, memory does not grow with a record.
 
     A damaged record comes with an ``error`` and no payload, and reading goes on at the next member.
+    Only the search for that member makes the stream seek.
     """
     members = _Members(stream)
     while members.has_more():
@@ -73,7 +75,7 @@ class _Members:
     """The gzip members of a stream, inflated a bounded piece at a time."""
 
     def __init__(self, stream: BinaryIO) -> None:
-        self.offset = 0
+        self.offset = stream.tell()
         self._stream, self._pending = stream, b""
 
     def has_more(self) -> bool:
@@ -88,16 +90,21 @@ class _Members:
                 piece = inflater.decompress(self._pending, INFLATE_BYTES)
             except zlib.error as error:
                 self._skip_to_member(after=start)
-                raise BadRecord("damaged gzip member") from error
+                raise BadRecord(DAMAGED_MEMBER) from error
             if not (piece or has_input or inflater.eof):
-                raise BadRecord("archive ends within a record")
+                self._skip_to_member(after=start)
+                is_last = not self.has_more()
+                raise BadRecord("archive ends within a record" if is_last else DAMAGED_MEMBER)
             unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
             self._consume(len(self._pending) - len(unread))
             if piece:
                 yield piece
 
     def _skip_to_member(self, after: int) -> None:
-        while (found := self._pending.find(GZIP_MAGIC, max(0, after + 1 - self.offset))) < 0:
+        """Search from the damaged member's start: if cut short, it has swallowed what follows."""
+        self._stream.seek(after + 1)
+        self._pending, self.offset = b"", after + 1
+        while (found := self._pending.find(GZIP_MAGIC)) < 0:
             more = self._stream.read(READ_BYTES)
             if not more:
                 found = len(self._pending)
