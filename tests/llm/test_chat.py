@@ -26,6 +26,7 @@ from tillroll.sources.literals import small_table
 from tillroll.sources.store import Store
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
+PIECES = [{"text": "Look"}, {"image": {"url": "cat.png"}}, {"text": "here"}]
 RECORDS = [
     ({"response": "Hello", "prompt": "Hi", "meta": {"tags": [1]}}, "prompt_response", EXCHANGE),
     ({"prompt": "Hi", "completion": "Hello", "system": ""}, "prompt_completion", EXCHANGE),
@@ -51,6 +52,31 @@ RECORDS = [
         "nested_dialog",
         EXCHANGE,
     ),
+    (
+        {"instruction": "Sum up", "context": "A tale", "response": "Short"},
+        "instruction_response",
+        [("user", "Sum up\n\nA tale"), ("assistant", "Short")],
+    ),
+    (
+        {"system_prompt": "Be brief", "question": "Hi", "response": "Hello"},
+        "question_response",
+        [("system", "Be brief"), *EXCHANGE],
+    ),
+    (
+        {"prompt": "Hi", "messages": [{"role": r, "content": t} for r, t in EXCHANGE]},
+        "messages",
+        EXCHANGE,
+    ),
+    (
+        {"messages": [{"role": "user", "content": PIECES}]},
+        "message_pieces",
+        [("user", "Look\nhere")],
+    ),
+    (
+        {"messages": [{"role": "user", "content": PIECES}, {"role": "tool", "content": "[1]"}]},
+        "message_pieces",
+        [("user", "Look\nhere"), ("tool", "[1]")],
+    ),
     ({"prompt": "Hi"}, None, None),
     ({"prompt": {"text": "Hi"}, "response": "Hello"}, None, None),
     ({"prompt": "Hi", "response": "Hello", "completion": "Hey"}, None, None),

@@ -54,16 +54,23 @@ class Turn:
 
 @dataclass(frozen=True)
 class TurnList:
-    """A turn for each element of the array at ``path``; ``roles`` renames the speakers."""
+    """A turn for each element of the array at ``path``; ``roles`` renames the speakers.
+
+    With ``piece``, a ``text`` may also be an array of objects. Their fields of that name are then
+    joined as lines, and objects without one, such as images, are left out.
+    """
 
     path: str
     role: str
     text: str
     roles: Mapping[str, str] = field(default_factory=dict)
+    piece: str | None = None
 
     def paths(self) -> dict[str, bool]:
         """The field paths that it reads, and whether each is required."""
-        return {f"{self.path}[].{self.role}": True, f"{self.path}[].{self.text}": True}
+        role, text = (f"{self.path}[].{name}" for name in (self.role, self.text))
+        pieces = {f"{text}[].{self.piece}": True} if self.piece else {}
+        return {role: True, text: not pieces, **pieces}
 
     def turns(self, record: Column) -> Column:
         """Its turns in a parsed record."""
@@ -72,21 +79,35 @@ class TurnList:
             role = _text_at(element, self.role)
             if self.roles:
                 role = F.coalesce(_literal_map(self.roles)[role], role)
-            return _turn(role, _text_at(element, self.text))
+            return _turn(role, self._text(element))
 
-        return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), turn)
+        return F.transform(_elements_at(record, self.path), turn)
+
+    def _text(self, element: Column) -> Column:
+        if not self.piece:
+            return _text_at(element, self.text)
+        lines = F.transform(
+            _elements_at(element, self.text),
+            lambda piece: F.try_variant_get(piece, f"$.{self.piece}", "string"),
+        )
+        return F.coalesce(F.array_join(lines, "\n"), _text_at(element, self.text))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A named way to lay out a conversation: its parts, in the order in which they are spoken."""
+    """A named way to lay out a conversation: its parts, in the order in which they are spoken.
+
+    ``ignored`` are paths that another layout reads, but that only repeat something in this one.
+    """
 
     name: str
     parts: Sequence[Turn | TurnList]
+    ignored: Sequence[str] = ()
 
     def paths(self) -> dict[str, bool]:
-        """The field paths that it reads, and whether each is required."""
-        return {path: needed for part in self.parts for path, needed in part.paths().items()}
+        """The field paths that its records may have, and whether each is required."""
+        read = {path: needed for part in self.parts for path, needed in part.paths().items()}
+        return dict.fromkeys(self.ignored, False) | read
 
     def fingerprints(self) -> list[str]:
         """The fingerprints of its records, with each choice of optional fields."""
@@ -97,20 +118,26 @@ class Layout:
         return [hashlib.sha256(listing.encode()).hexdigest() for listing in listings]
 
 
-SYSTEM = Turn("system", "system", optional=True)
+SYSTEM = [Turn("system", path, optional=True) for path in ("system", "system_prompt")]
+SPEAKERS = {"human": "user", "gpt": "assistant"}
+
+
+def exchange(name: str, asked: str, answered: str, addition: str = "context") -> Layout:
+    """The layout of one user turn and one reply, after any system text."""
+    asking = Turn("user", asked, addition=addition)
+    return Layout(name, [*SYSTEM, asking, Turn("assistant", answered)])
+
+
 LAYOUTS = (
-    Layout("prompt_response", [SYSTEM, Turn("user", "prompt"), Turn("assistant", "response")]),
-    Layout("prompt_completion", [SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion")]),
-    Layout("question_answer", [SYSTEM, Turn("user", "question"), Turn("assistant", "answer")]),
-    Layout(
-        "instruction",
-        [SYSTEM, Turn("user", "instruction", addition="input"), Turn("assistant", "output")],
-    ),
-    Layout("messages", [SYSTEM, TurnList("messages", "role", "content")]),
-    Layout(
-        "from_value",
-        [SYSTEM, TurnList("conversations", "from", "value", {"human": "user", "gpt": "assistant"})],
-    ),
+    exchange("prompt_response", "prompt", "response"),
+    exchange("prompt_completion", "prompt", "completion"),
+    exchange("question_answer", "question", "answer"),
+    exchange("question_response", "question", "response"),
+    exchange("instruction", "instruction", "output", addition="input"),
+    exchange("instruction_response", "instruction", "response"),
+    Layout("messages", [*SYSTEM, TurnList("messages", "role", "content")], ignored=["prompt"]),
+    Layout("message_pieces", [*SYSTEM, TurnList("messages", "role", "content", piece="text")]),
+    Layout("from_value", [*SYSTEM, TurnList("conversations", "from", "value", SPEAKERS)]),
     Layout("nested_dialog", [TurnList("dialog.turns", "author.role", "body.text")]),
 )
 
@@ -208,6 +235,10 @@ def _text_at(value: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(value, f"$.{path}", "string"), F.lit(""))
 
 
+def _elements_at(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
