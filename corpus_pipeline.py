@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, quality, repeats, simhash
 from tillroll.llm.bpe import BytePairCodec
-from tillroll.llm.documents import corpus_table, text_bytes
+from tillroll.llm.documents import corpus_table, table_stamp, text_bytes
 from tillroll.operators.partitioning import spread
 from tillroll.session import build_session
 from tillroll.sources.scratch import scratch_scope
@@ -66,14 +66,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next.
 
-    Run again with the same ``output_dir``, it continues after the last stage that finished.
+    Run again with the same ``output_dir``, it continues after the last stage that finished. If
+    the files of a table have changed, the stages run again from the first that reads it.
     """
     store, docs = Store(spark, output_dir), corpus_table(spark, sf_dir, "documents")
+    stamp, benchmark = (table_stamp(spark, sf_dir, name) for name in ("documents", "benchmark"))
     for name, stage in STAGES:
-        if not store.table(name).exists():
+        if stage is drop_contaminated:
+            stamp = f"{stamp} {benchmark}"
+        table = store.table(name)
+        if table.batches()[-1:] != [stamp]:
             with scratch_scope(spark):
-                store.publish(name, stage(spark, docs, sf_dir))
-        docs = store.read(name)
+                table.replace(stage(spark, docs, sf_dir), stamp)
+        docs = table.read()
     return docs
 
 

@@ -21,6 +21,13 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(*locate(spark, data_dir, name))
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for a table as it now stands, from its files' paths, sizes and times alone."""
+    found = spark.read.load(locate(spark, data_dir, name), "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return found.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+
+
 def text_bytes(column: Column | str = "text") -> Column:
     """A text's UTF-8 bytes; none for null."""
     return F.coalesce(column, F.lit("")).cast("binary")
