@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,10 +74,14 @@ def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[
     }
 
 
-def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    options: Mapping[str, dict] = JOB_OPTIONS,
+) -> int:
     """Carry out one command and return the exit status: 1 if an input is missing or unusable."""
     jobs = all_jobs(modules)
-    parser = _parser(list(jobs))
+    parser = _parser(list(jobs), options)
     args = parser.parse_args(argv)
     if args.command == "jobs":
         purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
@@ -86,8 +90,9 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    given = {name: value for name in options if (value := getattr(args, name)) is not None}
     try:
-        result = _run_job(jobs[args.job], parser, args)
+        result = _run_job(jobs[args.job], parser, args, given)
     except InputError as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)
         return 1
@@ -95,10 +100,11 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
     return 0
 
 
-def _run_job(job: Callable, parser: argparse.ArgumentParser, args: argparse.Namespace) -> DataFrame:
+def _run_job(
+    job: Callable, parser: argparse.ArgumentParser, args: argparse.Namespace, options: Mapping
+) -> DataFrame:
     """Run a job. One that stores no tables of its own has its result stored under its name."""
     accepted = inspect.signature(job).parameters
-    options = {name: value for name in JOB_OPTIONS if (value := getattr(args, name)) is not None}
     for name in options.keys() - accepted.keys():
         parser.error(f"{args.job} does not take --{name.replace('_', '-')}")
     spark = _session()
@@ -111,7 +117,7 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
+def _parser(job_names: Sequence[str], options: Mapping[str, dict]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs and what they do")
@@ -127,6 +133,6 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     )
     run.add_argument("--input", required=True, help="the data folder")
     run.add_argument("--output", required=True, help="the folder for stored tables")
-    for name, settings in JOB_OPTIONS.items():
+    for name, settings in options.items():
         run.add_argument(f"--{name.replace('_', '-')}", default=None, **settings)
     return parser
