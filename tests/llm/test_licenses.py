@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
+from tillroll.cli import main
 from tillroll.llm import jobs, license_texts, licenses
 from tillroll.llm.license_texts import TEMPLATES, Template
 from tillroll.llm.licenses import MIN_DICE, TemplateIndex, normalized_words, scan_licenses
+from tillroll.sources.store import Store
 
 INDEX = TemplateIndex(TEMPLATES, MIN_DICE)
 NOTICES = {
@@ -117,7 +119,9 @@ def test_templates_come_from_a_folder_of_a_checked_size(spark, tmp_path, monkeyp
     (folder / "Example-1.0.txt").write_text(long_licence())
     rows = [(1, f"{prose(1)}\n{long_licence()}"), (2, license_texts.ISC), (3, prose(3))]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    report = jobs.license_report(spark, str(tmp_path), str(folder))
+    command = ["run", "license_report", "--input", str(tmp_path), "--output", str(tmp_path)]
+    assert main([*command, "--templates-dir", str(folder)], [jobs], jobs.OPTIONS) == 0
+    report = Store(spark, tmp_path).read("license_report")
     assert_rows(report.select("doc_id", "licenses"), [(1, "Example-1.0"), (2, "ISC"), (3, "")])
 
     monkeypatch.setattr(licenses, "MAX_TEMPLATE_CHARS", 1000)

@@ -6,4 +6,4 @@ from tillroll.cli import main
 from tillroll.llm import jobs
 
 if __name__ == "__main__":
-    sys.exit(main(modules=[jobs]))
+    sys.exit(main(modules=[jobs], options=jobs.OPTIONS))

@@ -30,6 +30,13 @@ from tillroll.sources.scratch import fresh_folder, materialize
 N_SHARDS = 16
 N_FOLDS, HELD_OUT_FOLD = 4, 2
 
+# Job parameters that can be set from the command line, for the jobs that have them.
+OPTIONS = {
+    "rank_file": {"help": "the vocabulary, as a tiktoken rank file"},
+    "templates_dir": {"help": "a folder of further licence texts, each named by its id"},
+    "n_shards": {"type": int, "help": "how many shards to fill"},
+}
+
 
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each conversation as training text, with the spans that the loss is taken over."""
