@@ -65,6 +65,16 @@ def test_quantiles_are_order_values_of_the_right_rank(spark, data_dir):
             assert (row.order_values <= float(value)).mean() >= share - 0.002
 
 
+def test_quantiles_stay_close_when_many_tasks_sketches_merge_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 4)
+    sales = spark.range(0, 400_000, numPartitions=16).selectExpr(
+        "'Hat' AS category", "1 AS quantity", "id AS total_amount_paid", "id AS total_revenue"
+    )
+    ((_, n_orders, *values),) = sketches.order_value_quantiles(sales, ["category"]).collect()
+    assert n_orders == 400_000
+    assert [int(value) / n_orders for value in values] == pytest.approx([0.5, 0.9, 0.99], abs=0.002)
+
+
 def test_an_order_too_large_for_a_double_comes_back_to_the_cent(spark, tmp_path):
     paid = "1234567890123456.78"
     lines = [shops.line(1, paid=paid), shops.line(2, customer_id=2, paid="0.07")]

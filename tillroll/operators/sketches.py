@@ -17,11 +17,13 @@ from tillroll.operators.cleaning import dated
 from tillroll.operators.complaints import review_bigrams
 from tillroll.operators.joins import lookup
 from tillroll.operators.partitioning import task_count
+from tillroll.operators.ranking import dense_ids
 from tillroll.sources.scratch import materialize
 
 # A theta sketch keeps 2 ** 14 hashes: exact up to that many buyers, and within about 0.8% beyond.
 SKETCH_BITS = 14
-QUANTILE_ACCURACY = 1000
+# A KLL sketch is exact up to this many values, and within about 0.07% in rank beyond.
+QUANTILE_SKETCH_SIZE = 4096
 EXACT_AS_DOUBLE = 1e13
 SKETCHES_PER_MERGE = 256
 
@@ -49,16 +51,21 @@ def distinct_buyers(sales: DataFrame) -> DataFrame:
 def order_value_quantiles(
     sales: DataFrame, keys: Sequence[str], percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Per group, actual order values whose rank is within 0.1% of each percentile."""
-    shares = [percent / 100 for percent in percents]
+    """Per group, actual order values whose rank is within about 0.1% of each percentile.
+
+    The sketch draws at random, so a large group's values may differ a little between runs.
+    """
+    shares = F.lit([percent / 100 for percent in percents])
     priced = sales.dropna(subset=[*keys, "quantity", "total_amount_paid"])
     priced = priced.withColumn("value", F.col("total_revenue").cast("double"))
     estimates = materialize(
-        priced.groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_orders"),
-            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("values"),
-        )
+        priced.withColumn("merge_group", _merge_group())
+        .groupBy(*keys, "merge_group")
+        .agg(F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("n_orders", F.kll_sketch_get_n_double("sketch"))
+        .withColumn("values", F.kll_sketch_get_quantile_double("sketch", shares))
         .select(*keys, "n_orders", F.posexplode("values").alias("place", "value"))
     )
     amount = F.col("value").cast(MONEY)
@@ -119,18 +126,18 @@ def audience_overlap(sales: DataFrame) -> DataFrame:
         .groupBy("product_name")
         .agg(F.theta_union_agg("buyers", SKETCH_BITS).alias("buyers"))
     )
+    numbered = dense_ids(sketches, ["product_name"], "place")
     pairs = (
-        sketches.select(F.col("product_name").alias("item_a"))
-        .withColumn("labels", sketches.agg(F.collect_list("product_name")).scalar())
-        .select("item_a", F.explode("labels").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
+        numbered.where(F.col("place") > 1)
+        .select(F.explode(F.sequence(F.lit(1), F.col("place") - 1)), "place")
+        .toDF("place_a", "place_b")
         .repartition(task_count(sales.sparkSession))
     )
     both = F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b"))
     either = F.theta_sketch_estimate(F.theta_union("buyers_a", "buyers_b", SKETCH_BITS))
     return (
-        pairs.join(sketches.toDF("item_a", "buyers_a"), "item_a")
-        .join(sketches.toDF("item_b", "buyers_b"), "item_b")
+        pairs.join(numbered.toDF("item_a", "buyers_a", "place_a"), "place_a")
+        .join(numbered.toDF("item_b", "buyers_b", "place_b"), "place_b")
         .select("item_a", "item_b", both.alias("approx_both"), either.alias("approx_either"))
         .withColumn("approx_both", F.least("approx_both", "approx_either"))
     )
