@@ -143,9 +143,10 @@ def test_label_offers_are_the_same_when_the_matrix_is_too_large_to_send(spark, a
     assert_matches_sql(offers, awkward_shop, recommendations_sql.CUSTOMER_RECOMMENDATIONS)
 
 
-def test_frequent_sets_are_the_same_when_candidates_are_too_many_to_send(spark, small_shop):
+@pytest.mark.parametrize("budget", [3, 100, 1200])
+def test_frequent_sets_are_the_same_when_candidates_are_too_many_to_send(spark, small_shop, budget):
     held = baskets.customer_baskets(product_sales(spark, small_shop))
-    sets = itemsets.frequent_label_sets(held, max_candidates=100)
+    sets = itemsets.frequent_label_sets(held, max_candidates=budget)
     assert_matches_sql(sets, small_shop, recommendations_sql.FREQUENT_LABEL_SETS)
 
 

@@ -34,15 +34,16 @@ def frequent_label_sets(
     Sets grow one label per pass, and each task counts the candidates in its own baskets (count
     distribution; Agrawal and Shafer, 1996). Baskets are not shuffled, and the candidates depend
     on the support rather than on the number of baskets. Beyond ``max_candidates`` in all they are
-    too many to send to every task, and FP-growth takes over.
+    too many to send to every task, and FP-growth finds the larger sets.
     """
     baskets = materialize(baskets.select("labels"))
     n_baskets = baskets.count()
     needed = max(1, min_customers, math.ceil(Fraction(str(min_support)) * n_baskets))
-    sets = _grow_by_level(baskets, needed, max_candidates)
-    if sets is None:
-        miner = FPGrowth(itemsCol="labels", minSupport=(needed - 0.5) / n_baskets)
-        sets = miner.fit(baskets).freqItemsets
+    found, is_complete = _grow_by_level(baskets, needed, max_candidates)
+    sets = small_table(baskets.sparkSession, found, "items array<string>, freq bigint")
+    if not is_complete:
+        smaller = [items for items, _ in found]
+        sets = sets.union(_larger_sets(baskets, smaller, (needed - 0.5) / n_baskets))
     return sets.select(
         F.array_join(F.sort_array("items"), " + ").alias("label_set"),
         F.size("items").alias("set_size"),
@@ -51,9 +52,13 @@ def frequent_label_sets(
     )
 
 
-def _grow_by_level(baskets: DataFrame, needed: int, budget: int) -> DataFrame | None:
-    """The frequent sets, or ``None`` once more than ``budget`` candidates have come up."""
+def _grow_by_level(
+    baskets: DataFrame, needed: int, budget: int
+) -> tuple[list[tuple[list[str], int]], bool]:
+    """The counted sets of each size that ``budget`` candidates reach, and whether those are all."""
     singles = label_buyers(baskets).where(F.col("n_customers") >= needed).take(budget + 1)
+    if len(singles) > budget:
+        return [], False
     labels = [row.item for row in singles]
     level = {(number,): row.n_customers for number, row in enumerate(singles)}
     found = dict(level)
@@ -63,10 +68,18 @@ def _grow_by_level(baskets: DataFrame, needed: int, budget: int) -> DataFrame |
         if budget >= 0:
             level = _frequent_among(baskets, labels, candidates, needed)
             found.update(level)
-    if budget < 0:
-        return None
     rows = [([labels[number] for number in members], n) for members, n in found.items()]
-    return small_table(baskets.sparkSession, rows, "items array<string>, freq bigint")
+    return rows, budget >= 0
+
+
+def _larger_sets(baskets: DataFrame, smaller: list[list[str]], min_support: float) -> DataFrame:
+    """The frequent sets beyond the ``smaller``, whose largest hold all labels that can occur."""
+    size = max(map(len, smaller), default=0)
+    if size:
+        growing = sorted({label for items in smaller if len(items) == size for label in items})
+        baskets = baskets.withColumn("labels", F.filter("labels", lambda item: item.isin(growing)))
+    mined = FPGrowth(itemsCol="labels", minSupport=min_support).fit(baskets).freqItemsets
+    return mined.where(F.size("items") > size)
 
 
 def _extensions(level: dict[ItemSet, int]) -> Iterator[ItemSet]:
