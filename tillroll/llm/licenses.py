@@ -173,7 +173,7 @@ class _Comparison:
         return firsts[high - low >= self._fewest].tolist()
 
     def best_from(self, first: int, limit: int) -> _Passage | None:
-        """The best passage that is similar enough, from a sentence to at most sentence ``limit``."""
+        """The best passage that is similar enough, from ``first`` to before sentence ``limit``."""
         start = self._borders[first]
         low, high = self._at.searchsorted([start, start + self._most])
         shared = self._at[low:high][self._earlier[low:high] < start]
