@@ -176,6 +176,14 @@ def test_a_conversation_of_half_the_rows_comes_in_bounded_parts(spark, no_broadc
     assert texts == [text for _, text in expected]
 
 
+def test_the_mask_is_right_for_any_number_of_turns(spark):
+    lengths = [*range(20), 100_001]
+    formatted = ChatTemplate().format(chats(spark, [[("assistant", "é")] * n for n in lengths]))
+    head, turn = len("<turn>assistant<says>"), len("<turn>assistant<says>é</turn>\n".encode())
+    for number, spans in formatted.select("conv_id", "loss_spans").collect():
+        assert spans == [(at, at + 2) for at in range(head, lengths[number] * turn, turn)]
+
+
 def test_formatting_needs_neither_python_nor_a_shuffle(spark):
     records = spark.range(9).select("id", F.to_json(F.struct("id")).alias("record"))
     plan = plan_of(ChatTemplate().format(canonical_turns(records, "id", "record")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,22 +57,20 @@ class ChatTemplate:
                 turn.role.isin(*self.loss_roles).alias("has_loss"),
             )
 
-        def advance(so_far: Column, turn: Column) -> Column:
-            start = so_far.offset + F.octet_length(turn.head)
-            end = start + F.octet_length(turn.text)
-            longer = F.array_append(so_far.spans, F.struct(start.alias("start"), end.alias("end")))
-            return F.struct(
-                (end + len(tail.encode())).alias("offset"),
-                F.when(turn.has_loss, longer).otherwise(so_far.spans).alias("spans"),
-            )
+        def n_bytes(turn: Column) -> Column:
+            return F.octet_length(turn.head) + F.octet_length(turn.text) + len(tail.encode())
+
+        def span(turn: Column, turn_end: Column) -> Column:
+            end = turn_end - len(tail.encode())
+            return F.when(turn.has_loss, F.struct(end - F.octet_length(turn.text), end))
 
         tail = f"{self.end}\n"
         pieces = F.transform("turns", lambda turn: F.concat(turn.head, turn.text, F.lit(tail)))
-        nothing = F.struct(F.lit(0).alias("offset"), F.array().cast(SPANS_TYPE).alias("spans"))
+        spans = F.zip_with("turns", _running_totals("turns", n_bytes), span)
         return (
             chats.withColumn("turns", computed_once(F.transform("turns", escaped)))
             .withColumn("formatted", F.array_join(pieces, ""))
-            .withColumn("loss_spans", F.aggregate("turns", nothing, advance).spans)
+            .withColumn("loss_spans", F.array_compact(spans).cast(SPANS_TYPE))
             .drop("turns")
         )
 
@@ -99,3 +97,17 @@ class ChatTemplate:
     def _marker_tail(self) -> str:
         tails = (re.escape(marker[1:]) for marker in (self.start, self.separator, self.end))
         return rf"\\*+(?:{'|'.join(tails)})"
+
+
+def _running_totals(items: str, measure: Callable[[Column], Column]) -> Column:
+    """The sum of a measure up to each item of an array.
+
+    Each step doubles the reach of the sums. Appending them one by one would take quadratic time.
+    """
+
+    def doubled(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    last_step = F.log2(F.greatest(F.size(items), F.lit(1))).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), last_step), F.transform(items, measure), doubled)
