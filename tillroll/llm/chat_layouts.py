@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, combinations
+from itertools import chain, combinations, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,13 +160,6 @@ def canonical_turns(
 
     record = F.col("record")
     present = F.array_intersect(F.lit(known), field_paths(record, depth))
-    choices = [
-        F.when(
-            F.col("layout") == layout.name,
-            F.concat(*(part.turns(record) for part in layout.parts)).cast(TURNS_TYPE),
-        )
-        for layout in layouts
-    ]
     return (
         records.select(
             F.col(id_column).alias("id"),
@@ -174,7 +167,7 @@ def canonical_turns(
         )
         .withColumn("fingerprint", computed_once(F.sha2(F.array_join(present, "\n"), 256)))
         .withColumn("layout", _literal_map(layout_names)[F.col("fingerprint")])
-        .withColumn("turns", F.coalesce(*choices))
+        .withColumn("turns", _turns_by_layout(record, F.col("layout"), layouts))
         .select(F.col("id").alias(id_column), "fingerprint", "layout", "turns")
     )
 
@@ -231,6 +224,19 @@ def gather_turns(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     return parts.groupBy("key.conv_id", "part").agg(turns.alias("turns"))
 
 
+def _turns_by_layout(record: Column, name: Column, layouts: Sequence[Layout]) -> Column:
+    """Layouts with the same part in the same place share its expression, to keep the plan small."""
+    places = []
+    for parts in zip_longest(*(layout.parts for layout in layouts)):
+        choices = []
+        for number, part in enumerate(parts):
+            if part and part not in parts[:number]:
+                names = [layout.name for layout, own in zip(layouts, parts) if own == part]
+                choices.append(F.when(name.isin(names), part.turns(record)))
+        places.append(F.coalesce(*choices, F.array()))
+    return F.when(name.isNotNull(), F.concat(*places)).cast(TURNS_TYPE)
+
+
 def _text_at(value: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(value, f"$.{path}", "string"), F.lit(""))
 
