@@ -55,6 +55,18 @@ def vocabulary_of(*lists: pa.ListArray) -> pa.Array:
     return pc.unique(pa.chunked_array([one.flatten() for one in lists])).sort()
 
 
+def number_ids(*lists: pa.ListArray) -> tuple[np.ndarray, list[Baskets]]:
+    """The distinct ids in ascending order, and the lists as baskets numbered by that order.
+
+    Unlike a hash table, sorting needs about the same memory however many ids are distinct.
+    """
+    flat = [one.flatten().to_numpy() for one in lists]
+    ids, numbers = np.unique(np.concatenate(flat), return_inverse=True)
+    parts = np.split(numbers, np.cumsum([len(one) for one in flat[:-1]], dtype=np.int64))
+    sizes = (one.value_lengths().to_numpy().astype(np.int64) for one in lists)
+    return ids, list(map(Baskets, parts, sizes))
+
+
 def multiply(
     left: Baskets, right: Baskets, owners: np.ndarray, weights: np.ndarray
 ) -> Iterator[Cells]:

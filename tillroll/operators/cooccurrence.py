@@ -2,6 +2,7 @@
 
 The counts are the purchase matrix times itself. Products are hashed to shards, each shard gets
 the baskets that hold its products, and a task multiplies them and keeps only the wanted cells.
+A larger shop gets more shards, not larger ones, and a task holds only one of them at a time.
 Three kinds of skew are handled without leaving anything out:
 
 * A popular product would draw most baskets into its shard. Its baskets are sharded by customer
@@ -13,16 +14,18 @@ Three kinds of skew are handled without leaving anything out:
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.kernels.arrays import first_per_group
-from tillroll.kernels.basket_algebra import Baskets, multiply, vocabulary_of
+from tillroll.kernels.basket_algebra import multiply, number_ids
 from tillroll.operators.baskets import companion_order
 from tillroll.operators.joins import lookup
 from tillroll.operators.partitioning import cores, task_count
@@ -35,12 +38,17 @@ SHARD_COLUMNS = ("target", "item", "n_ordinary", "n_giants", "first_customer", "
 
 @dataclass(frozen=True)
 class Limits:
-    """Sizes that decide how the work is divided. They never change the result."""
+    """Sizes that decide how the work is divided. They never change the result.
+
+    ``shard_terms`` is about the most multiplications of a task, and so sets its time.
+    ``shard_entries`` is about the most basket entries that it holds at once, and so its memory.
+    """
 
     block_items: int = 2048
     giants: int = 63
     popular_buyers: int = 50_000
     shard_terms: int = 16_000_000
+    shard_entries: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -99,41 +107,51 @@ def overlapping_items(
 
 def _count_pairs(purchases: DataFrame, wanted: Wanted, limits: Limits) -> DataFrame:
     entries = purchases.withColumns({"giants": F.lit(0).cast("bigint"), "is_partner": F.lit(True)})
-    load, giants = _workload(entries), []
+    sizes = _basket_sizes(entries)
+    load, giants = _workload(sizes), []
     if load.largest > limits.block_items and limits.giants:
-        giants = _giant_customers(entries, limits)
+        giants = _giant_customers(sizes, limits)
         entries = materialize(_mask_giants(purchases, giants, wanted))
-        load = _workload(entries)
+        sizes = _basket_sizes(entries)
+        load = _workload(sizes)
 
     spark = purchases.sparkSession
-    n_shards = max(cores(spark), int(load.terms) // limits.shard_terms)
-    has_popular = load.n_baskets > limits.popular_buyers
-    shard = F.pmod(F.xxhash64("item"), F.lit(n_shards))
-    if has_popular:
-        popular = item_buyers(entries).where(F.col("n_buyers") > limits.popular_buyers)
-        entries = lookup(entries, materialize(popular.toDF("item", "n_popular")), "item", "left")
-        by_customer = n_shards + F.pmod(F.xxhash64("customer_id"), F.lit(n_shards))
-        shard = F.when(F.isnull("n_popular"), shard).otherwise(by_customer)
-
-    def count_shard(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
-        is_whole = key[0].as_py() < n_shards
+    n_tasks = max(cores(spark), int(load.terms) // limits.shard_terms)
+    n_shards = n_customer_shards = n_tasks
+    overfills_shard = load.n_entries > limits.shard_entries
+    if overfills_shard:
+        # Sharded by product, a basket is copied up to once per entry; by customer, only once.
+        n_shards = max(n_tasks, math.ceil(load.terms / limits.shard_entries))
+        n_customer_shards = max(n_tasks, math.ceil(load.n_entries / limits.shard_entries))
+        n_tasks = max(n_tasks, min(n_shards, task_count(spark)))
+
+    popular, shard = None, F.pmod(F.xxhash64("item"), F.lit(n_shards))
+    if overfills_shard or load.n_baskets > limits.popular_buyers:
+        popular = _popular_items(entries, sizes, load.largest, limits)
+    if popular is not None:
+        entries = lookup(entries, popular, "item", "left")
+        by_customer = n_shards + F.pmod(F.xxhash64("customer_id"), F.lit(n_customer_shards))
+        shard = F.when(F.isnull("is_popular"), shard).otherwise(by_customer)
+
+    def count_shard(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        tiles, is_whole = pa.Table.from_batches(batches), key[0].as_py() < n_shards
         return _count_tiles(tiles, np.array(giants, dtype=np.int64), wanted, is_whole)
 
     entries = entries.withColumn("shard", shard.cast("int"))
-    if load.largest > limits.block_items:
-        tiles = _blocked_tiles(entries, limits.block_items)
-    else:
-        tiles = _whole_basket_tiles(entries)
     # What is zero for every product need not travel with each basket.
     fields = ["item", *["giants"] * bool(giants), *["n_buyers"] * bool(wanted.min_overlap)]
-    lists = [F.col(side)[name].alias(f"{side}_{name}") for side in SIDES for name in fields]
+    if load.largest > limits.block_items:
+        tiles = _blocked_tiles(entries, sizes, fields, limits.block_items)
+    else:
+        tiles = _whole_basket_tiles(entries, fields, lower_only=bool(wanted.min_overlap))
     counts = (
-        tiles.select("shard", "customer_id", *lists)
-        .repartitionById(min(n_shards, task_count(spark)), "shard")
+        tiles.repartitionById(n_tasks, "shard")
         .groupBy("shard")
         .applyInArrow(count_shard, ", ".join(f"{name} bigint" for name in SHARD_COLUMNS))
     )
-    if has_popular:
+    if popular is not None:
         merged = counts.groupBy("target", "item").agg(
             F.sum("n_ordinary"), F.max("n_giants"), F.min("first_customer"), F.max("n_both")
         )
@@ -145,27 +163,47 @@ def _count_pairs(purchases: DataFrame, wanted: Wanted, limits: Limits) -> DataFr
 
 
 def _basket_sizes(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("customer_id").agg(
-        F.count("*").alias("size"), F.count_if("is_partner").alias("n_partners")
-    )
+    counts = F.count("*").alias("size"), F.count_if("is_partner").alias("n_partners")
+    return materialize(entries.groupBy("customer_id").agg(*counts))
 
 
-def _workload(entries: DataFrame) -> Row:
-    totals = _basket_sizes(entries).agg(
+def _workload(sizes: DataFrame) -> Row:
+    totals = sizes.agg(
         F.count("*").alias("n_baskets"),
         F.max("size").alias("largest"),
+        F.sum("size").alias("n_entries"),
         F.sum(F.col("size").cast("double") * F.col("n_partners")).alias("terms"),
     )
     return totals.fillna(0).first()
 
 
-def _giant_customers(entries: DataFrame, limits: Limits) -> list[int]:
+def _giant_customers(sizes: DataFrame, limits: Limits) -> list[int]:
     """In id order, so that the lowest bit of a mask is its lowest customer."""
-    large = _basket_sizes(entries).where(F.col("size") > limits.block_items)
+    large = sizes.where(F.col("size") > limits.block_items)
     largest = large.orderBy(F.desc("size"), "customer_id").limit(limits.giants)
     return sorted(row.customer_id for row in largest.collect())
 
 
+def _popular_items(
+    entries: DataFrame, sizes: DataFrame, largest: int, limits: Limits
+) -> DataFrame | None:
+    """The products, if any, whose baskets are too many or together too large for one shard."""
+    n_buyers = F.col("n_buyers")
+    harmless = min(limits.popular_buyers, limits.shard_entries // largest)
+    candidates = materialize(item_buyers(entries).where(n_buyers > harmless).select("item"))
+    if candidates.isEmpty():
+        return None
+    popular = materialize(
+        lookup(entries.select("customer_id", "item"), candidates, "item")
+        .join(sizes.hint("shuffle_hash"), "customer_id")
+        .groupBy("item")
+        .agg(F.count("*").alias("n_buyers"), F.sum("n_partners").alias("n_entries"))
+        .where((n_buyers > limits.popular_buyers) | (F.col("n_entries") > limits.shard_entries))
+        .select("item", F.lit(True).alias("is_popular"))
+    )
+    return None if popular.isEmpty() else popular
+
+
 def _mask_giants(purchases: DataFrame, giants: list[int], wanted: Wanted) -> DataFrame:
     """Give each purchase its product's mask, and thin the giants' own baskets.
 
@@ -191,23 +229,40 @@ def _mask_giants(purchases: DataFrame, giants: list[int], wanted: Wanted) -> Dat
     )
 
 
-def _whole_basket_tiles(entries: DataFrame) -> DataFrame:
-    """Per basket and shard: its ``targets`` in that shard, and all its products as ``partners``."""
-    entry = F.struct("item", "giants", "n_buyers", "shard")
-    return (
+def _field_lists(side: str, fields: list[str]) -> list[Column]:
+    return [F.col(side)[name].alias(f"{side}_{name}") for name in fields]
+
+
+def _whole_basket_tiles(entries: DataFrame, fields: list[str], lower_only: bool) -> DataFrame:
+    """Per basket and shard: its ``targets`` in that shard, and all its products as ``partners``.
+
+    Each side has one list per field. With ``lower_only``, partners end at the highest target.
+    """
+    basket = F.collect_list(F.struct(*fields, "shard"))
+    tiles = (
         entries.groupBy("customer_id")
-        .agg(F.collect_list(entry).alias("partners"))
+        .agg((F.sort_array(basket) if lower_only else basket).alias("partners"))
+        .select("*", *_field_lists("partners", fields))
         .withColumn("shard", F.explode(F.array_distinct("partners.shard")))
         .withColumn("targets", F.filter("partners", lambda one: one.shard == F.col("shard")))
+        .select("*", *_field_lists("targets", fields))
+        .drop(*SIDES)
     )
+    if not lower_only:
+        return tiles
+    end = F.array_position("partners_item", F.array_max("targets_item")).cast("int")
+    lists = [f"partners_{name}" for name in fields]
+    return tiles.withColumns({name: F.slice(name, 1, end) for name in lists})
 
 
-def _blocked_tiles(entries: DataFrame, block_items: int) -> DataFrame:
+def _blocked_tiles(
+    entries: DataFrame, sizes: DataFrame, fields: list[str], block_items: int
+) -> DataFrame:
     """Like ``_whole_basket_tiles``, but with one row per block of a large basket's partners."""
-    large = materialize(_basket_sizes(entries).where(F.col("size") > block_items))
+    large = materialize(sizes.where(F.col("size") > block_items))
     sized = lookup(entries, large, "customer_id", "left").fillna(1, ["size", "n_partners"])
     n_lanes, n_blocks = (F.floor(F.col(name) / block_items) + 1 for name in ("size", "n_partners"))
-    products = F.collect_list(F.struct("item", "giants", "n_buyers"))
+    products = F.collect_list(F.struct(*fields))
     # A large basket's shards are spread over lanes, so that it is not joined by a single task.
     lane = (F.col("shard") % n_lanes).alias("lane")
     targets = sized.groupBy("customer_id", "shard", lane).agg(products.alias("targets"))
@@ -217,14 +272,17 @@ def _blocked_tiles(entries: DataFrame, block_items: int) -> DataFrame:
         .agg(products.alias("partners"))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     )
-    return targets.join(partners.hint("merge"), ["customer_id", "lane"])
+    return targets.join(partners.hint("merge"), ["customer_id", "lane"]).select(
+        "shard", "customer_id", *_field_lists("targets", fields), *_field_lists("partners", fields)
+    )
 
 
-def _count_tiles(tiles: pa.Table, giants: np.ndarray, wanted: Wanted, is_whole: bool) -> pa.Table:
+def _count_tiles(
+    tiles: pa.Table, giants: np.ndarray, wanted: Wanted, is_whole: bool
+) -> Iterator[pa.RecordBatch]:
     """Multiply a shard's baskets. Only counts that are whole can be judged here."""
     column = {name: tiles[name].combine_chunks() for name in tiles.column_names}
-    products = vocabulary_of(*(column[f"{side}_item"] for side in SIDES))
-    targets, partners = (Baskets.of(column[f"{side}_item"], products) for side in SIDES)
+    products, (targets, partners) = number_ids(*(column[f"{side}_item"] for side in SIDES))
 
     def per_product(name: str) -> np.ndarray:
         values = np.zeros(len(products), dtype=np.int64)
@@ -238,7 +296,6 @@ def _count_tiles(tiles: pa.Table, giants: np.ndarray, wanted: Wanted, is_whole:
     is_ordinary = np.isin(owners, giants, invert=True).astype(np.int64)
 
     schema = pa.schema([(name, pa.int64()) for name in SHARD_COLUMNS])
-    batches = []
     for cells in multiply(targets, partners, owners, is_ordinary):
         shared = masks[cells.left] & masks[cells.right]
         n_giants = np.bitwise_count(shared).astype(np.int64)
@@ -259,5 +316,4 @@ def _count_tiles(tiles: pa.Table, giants: np.ndarray, wanted: Wanted, is_whole:
         left, right, n_ordinary, first = cells.take(keep)
         counts = [n_ordinary, n_giants[keep], first, n_buyers[left] + n_buyers[right]]
         values = [products.take(left), products.take(right), *counts]
-        batches.append(pa.record_batch(values, schema=schema))
-    return pa.Table.from_batches(batches, schema)
+        yield pa.record_batch(values, schema=schema)
