@@ -43,3 +43,11 @@ def test_families_are_found_from_a_part_of_the_baskets_at_a_time(kits, allow_ent
     allow_entries(1_000_000)
     expected = [(item, item - item % KIT_SIZE, KIT_SIZE) for item in range(N_ITEMS)]
     assert_rows(graph.product_families(kits), expected)
+
+
+def test_links_are_found_from_a_part_of_the_baskets_at_a_time(kits, allow_entries):
+    allow_entries(1_000_000)
+    ranks = graph.product_centrality(kits).toPandas()
+    assert sorted(ranks["item"]) == list(range(N_ITEMS))
+    assert set(ranks.n_links) == {KIT_SIZE - 1}
+    assert ranks.centrality.to_numpy() == pytest.approx(1 / N_ITEMS)
