@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparing import assert_rows
-from tillroll.operators import cooccurrence, graph
+from tillroll.operators import cooccurrence, graph, recommend
 
 N_KITS, KIT_SIZE, N_BUYERS = 1100, 24, 50
 N_ITEMS = N_KITS * KIT_SIZE
@@ -51,3 +51,10 @@ def test_links_are_found_from_a_part_of_the_baskets_at_a_time(kits, allow_entrie
     assert sorted(ranks["item"]) == list(range(N_ITEMS))
     assert set(ranks.n_links) == {KIT_SIZE - 1}
     assert ranks.centrality.to_numpy() == pytest.approx(1 / N_ITEMS)
+
+
+def test_the_model_is_learned_from_a_part_of_the_baskets_at_a_time(kits, allow_entries):
+    allow_entries(1_000_000)
+    votes = recommend.companion_model(kits, 1).selectExpr("target", "inline(ballot)")
+    firsts = [item - item % KIT_SIZE for item in range(N_ITEMS)]
+    assert_rows(votes, [(item, first + (item == first), 1.0) for item, first in enumerate(firsts)])
