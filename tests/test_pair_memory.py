@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests.comparing import assert_rows
 from tillroll.operators import cooccurrence, graph, recommend
+from tillroll.operators.cooccurrence import Limits, shared_buyers
 
 N_KITS, KIT_SIZE, N_BUYERS = 1100, 24, 50
 N_ITEMS = N_KITS * KIT_SIZE
@@ -58,3 +59,15 @@ def test_the_model_is_learned_from_a_part_of_the_baskets_at_a_time(kits, allow_e
     votes = recommend.companion_model(kits, 1).selectExpr("target", "inline(ballot)")
     firsts = [item - item % KIT_SIZE for item in range(N_ITEMS)]
     assert_rows(votes, [(item, first + (item == first), 1.0) for item, first in enumerate(firsts)])
+
+
+def test_a_product_in_few_but_large_baskets_is_split_between_shards(spark, allow_entries):
+    n_baskets, size = 400, 20
+    # Product 0 is in every basket, and each other product in just one.
+    purchases = spark.range(n_baskets * size).selectExpr(
+        f"id div {size} AS customer_id", f"IF(id % {size} = 0, 0, id) AS item"
+    )
+    allow_entries(6000)
+    top = shared_buyers(purchases, top_n=1, limits=Limits(shard_entries=4000))
+    others = [(item, 0, 1, item // size, 1) for item in range(n_baskets * size) if item % size]
+    assert_rows(top, [(0, 1, 1, 0, 1), *others])
