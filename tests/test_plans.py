@@ -1,4 +1,4 @@
-"""Jobs read the order lines once, and reduce them before a shuffled join."""
+"""Jobs read the order lines once, reduce them before a shuffled join, and broadcast little."""
 
 from __future__ import annotations
 
@@ -6,9 +6,14 @@ import logging
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillroll.plans import customers, loading, recommendations, sales
+from tests.comparing import assert_rows, rows_of
+from tillroll.operators.joins import star_join
+from tillroll.operators.partitioning import estimated_bytes
+from tillroll.plans import customers, generation, loading, recommendations, sales
+from tillroll.sources.schemas import CUSTOMERS
+from tillroll.sources.tables import read_table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -64,3 +69,29 @@ def test_lines_are_summed_below_a_shuffled_customer_join(
 def test_parsed_order_lines_are_written_once(spark, small_shop, written_plans, job):
     job(spark, small_shop)
     assert sum("'txn_time'" in plan for plan in written_plans) == 1
+
+
+@pytest.fixture
+def outgrown(spark, medium_shop) -> SparkSession:
+    """A session in which the customers are just too large to broadcast, but two columns are not."""
+    session = spark.newSession()
+    threshold = estimated_bytes(read_table(spark, medium_shop, CUSTOMERS)) - 1
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    return session
+
+
+def customer_joins(plan: str) -> set[str]:
+    return set(re.findall(r"(\w+Join) \[customer_id", plan))
+
+
+def test_offers_join_many_customers_a_partition_at_a_time(spark, outgrown, medium_shop):
+    offers = generation.assign_discount(outgrown, medium_shop)
+    assert customer_joins(plan_of(offers)) == {"ShuffledHashJoin"}
+    assert "HashAggregate" not in plan_of(offers)
+    assert_rows(offers, rows_of(generation.assign_discount(spark, medium_shop)))
+
+
+def test_a_few_facts_do_not_make_many_customers_move(outgrown, medium_shop):
+    known = read_table(outgrown, medium_shop, CUSTOMERS)
+    plan = plan_of(star_join(outgrown.range(5).toDF("customer_id"), {"customer_id": known}))
+    assert customer_joins(plan) == {"BroadcastHashJoin"} and "BuildLeft" in plan

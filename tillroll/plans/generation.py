@@ -9,6 +9,7 @@ from tillroll.operators import assignment, sampling
 from tillroll.operators.cleaning import latest_values, sales_master
 from tillroll.plans.inputs import read_shop
 from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, SEASON_RULES, TRANSACTIONS
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table, read_tables
 
 
@@ -42,7 +43,8 @@ def assign_discount(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
         spark, data_dir, TRANSACTIONS, CUSTOMERS, PRODUCTS
     )
     keys = ["customer_id", "product_id"]
-    bought = sales_master(transactions.select(keys).distinct(), customers, products)
+    pairs = materialize(transactions.select(keys).dropna().distinct())
+    bought = sales_master(pairs, customers, products)
     offers = assignment.assign_discount(bought, keys, seed=seed)
     return offers.select(*keys, "persona", "base_price", "offer_discount", "offer_price")
 
