@@ -95,3 +95,9 @@ def test_a_few_facts_do_not_make_many_customers_move(outgrown, medium_shop):
     known = read_table(outgrown, medium_shop, CUSTOMERS)
     plan = plan_of(star_join(outgrown.range(5).toDF("customer_id"), {"customer_id": known}))
     assert customer_joins(plan) == {"BroadcastHashJoin"} and "BuildLeft" in plan
+
+
+def test_thinning_joins_many_customers_a_partition_at_a_time(spark, outgrown, medium_shop):
+    kept = generation.seasonal_thinning(outgrown, medium_shop)
+    assert customer_joins(plan_of(kept)) == {"ShuffledHashJoin"}
+    assert_rows(kept, rows_of(generation.seasonal_thinning(spark, medium_shop)))
