@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tests.comparing import assert_rows, rows_of
 from tillroll.operators.joins import star_join
 from tillroll.operators.partitioning import estimated_bytes
-from tillroll.plans import customers, generation, loading, recommendations, sales
+from tillroll.plans import customers, forecasts, generation, loading, recommendations, sales
 from tillroll.sources.schemas import CUSTOMERS
 from tillroll.sources.tables import read_table
 
@@ -101,3 +101,8 @@ def test_thinning_joins_many_customers_a_partition_at_a_time(spark, outgrown, me
     kept = generation.seasonal_thinning(outgrown, medium_shop)
     assert customer_joins(plan_of(kept)) == {"ShuffledHashJoin"}
     assert_rows(kept, rows_of(generation.seasonal_thinning(spark, medium_shop)))
+
+
+def test_city_forecasts_join_many_customers_a_partition_at_a_time(outgrown, medium_shop):
+    bands = forecasts.city_category_forecasts(outgrown, medium_shop)
+    assert customer_joins(plan_of(bands)) == {"ShuffledHashJoin"}
