@@ -106,3 +106,8 @@ def test_thinning_joins_many_customers_a_partition_at_a_time(spark, outgrown, me
 def test_city_forecasts_join_many_customers_a_partition_at_a_time(outgrown, medium_shop):
     bands = forecasts.city_category_forecasts(outgrown, medium_shop)
     assert customer_joins(plan_of(bands)) == {"ShuffledHashJoin"}
+
+
+def test_model_fits_join_many_customers_a_partition_at_a_time(outgrown, medium_shop, written_plans):
+    forecasts.series_model_fit(outgrown, medium_shop)
+    assert customer_joins("".join(written_plans)) == {"ShuffledHashJoin"}
