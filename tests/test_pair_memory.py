@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparing import assert_rows
 from tillroll.operators import cooccurrence, graph, recommend
-from tillroll.operators.cooccurrence import Limits, shared_buyers
+from tillroll.operators.cooccurrence import Limits, Wanted, shared_buyers
 
 N_KITS, KIT_SIZE, N_BUYERS = 1100, 24, 50
 N_ITEMS = N_KITS * KIT_SIZE
@@ -71,3 +73,27 @@ def test_a_product_in_few_but_large_baskets_is_split_between_shards(spark, allow
     top = shared_buyers(purchases, top_n=1, limits=Limits(shard_entries=4000))
     others = [(item, 0, 1, item // size, 1) for item in range(n_baskets * size) if item % size]
     assert_rows(top, [(0, 1, 1, 0, 1), *others])
+
+
+def shard_of_one_product(n_baskets: int, size: int) -> pa.Table:
+    """Baskets with product 0 as their target. Baskets ``2k`` and ``2k + 1`` are the same."""
+    partners = 1 + np.arange(n_baskets // 2 * size).reshape(size, -1).T.repeat(2, axis=0)
+    return pa.table(
+        {
+            "customer_id": np.arange(n_baskets),
+            "targets_item": [[0]] * n_baskets,
+            "partners_item": pa.ListArray.from_arrays(
+                np.arange(n_baskets + 1) * size, partners.ravel()
+            ),
+        }
+    )
+
+
+def test_the_links_of_a_widely_bought_product_are_counted_a_part_at_a_time():
+    tiles, no_giants = shard_of_one_product(10_000, 100), np.empty(0, dtype=np.int64)
+    parts = list(cooccurrence._count_tiles(tiles, no_giants, Wanted(min_shared=2), True))
+    assert max(part.num_rows for part in parts) < 150_000
+    links = pa.Table.from_batches(parts).sort_by("item")
+    assert np.array_equal(links["item"], 1 + np.arange(500_000))
+    assert links["n_ordinary"].unique().to_pylist() == [2]
+    assert np.array_equal(links["first_customer"], np.arange(500_000) % 5000 * 2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -70,7 +71,10 @@ def number_ids(*lists: pa.ListArray) -> tuple[np.ndarray, list[Baskets]]:
 def multiply(
     left: Baskets, right: Baskets, owners: np.ndarray, weights: np.ndarray
 ) -> Iterator[Cells]:
-    """The filled cells of ``left`` transposed times ``right``, a few whole left items at a time."""
+    """The filled cells of ``left`` transposed times ``right``, a slice of the terms at a time.
+
+    Each cell comes once and is complete. A left item with many terms has cells in several slices.
+    """
     if not len(left.items) or not len(right.items):
         return
     width = right.items.max() + 1
@@ -85,10 +89,12 @@ def multiply(
         sizes = right.sizes[slice_rows]
         shifts = right_starts[slice_rows] - (np.cumsum(sizes) - sizes)
         partners = right.items[np.arange(sizes.sum()) + np.repeat(shifts, sizes)]
-        cells = np.repeat(slice_items * width, sizes) + partners
-        terms = np.repeat(weights[slice_rows], sizes), np.repeat(owners[slice_rows], sizes)
-        if len(cells):
-            filled, weight, first_owner = _add_up(cells, *terms)
+        for band in _column_bands(Baskets(partners, sizes)):
+            filled, weight, first_owner = _add_up(
+                np.repeat(slice_items * width, band.sizes) + band.items,
+                np.repeat(weights[slice_rows], band.sizes),
+                np.repeat(owners[slice_rows], band.sizes),
+            )
             yield Cells(*np.divmod(filled, width), weight, first_owner)
 
 
@@ -112,6 +118,21 @@ def count_supersets(matrix: np.ndarray, item_sets: np.ndarray) -> np.ndarray:
     return np.concatenate(counts)
 
 
+def _column_bands(matrix: Baskets) -> Iterator[Baskets]:
+    """Cut a matrix between its columns into filled bands of about ``TERMS_PER_SLICE`` entries."""
+    items = matrix.items
+    n_bands = round(len(items) / TERMS_PER_SLICE)
+    if n_bands < 2:
+        if len(items):
+            yield matrix
+        return
+    lows = np.unique(np.sort(items)[np.arange(n_bands) * len(items) // n_bands])
+    row_ends = np.cumsum(matrix.sizes)
+    for low, high in pairwise([*lows, items.max() + 1]):
+        places = np.flatnonzero((items >= low) & (items < high))
+        yield Baskets(items[places], np.diff(np.searchsorted(places, row_ends), prepend=0))
+
+
 def _add_up(cells: np.ndarray, weights: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each distinct cell with its total weight and lowest owner. Only sparse cells are sorted."""
     low, span = cells.min(), np.ptp(cells) + 1
