@@ -97,3 +97,18 @@ def test_the_links_of_a_widely_bought_product_are_counted_a_part_at_a_time():
     assert np.array_equal(links["item"], 1 + np.arange(500_000))
     assert links["n_ordinary"].unique().to_pylist() == [2]
     assert np.array_equal(links["first_customer"], np.arange(500_000) % 5000 * 2)
+
+
+def test_best_sellers_that_each_fit_a_shard_do_not_pile_up_in_one(spark, allow_entries):
+    n_best, n_buyers, size = 40, 190, 2
+    n_baskets = n_best * n_buyers
+    # Each basket holds one best seller, and one product that nobody else buys.
+    purchases = spark.range(n_baskets).selectExpr(
+        "id AS customer_id", f"explode(array(id % {n_best}, id + {n_best})) AS item"
+    )
+    limits = Limits(shard_entries=n_buyers * size + 20)
+    allow_entries(limits.shard_entries * 3 // 2)
+    top = shared_buyers(purchases, top_n=1, limits=limits)
+    best = [(item, item + n_best, 1, item, 1) for item in range(n_best)]
+    rest = [(basket + n_best, basket % n_best, 1, basket, 1) for basket in range(n_baskets)]
+    assert_rows(top, best + rest)

@@ -6,7 +6,8 @@ A larger shop gets more shards, not larger ones, and a task holds only one of th
 Three kinds of skew are handled without leaving anything out:
 
 * A popular product would draw most baskets into its shard. Its baskets are sharded by customer
-  instead, and the partial counts are added up afterwards.
+  instead, and the partial counts are added up afterwards. One that fits, but would take up a good
+  part of a shard, gets a shard to itself, so that several of them cannot pile up by chance.
 * A giant basket would cost its size squared. The largest become one bit each in a mask on their
   products, and the giants shared by two products are the bits that both masks have.
 * Any further large basket is cut into blocks, so that no row or task holds it whole.
@@ -34,6 +35,8 @@ from tillroll.sources.scratch import materialize
 
 SIDES = ("targets", "partners")
 SHARD_COLUMNS = ("target", "item", "n_ordinary", "n_giants", "first_customer", "n_both")
+HEAVY_ITEMS_PER_SHARD = 4
+PRIVATE_SHARDS = 2**30
 
 
 @dataclass(frozen=True)
@@ -125,18 +128,23 @@ def _count_pairs(purchases: DataFrame, wanted: Wanted, limits: Limits) -> DataFr
         n_customer_shards = max(n_tasks, math.ceil(load.n_entries / limits.shard_entries))
         n_tasks = max(n_tasks, min(n_shards, task_count(spark)))
 
-    popular, shard = None, F.pmod(F.xxhash64("item"), F.lit(n_shards))
+    customer_shards = range(n_shards, n_shards + n_customer_shards)
+    private_shards = range(customer_shards.stop, customer_shards.stop + PRIVATE_SHARDS)
+    heavy, shard = None, _hashed_to(range(n_shards), "item")
     if overfills_shard or load.n_baskets > limits.popular_buyers:
-        popular = _popular_items(entries, sizes, load.largest, limits)
-    if popular is not None:
-        entries = lookup(entries, popular, "item", "left")
-        by_customer = n_shards + F.pmod(F.xxhash64("customer_id"), F.lit(n_customer_shards))
-        shard = F.when(F.isnull("is_popular"), shard).otherwise(by_customer)
+        heavy = _heavy_items(entries, sizes, load.largest, limits)
+    if heavy is not None:
+        entries = lookup(entries, heavy, "item", "left")
+        shard = (
+            F.when(F.isnull("is_popular"), shard)
+            .when(F.col("is_popular"), _hashed_to(customer_shards, "customer_id"))
+            .otherwise(_hashed_to(private_shards, "item"))
+        )
 
     def count_shard(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        tiles, is_whole = pa.Table.from_batches(batches), key[0].as_py() < n_shards
+        tiles, is_whole = pa.Table.from_batches(batches), key[0].as_py() not in customer_shards
         return _count_tiles(tiles, np.array(giants, dtype=np.int64), wanted, is_whole)
 
     entries = entries.withColumn("shard", shard.cast("int"))
@@ -151,7 +159,7 @@ def _count_pairs(purchases: DataFrame, wanted: Wanted, limits: Limits) -> DataFr
         .groupBy("shard")
         .applyInArrow(count_shard, ", ".join(f"{name} bigint" for name in SHARD_COLUMNS))
     )
-    if popular is not None:
+    if heavy is not None and not heavy.where("is_popular").isEmpty():
         merged = counts.groupBy("target", "item").agg(
             F.sum("n_ordinary"), F.max("n_giants"), F.min("first_customer"), F.max("n_both")
         )
@@ -162,6 +170,10 @@ def _count_pairs(purchases: DataFrame, wanted: Wanted, limits: Limits) -> DataFr
     ).select("target", "item", n_shared.alias("n_customers"), "first_customer")
 
 
+def _hashed_to(shards: range, key: str) -> Column:
+    return shards.start + F.pmod(F.xxhash64(key), F.lit(len(shards)))
+
+
 def _basket_sizes(entries: DataFrame) -> DataFrame:
     counts = F.count("*").alias("size"), F.count_if("is_partner").alias("n_partners")
     return materialize(entries.groupBy("customer_id").agg(*counts))
@@ -184,24 +196,26 @@ def _giant_customers(sizes: DataFrame, limits: Limits) -> list[int]:
     return sorted(row.customer_id for row in largest.collect())
 
 
-def _popular_items(
+def _heavy_items(
     entries: DataFrame, sizes: DataFrame, largest: int, limits: Limits
 ) -> DataFrame | None:
-    """The products, if any, whose baskets are too many or together too large for one shard."""
-    n_buyers = F.col("n_buyers")
-    harmless = min(limits.popular_buyers, limits.shard_entries // largest)
+    """The products, if any, that should not share a shard; ``is_popular`` if one is too small."""
+    n_buyers, n_entries = F.col("n_buyers"), F.col("n_entries")
+    is_popular = (n_buyers > limits.popular_buyers) | (n_entries > limits.shard_entries)
+    light_entries = limits.shard_entries // HEAVY_ITEMS_PER_SHARD
+    harmless = min(limits.popular_buyers, light_entries // largest)
     candidates = materialize(item_buyers(entries).where(n_buyers > harmless).select("item"))
     if candidates.isEmpty():
         return None
-    popular = materialize(
+    heavy = materialize(
         lookup(entries.select("customer_id", "item"), candidates, "item")
         .join(sizes.hint("shuffle_hash"), "customer_id")
         .groupBy("item")
         .agg(F.count("*").alias("n_buyers"), F.sum("n_partners").alias("n_entries"))
-        .where((n_buyers > limits.popular_buyers) | (F.col("n_entries") > limits.shard_entries))
-        .select("item", F.lit(True).alias("is_popular"))
+        .where(is_popular | (n_entries > light_entries))
+        .select("item", is_popular.alias("is_popular"))
     )
-    return None if popular.isEmpty() else popular
+    return None if heavy.isEmpty() else heavy
 
 
 def _mask_giants(purchases: DataFrame, giants: list[int], wanted: Wanted) -> DataFrame:
