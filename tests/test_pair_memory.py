@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections.abc import Callable
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparing import assert_rows
+from tillroll.kernels.basket_algebra import number_ids
 from tillroll.operators import cooccurrence, graph, recommend
 from tillroll.operators.cooccurrence import Limits, Wanted, shared_buyers
 
@@ -112,3 +114,18 @@ def test_best_sellers_that_each_fit_a_shard_do_not_pile_up_in_one(spark, allow_e
     best = [(item, item + n_best, 1, item, 1) for item in range(n_best)]
     rest = [(basket + n_best, basket % n_best, 1, basket, 1) for basket in range(n_baskets)]
     assert_rows(top, best + rest)
+
+
+def test_numbering_the_products_of_a_shard_takes_few_copies_of_it():
+    items = np.random.default_rng(0).integers(-200_000, 200_000, 500_000) * 2**40
+    lists = pa.ListArray.from_arrays(np.arange(0, len(items) + 1, 50), items)
+    tracemalloc.start()
+    try:
+        ids, parts = number_ids(lists[:100], lists[100:])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * items.nbytes
+    assert np.array_equal(ids, np.unique(items))
+    for part, expected in zip(parts, np.split(items, [5000]), strict=True):
+        assert np.array_equal(ids[part.items], expected) and set(part.sizes) == {50}

@@ -56,15 +56,22 @@ def vocabulary_of(*lists: pa.ListArray) -> pa.Array:
     return pc.unique(pa.chunked_array([one.flatten() for one in lists])).sort()
 
 
-def number_ids(*lists: pa.ListArray) -> tuple[np.ndarray, list[Baskets]]:
+def number_ids(*lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, list[Baskets]]:
     """The distinct ids in ascending order, and the lists as baskets numbered by that order.
 
-    Unlike a hash table, sorting needs about the same memory however many ids are distinct.
+    Unlike a hash table, sorting needs about the same memory however many ids are distinct. One copy
+    of the ids is sorted in place and then overwritten with their numbers.
     """
-    flat = [one.flatten().to_numpy() for one in lists]
-    ids, numbers = np.unique(np.concatenate(flat), return_inverse=True)
-    parts = np.split(numbers, np.cumsum([len(one) for one in flat[:-1]], dtype=np.int64))
-    sizes = (one.value_lengths().to_numpy().astype(np.int64) for one in lists)
+    flat = np.concatenate([pc.list_flatten(one).to_numpy() for one in lists], dtype=np.int64)
+    order = np.argsort(flat)
+    flat.sort()
+    is_new = np.ones(len(flat), dtype=bool)
+    is_new[1:] = flat[1:] != flat[:-1]
+    ids, counts = flat[is_new], is_new.astype(np.int32)
+    flat[order] = np.cumsum(counts, out=counts)
+    flat -= 1
+    sizes = [pc.list_value_length(one).to_numpy().astype(np.int64) for one in lists]
+    parts = np.split(flat, np.cumsum([one.sum() for one in sizes[:-1]], dtype=np.int64))
     return ids, list(map(Baskets, parts, sizes))
 
 

@@ -22,6 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -295,18 +296,17 @@ def _count_tiles(
     tiles: pa.Table, giants: np.ndarray, wanted: Wanted, is_whole: bool
 ) -> Iterator[pa.RecordBatch]:
     """Multiply a shard's baskets. Only counts that are whole can be judged here."""
-    column = {name: tiles[name].combine_chunks() for name in tiles.column_names}
-    products, (targets, partners) = number_ids(*(column[f"{side}_item"] for side in SIDES))
+    products, (targets, partners) = number_ids(*(tiles[f"{side}_item"] for side in SIDES))
 
     def per_product(name: str) -> np.ndarray:
         values = np.zeros(len(products), dtype=np.int64)
         for side, baskets in zip(SIDES, (targets, partners)):
-            if f"{side}_{name}" in column:
-                values[baskets.items] = column[f"{side}_{name}"].flatten().to_numpy()
+            if f"{side}_{name}" in tiles.column_names:
+                values[baskets.items] = pc.list_flatten(tiles[f"{side}_{name}"]).to_numpy()
         return values
 
     masks, n_buyers = per_product("giants"), per_product("n_buyers")
-    owners = column["customer_id"].to_numpy()
+    owners = tiles["customer_id"].to_numpy()
     is_ordinary = np.isin(owners, giants, invert=True).astype(np.int64)
 
     schema = pa.schema([(name, pa.int64()) for name in SHARD_COLUMNS])
