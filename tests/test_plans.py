@@ -5,12 +5,15 @@ from __future__ import annotations
 import logging
 import re
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tests import shops
 from tests.comparing import assert_rows, rows_of
 from tillroll.operators.joins import star_join
-from tillroll.operators.partitioning import estimated_bytes
+from tillroll.operators.partitioning import estimated_bytes, fits_broadcast
 from tillroll.plans import customers, forecasts, generation, loading, recommendations, sales
 from tillroll.sources.schemas import CUSTOMERS
 from tillroll.sources.tables import read_table
@@ -111,3 +114,24 @@ def test_city_forecasts_join_many_customers_a_partition_at_a_time(outgrown, medi
 def test_model_fits_join_many_customers_a_partition_at_a_time(outgrown, medium_shop, written_plans):
     forecasts.series_model_fit(outgrown, medium_shop)
     assert customer_joins("".join(written_plans)) == {"ShuffledHashJoin"}
+
+
+@pytest.fixture(scope="module")
+def crowded_shop(tmp_path_factory) -> str:
+    """The corner shop with 2.5 million more made-up customers, who are all alike and never buy."""
+    folder = shops.write_shop(tmp_path_factory.mktemp("crowded"), **shops.CORNER_SHOP)
+    path, more_ids = f"{folder}/{CUSTOMERS}.parquet", 10**6 + np.arange(2_500_000)
+    known = pq.read_table(path)
+    crowd = known.take(np.append(np.arange(len(known)), np.zeros_like(more_ids)))
+    crowd = crowd.set_column(0, "customer_id", [np.append(known["customer_id"], more_ids)])
+    pq.write_table(crowd, path, compression="zstd")
+    return folder
+
+
+def test_thinning_does_not_broadcast_many_customers_from_a_small_file(
+    spark, crowded_shop, corner_shop
+):
+    assert fits_broadcast(read_table(spark, crowded_shop, CUSTOMERS))
+    kept = generation.seasonal_thinning(spark, crowded_shop)
+    assert customer_joins(plan_of(kept)) == {"ShuffledHashJoin"}
+    assert_rows(kept, rows_of(generation.seasonal_thinning(spark, corner_shop)))
