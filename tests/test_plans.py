@@ -15,6 +15,7 @@ from tests.comparing import assert_rows, rows_of
 from tillroll.operators.joins import star_join
 from tillroll.operators.partitioning import estimated_bytes, fits_broadcast
 from tillroll.plans import customers, forecasts, generation, loading, recommendations, sales
+from tillroll.plans.inputs import known_sales
 from tillroll.sources.schemas import CUSTOMERS
 from tillroll.sources.tables import read_table
 
@@ -135,3 +136,11 @@ def test_thinning_does_not_broadcast_many_customers_from_a_small_file(
     kept = generation.seasonal_thinning(spark, crowded_shop)
     assert customer_joins(plan_of(kept)) == {"ShuffledHashJoin"}
     assert_rows(kept, rows_of(generation.seasonal_thinning(spark, corner_shop)))
+
+
+def test_city_forecasts_broadcast_a_few_lines_rather_than_many_customers(
+    spark, crowded_shop, corner_shop
+):
+    plan = plan_of(forecasts.city_category_forecasts(spark, crowded_shop))
+    assert re.findall(r"BroadcastHashJoin \[customer_id.*(Build\w+)", plan) == ["BuildLeft"]
+    assert_rows(known_sales(spark, crowded_shop), rows_of(known_sales(spark, corner_shop)))
