@@ -144,3 +144,15 @@ def test_city_forecasts_broadcast_a_few_lines_rather_than_many_customers(
     plan = plan_of(forecasts.city_category_forecasts(spark, crowded_shop))
     assert re.findall(r"BroadcastHashJoin \[customer_id.*(Build\w+)", plan) == ["BuildLeft"]
     assert_rows(known_sales(spark, crowded_shop), rows_of(known_sales(spark, corner_shop)))
+
+
+def test_model_fits_get_more_partitions_for_more_customers(
+    spark, crowded_shop, corner_shop, written_plans
+):
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    narrow.conf.set("spark.sql.shuffle.partitions", "2")
+    models = forecasts.series_model_fit(narrow, crowded_shop)
+    widths = re.findall(r"hashpartitioning\(customer_id#\w+, (\d+)\)", "".join(written_plans))
+    assert len(widths) == 2 and min(map(int, widths)) >= 3
+    assert_rows(models, rows_of(forecasts.series_model_fit(spark, corner_shop)))
